@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import date_of
 from isotherm.operators.cities import country_or_unknown
-from isotherm.operators.frames import having
+from isotherm.operators.frames import having, with_columns_first
 from isotherm.operators.gold import city_days, merged_totals, temperature_totals
 from isotherm.operators.quality import DEFAULT_RULES
 from isotherm.operators.sequences import earlier_rows
@@ -91,7 +91,8 @@ def extreme_cities(readings: DataFrame, count: int = 10) -> DataFrame:
     Spark cuts each list to that length in every task before the shuffle, so no task sees a date's
     cities all together.
     """
-    best_first = F.when(F.col("kind") == "warmest", -F.col("temperature")).otherwise(F.col("temperature"))
+    temperature = F.col("temperature")
+    best_first = F.when(F.col("kind") == "warmest", -temperature).otherwise(temperature)
     in_list = Window.partitionBy("report_date", "kind").orderBy(best_first, "city")
     return (
         readings.groupBy(report_date(), "city")
@@ -108,8 +109,9 @@ def spells_of_frost(silver: DataFrame, min_days: int = 3) -> DataFrame:
     frosty = having(silver, *OBSERVATION_KEY).where(
         DEFAULT_RULES.in_range() & (F.col("temperature") < 0)
     )
+    in_city = Window.partitionBy("city").orderBy("report_date")
     # Along consecutive dates, the date and the row number advance together.
-    spell = F.date_sub("report_date", F.row_number().over(Window.partitionBy("city").orderBy("report_date")))
+    spell = F.date_sub("report_date", F.row_number().over(in_city))
     return (
         frosty.groupBy("city", report_date())
         .agg(F.min("temperature").alias("min_temp"))
@@ -137,5 +139,5 @@ def country_weeks(readings: DataFrame, cities: DataFrame) -> DataFrame:
         .withColumn("country", country_or_unknown())
         .cube("country", "week_start")
         .agg(grain.alias("grain"), F.count_distinct("city").alias("cities"), *merged_totals())
-        .select("grain", "country", "week_start", "cities", "readings", "avg_temp", "min_temp", "max_temp")
+        .transform(with_columns_first, "grain")
     )

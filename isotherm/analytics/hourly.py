@@ -108,7 +108,7 @@ def plain_sky() -> Column:
 
 
 def sky_durations(silver: DataFrame, longest_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
-    """How long each sky lasted per city: until the next observation, but at most `longest_seconds`."""
+    """How long each sky lasted per city: until the next observation, at most `longest_seconds`."""
     observations = keep_greatest(
         having(silver, *OBSERVATION_KEY), OBSERVATION_KEY, ("ingested_at", "sky_condition")
     )

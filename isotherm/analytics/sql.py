@@ -2,7 +2,10 @@
 
 from isotherm.operators import sql as shared
 
-_SUMMARY = "avg(temperature) AS avg_temp, min(temperature) AS min_temp, max(temperature) AS max_temp"
+_SUMMARY = (
+    "avg(temperature) AS avg_temp, min(temperature) AS min_temp, max(temperature) AS max_temp"
+)
+_UNTIL_NEXT = shared.seconds_between("actual_weather_time", "next_time")
 
 _PLACED = "FROM cities WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
@@ -65,8 +68,7 @@ WITH kept AS (
 ), skies AS (
     SELECT city, coalesce(nullif(lower(trim(sky_condition, ' ')), ''), 'unknown') AS sky,
            count(*) AS observations,
-           sum(least(coalesce({shared.seconds_between("actual_weather_time", "next_time")}, 0), 3600))
-               ::BIGINT AS seconds
+           sum(least(coalesce({_UNTIL_NEXT}, 0), 3600))::BIGINT AS seconds
     FROM (
         SELECT *, lead(actual_weather_time) OVER (PARTITION BY city ORDER BY actual_weather_time)
                   AS next_time
@@ -79,14 +81,17 @@ SELECT *, seconds / nullif(sum(seconds) OVER (PARTITION BY city), 0) AS share FR
 
 DAILY_ANOMALIES = f"""
 SELECT today.city, today.full_date, today.avg_temp,
-       today.avg_temp - max(past.avg_temp) FILTER (past.full_date = today.full_date - 1) AS day_change,
+       today.avg_temp - max(past.avg_temp) FILTER (past.full_date = today.full_date - 1)
+           AS day_change,
        count(*) FILTER (past.full_date >= today.full_date - 14) AS baseline_days,
        if(baseline_days >= 7,
-          avg(past.avg_temp) FILTER (past.full_date >= today.full_date - 14), NULL) AS baseline_temp,
+          avg(past.avg_temp) FILTER (past.full_date >= today.full_date - 14),
+          NULL) AS baseline_temp,
        today.avg_temp - baseline_temp AS anomaly,
        coalesce(today.max_temp > max(past.max_temp), false) AS record_high
 FROM ({shared.CITY_DAYS}) AS today
-LEFT JOIN ({shared.CITY_DAYS}) AS past ON past.city = today.city AND past.full_date < today.full_date
+LEFT JOIN ({shared.CITY_DAYS}) AS past
+  ON past.city = today.city AND past.full_date < today.full_date
 GROUP BY today.city, today.full_date, today.avg_temp, today.max_temp
 """
 
@@ -119,7 +124,7 @@ GROUP BY ALL
 EXTREME_CITIES = f"""
 WITH days AS (SELECT report_date, city, {_SUMMARY} FROM ({shared.READINGS}) GROUP BY ALL)
 SELECT report_date, 'warmest' AS kind,
-       (row_number() OVER (PARTITION BY report_date ORDER BY max_temp DESC, city))::INTEGER AS place,
+       row_number() OVER (PARTITION BY report_date ORDER BY max_temp DESC, city)::INTEGER AS place,
        city, max_temp AS temperature
 FROM days QUALIFY place <= 10
 UNION ALL

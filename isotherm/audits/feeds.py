@@ -29,7 +29,7 @@ DECLARED_PATHS = (
 
 
 def failed_polls(responses: DataFrame) -> DataFrame:
-    """Polls without status 200 by hour, status and message, with their share of the hour's polls."""
+    """Polls without status 200 by hour, status and message, and their share of the hour's polls."""
     polls = responses.withColumn("fetch_hour", hour_start("fetched_at"))
     failed = polls.where(~F.col("http_status").eqNullSafe(200))
     # A string field would accept a number or an object too; a variant keeps the type.
@@ -69,7 +69,7 @@ def offset_gaps(records: DataFrame, block_offsets: int = 1 << 16) -> DataFrame:
 
 
 def schema_drift(objects: DataFrame) -> DataFrame:
-    """Every path and JSON type in the landed documents, how often and when, and if it is declared."""
+    """Every path and JSON type in the landed documents: how often, when, and if it is declared."""
     return (
         objects.select("landed_at", F.inline(json_field_types("body")))
         .groupBy("path", "json_type")

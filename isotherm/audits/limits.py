@@ -1,7 +1,7 @@
 """Plausible temperature limits per city, found by removing outliers again and again.
 
-The values that survive a pass always form an interval. So a city's whole state is that interval, and
-every pass works on the counts of its different temperatures instead of on its rows.
+The values that survive a pass always form an interval. So a city's whole state is that interval,
+and every pass works on the counts of its different temperatures instead of on its rows.
 """
 
 from __future__ import annotations
@@ -62,7 +62,8 @@ class SigmaClipping:
                 added = F.array(*(sums[place] + term for place, term in enumerate(terms)))
                 return F.when(_survives(state, item["temperature"]), added).otherwise(sums)
 
-            advanced = F.aggregate("items", F.lit([0.0] * 3), add, lambda s: self._advance(state, s))
+            zeros = F.lit([0.0] * 3)
+            advanced = F.aggregate("items", zeros, add, lambda sums: self._advance(state, sums))
             return F.when(state["settled"], state).otherwise(advanced)
 
         cities = counts.groupBy("city").agg(
@@ -78,7 +79,8 @@ class SigmaClipping:
         for _ in range(self.max_rounds + 1):
             survivors = counts.join(cities, "city").where(_survives(state, temperature))
             summed = survivors.groupBy("city", "state").agg(sums.alias("sums"))
-            cities = materialize(summed.select("city", self._advance(state, F.col("sums")).alias("state")))
+            advanced = self._advance(state, F.col("sums")).alias("state")
+            cities = materialize(summed.select("city", advanced))
             if cities.where(~state["settled"]).isEmpty():
                 break
         return cities

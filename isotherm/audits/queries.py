@@ -63,7 +63,7 @@ def unlisted_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly gold as of the last ingest date's start, and find the dates that are now stale."""
+    """Store hourly gold as of the last ingest date's start; find the dates that are now stale."""
     data = Dataset(spark, data_dir)
     rows = data.silver_stream()
     gold = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))

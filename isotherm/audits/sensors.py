@@ -30,8 +30,9 @@ def silences(silver: DataFrame, longer_than_seconds: int = 2 * SECONDS_PER_HOUR)
         .groupBy("city", period_number(_TIME, longer_than_seconds))
         .agg(F.min(_TIME).alias("gap_end"), F.max(_TIME).alias("last"))
     )
+    in_city = Window.partitionBy("city").orderBy("last")
     return (
-        periods.withColumn("gap_start", F.lag("last").over(Window.partitionBy("city").orderBy("last")))
+        periods.withColumn("gap_start", F.lag("last").over(in_city))
         .where(F.col("gap_end") > plus_seconds("gap_start", longer_than_seconds))
         .select("city", "gap_start", "gap_end")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))

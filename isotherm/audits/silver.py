@@ -29,7 +29,7 @@ def ingest_date() -> Column:
 
 
 def rule_violations(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows that break a rule, with the columns that are null and whether they are out of range."""
+    """The rows that break a rule, with their null columns and whether they are out of range."""
     return silver.where(rules.broken()).select(
         "city",
         *MEASURED_VALUES,
@@ -70,7 +70,8 @@ def lag_profile(
         .groupBy(ingest_date(), seconds_between("actual_weather_time", "ingested_at").alias("lag"))
         .agg(F.count("*").alias("count"), F.count_if(other_day).alias("other_day_rows"))
     )
-    ranked = with_cumulative_counts(histogram, ["ingest_date"], floor_div(lag, SECONDS_PER_DAY), "lag")
+    whole_days = floor_div(lag, SECONDS_PER_DAY)
+    ranked = with_cumulative_counts(histogram, ["ingest_date"], whole_days, "lag")
     return ranked.groupBy("ingest_date").agg(
         F.sum("count").alias("timed_rows"),
         F.min(lag).alias("min_lag"),
@@ -108,7 +109,7 @@ def completeness(silver: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def unlisted_spellings(silver: DataFrame, cities: DataFrame) -> DataFrame:
-    """Names that are not on the poll list, and the listed names that differ from them only in form."""
+    """Names that are not on the poll list, and the listed names that differ only in form."""
     spellings = (
         having(silver, "city")
         .groupBy("city")

@@ -87,7 +87,10 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
                 F.hll_sketch_estimate(F.max(F.when(own, F.col(name)))).alias(f"day_{name}")
                 for name in _SKETCHES
             ),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"week_{name}") for name in _SKETCHES),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"week_{name}")
+                for name in _SKETCHES
+            ),
         )
     )
     return having(counts, "day_rows").withColumnRenamed("week_end", "ingest_date")

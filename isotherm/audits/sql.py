@@ -18,7 +18,7 @@ GROUP BY ALL
 
 OFFSET_GAPS = """
 SELECT partition_id, lag(msg_offset) OVER offsets + 1 AS first_missing,
-       msg_offset - 1 AS last_missing, msg_offset - lag(msg_offset) OVER offsets - 1 AS lost_records,
+       msg_offset - 1 AS last_missing, last_missing - first_missing + 1 AS lost_records,
        lag(sent_at) OVER offsets AS sent_before, sent_at AS sent_after
 FROM topic_messages
 WINDOW offsets AS (PARTITION BY partition_id ORDER BY msg_offset)
@@ -158,7 +158,8 @@ SILENCES = f"""
 SELECT *, {shared.seconds_between("gap_start", "gap_end")} AS gap_seconds
 FROM (
     SELECT city,
-           lag(actual_weather_time) OVER (PARTITION BY city ORDER BY actual_weather_time) AS gap_start,
+           lag(actual_weather_time) OVER (PARTITION BY city ORDER BY actual_weather_time)
+               AS gap_start,
            actual_weather_time AS gap_end
     FROM silver_stream
     WHERE city IS NOT NULL AND actual_weather_time IS NOT NULL

@@ -32,9 +32,8 @@ class Location:
 
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether one of `uris` is this file, or lies anywhere inside this folder."""
-        _, _, own = self.qualified().partition(":")
-        inside = f"{own.strip('/')}/"
-        return any(f"{unquote(uri).partition(':')[2].strip('/')}/".startswith(inside) for uri in uris)
+        inside = _as_folder(self.qualified())
+        return any(_as_folder(unquote(uri)).startswith(inside) for uri in uris)
 
     def names(self) -> list[str]:
         """Return the sorted names directly inside this folder; a missing folder has none."""
@@ -79,3 +78,8 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _as_folder(uri: str) -> str:
+    """`uri` without its scheme and with one slash at its end, so that prefixes can be compared."""
+    return f"{uri.partition(':')[2].strip('/')}/"

@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_CENTS_LIMIT = 1e6
-_DECIMAL_LIMIT = 1e12
-_DECIMAL = "decimal(30, 18)"
+_EXACT_BELOW = 1e9
+_BILLIONTHS_PER_HALF_CENT = 5_000_000
 
 
 def is_finite(name: str) -> Column:
@@ -36,25 +35,21 @@ def mean_to_cents(name: str) -> Column:
     """Aggregate: the exact decimal mean of finite values, to two places, halves away from zero.
 
     A sum of doubles depends on the order of its terms, so a mean that lies on a half would be
-    rounded up in one run and down in the next. Values with two decimals, which is nearly all of
-    them, are summed as integer cents; only the others pay for decimal arithmetic. A group with a
-    value too large for decimals has no cents to speak of, and falls back to doubles.
+    rounded up in one run and down in the next. Each value is therefore split into whole cents and
+    the billionths that remain, and both are summed as integers, which costs far less than decimals
+    do. A group with a value too large for that has no cents to speak of, and falls back to doubles.
     """
     value = F.col(name)
-    in_cents = F.rint(value * 100)
-    whole_cents = (F.abs(value) < _WHOLE_CENTS_LIMIT) & (in_cents / 100 == value)
-    other = F.when(~whole_cents, value)
-
+    exact = F.when(F.abs(value) < _EXACT_BELOW, value)
+    in_cents = F.rint(exact * 100)
     count = F.count(value)
-    cents = F.sum(F.when(whole_cents, in_cents).cast("bigint"))
-    largest_other = F.max(F.abs(other))
-
-    rounded_cents = F.call_function("div", 2 * F.abs(cents) + count, 2 * count)
-    by_integers = F.when(cents < 0, -rounded_cents).otherwise(rounded_cents) / 100
-    decimal_total = F.sum(other.try_cast(_DECIMAL)) + F.zeroifnull(cents).cast("decimal(20)") / 100
-    return (
-        F.when(count == 0, None)
-        .when(largest_other.isNull(), by_integers)
-        .when(largest_other < _DECIMAL_LIMIT, F.round(decimal_total / count, 2).cast("double"))
-        .otherwise(F.round(F.sum(value) / count, 2))
-    )
+    cents = F.sum(in_cents.cast("bigint"))
+    billionths = F.sum(F.rint((exact - in_cents / 100) * 1e9).cast("bigint"))
+
+    # The sum and its negative in half cents, rounded down: all that rounding the mean depends on.
+    halves = floor_div(billionths, _BILLIONTHS_PER_HALF_CENT) + 2 * cents
+    negated_halves = floor_div(-billionths, _BILLIONTHS_PER_HALF_CENT) - 2 * cents
+    size = F.call_function("div", F.greatest(halves, negated_halves) + count, 2 * count)
+    by_integers = F.when(halves < 0, -size).otherwise(size) / 100
+    by_doubles = F.round(F.try_divide(F.sum(value), count), 2)
+    return F.when(F.max(F.abs(value)) < _EXACT_BELOW, by_integers).otherwise(by_doubles)

@@ -6,6 +6,7 @@ import json
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,16 +44,20 @@ def json_field_types(name: str) -> Column:
 
 def folded_name(name: str) -> Column:
     """A name without outer spaces, composed to Unicode form NFC and in lower case."""
-    return _per_text(lambda text: unicodedata.normalize("NFC", text.strip(" ")).lower(), "string", name)
+    return _per_text(_fold, "string", name)
 
 
-def _per_text(function, result_type: str, name: str) -> Column:
+def _per_text(function: Callable[[str], object], result_type: str, name: str) -> Column:
     def apply(texts: pd.Series) -> pd.Series:
         return texts.map(function, na_action="ignore")
 
     return F.pandas_udf(apply, result_type)(name)
 
 
+def _fold(name: str) -> str:
+    return unicodedata.normalize("NFC", name.strip(" ")).lower()
+
+
 def _indent(text: str) -> str:
     pieces, depth = [], 0
     for token in _JSON_TOKEN.findall(text):

@@ -36,7 +36,8 @@ def climate_types(silver: DataFrame, types: int = 4, min_rows: int = 20) -> Data
     points = _with_standard_point(cities)
     different = sorted(row.point for row in points.select("point").distinct().take(types + 1))
     if len(different) <= types:
-        own_group = F.array_position(F.lit(different).cast("array<array<double>>"), F.col("point")) - 1
+        groups = F.lit(different).cast("array<array<double>>")
+        own_group = F.array_position(groups, F.col("point")) - 1
         clustered = points.withColumn("cluster", own_group.cast("int"))
     else:
         vectors = points.withColumn("features", array_to_vector(F.col("point")))
@@ -55,11 +56,12 @@ def _with_standard_point(cities: DataFrame) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, types: int) -> KMeansModel:
-    """Run k-means until no city moves. A start that ends with an empty or loose group is repeated."""
+    """Run k-means until no city moves; start again if that leaves an empty or loose group."""
     (spread,) = vectors.agg(F.sum(F.aggregate("point", F.lit(0.0), lambda s, x: s + x * x))).first()
     tried = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=types, predictionCol="cluster", maxIter=300, tol=1e-6, seed=seed).fit(vectors)
+        k_means = KMeans(k=types, predictionCol="cluster", maxIter=300, tol=1e-6, seed=seed)
+        model = k_means.fit(vectors)
         sizes, cost = model.summary.clusterSizes, model.summary.trainingCost
         empty = types - sum(size > 0 for size in sizes)
         if not empty and cost <= _GOOD_UNEXPLAINED_SHARE * spread:

@@ -1,7 +1,7 @@
 """An additive model of group effects, such as a city's mean plus what its hour of day adds.
 
-It has parameters for every city, far too many for one machine. So it is fitted by aggregations, kept
-as tables and applied by joins, where Spark broadcasts an effect only if its files are small.
+It has parameters for every city, far too many for one machine. So it is fitted by aggregations,
+kept as tables and applied by joins, where Spark broadcasts an effect only if its files are small.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ class EffectsModel:
     def _apply(self, rows: DataFrame, name: str, depth: int) -> DataFrame:
         rows = rows.withColumn(name, F.lit(0.0))
         for number, level in enumerate(self.levels[:depth]):
-            effects = self.spark.read.schema(self._schema(rows, level)).parquet(f"{self.path}/level_{number}")
+            schema = rows.select(*level, F.lit(0.0).alias("effect")).schema
+            effects = self.spark.read.schema(schema).parquet(f"{self.path}/level_{number}")
             if level:
                 rows = rows.join(effects, list(level), "left")
             else:
@@ -55,10 +56,6 @@ class EffectsModel:
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows
 
-    @staticmethod
-    def _schema(rows: DataFrame, level: tuple[str, ...]):
-        return rows.select(*level, F.lit(0.0).alias("effect")).schema
-
     def _store(self, name: str, frame: DataFrame) -> DataFrame:
         frame.write.mode("overwrite").parquet(f"{self.path}/{name}")
         return self.spark.read.schema(frame.schema).parquet(f"{self.path}/{name}")

@@ -1,4 +1,4 @@
-"""Short-range forecasts of temperature and precipitation, learned on earlier days, tested on later."""
+"""Short-range forecasts of temperature and rain, learned on earlier days and tested on later."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from isotherm.workspace import materialize
 WET_WORDS = ("rain", "snow")
 
 _TIME = "actual_weather_time"
+_DAILY_CYCLE = (("city", "hour_of_day"),)
 
 
 def temperature_forecast(
@@ -25,8 +26,8 @@ def temperature_forecast(
 ) -> DataFrame:
     """Forecast each city's hourly mean from every origin hour from `learn_before` on.
 
-    The forecast is the origin's mean, plus the city's usual change from that hour of the day, plus a
-    learned share of how unusual the origin was against the day before it: odd hours fade.
+    The forecast is the origin's mean, plus the city's usual change from that hour of the day, plus
+    a learned share of how unusual the origin was against the day before it: odd hours fade.
     """
     change = _hours_later("avg_temp", hours_ahead) - F.col("avg_temp")
     above_trailing_day = F.col("avg_temp") - F.avg("avg_temp").over(_by_hour().rangeBetween(-23, 0))
@@ -49,14 +50,15 @@ def temperature_forecast(
 
     explained = examples
     for name in ("change", "excess"):
-        usual = EffectsModel(readings.sparkSession, f"{model_path}/{name}", (("city", "hour_of_day"),))
+        usual = EffectsModel(readings.sparkSession, f"{model_path}/{name}", _DAILY_CYCLE)
         usual.fit(examples.where(is_history), F.col(name))
         explained = usual.predict(explained, f"usual_{name}")
     odd_change = F.col("change") - F.col("usual_change")
     odd_excess = F.col("excess") - F.col("usual_excess")
     (fading,) = explained.where(is_history).agg(F.regr_slope(odd_change, odd_excess)).first()
 
-    predicted = F.col("origin_temp") + F.col("usual_change") + clamp(F.lit(fading or 0.0), -1, 1) * odd_excess
+    fades = clamp(F.lit(fading or 0.0), -1, 1) * odd_excess
+    predicted = F.col("origin_temp") + F.col("usual_change") + fades
     return explained.where(F.col("hour") >= first_hour).select(
         "city",
         hour_as_time(F.col("hour") + hours_ahead).alias("target_hour"),
@@ -89,7 +91,8 @@ def precipitation_forecast(silver: DataFrame, learn_before: date, model_path: st
 
     levels = (("was_wet",), ("was_wet", "last_sky"), ("first_sky", "last_sky"))
     model = EffectsModel(silver.sparkSession, model_path, levels, prior_rows=10)
-    model.fit(examples.where(F.col("hour") + 1 < first_hour), F.col("wet").cast("double") - persistence)
+    history = examples.where(F.col("hour") + 1 < first_hour)
+    model.fit(history, F.col("wet").cast("double") - persistence)
     return model.predict(examples.where(F.col("hour") >= first_hour), "correction").select(
         "city",
         hour_as_time(F.col("hour") + 1).alias("target_hour"),

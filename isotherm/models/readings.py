@@ -58,31 +58,34 @@ def anomaly_scores(readings: DataFrame, model_path: str, threshold: float = 20.0
     expected = materialize(expected)
 
     error = {name: F.col(name) - F.col(f"expected_{name}") for name in _LEAST_SPREAD}
-    # The mean absolute error is swayed far less by the outliers sought than a deviation would be.
     spreads = expected.groupBy("city").agg(
         F.count("*").alias("city_rows"),
         *(
-            F.greatest(F.avg(F.abs(error[name])) * math.sqrt(math.pi / 2), F.lit(least)).alias(f"{name}_spread")
+            F.greatest(_usual_size(error[name]), F.lit(least)).alias(f"{name}_spread")
             for name, least in _LEAST_SPREAD.items()
         ),
     )
     skies = rows.groupBy("city", "sky").agg(F.count("*").alias("sky_rows"))
-    scored = (
-        expected.join(skies.join(spreads, "city"), ["city", "sky"])
-        .select(
-            "city",
-            _TIME,
-            *MEASURED_VALUES,
-            *((error[name] / F.col(f"{name}_spread")).alias(f"{name}_z") for name in error),
-            F.log(F.col("city_rows") / F.col("sky_rows")).alias("sky_rarity"),
-        )
+    scored = expected.join(skies.join(spreads, "city"), ["city", "sky"]).select(
+        "city",
+        _TIME,
+        *MEASURED_VALUES,
+        *((error[name] / F.col(f"{name}_spread")).alias(f"{name}_z") for name in error),
+        F.log(F.col("city_rows") / F.col("sky_rows")).alias("sky_rarity"),
     )
     score = F.col("sky_rarity") + sum(F.zeroifnull(f"{name}_z") ** 2 / 2 for name in error)
     return scored.withColumns({"score": score, "anomalous": score > threshold})
 
 
+def _usual_size(error: Column) -> Column:
+    """Aggregate: a normal deviation from the mean absolute error, which outliers sway far less."""
+    return F.avg(F.abs(error)) * math.sqrt(math.pi / 2)
+
+
 def _with_features(readings: DataFrame) -> DataFrame:
-    return readings.withColumns({"sky": plain_sky(), "hour_of_day": F.hour(_TIME), "date": date_of(_TIME)})
+    return readings.withColumns(
+        {"sky": plain_sky(), "hour_of_day": F.hour(_TIME), "date": date_of(_TIME)}
+    )
 
 
 def _plausible_humidity() -> Column:

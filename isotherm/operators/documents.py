@@ -21,8 +21,9 @@ def with_document(frame: DataFrame, source: str, schema: str = WEATHER_DOCUMENT)
     # `from_json` alone overlooks text after the object, and returns the leading fields of some
     # documents that are cut off. In this envelope it reaches `complete` only past a sound one.
     text = F.col(source).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
     envelope = F.from_json(
-        F.when(F.is_valid_utf8(text), F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))),
+        F.when(F.is_valid_utf8(text), wrapped),
         f"items array<struct<{schema}>>, complete boolean",
         _STRICT_JSON,
     )

@@ -46,7 +46,13 @@ def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def with_columns_first(frame: DataFrame, *names: str) -> DataFrame:
+    return frame.select(*names, *(name for name in frame.columns if name not in names))
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

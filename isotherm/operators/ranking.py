@@ -20,12 +20,13 @@ def with_position(frame: DataFrame, period: str) -> DataFrame:
 def with_positions(frame: DataFrame, period: str, value: str, rank: str) -> DataFrame:
     """Add `position` by `period` and then `value`, and the `rank` by `value` within the period.
 
-    Both are descending with nulls last, and ties share a number. What is sorted is the count of each
-    value, so a period may have any number of rows as long as `value` is rounded.
+    Both are descending with nulls last, and ties share a number. What is sorted is the count of
+    each value, so a period may have any number of rows as long as `value` is rounded.
     """
     counts = frame.groupBy(period, value).count()
     greater = earlier_rows(Window.partitionBy(period).orderBy(F.desc(value)))
-    ranks = counts.select(period, value, (F.zeroifnull(F.sum("count").over(greater)) + 1).alias(rank))
+    place = F.zeroifnull(F.sum("count").over(greater)) + 1
+    ranks = counts.select(period, value, place.alias(rank))
     numbered = join_on(ranks, _period_positions(counts, period), [period])
     numbered = numbered.withColumn("position", F.col("position") + F.col(rank) - 1)
     return join_on(frame, numbered, [period, value]).select(*frame.columns, "position", rank)

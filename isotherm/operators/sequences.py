@@ -88,8 +88,8 @@ def with_neighbours(
 ) -> DataFrame:
     """Add `previous` and `next`: the adjacent rows of the key in time, if within `reach_seconds`.
 
-    Each is a struct of `columns` and `micros_away`, or null. Times must be unique within a key. Rows
-    near the edge of a block are lent to the adjacent one, so one shuffle is enough.
+    Each is a struct of `columns` and `micros_away`, or null. Times must be unique within a key.
+    Rows near the edge of a block are lent to the adjacent one, so one shuffle is enough.
     """
     reach, length = reach_seconds * MICROS_PER_SECOND, block_seconds * MICROS_PER_SECOND
     at = F.col("_at")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 def parsed(text: str) -> str:
     """The JSON object in the expression `text`, or null."""
-    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}::JSON, NULL) END"
+    if_object = f"if(json_type({text}) = 'OBJECT', {text}::JSON, NULL)"
+    return f"CASE WHEN json_valid({text}) THEN {if_object} END"
 
 
 def whole_number(path: str, sql_type: str = "INTEGER") -> str:
@@ -81,7 +82,8 @@ def seconds_between(start: str, end: str) -> str:
 _DT = whole_number("dt", "BIGINT")
 _OBSERVATION = f"""
     nullif(doc ->> '$.name', '') AS city, {number("main.temp")} AS temperature,
-    {whole_number("main.humidity")} AS humidity, doc ->> '$.weather[0].description' AS sky_condition,
+    {whole_number("main.humidity")} AS humidity,
+    doc ->> '$.weather[0].description' AS sky_condition,
     CASE WHEN {_DT} BETWEEN -62135596800 AND 253402300799
          THEN make_timestamp({_DT} * 1000000) END AS actual_weather_time,
     {_DT} AS dt, {whole_number("cod")} AS cod
@@ -94,7 +96,10 @@ LAST_INGEST_DATE = "(SELECT max(ingested_at)::DATE FROM silver_stream)"
 
 DECODED_RECORDS = f"""
 SELECT *, {_OBSERVATION}
-FROM (SELECT *, {parsed("text")} AS doc FROM (SELECT *, try(decode(value)) AS text FROM topic_messages))
+FROM (
+    SELECT *, {parsed("text")} AS doc
+    FROM (SELECT *, try(decode(value)) AS text FROM topic_messages)
+)
 """
 
 ACCEPTED_EVENTS = f"SELECT *, sent_at AS ingested_at FROM ({DECODED_RECORDS}) WHERE cod = 200"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.frames import conform, fingerprint
-from isotherm.sinks.table import CityTable, RowsChanged, Table
+from isotherm.sinks.table import RowsChanged, Table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def compact(
     The newest `open_partitions`, which are still being written, are left alone, as are those that
     are compact already.
     """
-    if isinstance(table, CityTable) or (table.location / "_spark_metadata").exists():
+    if "city" in table.folder_columns or (table.location / "_spark_metadata").exists():
         raise ValueError(
             f"{table.path} has a folder per city or belongs to a stream's file sink, "
             "so it cannot be compacted in place; migrate it with unify_layouts"
@@ -118,7 +118,8 @@ def _rewrite(table: Table, files_wanted: dict[str, int]) -> None:
 
     # Rows are dealt out by where they lie, not by their values: copies spread evenly, and a task
     # that is run again deals the same way.
-    origin = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / _ROWS_MOVED_TOGETHER))
+    stretch = F.floor(F.col("_metadata.row_index") / _ROWS_MOVED_TOGETHER)
+    origin = F.xxhash64("_metadata.file_path", stretch)
     dealt = old.withColumn("_file", F.pmod(origin, _by_partition(table, files_wanted)))
-    tasks = sum(files_wanted.values())
-    table.rewrite(conform(dealt.repartition(tasks, *table.partition_by, "_file"), table.schema), same_rows)
+    by_file = dealt.repartition(sum(files_wanted.values()), *table.partition_by, "_file")
+    table.rewrite(conform(by_file, table.schema), same_rows)

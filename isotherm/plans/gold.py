@@ -55,9 +55,8 @@ def catch_up_hourly(silver: DataFrame, gold: Table, dated_by_ingest: bool = Fals
         if dated_by_ingest:
             new_rows = new_rows.where(date_from_parts() >= date_of(taken_in))
     report_date = date_of("actual_weather_time").alias("report_date")
-    arrivals = materialize(
-        new_rows.groupBy(*DATE_COLUMNS, report_date).agg(F.max("ingested_at").alias("ingested_until"))
-    )
+    newest = F.max("ingested_at").alias("ingested_until")
+    arrivals = materialize(new_rows.groupBy(*DATE_COLUMNS, report_date).agg(newest))
     touched = gold.partitions_of(arrivals)
     if not touched:
         return []

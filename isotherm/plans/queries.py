@@ -1,4 +1,7 @@
-"""The batch jobs, run on a dataset folder. Each writes to a new workspace and returns its result."""
+"""The batch jobs, run on a dataset folder.
+
+Each writes to a new workspace and returns its result.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from isotherm import schemas
 from isotherm.functions.clock import date_of
 from isotherm.operators.dedup import latest_with_copies
-from isotherm.operators.documents import accepted_events, bronze_events, with_document
+from isotherm.operators.documents import bronze_events, with_document
 from isotherm.operators.frames import conform
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
 from isotherm.plans import gold, raw_files, report, silver, topic
@@ -39,7 +42,7 @@ def gold_hourly_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly gold as of the last ingest date's start, then rebuild only what that date touched."""
+    """Store hourly gold without the last ingest date, then rebuild only what that date touched."""
     data = Dataset(spark, data_dir)
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     rows = data.silver_stream()
@@ -72,11 +75,12 @@ def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_gate_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that keep daily gold from taking in the stream's silver, and the rows that remain."""
+    """The groups that keep the stream's silver out of daily gold, and the rows that gold keeps."""
     data = Dataset(spark, data_dir)
     table = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
     table.replace(daily_stats(data.silver_legacy()))
-    refresh = gold.refresh_daily(silver.both_layouts(data.silver_stream(), data.silver_legacy()), table)
+    history = silver.both_layouts(data.silver_stream(), data.silver_legacy())
+    refresh = gold.refresh_daily(history, table)
     published_rows = F.lit(table.read().count()).cast("bigint").alias("published_rows")
     return gold.blocking_groups(refresh.rows).select(
         "city", *schemas.DATE_COLUMNS, "measurements_count", published_rows
@@ -84,7 +88,7 @@ def gold_daily_gate_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh hourly gold, publish the average temperature by city, and return the latest report."""
+    """Refresh hourly gold, publish the average temperature by city, and return that report."""
     root = new_workspace(spark, "city-report")
     reports = report.ReportFolder(spark, f"{root}/reports")
     report.refresh_and_report(
@@ -114,8 +118,7 @@ def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = silver.merged_table(spark, new_workspace(spark, "merged-silver"))
     silver.load_observations(data.silver_stream(), table)
-    events = accepted_events(data.topic().read()).withColumnRenamed("sent_at", "ingested_at")
-    silver.merge_observations(events, table)
+    silver.merge_topic(data.topic(), table)
     return table.read().drop(*table.partition_by)
 
 
@@ -171,41 +174,43 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the landed files run by run, and return the silver table that the passing runs make."""
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"))
-    _gate_landed_files(Dataset(spark, data_dir), table)
+    raw_files.process_runs(_landed_files(spark, data_dir), table)
     return conform(table.read(), f"{_FILE_ROW}, {schemas.DATE_PARTS}")
 
 
 def raw_files_archive_or_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the landed files, and tell for every object where it ended up and why."""
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
-    zone = _gate_landed_files(Dataset(spark, data_dir), table)
-    return (
-        zone.objects(RAW, ARCHIVE, QUARANTINE)
-        .join(zone.verdicts.read().withColumnRenamed("judged_rows", "files_read"), "run")
-        .select("object_key", "run_start", "files_read", "null_rows", "anomalies", "verdict", "new_key")
+    zone = _landed_files(spark, data_dir)
+    raw_files.process_runs(zone, table)
+    verdicts = zone.verdicts.read().withColumnRenamed("judged_rows", "files_read")
+    routed = zone.objects(RAW, ARCHIVE, QUARANTINE).join(verdicts, "run")
+    return routed.select(
+        "object_key", "run_start", "files_read", "null_rows", "anomalies", "verdict", "new_key"
     )
 
 
 def raw_files_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch path: add the passing runs to a copy of silver, and rebuild daily gold."""
-    data = Dataset(spark, data_dir)
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
-    table.replace(data.silver_legacy())
-    _gate_landed_files(data, table)
+    table.replace(Dataset(spark, data_dir).silver_legacy())
     daily = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
-    return gold.refresh_daily(table.read(), daily).rows
+    return raw_files.run_batch_path(_landed_files(spark, data_dir), table, daily).rows
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the landed files, then judge the quarantined ones singly and recover those that are sound."""
+    """Gate the landed files, then judge the quarantined ones singly and recover the sound ones."""
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
-    zone = _gate_landed_files(Dataset(spark, data_dir), table)
+    zone = _landed_files(spark, data_dir)
+    raw_files.process_runs(zone, table)
     judged = raw_files.recover_quarantined(zone, table)
-    return conform(judged, f"object_key string, run_start timestamp_ntz, outcome string, {_FILE_ROW}")
+    return conform(
+        judged, f"object_key string, run_start timestamp_ntz, outcome string, {_FILE_ROW}"
+    )
 
 
-def _gate_landed_files(data: Dataset, table: Table) -> LandingZone:
-    zone = LandingZone(data.spark, new_workspace(data.spark, "landing"))
-    zone.land(data.raw_files())
-    raw_files.process_runs(zone, table)
+def _landed_files(spark: SparkSession, data_dir: str) -> LandingZone:
+    """A landing zone with the dataset's files, which the jobs can move as they go."""
+    zone = LandingZone(spark, new_workspace(spark, "landing"))
+    zone.land(Dataset(spark, data_dir).raw_files())
     return zone

@@ -13,6 +13,7 @@ from isotherm.functions.text import indented_json
 from isotherm.operators.dedup import keep_greatest
 from isotherm.operators.documents import json_objects, observation_columns, with_document
 from isotherm.operators.quality import DEFAULT_RULES, EMPTY, FAILED, PASSED, Rules, judge_batches
+from isotherm.plans.gold import DailyRefresh, refresh_daily
 from isotherm.sinks.landing import ARCHIVE, OBJECT_KEY, QUARANTINE, RAW, RUN_LENGTH, LandingZone
 from isotherm.sinks.table import Table
 from isotherm.workspace import materialize
@@ -34,7 +35,8 @@ def with_observation(objects: DataFrame) -> DataFrame:
     """Add each object's silver row, and whether its body is `readable` as a JSON object at all."""
     return (
         with_document(objects, "body")
-        .withColumns({**observation_columns("observation_time"), "readable": F.isnotnull("document")})
+        .withColumns(observation_columns("observation_time"))
+        .withColumn("readable", F.isnotnull("document"))
         .withColumns(date_parts("observation_time"))
         .drop("document")
     )
@@ -54,7 +56,8 @@ def land_responses(responses: DataFrame, zone: LandingZone) -> None:
         ["fetched_at", "response_id", "body"],
         (F.count("*") - 1).alias("replaced"),
     )
-    zone.land(winners.withColumns({"body": indented_json("body"), "landed_at": F.col("fetched_at")}))
+    documents = winners.withColumn("body", indented_json("body"))
+    zone.land(documents.withColumnRenamed("fetched_at", "landed_at"))
 
 
 def process_runs(
@@ -88,6 +91,14 @@ def process_runs(
     return verdicts
 
 
+def run_batch_path(
+    zone: LandingZone, silver: Table, gold: Table, closed_only: bool = False
+) -> DailyRefresh:
+    """Add the passing runs to silver, then rebuild daily gold. Running again adds nothing."""
+    process_runs(zone, silver, closed_only=closed_only)
+    return refresh_daily(silver.read(), gold)
+
+
 def _record_verdicts(zone: LandingZone, judged: DataFrame) -> dict[str, str]:
     """Log this judgment, and return the weightiest verdict that each of its runs has ever had.
 
@@ -100,7 +111,9 @@ def _record_verdicts(zone: LandingZone, judged: DataFrame) -> dict[str, str]:
     return dict(logged.groupBy("run").agg(F.max_by("verdict", weight)).collect())
 
 
-def recover_quarantined(zone: LandingZone, silver: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def recover_quarantined(
+    zone: LandingZone, silver: Table, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Judge quarantined documents one by one; return each with its `outcome`.
 
     The sound ones, held only for a neighbour's fault, go to silver and to the archive. They leave

@@ -1,4 +1,4 @@
-"""The scheduled run: refresh hourly gold, then publish the average temperature by city."""
+"""Publishing what people look at: the scheduled city report, and the dashboard's tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.plans.gold import refresh_hourly
+from isotherm.serving import dashboard
 from isotherm.serving.summaries import city_averages
 from isotherm.sinks.database import Database
 from isotherm.sinks.table import Table
@@ -64,3 +65,15 @@ def refresh_and_report(
     """The one call that a scheduler makes every half hour. If gold fails, nothing is reported."""
     refresh_hourly(silver, gold, database)
     return publish_city_report(gold, reports, run_time)
+
+
+def publish_dashboard(gold: Table, root: str, cities: int = dashboard.CHARTED_CITIES) -> None:
+    """Replace the tables `figures`, `trend` and `days` under `root`, from stored daily gold."""
+    daily = gold.read()
+    tables = {
+        "figures": dashboard.headline_figures(daily),
+        "trend": dashboard.busiest_cities_trend(daily, cities),
+        "days": dashboard.latest_first(daily),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")

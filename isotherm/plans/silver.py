@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import date_of, date_parts
 from isotherm.operators.dedup import latest_observations
+from isotherm.operators.documents import accepted_events
 from isotherm.operators.frames import having, union_by_name
 from isotherm.schemas import DATE_COLUMNS, OBSERVATION, OBSERVATION_KEY, STREAM_SILVER
 from isotherm.sinks.table import RowsChanged, Table
+from isotherm.sources.topic import Topic
 from isotherm.workspace import materialize
 
 _MERGED = f"{OBSERVATION}, ingested_at timestamp_ntz, outcome string, observation_date date"
@@ -27,15 +29,20 @@ def both_layouts(stream_silver: DataFrame, batch_silver: DataFrame) -> DataFrame
     )
 
 
+def one_layout(stream_silver: DataFrame, batch_silver: DataFrame) -> DataFrame:
+    """`both_layouts` in the stream's types, and dated by observation time."""
+    return both_layouts(stream_silver, batch_silver).withColumns(
+        {"humidity": F.col("humidity").try_cast("int"), **date_parts("actual_weather_time")}
+    )
+
+
 def unified_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"origin string, {STREAM_SILVER}", DATE_COLUMNS)
 
 
 def unify_layouts(stream_silver: DataFrame, batch_silver: DataFrame, target: Table) -> None:
-    """Replace `target` by every row of both layouts, in one schema and dated by observation time."""
-    rows = both_layouts(stream_silver, batch_silver).withColumns(
-        {"humidity": F.col("humidity").try_cast("int"), **date_parts("actual_weather_time")}
-    )
+    """Replace `target` by every row of both layouts, in one schema, dated by observation time."""
+    rows = one_layout(stream_silver, batch_silver)
     target.replace(rows)
     expected, written = rows.count(), target.read().count()
     if written != expected:
@@ -68,6 +75,12 @@ def merge_observations(changes: DataFrame, target: Table) -> None:
     target.upsert(materialize(having(compared, "outcome")), OBSERVATION_KEY)
 
 
+def merge_topic(topic: Topic, target: Table) -> None:
+    """`merge_observations` for the topic's events, with their send time as ingest time."""
+    events = accepted_events(topic.read())
+    merge_observations(events.withColumnRenamed("sent_at", "ingested_at"), target)
+
+
 def _keyed_observations(silver: DataFrame) -> DataFrame:
     latest = latest_observations(having(silver, *OBSERVATION_KEY))
     return latest.withColumn("observation_date", date_of("actual_weather_time"))

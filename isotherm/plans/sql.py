@@ -49,9 +49,8 @@ SELECT kept.city, temperature, humidity, sky_condition, kept.actual_weather_time
 FROM ({shared.latest_observations("silver_stream")}) AS kept
 JOIN (
     SELECT city, actual_weather_time, count(*) AS copies,
-           count(DISTINCT row(if(isfinite(temperature), temperature, NULL), humidity, sky_condition))
-               > 1 AS conflicting
-    FROM silver_stream
+           count(DISTINCT row(finite_temp, humidity, sky_condition)) > 1 AS conflicting
+    FROM (SELECT *, if(isfinite(temperature), temperature, NULL) AS finite_temp FROM silver_stream)
     GROUP BY ALL
 ) AS counted
   ON kept.city IS NOT DISTINCT FROM counted.city
@@ -79,7 +78,8 @@ QUALIFY row_number() OVER (observation ORDER BY ingested_at DESC, is_change) = 1
 """
 
 BRONZE_EVENTS = f"""
-SELECT partition_id, msg_offset, sent_at, doc ->> '$.name' AS name, dt, temperature AS temp, humidity,
+SELECT partition_id, msg_offset, sent_at, doc ->> '$.name' AS name, dt, temperature AS temp,
+       humidity,
        CASE WHEN json_type(doc, '$.weather') = 'ARRAY'
             THEN [item ->> '$.description' FOR item IN json_extract(doc, '$.weather[*]')]
        END AS descriptions,
@@ -89,7 +89,8 @@ FROM ({shared.DECODED_RECORDS})
 
 DEAD_LETTERS = f"""
 SELECT partition_id, msg_offset, sent_at,
-       CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty' WHEN doc IS NULL THEN 'not_object'
+       CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty'
+            WHEN doc IS NULL THEN 'not_object'
             WHEN cod IS NULL THEN 'no_code' ELSE 'bad_code' END AS reason,
        cod, coalesce(octet_length(value), 0) AS value_bytes
 FROM ({shared.DECODED_RECORDS})

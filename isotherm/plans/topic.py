@@ -99,9 +99,9 @@ def full_observations(records: DataFrame) -> DataFrame:
     """The last sent version of each observation, with pressure, wind, rain and snow."""
     columns = {name: F.col(f"document.{path}") for name, path in _FULL_MEASUREMENTS.items()}
     columns.update(city=city_name(), actual_weather_time=from_epoch_seconds(F.col("document.dt")))
-    events = with_document(records, "value", _FULL_DOCUMENT).where(is_accepted()).withColumns(columns)
+    accepted = with_document(records, "value", _FULL_DOCUMENT).where(is_accepted())
     latest = keep_greatest(
-        having(events, *OBSERVATION_KEY),
+        having(accepted.withColumns(columns), *OBSERVATION_KEY),
         OBSERVATION_KEY,
         ["sent_at", *RECORD_KEY, *_FULL_MEASUREMENTS],
     )

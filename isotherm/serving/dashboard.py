@@ -37,22 +37,17 @@ def trend_table(daily: DataFrame, cities: Sequence[str]) -> DataFrame:
 
     Evaluating it fails if gold holds two rows for one of these cities and a date.
     """
-    place = F.array_position(F.lit(list(cities)).cast("array<string>"), F.col("city"))
-    twice = F.format_string("daily gold has several rows for %s on %s", F.min("city"), F.col("full_date").cast("string"))
-    checked = F.when((F.col("place") > 0) & (F.count("*") > 1), F.raise_error(twice))
-    cells = (
-        _dated(daily)
-        .withColumn("place", place)
-        .groupBy("full_date", "place")
-        .agg(checked.otherwise(F.max("avg_temp")).alias("avg_temp"))
-    )
-    places = range(1, len(cities) + 1)
-    wide = cells.groupBy("full_date").pivot("place", list(places)).max("avg_temp")
-    return wide.toDF("full_date", *(f"avg_temp_{n}" for n in places)).orderBy("full_date")
+    charted = F.when(F.col("city").isin(list(cities)), F.col("city"))
+    twice = F.raise_error("daily gold has several rows for one charted city and date")
+    cell = F.when(F.count("city") > 1, twice).otherwise(F.max("avg_temp"))
+    dates = _dated(daily).withColumn("city", charted).groupBy("full_date")
+    wide = dates.pivot("city", list(cities)).agg(cell)
+    names = (f"avg_temp_{place}" for place in range(1, len(cities) + 1))
+    return wide.toDF("full_date", *names).orderBy("full_date")
 
 
 def busiest_cities_trend(daily: DataFrame, count: int = CHARTED_CITIES) -> DataFrame:
-    """`trend_table` for the `count` cities with the most measurements, named in `city_1` and so on."""
+    """`trend_table` for the `count` cities with the most measurements, named in `city_1` etc."""
     totals = _dated(daily).groupBy("city").agg(F.sum("measurements_count").alias("total"))
     cities = [row.city for row in totals.orderBy(F.desc("total"), "city").take(count)]
     places = range(1, count + 1)

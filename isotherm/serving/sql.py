@@ -2,7 +2,9 @@
 
 from isotherm.operators import sql as shared
 
-_EXTREMES = "max(max_temp) AS max_temp, min(min_temp) AS min_temp, max(max_humidity) AS max_humidity"
+_EXTREMES = (
+    "max(max_temp) AS max_temp, min(min_temp) AS min_temp, max(max_humidity) AS max_humidity"
+)
 _PLACES = range(1, 6)
 
 HEADLINE_FIGURES = f"""

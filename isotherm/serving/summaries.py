@@ -57,7 +57,8 @@ def range_summary(hourly: DataFrame, first: date | None, last: date | None) -> D
 def hourly_ranking(hourly: DataFrame) -> DataFrame:
     """Newest hour and warmest city first, numbered overall and within the hour."""
     averages = hourly.select("city", "report_hour", "avg_temp")
-    return with_positions(averages, "report_hour", "avg_temp", "hour_rank").orderBy("position", "city")
+    ranked = with_positions(averages, "report_hour", "avg_temp", "hour_rank")
+    return ranked.orderBy("position", "city")
 
 
 def _weighted_mean() -> Column:

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream that runs for months would otherwise keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # JSON documents compress tenfold and are costly to parse, so even a small input is worth
+    # splitting over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -18,25 +25,40 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session for the jobs of this package.
+    """Return a session for the jobs of this package; `settings` override its defaults.
 
-    No result depends on these defaults, so any other session will do as well. Sizing, storage
+    No result depends on those defaults, so any other session will do as well. Sizing, storage
     credentials and connector packages belong in the configuration given to `spark-submit`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _not_yet_set(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, those of `settings` that the user has not set themselves."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def applying(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` within the block, and put back what was set before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """`applying` only those of `settings` that the user has not set themselves."""
+    return applying(spark, _not_yet_set(spark, settings))
+
+
+def _not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -66,14 +66,14 @@ class Database:
         raise ExportMismatch(f"{table} differs from the exported rows after {attempts} attempts")
 
     def _replace(self, rows: DataFrame, table: str) -> None:
-        # Truncating keeps the table's indexes and grants. Where the dialect cannot, Spark recreates.
+        # Truncating keeps indexes and grants. Where the dialect cannot, Spark recreates the table.
         options = {"truncate": "true", "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "overwrite", {**options, **self.properties})
 
     def _read(
         self, spark: SparkSession, table: str, split_by: str, low: str | None, high: str | None
     ) -> DataFrame:
-        options = {"url": self.url, "dbtable": table, "preferTimestampNTZ": True, "fetchsize": 10000}
+        options = dict(url=self.url, dbtable=table, preferTimestampNTZ=True, fetchsize=10000)
         if low != high:
             options.update(
                 partitionColumn=split_by,

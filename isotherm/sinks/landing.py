@@ -48,7 +48,7 @@ class LandingZone:
         return Table(self.spark, f"{self.root}/verdicts", _VERDICTS)
 
     def objects(self, *areas: str) -> DataFrame:
-        """The objects in `areas`. `object_key` is the key they landed with, `new_key` their own now."""
+        """The objects in `areas`, with the `object_key` they landed under and their `new_key`."""
         return union_by_name(
             *(
                 self.area(name)

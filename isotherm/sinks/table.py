@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.files import Location
 from isotherm.operators.frames import conform, empty_frame, join_on
-from isotherm.session import preferring
+from isotherm.session import applying, preferring
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -23,6 +23,8 @@ _REWRITES, _PUBLISHING, _RESUMED = "_rewrites", "_PUBLISHING", "_RESUMED"
 # Opening a file costs more than filling a small one, so a write of few bytes to many folders should
 # not be coalesced into one task. The number of files stays the same.
 MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# One task per file, so that a copy has as many files as its source.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
 
 
 class RowsChanged(RuntimeError):
@@ -51,6 +53,14 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    @classmethod
+    def discover(cls, spark: SparkSession, path: str) -> Table:
+        """The stored table at `path`, with its folder levels and the columns of all its files."""
+        stored = spark.read.parquet(path, mergeSchema=True)
+        some_file = stored.inputFiles()[0]
+        levels = tuple(name for name in stored.columns if f"/{name}=" in some_file)
+        return cls(spark, path, stored.schema.toDDL(), levels)
+
     @property
     def location(self) -> Location:
         return Location(self.spark, self.path)
@@ -153,12 +163,12 @@ class Table:
             self._as_stored(self._clustered(rows))
             .writeStream.format("parquet")
             .outputMode("append")
-            .partitionBy(*self._folder_columns)
+            .partitionBy(*self.folder_columns)
             .option("path", self.path)
         )
 
     @property
-    def _folder_columns(self) -> tuple[str, ...]:
+    def folder_columns(self) -> tuple[str, ...]:
         return self.partition_by
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -166,21 +176,19 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together. Rebalancing splits a large folder over many tasks."""
-        return conform(rows, self.schema).hint("rebalance", *self._folder_columns)
+        return conform(rows, self.schema).hint("rebalance", *self.folder_columns)
 
     def _publish(self, staged: Table) -> None:
-        # Each staged file is read whole, so copying it never makes more files than were staged.
-        whole_files = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
-        with preferring(self.spark, whole_files):
+        with applying(self.spark, _WHOLE_FILES):
             self._write(staged.read(), "overwrite", "dynamic")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         stored = self._as_stored(rows)
         if self.sort_by:
-            stored = stored.sortWithinPartitions(*self._folder_columns, *self.sort_by)
+            stored = stored.sortWithinPartitions(*self.folder_columns, *self.sort_by)
         writer = stored.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
         with preferring(rows.sparkSession, MANY_FOLDERS if self.partition_by else {}):
-            writer.partitionBy(*self._folder_columns).parquet(self.path)
+            writer.partitionBy(*self.folder_columns).parquet(self.path)
 
 
 class CityTable(Table):
@@ -200,7 +208,7 @@ class CityTable(Table):
         return stored.withColumn("city", F.coalesce("exact_city", "city"))
 
     @property
-    def _folder_columns(self) -> tuple[str, ...]:
+    def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, "city")
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:

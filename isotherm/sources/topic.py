@@ -123,7 +123,7 @@ class FolderTopic:
         return watch_parquet(self.spark, self.path, TOPIC_RECORDS, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
-        """Each writing task opens a partition of its own, so positions are unique without a sort."""
+        """Each writing task opens its own partition, so positions are unique without a sort."""
         (free,) = self.read().agg(F.zeroifnull(F.max("partition_id") + 1)).first()
         records = conform(messages, _MESSAGES).withColumns(
             {

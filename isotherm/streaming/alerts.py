@@ -37,7 +37,7 @@ def alert_table(spark: SparkSession, path: str) -> Table:
 
 @dataclass(frozen=True)
 class FrostWatch:
-    """Appends to `alerts` when a city falls to `freezes_at` °C, and when it is back at `thaws_at`."""
+    """Appends to `alerts` when a city falls to `freezes_at` °C, and when it regains `thaws_at`."""
 
     alerts: Table
     schedule: Schedule

@@ -33,8 +33,8 @@ def gated_table(spark: SparkSession, path: str) -> Table:
 class MinuteGate:
     """Sends each minute's events whole to `silver` or to `quarantine`.
 
-    A minute is held back until the topic has moved `grace_seconds` past its end. An event that comes
-    later still follows its minute; if it is bad and the minute had passed, the minute is recalled.
+    A minute is held back until the topic has moved `grace_seconds` past its end. A later event
+    still follows its minute; if it is bad and the minute had passed, the minute is recalled.
     """
 
     silver: Table

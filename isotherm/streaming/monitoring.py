@@ -75,6 +75,12 @@ def start_log(records: DataFrame, table: Table, schedule: Schedule) -> Streaming
     return schedule.append_to(log_lines(records), table)
 
 
+def start_console_log(records: DataFrame, schedule: Schedule, lines: int = 1000) -> StreamingQuery:
+    """Print up to `lines` of each batch, for a person to watch. `start_log` keeps them all."""
+    writer = log_lines(records).select("line").writeStream.format("console")
+    return schedule.start(writer.options(numRows=lines, truncate=False))
+
+
 def health_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _HEALTH, ("sent_date",))
 
@@ -100,7 +106,10 @@ def health_counters(
 
 
 def start_health(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep `health_counters` current. No record is too late: the state is 288 rows a day and partition."""
+    """Keep `health_counters` current.
+
+    No record is too late, as the state grows by only 288 rows per day and topic partition.
+    """
     return schedule.upsert_into(health_counters(records), table, ("partition_id", "window_start"))
 
 

@@ -34,7 +34,7 @@ def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through the quality gate: each minute goes whole to silver or to quarantine."""
+    """Stream the topic through the gate: each minute goes whole to silver or to quarantine."""
     root, schedule = _new_run(spark, "gated-stream")
     silver = gate.gated_table(spark, f"{root}/silver")
     quarantine = gate.gated_table(spark, f"{root}/quarantine")
@@ -47,7 +47,7 @@ def stream_gated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver stream up to the topic's last date, over that date, and once more; count its rows.
+    """Run the silver stream up to the topic's last date, over that date, and once more.
 
     Every accepted record must be in silver exactly once, added by the first run that could see it.
     """
@@ -77,7 +77,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole streaming path: publish responses, stream them into silver, and build hourly gold."""
+    """The whole streaming path: publish responses, stream them into silver, build hourly gold."""
     root, schedule = _new_run(spark, "streaming-path")
     gold = lake.hourly_gold(spark, f"{root}/gold")
     ingest.run_streaming_path(
@@ -153,7 +153,7 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each country's temperature over a sliding hour, leaving out events over two hours late."""
+    """Keep each country's temperature over a sliding hour, without events over two hours late."""
     root, schedule = _new_run(spark, "country-windows")
     data = Dataset(spark, data_dir)
     table = live.country_window_table(spark, f"{root}/windows")

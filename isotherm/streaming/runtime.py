@@ -60,7 +60,7 @@ class Schedule:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
 
     def upsert_into(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
-        """Keep `table` equal to a streaming aggregate, by storing the groups that a batch changed."""
+        """Keep `table` equal to a streaming aggregate by storing the groups a batch changed."""
         return self.for_each_batch(rows, lambda changed, _: table.upsert(changed, keys), "update")
 
 

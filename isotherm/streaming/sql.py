@@ -11,7 +11,8 @@ FROM ({shared.ACCEPTED_EVENTS})
 GATED_EVENTS = f"""
 SELECT partition_id, msg_offset, date_trunc('minute', sent_at) AS batch_minute,
        if(bool_or({shared.HAS_NULL} OR {shared.OUT_OF_RANGE})
-              OVER (PARTITION BY date_trunc('minute', sent_at)), 'quarantine', 'silver') AS destination,
+              OVER (PARTITION BY date_trunc('minute', sent_at)),
+          'quarantine', 'silver') AS destination,
        city, temperature, humidity, sky_condition, actual_weather_time
 FROM ({shared.ACCEPTED_EVENTS})
 """

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("cities", "api_responses", "topic_messages", "raw_files", "silver_stream", "silver_legacy")
+from tests.samples import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -19,22 +20,32 @@ _SPARK_TYPES = {
 }
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with the dataset's tables."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(files)])
-    return connection
+@dataclass(frozen=True)
+class Data:
+    """A dataset folder, and an in-memory DuckDB that holds its tables."""
 
+    folder: str
+    connection: duckdb.DuckDBPyConnection
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Same column names, types and rows, in any order of rows."""
-    expected = connection.sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types)), (frame.dtypes, expected.columns, types)
-    assert_same_rows(frame.collect(), expected.fetchall())
+    @classmethod
+    def open(cls, folder: str | Path) -> Data:
+        connection = duckdb.connect()
+        for name in TABLES:
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(files)])
+        return cls(str(folder), connection)
+
+    def rows(self, sql: str) -> list[tuple]:
+        return self.connection.sql(sql).fetchall()
+
+    def assert_matches(self, frame: DataFrame, sql: str) -> None:
+        """Same column names, types and rows, in any order of rows."""
+        expected = self.connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        columns = list(zip(expected.columns, types))
+        assert frame.dtypes == columns, (frame.dtypes, columns)
+        assert_same_rows(frame.collect(), expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
