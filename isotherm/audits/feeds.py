@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import date_of, hour_start
+from isotherm.functions.clock import (
+    SECONDS_PER_HOUR,
+    date_of,
+    hour_start,
+    period_number,
+    plus_seconds,
+)
 from isotherm.functions.numbers import floor_div
 from isotherm.functions.text import json_field_types
-from isotherm.operators.documents import accepted_events, with_document
+from isotherm.operators.documents import (
+    accepted_events,
+    is_accepted,
+    observation_time,
+    poll_succeeded,
+    with_document,
+)
 from isotherm.operators.frames import having
 from isotherm.operators.sequences import with_max_before
 from isotherm.plans.raw_files import is_document_key, with_observation
@@ -31,7 +43,7 @@ DECLARED_PATHS = (
 def failed_polls(responses: DataFrame) -> DataFrame:
     """Polls without status 200 by hour, status and message, and their share of the hour's polls."""
     polls = responses.withColumn("fetch_hour", hour_start("fetched_at"))
-    failed = polls.where(~F.col("http_status").eqNullSafe(200))
+    failed = polls.where(~poll_succeeded())
     # A string field would accept a number or an object too; a variant keeps the type.
     message = F.col("document.message")
     text = F.when(F.schema_of_variant(message) == "STRING", message.cast("string"))
@@ -47,6 +59,57 @@ def failed_polls(responses: DataFrame) -> DataFrame:
     )
 
 
+def outages(responses: DataFrame) -> DataFrame:
+    """Each city's runs of failed polls in a row, and when the next one succeeded, if any did.
+
+    The polls of a run and the success that ends it all follow the same earlier success, so that
+    success names the run.
+    """
+    order = ("fetched_at", "response_id")
+    succeeded, fetched_at = F.col("succeeded"), F.col("fetched_at")
+    polls = with_max_before(
+        responses.select("requested_city", *order, poll_succeeded().alias("succeeded")),
+        keys=["requested_city"],
+        block=period_number(fetched_at, 60),
+        order=order,
+        value=F.when(succeeded, F.struct(*order)),
+        name="success_before",
+    )
+    runs = polls.groupBy(F.col("requested_city").alias("city"), "success_before").agg(
+        F.min(F.when(~succeeded, fetched_at)).alias("first_failed"),
+        F.max(F.when(~succeeded, fetched_at)).alias("last_failed"),
+        F.count_if(~succeeded).alias("failures"),
+        F.max(F.when(succeeded, fetched_at)).alias("recovered_at"),
+    )
+    return runs.where(F.col("failures") > 0).drop("success_before")
+
+
+def poll_yield(responses: DataFrame, stale_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+    """Per city, the polls that brought a new observation, a repeated one, or none that is usable.
+
+    Many `repeats` mean that a city is polled more often than the service updates it, which wastes
+    the call allowance. `stale` counts the answers that were over `stale_seconds` old on arrival.
+    """
+    observed, polls = F.col("observed"), F.col("polls")
+    usable = observed.isNotNull()
+    answers = with_document(responses, "body", "dt bigint, cod int").withColumn(
+        "observed", F.when(poll_succeeded() & is_accepted(), observation_time())
+    )
+    too_old = observed < plus_seconds("fetched_at", -stale_seconds)
+    return (
+        answers.groupBy(F.col("requested_city").alias("city"), observed)
+        .agg(F.count("*").alias("polls"), F.count_if(too_old).alias("stale"))
+        .groupBy("city")
+        .agg(
+            F.sum(polls).alias("polls"),
+            F.count(observed).alias("observations"),
+            F.sum(F.when(usable, polls - 1).otherwise(0)).alias("repeats"),
+            F.sum(F.when(usable, 0).otherwise(polls)).alias("unusable"),
+            F.sum("stale").alias("stale"),
+        )
+    )
+
+
 def offset_gaps(records: DataFrame, block_offsets: int = 1 << 16) -> DataFrame:
     """The ranges of offsets that are missing between two records of a topic partition."""
     offset, below = F.col("msg_offset"), F.col("previous.msg_offset")

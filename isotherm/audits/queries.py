@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.audits import feeds, sensors, silver, sketches
 from isotherm.audits.limits import SigmaClipping
 from isotherm.functions.clock import date_of
+from isotherm.operators.cities import unlisted_spellings
 from isotherm.operators.dedup import readings
+from isotherm.operators.quality import judge_batches
 from isotherm.plans.gold import refresh_hourly
 from isotherm.sinks import lake
 from isotherm.sources.dataset import Dataset
@@ -19,6 +21,16 @@ def fetch_failures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.failed_polls(Dataset(spark, data_dir).api_responses())
 
 
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's runs of failed polls, and when polling recovered."""
+    return feeds.outages(Dataset(spark, data_dir).api_responses())
+
+
+def poll_yield_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each city's polls bring a new observation, to tune how often it is polled."""
+    return feeds.poll_yield(Dataset(spark, data_dir).api_responses())
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records lost from the topic, which the stream passes over silently."""
     return feeds.offset_gaps(Dataset(spark, data_dir).topic().read())
@@ -45,6 +57,11 @@ def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.quality_profile(Dataset(spark, data_dir).silver_stream())
 
 
+def silver_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the gate: the counts and the verdict for every batch in the stream's silver."""
+    return judge_batches(Dataset(spark, data_dir).silver_stream(), "ingested_at")
+
+
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late observations reach silver, and how many land in another day's folder."""
     return silver.lag_profile(Dataset(spark, data_dir).silver_stream())
@@ -59,7 +76,7 @@ def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in silver that split a city's statistics, matched to the poll list."""
     data = Dataset(spark, data_dir)
-    return silver.unlisted_spellings(data.silver_stream(), data.cities())
+    return unlisted_spellings(data.silver_stream(), data.cities())
 
 
 def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

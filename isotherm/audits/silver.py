@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, seconds_between
 from isotherm.functions.numbers import floor_div
-from isotherm.functions.text import folded_name
 from isotherm.operators.frames import having, join_on
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.operators.sequences import nth_least, with_cumulative_counts
@@ -108,32 +107,6 @@ def completeness(silver: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_spellings(silver: DataFrame, cities: DataFrame) -> DataFrame:
-    """Names that are not on the poll list, and the listed names that differ only in form."""
-    spellings = (
-        having(silver, "city")
-        .groupBy("city")
-        .agg(F.count("*").alias("silver_rows"), F.max("ingested_at").alias("last_ingested"))
-        .join(cities, "city", "left_anti")
-    )
-    listed = (
-        cities.withColumn("folded", folded_name("city"))
-        .groupBy("folded")
-        .agg(F.count("*").alias("matches"), F.min("city").alias("listed_city"))
-    )
-    return (
-        spellings.withColumn("folded", folded_name("city"))
-        .join(listed, "folded", "left")
-        .select(
-            F.col("city").alias("spelling"),
-            "silver_rows",
-            "last_ingested",
-            F.zeroifnull("matches").alias("matches"),
-            "listed_city",
-        )
-    )
-
-
 def reconcile(silver: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per date, the observations in silver against those that hourly gold has counted."""
     in_silver = (

@@ -16,6 +16,33 @@ WHERE http_status IS DISTINCT FROM 200
 GROUP BY ALL
 """
 
+POLL_OUTAGES = """
+SELECT requested_city AS city, min(fetched_at) FILTER (failed) AS first_failed,
+       max(fetched_at) FILTER (failed) AS last_failed, count(*) FILTER (failed) AS failures,
+       max(fetched_at) FILTER (NOT failed) AS recovered_at
+FROM (
+    SELECT *, http_status IS DISTINCT FROM 200 AS failed,
+           count(*) FILTER (http_status = 200) OVER (
+               PARTITION BY requested_city ORDER BY fetched_at DESC, response_id DESC
+           ) AS successes_to_come
+    FROM api_responses
+)
+GROUP BY requested_city, successes_to_come
+HAVING failures > 0
+"""
+
+POLL_YIELD = f"""
+SELECT requested_city AS city, count(*) AS polls, count(DISTINCT observed) AS observations,
+       count(observed) - observations AS repeats, polls - count(observed) AS unusable,
+       count(*) FILTER (observed < fetched_at - INTERVAL 1 HOUR) AS stale
+FROM (
+    SELECT requested_city, fetched_at,
+           if(http_status = 200 AND cod = 200, actual_weather_time, NULL) AS observed
+    FROM ({shared.DECODED_RESPONSES})
+)
+GROUP BY requested_city
+"""
+
 OFFSET_GAPS = """
 SELECT partition_id, lag(msg_offset) OVER offsets + 1 AS first_missing,
        msg_offset - 1 AS last_missing, last_missing - first_missing + 1 AS lost_records,
@@ -89,6 +116,14 @@ FROM (
 GROUP BY 1
 """
 
+BATCH_VERDICTS = f"""
+SELECT ingested_at, count(*) AS judged_rows, count(*) FILTER ({shared.HAS_NULL}) AS null_rows,
+       count(*) FILTER ({shared.OUT_OF_RANGE}) AS anomalies,
+       if(null_rows + anomalies > 0, 'failed', 'passed') AS verdict
+FROM silver_stream
+GROUP BY ingested_at
+"""
+
 LAG_PROFILE = f"""
 SELECT ingest_date, count(*) AS timed_rows, min(lag) AS min_lag,
        min(lag) FILTER (100 * up_to >= 50 * total) AS p50_lag,

@@ -11,8 +11,8 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def has_position() -> Column:
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+def has_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
 def unit_vector() -> Column:

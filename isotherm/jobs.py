@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
-from isotherm.plans import compaction, raw_files
+from isotherm.plans import backfills, compaction, raw_files
 from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
 from isotherm.plans import silver as silver_plans
@@ -254,8 +254,8 @@ def replay(spark: SparkSession, batch_silver: str, topic: str) -> None:
 
 def backfill(spark: SparkSession, topic: str, output: str) -> None:
     """Read the topic again for the pressure, wind, rain and snow that silver drops."""
-    table = topic_plans.full_observation_table(spark, output)
-    topic_plans.backfill_full_observations(open_topic(spark, topic), table)
+    table = backfills.full_observation_table(spark, output)
+    backfills.backfill_full_observations(open_topic(spark, topic), table)
 
 
 def _responses(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Joining rows to a table with one row per city, when one city may own a third of them."""
+"""Matching rows to the cities of the poll list, when one city may own a third of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.functions.text import folded_name
+from isotherm.operators.frames import having
+from isotherm.workspace import materialize
+
 UNKNOWN_COUNTRY = "unknown"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -32,3 +36,37 @@ def with_city_details(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, ["city", "_salt"], how).drop("_salt")
+
+
+def unlisted_spellings(silver: DataFrame, cities: DataFrame) -> DataFrame:
+    """Names that are not on the poll list, and the listed names that differ only in form."""
+    spellings = (
+        having(silver, "city")
+        .groupBy("city")
+        .agg(F.count("*").alias("silver_rows"), F.max("ingested_at").alias("last_ingested"))
+        .join(cities, "city", "left_anti")
+    )
+    listed = (
+        cities.withColumn("folded", folded_name("city"))
+        .groupBy("folded")
+        .agg(F.count("*").alias("matches"), F.min("city").alias("listed_city"))
+    )
+    return (
+        spellings.withColumn("folded", folded_name("city"))
+        .join(listed, "folded", "left")
+        .select(
+            F.col("city").alias("spelling"),
+            "silver_rows",
+            "last_ingested",
+            F.zeroifnull("matches").alias("matches"),
+            "listed_city",
+        )
+    )
+
+
+def with_listed_names(silver: DataFrame, cities: DataFrame) -> DataFrame:
+    """Silver with each unlisted spelling replaced by the listed name, if exactly one matches it."""
+    certain = unlisted_spellings(silver, cities).where(F.col("matches") == 1)
+    corrections = materialize(certain.select(F.col("spelling").alias("city"), "listed_city"))
+    matched = with_city_details(silver, corrections, spread_by="ingested_at", how="left")
+    return matched.withColumn("city", F.coalesce("listed_city", "city")).drop("listed_city")

@@ -19,19 +19,27 @@ def with_document(frame: DataFrame, source: str, schema: str = WEATHER_DOCUMENT)
     type is null and the other fields stay. No input raises an error.
     """
     # `from_json` alone overlooks text after the object, and returns the leading fields of some
-    # documents that are cut off. In this envelope it reaches `complete` only past a sound one.
+    # documents that are cut off. In this envelope it reaches `complete` only past a whole one.
     text = F.col(source).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"complete":true}'))
     envelope = F.from_json(
         F.when(F.is_valid_utf8(text), wrapped),
-        f"items array<struct<{schema}>>, complete boolean",
-        _STRICT_JSON,
+        f"items array<struct<{schema}>>, complete boolean, flawed string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
     )
     # Filters are not pushed through a generator. Pushed through a projection, each of them would
     # parse the text again.
-    parsed = frame.withColumn("document", F.explode(F.array(envelope)))
-    sound = F.col("document.complete") & (F.size("document.items") == 1)
-    return parsed.withColumn("document", F.when(sound, F.get("document.items", 0)))
+    return frame.withColumn("document", F.explode(F.transform(F.array(envelope), _unwrap)))
+
+
+def _unwrap(envelope: Column) -> Column:
+    # Inside a declared field the parser passes over a syntax error as it does over a wrong type.
+    # The few texts that had either are parsed again with no field declared, to tell the two apart.
+    items, flawed = envelope["items"], envelope["flawed"]
+    parsed_again = F.from_json(flawed, "complete boolean", _STRICT_JSON)
+    well_formed = flawed.isNull() | parsed_again["complete"]
+    alone = (F.size(items) == 2) & F.get(items, 1).isNull()
+    return F.when(envelope["complete"] & alone & well_formed, F.get(items, 0))
 
 
 def json_objects(frame: DataFrame, source: str) -> DataFrame:
@@ -44,6 +52,15 @@ def is_accepted() -> Column:
     return F.col("document.cod").eqNullSafe(SUCCESS_CODE)
 
 
+def poll_succeeded() -> Column:
+    """Whether a response has the HTTP status of success; never null."""
+    return F.col("http_status").eqNullSafe(SUCCESS_CODE)
+
+
+def observation_time() -> Column:
+    return from_epoch_seconds(F.col("document.dt"))
+
+
 def city_name() -> Column:
     """The name in `document`. An empty one is no name: it could not be a folder of silver."""
     return F.nullif(F.col("document.name"), F.lit(""))
@@ -56,7 +73,7 @@ def observation_columns(time_column: str = "actual_weather_time") -> dict[str, C
         "temperature": F.col("document.main.temp"),
         "humidity": F.col("document.main.humidity"),
         "sky_condition": F.get("document.weather", 0)["description"],
-        time_column: from_epoch_seconds(F.col("document.dt")),
+        time_column: observation_time(),
     }
 
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.functions.clock import date_of
+from isotherm.operators.cities import with_listed_names
 from isotherm.operators.dedup import latest_with_copies
 from isotherm.operators.documents import bronze_events, with_document
 from isotherm.operators.frames import conform
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
-from isotherm.plans import gold, raw_files, report, silver, topic
+from isotherm.plans import backfills, gold, raw_files, report, silver, topic
 from isotherm.sinks import lake
 from isotherm.sinks.database import Database, configured_or_in_process
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
-from isotherm.sinks.table import Table
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.topic import DEFAULT_TOPIC, FolderTopic
 from isotherm.workspace import new_workspace
@@ -41,6 +41,14 @@ def gold_hourly_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_hourly_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build hourly gold in which other spellings of a listed city count towards that city."""
+    data = Dataset(spark, data_dir)
+    table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
+    gold.refresh_hourly(with_listed_names(data.silver_stream(), data.cities()), table)
+    return table.read()
+
+
 def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly gold without the last ingest date, then rebuild only what that date touched."""
     data = Dataset(spark, data_dir)
@@ -136,11 +144,22 @@ def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_wind_and_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic with a wider schema, to recover the measurements that silver drops."""
-    table = topic.full_observation_table(spark, new_workspace(spark, "full-observations"))
-    topic.backfill_full_observations(Dataset(spark, data_dir).topic(), table)
+    table = backfills.full_observation_table(spark, new_workspace(spark, "full-observations"))
+    backfills.backfill_full_observations(Dataset(spark, data_dir).topic(), table)
     return table.read().drop(*table.partition_by)
 
 
+def backfill_service_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather warnings on the topic, which silver drops, and how long each was repeated."""
+    return backfills.service_alerts(Dataset(spark, data_dir).topic().read())
+
+
+def backfill_poll_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The poll list with its missing countries, positions and time zones taken from the topic."""
+    data = Dataset(spark, data_dir)
+    return backfills.completed_poll_list(data.cities(), data.topic().read())
+
+
 def publish_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the successful responses, and return the records as read from the topic."""
     target = FolderTopic(spark, new_workspace(spark, DEFAULT_TOPIC))

@@ -6,6 +6,19 @@ HOURLY_GOLD = shared.HOURLY_GOLD
 
 HOURLY_GOLD_OF_BOTH_LAYOUTS = shared.hourly_stats(f"({shared.BOTH_LAYOUTS})")
 
+HOURLY_GOLD_UNDER_LISTED_NAMES = shared.hourly_stats(
+    """(
+    SELECT silver_stream.* REPLACE (coalesce(listed_city, city) AS city)
+    FROM silver_stream
+    LEFT JOIN (
+        SELECT lower(nfc_normalize(trim(city, ' '))) AS folded, min(city) AS listed_city
+        FROM cities
+        GROUP BY folded
+        HAVING count(*) = 1
+    ) ON folded = lower(nfc_normalize(trim(city, ' ')))
+    )"""
+)
+
 CAUGHT_UP_HOURLY_GOLD = f"""
 SELECT *, EXISTS (
     FROM silver_stream
@@ -108,6 +121,41 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+SERVICE_ALERTS = f"""
+SELECT city, {shared.whole_number("level")} AS level, doc ->> '$.description' AS description,
+       min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       count(DISTINCT row(partition_id, msg_offset)) AS records
+FROM (
+    SELECT city, sent_at, partition_id, msg_offset, unnest(json_extract(doc, '$.alerts[*]')) AS doc
+    FROM ({shared.ACCEPTED_EVENTS})
+)
+WHERE city IS NOT NULL AND description IS NOT NULL
+GROUP BY ALL
+"""
+
+COMPLETED_POLL_LIST = f"""
+WITH told AS (
+    SELECT city, row(sent_at, partition_id, msg_offset) AS sent,
+           nullif(doc ->> '$.sys.country', '') AS land, {shared.whole_number("timezone")} AS shift,
+           {shared.number("coord.lat")} AS lat, {shared.number("coord.lon")} AS lon,
+           abs(lat) <= 90 AND abs(lon) <= 180 AS placed
+    FROM ({shared.ACCEPTED_EVENTS})
+), last_told AS (
+    SELECT city, arg_max(land, sent) AS land, arg_max(shift, sent) AS shift,
+           arg_max(lat, sent) FILTER (placed) AS lat, arg_max(lon, sent) FILTER (placed) AS lon
+    FROM told
+    GROUP BY city
+)
+SELECT city, coalesce(country, land) AS country, if(moves, lat, latitude) AS latitude,
+       if(moves, lon, longitude) AS longitude,
+       coalesce(utc_offset_seconds, shift) AS utc_offset_seconds, poll_seconds
+FROM (
+    SELECT *, (abs(latitude) <= 90 AND abs(longitude) <= 180) IS NOT TRUE AND lat IS NOT NULL
+              AS moves
+    FROM cities LEFT JOIN last_told USING (city)
+)
+"""
+
 PUBLISHED_RESPONSES = f"""
 SELECT response_id, body AS value, doc ->> '$.name' AS name, dt, cod
 FROM ({shared.DECODED_RESPONSES})

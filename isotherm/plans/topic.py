@@ -1,4 +1,4 @@
-"""Batch jobs that write to the raw topic, or read it again from its start."""
+"""Batch jobs that write to the raw topic, or keep what the stream drops from it."""
 
 from __future__ import annotations
 
@@ -8,18 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import date_of, from_epoch_seconds, to_instant
-from isotherm.operators.dedup import keep_greatest
+from isotherm.functions.clock import date_of, to_instant
 from isotherm.operators.documents import (
-    city_name,
     encode_observation,
-    is_accepted,
     json_objects,
+    poll_succeeded,
     rejected_records,
-    with_document,
 )
-from isotherm.operators.frames import having
-from isotherm.schemas import OBSERVATION_KEY, RECORD_KEY, RECORD_POSITION
+from isotherm.schemas import RECORD_KEY, RECORD_POSITION
 from isotherm.sinks.table import Table
 from isotherm.sources.topic import Topic
 
@@ -30,24 +26,6 @@ _DEAD_LETTERS = (
     "value binary, sent_date date"
 )
 
-# The weather document with the measurements that silver drops, and where in it each one is.
-_FULL_DOCUMENT = (
-    "name string, dt bigint, cod int, main struct<temp: double, pressure: int>, "
-    "wind struct<speed: double, deg: int>, rain struct<`1h`: double>, snow struct<`1h`: double>"
-)
-_FULL_MEASUREMENTS = {
-    "temperature": "main.temp",
-    "pressure": "main.pressure",
-    "wind_speed": "wind.speed",
-    "wind_deg": "wind.deg",
-    "rain_1h": "rain.1h",
-    "snow_1h": "snow.1h",
-}
-_FULL_OBSERVATIONS = (
-    "city string, actual_weather_time timestamp_ntz, temperature double, pressure int, "
-    "wind_speed double, wind_deg int, rain_1h double, snow_1h double, observation_date date"
-)
-
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -67,7 +45,7 @@ def publish_responses(responses: DataFrame, topic: Topic) -> PublishReport:
     def on_topic() -> DataFrame:
         return topic.read(since).select("response_id")
 
-    sound = json_objects(responses.where(F.col("http_status") == 200), "body")
+    sound = json_objects(responses.where(poll_succeeded()), "body")
     messages = sound.withColumnsRenamed({"body": "value", "fetched_at": "sent_at"})
     topic.publish(messages.join(on_topic(), "response_id", "left_anti"))
 
@@ -89,25 +67,3 @@ def keep_dead_letters(topic: Topic, dead_letters: Table) -> None:
     """Add the records that the silver stream drops, which then outlive the topic's retention."""
     rejected = rejected_records(topic.read()).withColumn("sent_date", date_of("sent_at"))
     dead_letters.append_missing(rejected, RECORD_KEY)
-
-
-def full_observation_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, _FULL_OBSERVATIONS, ("observation_date",), ("city",))
-
-
-def full_observations(records: DataFrame) -> DataFrame:
-    """The last sent version of each observation, with pressure, wind, rain and snow."""
-    columns = {name: F.col(f"document.{path}") for name, path in _FULL_MEASUREMENTS.items()}
-    columns.update(city=city_name(), actual_weather_time=from_epoch_seconds(F.col("document.dt")))
-    accepted = with_document(records, "value", _FULL_DOCUMENT).where(is_accepted())
-    latest = keep_greatest(
-        having(accepted.withColumns(columns), *OBSERVATION_KEY),
-        OBSERVATION_KEY,
-        ["sent_at", *RECORD_KEY, *_FULL_MEASUREMENTS],
-    )
-    return latest.withColumn("observation_date", date_of("actual_weather_time"))
-
-
-def backfill_full_observations(topic: Topic, table: Table) -> None:
-    """Replace `table` by the `full_observations` of the whole topic."""
-    table.replace(full_observations(topic.read()))

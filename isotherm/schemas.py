@@ -52,6 +52,7 @@ WIDE_WEATHER_DOCUMENT = WEATHER_DOCUMENT.replace("humidity: int", "humidity: big
 
 DATE_COLUMNS = ("year", "month", "day")
 RECORD_KEY = ("partition_id", "msg_offset")
+SEND_ORDER = ("sent_at", *RECORD_KEY)
 # The time comes first because Spark's sorter compares a fixed-width prefix of the first key.
 OBSERVATION_KEY = ("actual_weather_time", "city")
 MEASURED_VALUES = ("temperature", "humidity", "sky_condition")

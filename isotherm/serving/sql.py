@@ -31,6 +31,9 @@ FROM dated JOIN ranked USING (city)
 GROUP BY full_date
 """
 
+# The trend table with a column for every city, as one row per filled cell.
+TREND_CELLS = f"SELECT full_date, city, avg_temp FROM ({shared.CITY_DAYS})"
+
 LATEST_DAYS_FIRST = f"""
 SELECT *, rank() OVER (ORDER BY full_date DESC NULLS LAST) AS position
 FROM (SELECT *, {shared.FULL_DATE} AS full_date FROM ({shared.DAILY_GOLD}))

@@ -18,7 +18,7 @@ from isotherm.operators.documents import accepted_events
 from isotherm.operators.frames import having, union_by_name
 from isotherm.operators.quality import DEFAULT_RULES
 from isotherm.operators.sequences import with_max_before
-from isotherm.schemas import OBSERVATION_KEY, RECORD_KEY
+from isotherm.schemas import OBSERVATION_KEY, SEND_ORDER
 from isotherm.sinks.table import Table
 from isotherm.streaming.runtime import CarriedRows, Schedule, append_batch
 from isotherm.workspace import materialize
@@ -26,7 +26,6 @@ from isotherm.workspace import materialize
 FROST, THAW = "frost", "thaw"
 
 _TIME = "actual_weather_time"
-_ARRIVAL = ("sent_at", *RECORD_KEY)
 _STATE = f"city string, {_TIME} timestamp_ntz, alert string"
 _ALERTS = f"{_STATE}, sent_at timestamp_ntz, temperature double, sent_date date, batch_id bigint"
 
@@ -48,7 +47,7 @@ class FrostWatch:
         credible = DEFAULT_RULES.in_range() & (F.col(_TIME) <= F.col("sent_at"))
         events = having(accepted_events(records), "city").where(credible)
         return self.schedule.for_each_batch(
-            events.select(*OBSERVATION_KEY, *_ARRIVAL, "temperature"), self.take_batch
+            events.select(*OBSERVATION_KEY, *SEND_ORDER, "temperature"), self.take_batch
         )
 
     def take_batch(self, events: DataFrame, batch_id: int) -> None:
@@ -60,7 +59,7 @@ class FrostWatch:
         )
         first_copies = (
             events.groupBy(*OBSERVATION_KEY)
-            .agg(F.min(F.struct(*_ARRIVAL, "temperature")).alias("first"))
+            .agg(F.min(F.struct(*SEND_ORDER, "temperature")).alias("first"))
             .select(*OBSERVATION_KEY, "first.*")
             .withColumn("alert", calls_for)
         )
@@ -77,7 +76,7 @@ class FrostWatch:
 def _ever_newer(events: DataFrame) -> DataFrame:
     """The events that were observed later than all that arrived before them in their city."""
     hour_sent = period_number("sent_at", SECONDS_PER_HOUR)
-    seen = with_max_before(events, ["city"], hour_sent, _ARRIVAL, F.col(_TIME), "newest")
+    seen = with_max_before(events, ["city"], hour_sent, SEND_ORDER, F.col(_TIME), "newest")
     return seen.where(F.isnull("newest") | (F.col(_TIME) > F.col("newest"))).drop("newest")
 
 

@@ -13,7 +13,7 @@ from isotherm.operators.documents import accepted_events
 from isotherm.operators.frames import having, join_on
 from isotherm.operators.gold import HOURLY_KEY, hourly_stats, temperature_summary
 from isotherm.operators.quality import DEFAULT_RULES
-from isotherm.schemas import MEASURED_VALUES, OBSERVATION, RECORD_KEY
+from isotherm.schemas import MEASURED_VALUES, OBSERVATION, SEND_ORDER
 from isotherm.session import preferring
 from isotherm.sinks.table import Table
 from isotherm.streaming.runtime import LARGE_STATE, Schedule
@@ -44,7 +44,7 @@ def start_conditions(records: DataFrame, table: Table, schedule: Schedule) -> St
     newest = keep_greatest(
         events.where(F.col("actual_weather_time") <= F.col("sent_at")),
         ["city"],
-        ["actual_weather_time", "sent_at", *RECORD_KEY, *MEASURED_VALUES],
+        ["actual_weather_time", *SEND_ORDER, *MEASURED_VALUES],
         F.count("*").alias("events"),
     )
     bucket = F.pmod(F.xxhash64("city"), F.lit(_CONDITION_BUCKETS))

@@ -135,7 +135,9 @@ def deliver(topic: Path, records: Iterable[Mapping]) -> None:
     """Add one file of records to a folder that stands in for the topic."""
     topic.mkdir(exist_ok=True)
     name = f"{len(list(topic.iterdir())):04}.parquet"
-    pq.write_table(arrow_table(TABLES["topic_messages"], records), topic / name)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(TABLES["topic_messages"], records), topic / f".{name}")
+    (topic / f".{name}").rename(topic / name)
 
 
 def values(rows: DataFrame, *columns: str) -> list:
