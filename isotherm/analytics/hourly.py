@@ -24,6 +24,7 @@ from isotherm.operators.frames import having
 from isotherm.operators.gold import merged_totals, temperature_totals
 from isotherm.operators.sequences import with_neighbours
 from isotherm.schemas import OBSERVATION_KEY
+from isotherm.workspace import materialize
 
 UNKNOWN_SKY = "unknown"
 
@@ -113,7 +114,7 @@ def sky_durations(silver: DataFrame, longest_seconds: int = SECONDS_PER_HOUR) ->
         having(silver, *OBSERVATION_KEY), OBSERVATION_KEY, ("ingested_at", "sky_condition")
     )
     until_next = floor_div(F.col("next.micros_away"), MICROS_PER_SECOND)
-    skies = (
+    skies = materialize(
         with_neighbours(observations, "city", _TIME, longest_seconds)
         .groupBy("city", plain_sky().alias("sky"))
         .agg(

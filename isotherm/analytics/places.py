@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.analytics.daily import report_date
-from isotherm.functions.geo import (
-    cells_around,
-    chord,
-    grid_cell,
-    has_position,
-    unit_vector,
-    within_km,
-)
+from isotherm.functions.geo import has_position, unit_vector
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.components import component_roots
+from isotherm.operators.proximity import linked_cells, neighbourhoods, tight_cell
 from isotherm.operators.sequences import nth_least, with_cumulative_counts
 from isotherm.workspace import materialize
 
 NEARBY_KM = 50.0
 
-_SITES_PER_TASK = 256
-
 
 def neighbour_check(
     readings: DataFrame,
@@ -35,19 +25,21 @@ def neighbour_check(
 ) -> DataFrame:
     """Each city's daily mean against the exact median of those within `km`, to find biased sensors.
 
-    Cities on the same spot are never paired with each other. The means around a spot, its own
-    included, are pooled once; a city's median without itself follows from the middle of that pool.
+    Cities with the same neighbourhood share one pool of its means, their own included. A city's
+    median without itself then follows from the middle of that pool.
     """
     sites = _sites(cities)
+    around = neighbourhoods(sites, km)
     means = readings.groupBy("city", report_date()).agg(F.avg("temperature").alias("avg_temp"))
-    means = materialize(means.join(sites, "city"))
+    means = materialize(means.join(sites.join(around.of_site, "site"), "city"))
 
-    at_site = means.groupBy(F.col("site").alias("other_site"), "report_date", "avg_temp").count()
-    pools = _sites_within(sites, km).join(at_site, "other_site").drop("other_site")
-    ranked = with_cumulative_counts(pools, ["site", "report_date"], F.floor("avg_temp"), "avg_temp")
+    pool = ["neighbourhood", "report_date"]
+    at_site = means.groupBy("site", "report_date", "avg_temp").count()
+    pools = around.members.join(at_site, "site").drop("site")
+    ranked = with_cumulative_counts(pools, pool, F.floor("avg_temp"), "avg_temp")
     # Where the two middle neighbours stand among the pool's other members.
     lower, upper = floor_div(F.col("total"), 2), floor_div(F.col("total") + 1, 2)
-    middles = ranked.groupBy("site", "report_date").agg(
+    middles = ranked.groupBy(*pool).agg(
         (F.max("total") - 1).alias("neighbours"),
         *(
             F.array(nth_least("avg_temp", place), nth_least("avg_temp", place + 1)).alias(name)
@@ -61,7 +53,7 @@ def neighbour_check(
 
     median = F.when(F.col("neighbours") > 0, (without_own("lower") + without_own("upper")) / 2)
     deviation = F.col("avg_temp") - median
-    return means.join(middles, ["site", "report_date"]).select(
+    return means.join(middles, pool).select(
         "city",
         "report_date",
         "avg_temp",
@@ -83,9 +75,9 @@ def frozen_regions(readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM
         frosty.groupBy("city", report_date())
         .agg(F.min("temperature").alias("min_temp"))
         .join(_sites(cities), "city")
-        .withColumn("cell", grid_cell("site", chord(km) / math.sqrt(3)))
+        .withColumn("cell", tight_cell(km))
     )
-    roots = component_roots(materialize(_linked_cells(frozen, km)))
+    roots = component_roots(materialize(linked_cells(frozen, "report_date", km)))
     placed = (
         frozen.withColumn("node", F.struct("report_date", "cell"))
         .join(roots, "node", "left")
@@ -101,46 +93,3 @@ def frozen_regions(readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM
 
 def _sites(cities: DataFrame) -> DataFrame:
     return cities.where(has_position()).select("city", unit_vector().alias("site"))
-
-
-def _sites_within(sites: DataFrame, km: float) -> DataFrame:
-    """Every `site` with each `other_site` at most `km` away, itself included.
-
-    Only sites in touching cubes are compared, and a crowded cube is split over several tasks.
-    """
-    spots = sites.select("site").distinct().withColumn("cell", grid_cell("site", chord(km)))
-    cells = spots.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_TASK).alias("parts"))
-    hosts = spots.join(cells, "cell").select(
-        "cell", F.pmod(F.xxhash64("site"), "parts").alias("part"), F.col("site").alias("other_site")
-    )
-    visitors = (
-        spots.withColumn("cell", F.explode(cells_around("cell", 1)))
-        .join(cells, "cell")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    pairs = visitors.join(hosts, ["cell", "part"]).where(within_km("site", "other_site", km))
-    return pairs.select("site", "other_site")
-
-
-def _linked_cells(frozen: DataFrame, km: float) -> DataFrame:
-    """The pairs of cubes that hold two sites within `km` of each other, frozen on the same date."""
-    cells = frozen.select("cell").distinct()
-    near = (
-        cells.withColumn("near_cell", F.explode(cells_around("cell", 2)))
-        .where(F.col("cell") < F.col("near_cell"))
-        .join(cells.toDF("near_cell"), "near_cell", "left_semi")
-    )
-    spots = frozen.select("report_date", "cell", "site").distinct()
-    reaches = (
-        (F.col("report_date") == F.col("other_date"))
-        & (F.col("near_cell") == F.col("other_cell"))
-        & within_km("site", "other_site", km)
-    )
-    # A semi join stops at a site's first partner in the other cube, and emits no pairs.
-    linked = spots.join(near, "cell").join(
-        spots.toDF("other_date", "other_cell", "other_site"), reaches, "left_semi"
-    )
-    return linked.select(
-        F.struct("report_date", "cell").alias("a"),
-        F.struct("report_date", F.col("near_cell").alias("cell")).alias("b"),
-    ).distinct()

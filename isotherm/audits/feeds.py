@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import (
-    SECONDS_PER_HOUR,
-    date_of,
-    hour_start,
-    period_number,
-    plus_seconds,
-)
+from isotherm.functions.clock import SECONDS_PER_HOUR, date_of, hour_start, plus_seconds
 from isotherm.functions.numbers import floor_div
 from isotherm.functions.text import json_field_types
 from isotherm.operators.documents import (
@@ -59,20 +53,19 @@ def failed_polls(responses: DataFrame) -> DataFrame:
     )
 
 
-def outages(responses: DataFrame) -> DataFrame:
-    """Each city's runs of failed polls in a row, and when the next one succeeded, if any did.
+def outages(responses: DataFrame, block_polls: int = 1 << 16) -> DataFrame:
+    """Each city's runs of failed polls, by poll number, and when the next succeeded, if any did.
 
     The polls of a run and the success that ends it all follow the same earlier success, so that
     success names the run.
     """
-    order = ("fetched_at", "response_id")
-    succeeded, fetched_at = F.col("succeeded"), F.col("fetched_at")
+    number, succeeded, fetched_at = F.col("response_id"), F.col("succeeded"), F.col("fetched_at")
     polls = with_max_before(
-        responses.select("requested_city", *order, poll_succeeded().alias("succeeded")),
+        responses.select("requested_city", number, fetched_at, poll_succeeded().alias("succeeded")),
         keys=["requested_city"],
-        block=period_number(fetched_at, 60),
-        order=order,
-        value=F.when(succeeded, F.struct(*order)),
+        block=floor_div(number, block_polls),
+        order=["response_id"],
+        value=F.when(succeeded, number),
         name="success_before",
     )
     runs = polls.groupBy(F.col("requested_city").alias("city"), "success_before").agg(

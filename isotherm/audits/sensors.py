@@ -72,23 +72,22 @@ def stuck_runs(
     temperature = F.col("temperature")
 
     in_date = Window.partitionBy("city", "date").orderBy(_TIME)
+    before, after = F.col("before"), F.col("after")
     pieces = (
         readings.withColumn("date", date_of(_TIME))
         .withColumns(
-            {
-                "before": F.lag(temperature).over(in_date),
-                "closes_date": F.lead(temperature).over(in_date).isNull(),
-            }
+            {"before": F.lag(temperature).over(in_date), "after": F.lead(temperature).over(in_date)}
         )
-        .withColumn("piece", _run_number(F.col("before") == temperature, in_date))
+        .where(before.isNull() | after.isNull() | (before == temperature) | (after == temperature))
+        .withColumn("piece", _run_number(before == temperature, in_date))
         .groupBy("city", "date", "piece")
         .agg(
             F.min(_TIME).alias("run_start"),
             F.max(_TIME).alias("run_end"),
             F.min(temperature).alias("temperature"),
             F.count("*").alias("readings"),
-            F.bool_or(F.isnull("before")).alias("opens_date"),
-            F.bool_or("closes_date").alias("closes_date"),
+            F.bool_or(before.isNull()).alias("opens_date"),
+            F.bool_or(after.isNull()).alias("closes_date"),
         )
         .where(F.col("opens_date") | F.col("closes_date") | long_enough)
     )

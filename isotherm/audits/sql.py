@@ -22,9 +22,8 @@ SELECT requested_city AS city, min(fetched_at) FILTER (failed) AS first_failed,
        max(fetched_at) FILTER (NOT failed) AS recovered_at
 FROM (
     SELECT *, http_status IS DISTINCT FROM 200 AS failed,
-           count(*) FILTER (http_status = 200) OVER (
-               PARTITION BY requested_city ORDER BY fetched_at DESC, response_id DESC
-           ) AS successes_to_come
+           count(*) FILTER (http_status = 200)
+               OVER (PARTITION BY requested_city ORDER BY response_id DESC) AS successes_to_come
     FROM api_responses
 )
 GROUP BY requested_city, successes_to_come

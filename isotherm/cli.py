@@ -17,7 +17,7 @@ from isotherm.streaming.runtime import Schedule
 
 # The option for each parameter that a job may have.
 _OPTIONS = {
-    "topic": {"help": "kafka://host:port[/name], or a folder that stands in for the topic"},
+    "topic": {"help": "kafka://host:port[/name] or a folder; source options follow as ?a=1&b=2"},
     "responses": {"help": "Parquet table of the weather service's responses"},
     "cities": {"help": "Parquet table with the poll list"},
     "files": {"help": "folder of loose JSON files"},

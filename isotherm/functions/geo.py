@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +32,34 @@ def chord(km: float) -> float:
 
 
 def within_km(a: str, b: str, km: float) -> Column:
-    steps = [F.col(a)[axis] - F.col(b)[axis] for axis in AXES]
+    return _no_longer_than(km, (F.col(a)[axis] - F.col(b)[axis] for axis in AXES))
+
+
+def bounding_box(point: str) -> Column:
+    """Aggregate: `box`, the lowest and the highest coordinate of `point` along each axis."""
+    ranges = (F.array(F.min(F.col(point)[axis]), F.max(F.col(point)[axis])) for axis in AXES)
+    return F.struct(*(ends.alias(axis) for axis, ends in zip(AXES, ranges))).alias("box")
+
+
+def reaches_box(point: str, km: float) -> Column:
+    """Whether any part of `box` is within `km` of `point`."""
+    gaps = (F.greatest(-above, -below, F.lit(0.0)) for above, below in _depths_in_box(point))
+    return _no_longer_than(km, gaps)
+
+
+def covers_box(point: str, km: float) -> Column:
+    """Whether all of `box` is within `km` of `point`."""
+    return _no_longer_than(km, (F.greatest(*depths) for depths in _depths_in_box(point)))
+
+
+def _depths_in_box(point: str) -> Iterator[tuple[Column, Column]]:
+    """Along each axis, how far `point` is above the box's low end and below its high end."""
+    for axis in AXES:
+        ends, coordinate = F.col("box")[axis], F.col(point)[axis]
+        yield coordinate - ends[0], ends[1] - coordinate
+
+
+def _no_longer_than(km: float, steps: Iterable[Column]) -> Column:
     return sum(step * step for step in steps) <= chord(km) ** 2
 
 

@@ -1,7 +1,8 @@
 """Every job with its locations as parameters: what a scheduler or the command line calls.
 
 A `topic` is `kafka://host:port[/name]` or a folder; all other locations are paths that Hadoop can
-open. Any job can be run again after a failure. Streaming jobs return when their stream stops.
+open. Any job can be run again after a failure, and only `replay` then repeats what it had sent.
+Streaming jobs return when their stream stops.
 """
 
 from __future__ import annotations

@@ -1,20 +1,25 @@
 """An additive model of group effects, such as a city's mean plus what its hour of day adds.
 
 It has parameters for every city, far too many for one machine. So it is fitted by aggregations,
-kept as tables and applied by joins, where Spark broadcasts an effect only if its files are small.
+kept as tables and applied by joins, where Spark broadcasts a table only if its files are small.
+Fitting works on cells, the different combinations of all grouping columns: a city with a third of
+all rows has no more of those than any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.workspace import store
+
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """Each of `levels` is a tuple of grouping columns; the empty one is the overall mean.
+    """Each of `levels` is a tuple of grouping columns, never null; the empty one is the mean.
 
     A level explains what the levels before it left over. Its groups are pulled towards no effect as
     if each had `prior_rows` more rows, so rare groups borrow from the coarser levels.
@@ -27,28 +32,30 @@ class EffectsModel:
 
     def fit(self, examples: DataFrame, target: Column) -> None:
         """Learn from the examples that have a `target`, which are read only once."""
-        keys = sorted({key for level in self.levels for key in level})
-        cells = self._store(
-            "cells",
+        cells = (
             examples.where(target.isNotNull())
-            .groupBy(*keys)
-            .agg(F.count("*").alias("rows"), F.sum(target).alias("total")),
+            .groupBy(*sorted({key for level in self.levels for key in level}))
+            .agg(F.count("*").alias("rows"), F.sum(target).alias("total"))
         )
+        if len(self.levels) > 1:
+            cells = store(cells)
+        left_over = F.sum(F.col("total") - F.col("rows") * F.col("explained"))
         for depth, level in enumerate(self.levels):
-            left_over = F.sum(F.col("total") - F.col("rows") * F.col("explained"))
             effect = left_over / (F.sum("rows") + (self.prior_rows if level else 0))
-            so_far = self._apply(cells, "explained", depth)
-            self._store(f"level_{depth}", so_far.groupBy(*level).agg(effect.alias("effect")))
+            so_far = self._sum_effects(cells, "explained", self.levels[:depth])
+            store(so_far.groupBy(*level).agg(effect.alias("effect")), self._level_path(depth))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the sum of each row's effects as `name`. A group never seen has no effect."""
-        return self._apply(rows, name, len(self.levels))
+        return self._sum_effects(rows, name, self.levels)
 
-    def _apply(self, rows: DataFrame, name: str, depth: int) -> DataFrame:
+    def _sum_effects(
+        self, rows: DataFrame, name: str, levels: Sequence[tuple[str, ...]]
+    ) -> DataFrame:
         rows = rows.withColumn(name, F.lit(0.0))
-        for number, level in enumerate(self.levels[:depth]):
+        for depth, level in enumerate(levels):
             schema = rows.select(*level, F.lit(0.0).alias("effect")).schema
-            effects = self.spark.read.schema(schema).parquet(f"{self.path}/level_{number}")
+            effects = self.spark.read.schema(schema).parquet(self._level_path(depth))
             if level:
                 rows = rows.join(effects, list(level), "left")
             else:
@@ -56,6 +63,5 @@ class EffectsModel:
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows
 
-    def _store(self, name: str, frame: DataFrame) -> DataFrame:
-        frame.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        return self.spark.read.schema(frame.schema).parquet(f"{self.path}/{name}")
+    def _level_path(self, depth: int) -> str:
+        return f"{self.path}/level_{depth}"

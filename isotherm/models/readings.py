@@ -13,7 +13,7 @@ from isotherm.functions.clock import date_of
 from isotherm.functions.numbers import clamp
 from isotherm.models.effects import EffectsModel
 from isotherm.schemas import MEASURED_VALUES
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, store
 
 _TIME = "actual_weather_time"
 _MIDDLE_HUMIDITY = 50
@@ -46,40 +46,40 @@ def anomaly_scores(readings: DataFrame, model_path: str, threshold: float = 20.0
     the sky and the hour of day. `score` is a negative log-likelihood: half the squares of both
     errors in units of the city's usual error, plus the rarity of that sky in the city.
     """
-    spark = readings.sparkSession
-    rows = expected = materialize(_with_features(readings))
+    rows = errors = materialize(_with_features(readings))
     for name, levels, target in (
         ("temperature", _TEMPERATURE_LEVELS, F.col("temperature")),
         ("humidity", _HUMIDITY_LEVELS, _plausible_humidity()),
     ):
-        model = EffectsModel(spark, f"{model_path}/{name}", levels)
+        model = EffectsModel(readings.sparkSession, f"{model_path}/{name}", levels)
         model.fit(rows, target)
-        expected = model.predict(expected, f"expected_{name}")
-    expected = materialize(expected)
-
-    error = {name: F.col(name) - F.col(f"expected_{name}") for name in _LEAST_SPREAD}
-    spreads = expected.groupBy("city").agg(
-        F.count("*").alias("city_rows"),
-        *(
-            F.greatest(_usual_size(error[name]), F.lit(least)).alias(f"{name}_spread")
-            for name, least in _LEAST_SPREAD.items()
-        ),
-    )
-    skies = rows.groupBy("city", "sky").agg(F.count("*").alias("sky_rows"))
-    scored = expected.join(skies.join(spreads, "city"), ["city", "sky"]).select(
+        predicted = model.predict(errors, "usual")
+        errors = predicted.withColumn(f"{name}_error", F.col(name) - F.col("usual")).drop("usual")
+    errors = materialize(errors)
+
+    scales = store(_scales(errors), f"{model_path}/scales")
+    scored = errors.join(scales, ["city", "sky"]).select(
         "city",
         _TIME,
         *MEASURED_VALUES,
-        *((error[name] / F.col(f"{name}_spread")).alias(f"{name}_z") for name in error),
-        F.log(F.col("city_rows") / F.col("sky_rows")).alias("sky_rarity"),
+        *((F.col(f"{n}_error") / F.col(f"{n}_spread")).alias(f"{n}_z") for n in _LEAST_SPREAD),
+        "sky_rarity",
     )
-    score = F.col("sky_rarity") + sum(F.zeroifnull(f"{name}_z") ** 2 / 2 for name in error)
+    score = F.col("sky_rarity") + sum(F.zeroifnull(f"{name}_z") ** 2 / 2 for name in _LEAST_SPREAD)
     return scored.withColumns({"score": score, "anomalous": score > threshold})
 
 
-def _usual_size(error: Column) -> Column:
-    """Aggregate: a normal deviation from the mean absolute error, which outliers sway far less."""
-    return F.avg(F.abs(error)) * math.sqrt(math.pi / 2)
+def _scales(errors: DataFrame) -> DataFrame:
+    """Per city and sky, how rare that sky is there and how large the city's errors usually are."""
+
+    def spread(name: str) -> Column:
+        # A normal deviation, taken from the mean absolute error, which outliers sway far less.
+        deviation = F.avg(F.abs(f"{name}_error")) * math.sqrt(math.pi / 2)
+        return F.greatest(deviation, F.lit(_LEAST_SPREAD[name])).alias(f"{name}_spread")
+
+    cities = errors.groupBy("city").agg(F.count("*").alias("rows"), *map(spread, _LEAST_SPREAD))
+    skies = errors.groupBy("city", "sky").count().join(cities, "city")
+    return skies.withColumn("sky_rarity", F.log(F.col("rows") / F.col("count")))
 
 
 def _with_features(readings: DataFrame) -> DataFrame:

@@ -19,6 +19,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_one_of(name: str, wanted: Sequence[object]) -> Column:
+    """Like `isin`, except that null can be among `wanted` and the result is never null."""
+    listed = F.col(name).isin([value for value in wanted if value is not None])
+    return F.when(F.isnull(name), None in wanted).otherwise(listed)
+
+
 def having(frame: DataFrame, *columns: str) -> DataFrame:
     """The rows with no null in `columns`. Unlike `dropna`, this reaches the Parquet scan."""
     return frame.where(all_of(F.col(name).isNotNull() for name in columns))

@@ -44,11 +44,12 @@ def partition_files(table: Table) -> dict[str, PartitionFiles]:
     """The data files of each partition, in the order of the partitions' values."""
     if not table.location.exists():
         return {}
-    files = table.scan().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+    # Without its content column, this source gives a row per file and opens none of them.
+    files = table.spark.read.load(table.path, "binaryFile")
     totals = (
-        files.distinct()
+        conform(files, f"{table.schema}, length bigint")
         .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("size"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("size"))
         .orderBy(*table.partition_by)
         .select(table.partition_name(), "files", "size")
     )

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import date_from_parts, date_of
-from isotherm.operators.frames import union_by_name
+from isotherm.operators.frames import is_one_of, union_by_name
 from isotherm.operators.gold import daily_stats, hourly_stats
 from isotherm.schemas import DATE_COLUMNS, DATE_PARTS
 from isotherm.sinks.database import Database
-from isotherm.sinks.table import Table, folder_name, folders_of
+from isotherm.sinks.table import Table
 from isotherm.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,17 @@ def export_hourly(gold: Table, database: Database, table: str = SERVING_TABLE) -
     return database.export(gold.read(), table, split_by="report_date")
 
 
-def catch_up_hourly(silver: DataFrame, gold: Table, dated_by_ingest: bool = False) -> list[str]:
-    """Rebuild the gold dates touched by rows ingested since the last call; return their folders.
+def catch_up_hourly(
+    silver: DataFrame, gold: Table, dated_by_ingest: bool = False
+) -> list[date | None]:
+    """Rebuild the gold dates touched by rows ingested since the last call, and return those dates.
 
     A progress table beside gold records how far silver has been taken in, and which silver
     partitions hold rows of which date. Only those are read to rebuild a date, however late a row
     came. Progress is recorded last, so an interrupted call is simply repeated.
 
-    `dated_by_ingest` promises that silver's partitions follow `ingested_at`, as the stream's do;
+    Rows must reach silver in the order of their `ingested_at`, as they do when it is processing
+    time. `dated_by_ingest` promises that silver's partitions follow it too, as the stream's do;
     older partitions are then not even searched for new rows.
     """
     progress = Table(gold.spark, (gold.location / "_progress/silver").path, _PROGRESS)
@@ -57,19 +61,25 @@ def catch_up_hourly(silver: DataFrame, gold: Table, dated_by_ingest: bool = Fals
     report_date = date_of("actual_weather_time").alias("report_date")
     newest = F.max("ingested_at").alias("ingested_until")
     arrivals = materialize(new_rows.groupBy(*DATE_COLUMNS, report_date).agg(newest))
-    touched = gold.partitions_of(arrivals)
+    touched = _different(arrivals, "report_date")
     if not touched:
         return []
 
-    is_touched = gold.partition_name().isin(touched)
-    sources = folders_of(union_by_name(progress.read(), arrivals).where(is_touched), DATE_COLUMNS)
-    rows = silver.where(folder_name(DATE_COLUMNS).isin(sources)).select("*", report_date)
+    is_touched = is_one_of("report_date", touched)
+    silver_day = F.hash(*DATE_COLUMNS)
+    sources = _different(union_by_name(progress.read(), arrivals).where(is_touched), silver_day)
+    rows = silver.where(silver_day.isin(sources)).select("*", report_date)
     gold.replace_partitions(hourly_stats(rows.where(is_touched)))
     progress.append(arrivals)
     log.info("rebuilt %d dates of %s", len(touched), gold.path)
     return touched
 
 
+def _different(days: DataFrame, column: Column | str) -> list:
+    """The different values of a column that has at most one per calendar day."""
+    return [value for (value,) in days.select(column).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class DailyRefresh:
     """What `refresh_daily` computed, and the number of its groups that have no average."""

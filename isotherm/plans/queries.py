@@ -13,7 +13,7 @@ from isotherm.functions.clock import date_of
 from isotherm.operators.cities import with_listed_names
 from isotherm.operators.dedup import latest_with_copies
 from isotherm.operators.documents import bronze_events, with_document
-from isotherm.operators.frames import conform
+from isotherm.operators.frames import conform, is_one_of
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
 from isotherm.plans import backfills, gold, raw_files, report, silver, topic
 from isotherm.sinks import lake
@@ -56,7 +56,7 @@ def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = data.silver_stream()
     gold.catch_up_hourly(rows.where(date_of("ingested_at") < data.last_ingest_date()), table)
     touched = gold.catch_up_hourly(rows, table)
-    return table.read().withColumn("refreshed", table.partition_name().isin(touched))
+    return table.read().withColumn("refreshed", is_one_of("report_date", touched))
 
 
 def gold_database_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from isotherm.session import applying, preferring
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _REWRITES, _PUBLISHING, _RESUMED = "_rewrites", "_PUBLISHING", "_RESUMED"
+_FEW_PARTITIONS = 100
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Opening a file costs more than filling a small one, so a write of few bytes to many folders should
 # not be coalesced into one task. The number of files stays the same.
@@ -31,21 +33,15 @@ class RowsChanged(RuntimeError):
     """A copy that should hold the same rows as its source does not."""
 
 
-def folder_name(columns: Sequence[str]) -> Column:
-    """The folder of a row in a table partitioned by `columns`, such as "year=2024/month=3"."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)) for name in columns)
-    return F.concat_ws("/", *(F.concat(F.lit(f"{n}="), v) for n, v in zip(columns, values)))
-
-
-def folders_of(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The different `folder_name` values of `rows`."""
-    folders = rows.select(*columns).distinct().select(folder_name(columns))
-    return [name for (name,) in folders.collect()]
+def _folder_level(column: str) -> Column:
+    """The folder that Spark names after a number, a date, a time or a plain word in `column`."""
+    escaped = F.replace(F.col(column).cast("string"), F.lit(":"), F.lit("%3A"))
+    return F.concat(F.lit(f"{column}="), F.coalesce(escaped, F.lit(NULL_FOLDER)))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. `partition_by` names columns with few values, such as a date."""
+    """A Parquet table. `partition_by` names columns whose values the calendar bounds."""
 
     spark: SparkSession
     path: str
@@ -71,21 +67,42 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return conform(self.scan(), self.schema)
 
-    def scan(self) -> DataFrame:
-        """The file scan behind `read`, on which Spark's `_metadata` column can be used."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def scan(self, *folders: str) -> DataFrame:
+        """The file scan of the table or of some of its `folders`; it has Spark's `_metadata`."""
+        reader = self.spark.read.schema(self._stored_schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        # Left to itself, Spark starts a task for every single folder that it has to list.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {_LISTING_TASKS: listing_tasks}):
+            return reader.parquet(*(folders or [self.path]))
 
     def partition_name(self) -> Column:
-        return folder_name(self.partition_by)
+        """The folder in which a row belongs, such as "year=2024/month=3"."""
+        return F.concat_ws("/", *map(_folder_level, self.partition_by))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        return folders_of(rows, self.partition_by)
+        names = rows.select(*self.partition_by).distinct().select(self.partition_name())
+        return [name for (name,) in names.collect()]
+
+    def read_partitions(self, names: Sequence[str]) -> DataFrame:
+        """The rows of the named partitions.
+
+        A few of them are opened directly, so the cost of a batch does not grow with the table.
+        """
+        if len(names) > _FEW_PARTITIONS:
+            return self.read().where(self.partition_name().isin(list(names)))
+        folders = [self.location / name for name in names]
+        present = [folder.path for folder in folders if folder.exists()]
+        if not present:
+            return empty_frame(self.spark, self.schema)
+        return conform(self.scan(*present), self.schema)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions in which `rows` belong."""
         if not self.partition_by or not self.location.exists():
             return self.read()
-        return self.read().where(self.partition_name().isin(self.partitions_of(rows)))
+        return self.read_partitions(self.partitions_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from its folder."""
@@ -122,8 +139,7 @@ class Table:
         touched = self.partitions_of(rows)
         if not touched:
             return
-        stored = self.read().where(self.partition_name().isin(touched))
-        kept = join_on(stored, rows.select(*keys), keys, "left_anti")
+        kept = join_on(self.read_partitions(touched), rows.select(*keys), keys, "left_anti")
         emptied = set(touched) - set(self.partitions_of(kept))
         self.rewrite(self._clustered(kept))
         # An overwrite by partition passes over those that get no row.
@@ -157,10 +173,13 @@ class Table:
                 self._publish(replace(self, path=folder.path))
                 (folder / _RESUMED).touch()
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """Spark's exactly-once file sink: readers see a micro-batch whole or not at all."""
+    def stream_writer(self, rows: DataFrame, stateful: bool = False) -> DataStreamWriter:
+        """Spark's exactly-once file sink: readers see a micro-batch whole or not at all.
+
+        Spark does not split a large folder in a `stateful` stream, so its rows stay where they are.
+        """
         return (
-            self._as_stored(self._clustered(rows))
+            self._as_stored(conform(rows, self.schema) if stateful else self._clustered(rows))
             .writeStream.format("parquet")
             .outputMode("append")
             .partitionBy(*self.folder_columns)
@@ -171,6 +190,10 @@ class Table:
     def folder_columns(self) -> tuple[str, ...]:
         return self.partition_by
 
+    @property
+    def _stored_schema(self) -> str:
+        return self.schema
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -203,19 +226,28 @@ class CityTable(Table):
     # Empty, with a NUL, Spark's word for null, or with the suffix that file listings pass over.
     UNUSABLE_FOLDER_NAME = rf"^$|\x00|^{NULL_FOLDER}$|\._COPYING_$"
 
-    def scan(self) -> DataFrame:
-        stored = self.spark.read.schema(f"{self.schema}, exact_city string").parquet(self.path)
-        return stored.withColumn("city", F.coalesce("exact_city", "city"))
+    def scan(self, *folders: str) -> DataFrame:
+        return super().scan(*folders).withColumn("city", F.coalesce("exact_city", "city"))
+
+    def read_city(self, city: str) -> DataFrame:
+        """The rows of one city, from its folders alone."""
+        own_folders = super().scan().where(F.col("city") == self._folder_of(F.lit(city)))
+        own_rows = own_folders.where(F.coalesce("exact_city", "city") == city)
+        return conform(own_rows.withColumn("city", F.lit(city)), self.schema)
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, "city")
 
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, exact_city string"
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         city = F.col("city")
-        unusable = (F.octet_length(city) > self.LONGEST_FOLDER_NAME) | city.rlike(
-            self.UNUSABLE_FOLDER_NAME
-        )
-        return rows.withColumns(
-            {"exact_city": city, "city": F.when(unusable, F.sha2(city, 256)).otherwise(city)}
-        )
+        return rows.withColumns({"exact_city": city, "city": self._folder_of(city)})
+
+    def _folder_of(self, city: Column) -> Column:
+        too_long = F.octet_length(city) > self.LONGEST_FOLDER_NAME
+        unusable = too_long | city.rlike(self.UNUSABLE_FOLDER_NAME)
+        return F.when(unusable, F.sha2(city, 256)).otherwise(city)

@@ -14,13 +14,9 @@ _BOTH_GOLD_LAYOUTS = f"{HOURLY_GOLD}, {DATE_PARTS}, avg_humidity double, measure
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def watch_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the rows of one Parquet file, or of the files that appear under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     # The file source insists that a plain path is a folder. A pattern may also match a file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, since_millis: int | None = None) -> DataFrame:
         records = Table(self.spark, self.path, TOPIC_RECORDS).read()
@@ -120,7 +121,7 @@ class FolderTopic:
         return records.where(F.unix_millis(to_instant("sent_at")) >= since_millis)
 
     def stream(self) -> DataFrame:
-        return watch_parquet(self.spark, self.path, TOPIC_RECORDS, self.files_per_batch)
+        return watch_parquet(self.spark, self.path, TOPIC_RECORDS, **self.options)
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task opens its own partition, so positions are unique without a sort."""
@@ -140,8 +141,14 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port][/name]`, or else in the folder `location`."""
-    if not location.startswith("kafka://"):
-        return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    """The topic at `kafka://host:port[,host:port][/name]`, or else in the folder `location`.
+
+    Options of the source follow a question mark. `?maxOffsetsPerTrigger=50000000`, or
+    `?maxBytesPerTrigger=50g` for a folder, makes a stream take a backlog in several batches.
+    """
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address, options)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options)

@@ -140,7 +140,7 @@ def start_sessions(
         .withColumn("end_date", date_of("last_sent"))
     )
     with preferring(records.sparkSession, {**LARGE_STATE, **_MERGE_SESSIONS_EARLY}):
-        return schedule.append_to(sessions, closed)
+        return schedule.append_to(sessions, closed, stateful=True)
 
 
 def all_sessions(

@@ -40,10 +40,10 @@ class Schedule:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append the stream to `table`, exactly once."""
         with preferring(rows.sparkSession, MANY_FOLDERS):
-            return self.start(table.stream_writer(rows))
+            return self.start(table.stream_writer(rows, stateful))
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

@@ -36,6 +36,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and keep it in the shared folder, cutting its lineage."""
+    """Compute `frame` now and keep it as a checkpoint in the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet at `path` or in a new workspace.
+
+    Later steps then read only the columns that they need, and joins know the real size, so Spark
+    broadcasts it only if it is small. Nothing cleans it up, so it is not for a stream's batches.
+    """
+    path = path or new_workspace(frame.sparkSession, "step")
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

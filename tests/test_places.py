@@ -3,8 +3,11 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.analytics import queries, sql
+from isotherm.functions.geo import unit_vector
+from isotherm.operators.proximity import neighbourhoods
 from tests.comparison import Data
 from tests.samples import at, silver_row, write_dataset
 
@@ -32,5 +35,13 @@ def test_neighbour_medians_are_exact(spark, crowded):
     crowded.assert_matches(result, sql.NEIGHBOUR_CHECK)
 
 
+def test_a_town_of_sites_that_all_reach_each_other_is_listed_once(spark):
+    step = (F.col("id") - 25_000) / 250_000
+    town = spark.range(50_000).withColumns({"latitude": step, "longitude": step})
+    around = neighbourhoods(town.select(unit_vector().alias("site")), km=50)
+    assert around.of_site.select("neighbourhood").distinct().count() == 1
+    assert around.members.count() == 50_000
+
+
 def test_regions_follow_chains_of_any_length(spark, crowded):
     crowded.assert_matches(queries.frost_regions(spark, crowded.folder), sql.FROZEN_REGIONS)

@@ -72,6 +72,14 @@ def test_a_range_of_dates_reads_no_file_of_another_date(spark, tmp_path):
     assert values(range_summary(gold.read(), at(days=-6).date(), at().date()), "hours") == [1]
 
 
+def test_one_city_is_read_without_the_files_of_another(spark, tmp_path):
+    table = lake.stream_silver(spark, str(tmp_path))
+    table.append(silver(spark, *map(silver_row, ["09", "x" * 300, "Other"])))
+    spoil_files(tmp_path / "year=2024/month=3/day=4/city=Other")
+    for city in ("09", "x" * 300):
+        assert values(table.read_city(city), "city", "temperature") == [(city, 5.0)]
+
+
 def test_catching_up_reads_only_the_silver_days_that_feed_the_touched_dates(spark, tmp_path):
     table = lake.stream_silver(spark, str(tmp_path / "silver"))
     gold = lake.hourly_gold(spark, str(tmp_path / "gold"))

@@ -64,6 +64,16 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert untouched and untouched < data_files(table.path)
 
 
+@pytest.mark.parametrize("absent", [1, 200], ids=["few", "many"])
+def test_touched_partitions_are_found_whatever_their_number(spark, tmp_path, absent):
+    schema = "key int, hour timestamp_ntz"
+    hourly = Table(spark, str(tmp_path), schema, ("hour",))
+    hourly.append(frame(spark, schema, [(1, at(-60)), (2, at(0)), (3, None)]))
+
+    asked = frame(spark, schema, [(0, None), *((0, at(60 * n)) for n in range(absent + 1))])
+    assert values(hourly.read_touched(asked), "key", "hour") == [(2, at(0)), (3, None)]
+
+
 def test_remove_can_empty_a_partition(spark, table):
     table.remove(frame(spark, SCHEMA, [(2, None, 2), (None, None, None)]), ["key"])
     assert rows_of(table) == [(1, "a")]

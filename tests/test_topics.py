@@ -10,6 +10,7 @@ from isotherm.plans.topic import (
     publish_responses,
 )
 from isotherm.sources.topic import FolderTopic, from_kafka, open_topic, to_kafka
+from isotherm.streaming.runtime import Schedule, run_to_end
 from tests.samples import at, deliver, document, epoch_seconds, frame, record, response, values
 
 
@@ -21,7 +22,23 @@ def test_kafka_is_read_from_its_start_and_lost_offsets_are_tolerated(spark):
         ("startingOffsets", "earliest"),
         ("failOnDataLoss", "false"),
     }
-    assert open_topic(spark, "kafka://a.invalid:9092/other").write_options()["topic"] == "other"
+
+
+def test_a_topics_address_can_name_it_and_give_options(spark):
+    topic = open_topic(spark, "kafka://a.invalid:9092/other?maxOffsetsPerTrigger=5")
+    assert topic.write_options()["topic"] == "other"
+    assert topic.read_options()["maxOffsetsPerTrigger"] == "5"
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(spark, tmp_path):
+    for offset in range(3):
+        deliver(tmp_path / "topic", [record(offset, at(), document())])
+    records = open_topic(spark, f"{tmp_path}/topic?maxFilesPerTrigger=2").stream()
+
+    sizes = []
+    schedule = Schedule(str(tmp_path / "progress"), every=None)
+    run_to_end(schedule.for_each_batch(records, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2, 1]
 
 
 def test_send_time_and_response_travel_through_kafka_headers(spark):
