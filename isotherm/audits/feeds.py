@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import SECONDS_PER_HOUR, date_of, hour_start, plus_seconds
 from isotherm.functions.numbers import floor_div
-from isotherm.functions.text import json_field_types
+from isotherm.functions.text import json_shape
 from isotherm.operators.documents import (
     accepted_events,
     is_accepted,
@@ -125,14 +125,24 @@ def offset_gaps(records: DataFrame, block_offsets: int = 1 << 16) -> DataFrame:
 
 
 def schema_drift(objects: DataFrame) -> DataFrame:
-    """Every path and JSON type in the landed documents: how often, when, and if it is declared."""
+    """Every path and JSON type in the landed documents: how often, when, and if it is declared.
+
+    Most documents share their shape with many others, so shapes are counted before they are split
+    into paths.
+    """
+    shapes = objects.groupBy(json_shape("body").alias("shape")).agg(
+        F.count("*").alias("files"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    pair = F.col("pair")
     return (
-        objects.select("landed_at", F.inline(json_field_types("body")))
-        .groupBy("path", "json_type")
+        shapes.withColumn("pair", F.explode(F.from_json("shape", "array<array<string>>")))
+        .groupBy(pair[0].alias("path"), pair[1].alias("json_type"))
         .agg(
-            F.count("*").alias("files"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            F.sum("files").alias("files"),
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
         )
         .withColumn("declared", F.col("path").isin(*DECLARED_PATHS))
     )

@@ -25,6 +25,12 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def require(self) -> str:
+        """Return the path, or fail if nothing is there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self.path
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
         system, path = self._resolve()

@@ -31,27 +31,27 @@ _JSON_TYPES = {
 
 def indented_json(name: str) -> Column:
     """Valid JSON over several lines, indented by four. Strings and numbers stay as written."""
-    return _per_text(_indent, "string", name)
+    return _per_text(_indent, name)
 
 
-def json_field_types(name: str) -> Column:
-    """The different pairs of `path` and `json_type` in a JSON object; none for any other text.
+def json_shape(name: str) -> Column:
+    """The different [path, type] pairs in a JSON object, as sorted JSON; none for any other text.
 
     A path joins field names by ".", and appends "[]" for the items of an array.
     """
-    return _per_text(_field_types, "array<struct<path: string, json_type: string>>", name)
+    return _per_text(_shape, name)
 
 
 def folded_name(name: str) -> Column:
     """A name without outer spaces, composed to Unicode form NFC and in lower case."""
-    return _per_text(_fold, "string", name)
+    return _per_text(_fold, name)
 
 
-def _per_text(function: Callable[[str], object], result_type: str, name: str) -> Column:
+def _per_text(function: Callable[[str], str], name: str) -> Column:
     def apply(texts: pd.Series) -> pd.Series:
         return texts.map(function, na_action="ignore")
 
-    return F.pandas_udf(apply, result_type)(name)
+    return F.pandas_udf(apply, "string")(name)
 
 
 def _fold(name: str) -> str:
@@ -78,11 +78,11 @@ def _reject_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def _field_types(text: str) -> list[dict[str, str]]:
+def _shape(text: str) -> str:
     try:
         document = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
-        return []
+        document = None
     found = set()
     pending = list(document.items()) if isinstance(document, dict) else []
     while pending:
@@ -92,4 +92,4 @@ def _field_types(text: str) -> list[dict[str, str]]:
             pending.extend((f"{path}.{key}", item) for key, item in value.items())
         elif isinstance(value, list):
             pending.extend((f"{path}[]", item) for item in value)
-    return [{"path": path, "json_type": json_type} for path, json_type in found]
+    return json.dumps(sorted(found))

@@ -2,7 +2,8 @@
 
 A `topic` is `kafka://host:port[/name]` or a folder; all other locations are paths that Hadoop can
 open. Any job can be run again after a failure, and only `replay` then repeats what it had sent.
-Streaming jobs return when their stream stops.
+A missing input is an error, so that a mistyped path never empties a table. Streaming jobs return
+when their stream stops.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
+from isotherm.files import Location
 from isotherm.plans import backfills, compaction, raw_files
 from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
@@ -29,7 +31,8 @@ from isotherm.streaming.runtime import Schedule, run_to_end
 
 def publish(spark: SparkSession, responses: str, topic: str) -> None:
     """Publish the successful responses to the topic."""
-    topic_plans.publish_responses(_responses(spark, responses), open_topic(spark, topic))
+    target = open_topic(spark, topic, may_be_new=True)
+    topic_plans.publish_responses(_responses(spark, responses), target)
 
 
 def stream_silver(
@@ -60,7 +63,7 @@ def streaming_path(
     """Publish responses, stream what is new into silver, and rebuild hourly gold."""
     ingest.run_streaming_path(
         _responses(spark, responses),
-        open_topic(spark, topic),
+        open_topic(spark, topic, may_be_new=True),
         lake.stream_silver(spark, silver, by_city=not flat),
         lake.hourly_gold(spark, gold),
         checkpoint,
@@ -119,21 +122,21 @@ def refresh_hourly(
     spark: SparkSession, silver: str, gold: str, batch_silver: str | None = None
 ) -> None:
     """Rebuild hourly gold, in the lake and in any configured database."""
-    rows = lake.stream_silver(spark, silver).read()
+    rows = _silver(spark, silver)
     if batch_silver:
-        rows = silver_plans.one_layout(rows, lake.batch_silver(spark, batch_silver).read())
+        rows = silver_plans.one_layout(rows, _batch_silver(spark, batch_silver))
     gold_plans.refresh_hourly(rows, lake.hourly_gold(spark, gold), Database.configured(spark))
 
 
 def catch_up_hourly(spark: SparkSession, silver: str, gold: str) -> None:
     """Rebuild only the dates of hourly gold that newly ingested rows touch."""
-    rows = lake.stream_silver(spark, silver).read()
+    rows = _silver(spark, silver)
     gold_plans.catch_up_hourly(rows, lake.hourly_gold(spark, gold), dated_by_ingest=True)
 
 
 def refresh_daily(spark: SparkSession, batch_silver: str, daily_gold: str) -> None:
     """Rebuild daily gold, unless one of its groups has no average."""
-    rows = lake.batch_silver(spark, batch_silver).read()
+    rows = _batch_silver(spark, batch_silver)
     gold_plans.refresh_daily(rows, lake.daily_gold(spark, daily_gold))
 
 
@@ -142,7 +145,7 @@ def export(spark: SparkSession, gold: str) -> None:
     database = Database.configured(spark)
     if database is None:
         raise ValueError(f"set {SETTINGS_PREFIX}url to the database to export to")
-    gold_plans.export_hourly(lake.hourly_gold(spark, gold), database)
+    gold_plans.export_hourly(lake.hourly_gold(spark, Location(spark, gold).require()), database)
 
 
 def report(
@@ -150,7 +153,7 @@ def report(
 ) -> None:
     """Rebuild hourly gold, then publish the city report as a snapshot and as latest."""
     report_plans.refresh_and_report(
-        lake.stream_silver(spark, silver).read(),
+        _silver(spark, silver),
         lake.hourly_gold(spark, gold),
         report_plans.ReportFolder(spark, reports),
         Database.configured(spark),
@@ -222,8 +225,8 @@ def stream_frost(spark: SparkSession, topic: str, output: str, schedule: Schedul
 def unify(spark: SparkSession, silver: str, batch_silver: str, output: str) -> None:
     """Migrate both silver layouts into one table, dated by observation time."""
     silver_plans.unify_layouts(
-        lake.stream_silver(spark, silver).read(),
-        lake.batch_silver(spark, batch_silver).read(),
+        _silver(spark, silver),
+        _batch_silver(spark, batch_silver),
         silver_plans.unified_table(spark, output),
     )
 
@@ -232,7 +235,7 @@ def merge(spark: SparkSession, topic: str, output: str, silver: str | None = Non
     """Upsert the topic's events, and any given history, into a table of one row per observation."""
     table = silver_plans.merged_table(spark, output)
     if silver:
-        silver_plans.merge_observations(lake.stream_silver(spark, silver).read(), table)
+        silver_plans.merge_observations(_silver(spark, silver), table)
     silver_plans.merge_topic(open_topic(spark, topic), table)
 
 
@@ -249,8 +252,8 @@ def dead_letters(spark: SparkSession, topic: str, output: str) -> None:
 
 def replay(spark: SparkSession, batch_silver: str, topic: str) -> None:
     """Publish the batch path's history to the topic as raw events."""
-    history = lake.batch_silver(spark, batch_silver).read()
-    topic_plans.replay_history(history, open_topic(spark, topic))
+    history = _batch_silver(spark, batch_silver)
+    topic_plans.replay_history(history, open_topic(spark, topic, may_be_new=True))
 
 
 def backfill(spark: SparkSession, topic: str, output: str) -> None:
@@ -263,5 +266,13 @@ def _responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(path)
 
 
+def _silver(spark: SparkSession, path: str) -> DataFrame:
+    return lake.stream_silver(spark, Location(spark, path).require()).read()
+
+
+def _batch_silver(spark: SparkSession, path: str) -> DataFrame:
+    return lake.batch_silver(spark, Location(spark, path).require()).read()
+
+
 def _records(spark: SparkSession, topic: str) -> DataFrame:
     return open_topic(spark, topic).stream()

@@ -44,7 +44,7 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return conform(spark.range(0), schema).limit(0)
+    return conform(spark.range(1), schema).where(F.lit(False))
 
 
 def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:

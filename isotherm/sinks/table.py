@@ -112,6 +112,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Like `replace`, but partitions in which no row belongs keep their files."""
+        self.resume()
         self._write(self._clustered(rows), "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:

@@ -14,6 +14,7 @@ from urllib.parse import parse_qsl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.files import Location
 from isotherm.functions.clock import from_instant, to_instant, utc_now
 from isotherm.operators.frames import conform
 from isotherm.schemas import TOPIC_RECORDS
@@ -140,7 +141,7 @@ class FolderTopic:
         conform(records, TOPIC_RECORDS).write.mode("append").parquet(self.path)
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(spark: SparkSession, location: str, may_be_new: bool = False) -> Topic:
     """The topic at `kafka://host:port[,host:port][/name]`, or else in the folder `location`.
 
     Options of the source follow a question mark. `?maxOffsetsPerTrigger=50000000`, or
@@ -148,7 +149,9 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     """
     address, _, query = location.partition("?")
     options = dict(parse_qsl(query, strict_parsing=True))
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address, options)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options)
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options)
+    if not may_be_new:
+        Location(spark, address).require()
+    return FolderTopic(spark, address, options)

@@ -71,10 +71,10 @@ def test_from_responses_over_files_to_the_dashboard(lake):
     lake.run("dashboard --daily-gold ~/daily --output ~/out")
     assert lake.values("out/figures", "avg_global_label", "total_measurements") == [("2.00 °C", 2)]
 
-    lake.run("refresh-hourly --silver ~/none --batch-silver ~/batch --gold ~/gold")
+    lake.run("refresh-hourly --silver ~/silver_stream.parquet --batch-silver ~/batch --gold ~/gold")
     assert lake.values("gold", "city") == ["09", "Arden"]
 
-    lake.run("unify --silver ~/none --batch-silver ~/batch --output ~/unified")
+    lake.run("unify --silver ~/silver_stream.parquet --batch-silver ~/batch --output ~/unified")
     lake.run("compact --table ~/unified")
     assert lake.values("unified", "origin") == ["batch", "batch"]
 
@@ -119,6 +119,20 @@ def test_consumers_of_the_topic(lake, line, column, expected):
     assert lake.values("out", column) == expected
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "refresh-hourly --silver ~/mistyped --gold ~/out",
+        "refresh-daily --batch-silver ~/mistyped --daily-gold ~/out",
+        "backfill --topic ~/mistyped --output ~/out",
+    ],
+)
+def test_a_mistyped_input_does_not_empty_the_output(lake, tmp_path, line):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        lake.run(line)
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stream_takes_a_batch_a_minute_unless_told_otherwise():
     words = ["stream-log", "--topic", "t", "--checkpoint", "c"]
     parser = cli.build_parser()

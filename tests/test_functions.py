@@ -111,10 +111,10 @@ def test_indenting_leaves_numbers_as_written(spark):
     assert indented == '{\n    "a": 1.10,\n    "b": 1e999\n}'
 
 
-def test_field_types_reach_any_depth_and_only_objects_have_them(spark):
+def test_a_shape_reaches_any_depth_and_only_objects_have_one(spark):
     bodies = ['{"a": [[1, 1e2], {"b": true}], "c": null}', "[1]", '{"a": NaN}', "[" * 100_000]
-    found, *others = evaluate(spark, "string", bodies, text.json_field_types("x"))
-    assert sorted(map(tuple, found)) == [
+    found, *others = map(json.loads, evaluate(spark, "string", bodies, text.json_shape("x")))
+    assert list(map(tuple, found)) == [
         ("a", "array"),
         ("a[]", "array"),
         ("a[]", "object"),

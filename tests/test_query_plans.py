@@ -10,6 +10,7 @@ import pytest
 from isotherm.catalog import QUERIES
 from isotherm.operators.dedup import readings
 from isotherm.operators.documents import accepted_events
+from isotherm.operators.frames import join_on
 from isotherm.operators.gold import hourly_stats
 from isotherm.operators.quality import DEFAULT_RULES
 from isotherm.plans.gold import catch_up_hourly, refresh_hourly
@@ -65,6 +66,12 @@ def test_every_join_has_keys(spark, odd, name):
     assert "CartesianProduct" not in text and "NestedLoop" not in text
 
 
+def test_a_join_to_a_table_that_was_never_written_is_optimized_away(spark, odd, tmp_path):
+    unwritten = lake.stream_silver(spark, str(tmp_path / "new")).read().select("city")
+    rows = Dataset(spark, odd.folder).silver_stream()
+    assert "Join" not in plan(join_on(rows, unwritten, ["city"], "left_anti"))
+
+
 def test_a_range_of_dates_reads_no_file_of_another_date(spark, tmp_path):
     gold = lake.hourly_gold(spark, str(tmp_path))
     refresh_hourly(silver(spark, silver_row(), silver_row(time=at(days=1))), gold)
