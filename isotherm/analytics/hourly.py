@@ -113,7 +113,7 @@ def sky_durations(silver: DataFrame, longest_seconds: int = SECONDS_PER_HOUR) ->
     observations = keep_greatest(
         having(silver, *OBSERVATION_KEY), OBSERVATION_KEY, ("ingested_at", "sky_condition")
     )
-    until_next = floor_div(F.col("next.micros_away"), MICROS_PER_SECOND)
+    until_next = floor_div(F.col("next.distance"), MICROS_PER_SECOND)
     skies = materialize(
         with_neighbours(observations, "city", _TIME, longest_seconds)
         .groupBy("city", plain_sky().alias("sky"))

@@ -16,9 +16,10 @@ from isotherm.operators.documents import (
     with_document,
 )
 from isotherm.operators.frames import having
-from isotherm.operators.sequences import with_max_before
+from isotherm.operators.sequences import with_adjacent, with_max_before
 from isotherm.plans.raw_files import is_document_key, with_observation
-from isotherm.schemas import MEASURED_VALUES, OBSERVATION_KEY
+from isotherm.schemas import MEASURED_VALUES, OBSERVATION_KEY, SEND_ORDER
+from isotherm.workspace import materialize
 
 # The paths of `schemas.WEATHER_DOCUMENT`.
 DECLARED_PATHS = (
@@ -103,18 +104,27 @@ def poll_yield(responses: DataFrame, stale_seconds: int = SECONDS_PER_HOUR) -> D
     )
 
 
-def offset_gaps(records: DataFrame, block_offsets: int = 1 << 16) -> DataFrame:
-    """The ranges of offsets that are missing between two records of a topic partition."""
+def offset_gaps(records: DataFrame, block_offsets: int = 512) -> DataFrame:
+    """The ranges of offsets that are missing between two records of a topic partition.
+
+    Nearly every record has both its neighbours, which a small block of offsets is enough to see.
+    Only the records at the edge of a gap are then paired up across their partition.
+    """
     offset, below = F.col("msg_offset"), F.col("previous.msg_offset")
+    edges = (
+        with_adjacent(records.select(*SEND_ORDER), "partition_id", offset, 1, block_offsets)
+        .where(F.isnull("previous") | F.isnull("next"))
+        .select(*SEND_ORDER, F.isnull("previous").alias("follows_gap"))
+    )
     neighbours = with_max_before(
-        records.select("partition_id", "msg_offset", "sent_at"),
+        materialize(edges),
         keys=["partition_id"],
-        block=floor_div(offset, block_offsets),
+        block=floor_div(offset, block_offsets**2),
         order=["msg_offset"],
         value=F.struct("msg_offset", "sent_at"),
         name="previous",
     )
-    return neighbours.where(offset > below + 1).select(
+    return neighbours.where(F.col("follows_gap") & below.isNotNull()).select(
         "partition_id",
         (below + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),

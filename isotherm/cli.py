@@ -36,6 +36,7 @@ _OPTIONS = {
         "help": "time of the scheduled run, so that a retry replaces its own snapshot",
         "type": datetime.fromisoformat,
     },
+    "incremental": {"help": "rebuild only the dates that new rows touch", "action": "store_true"},
     "flat": {"help": "give silver no folder per city", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
 }

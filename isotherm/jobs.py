@@ -129,9 +129,9 @@ def refresh_hourly(
 
 
 def catch_up_hourly(spark: SparkSession, silver: str, gold: str) -> None:
-    """Rebuild only the dates of hourly gold that newly ingested rows touch."""
-    rows = _silver(spark, silver)
-    gold_plans.catch_up_hourly(rows, lake.hourly_gold(spark, gold), dated_by_ingest=True)
+    """Rebuild only the dates that new rows touch, in hourly gold and any configured database."""
+    rows, table = _silver(spark, silver), lake.hourly_gold(spark, gold)
+    gold_plans.catch_up_hourly(rows, table, Database.configured(spark), dated_by_ingest=True)
 
 
 def refresh_daily(spark: SparkSession, batch_silver: str, daily_gold: str) -> None:
@@ -149,7 +149,12 @@ def export(spark: SparkSession, gold: str) -> None:
 
 
 def report(
-    spark: SparkSession, silver: str, gold: str, reports: str, run_time: datetime | None = None
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    reports: str,
+    run_time: datetime | None = None,
+    incremental: bool = False,
 ) -> None:
     """Rebuild hourly gold, then publish the city report as a snapshot and as latest."""
     report_plans.refresh_and_report(
@@ -158,6 +163,7 @@ def report(
         report_plans.ReportFolder(spark, reports),
         Database.configured(spark),
         run_time,
+        incremental,
     )
 
 
@@ -197,7 +203,7 @@ def stream_dedup(spark: SparkSession, topic: str, output: str, schedule: Schedul
 
 def stream_gold(spark: SparkSession, topic: str, gold: str, schedule: Schedule) -> None:
     """Keep hourly gold current straight from the topic."""
-    table = lake.hourly_gold(spark, gold)
+    table = lake.live_gold(spark, gold)
     run_to_end(live.start_hourly_gold(_records(spark, topic), table, schedule))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.analytics.hourly import plain_sky
-from isotherm.functions.clock import date_of
-from isotherm.functions.numbers import clamp
+from isotherm.functions.clock import SECONDS_PER_HOUR, date_of, period_number
+from isotherm.functions.numbers import clamp, floor_div
 from isotherm.models.effects import EffectsModel
 from isotherm.schemas import MEASURED_VALUES
 from isotherm.workspace import materialize, store
@@ -18,7 +18,6 @@ from isotherm.workspace import materialize, store
 _TIME = "actual_weather_time"
 _MIDDLE_HUMIDITY = 50
 _HUMIDITY_LEVELS = ((), ("city",), ("sky",), ("city", "hour_of_day"))
-_TEMPERATURE_LEVELS = ((), ("city",), ("city", "hour_of_day"), ("city", "date"))
 
 # No city is taken to be steadier than this, in degrees and in percent.
 _LEAST_SPREAD = {"temperature": 0.5, "humidity": 2.0}
@@ -43,43 +42,87 @@ def anomaly_scores(readings: DataFrame, model_path: str, threshold: float = 20.0
     """Score every reading by how unlikely it is for its city; `anomalous` above `threshold`.
 
     Temperature is expected from the city, the hour of day and the date, and humidity from the city,
-    the sky and the hour of day. `score` is a negative log-likelihood: half the squares of both
+    the hour of day and the sky. `score` is a negative log-likelihood: half the squares of both
     errors in units of the city's usual error, plus the rarity of that sky in the city.
+
+    The model is two tables, by city and hour and by city and sky, so scoring takes two joins.
     """
-    rows = errors = materialize(_with_features(readings))
-    for name, levels, target in (
-        ("temperature", _TEMPERATURE_LEVELS, F.col("temperature")),
-        ("humidity", _HUMIDITY_LEVELS, _plausible_humidity()),
-    ):
-        model = EffectsModel(readings.sparkSession, f"{model_path}/{name}", levels)
-        model.fit(rows, target)
-        predicted = model.predict(errors, "usual")
-        errors = predicted.withColumn(f"{name}_error", F.col(name) - F.col("usual")).drop("usual")
-    errors = materialize(errors)
-
-    scales = store(_scales(errors), f"{model_path}/scales")
-    scored = errors.join(scales, ["city", "sky"]).select(
+    hour = period_number(_TIME, SECONDS_PER_HOUR)
+    rows = materialize(readings.withColumns({"sky": plain_sky(), "hour": hour}))
+    hours = store(_usual_by_hour(rows), f"{model_path}/hours")
+    errors = {f"{name}_error": F.col(name) - F.col(f"usual_{name}") for name in _LEAST_SPREAD}
+    compared = materialize(rows.join(hours, ["city", "hour"]).withColumns(errors))
+    skies = store(_usual_by_sky(compared), f"{model_path}/skies")
+
+    humidity_error = F.col("humidity_error") - F.col("sky_humidity")
+    scored = compared.join(skies, ["city", "sky"]).select(
         "city",
         _TIME,
         *MEASURED_VALUES,
-        *((F.col(f"{n}_error") / F.col(f"{n}_spread")).alias(f"{n}_z") for n in _LEAST_SPREAD),
+        (F.col("temperature_error") / F.col("temperature_spread")).alias("temperature_z"),
+        (humidity_error / F.col("humidity_spread")).alias("humidity_z"),
         "sky_rarity",
     )
     score = F.col("sky_rarity") + sum(F.zeroifnull(f"{name}_z") ** 2 / 2 for name in _LEAST_SPREAD)
     return scored.withColumns({"score": score, "anomalous": score > threshold})
 
 
-def _scales(errors: DataFrame) -> DataFrame:
-    """Per city and sky, how rare that sky is there and how large the city's errors usually are."""
+def _usual_by_hour(rows: DataFrame) -> DataFrame:
+    """Per city and hour: the city's means, plus what that hour of day and that date add to them."""
+    hours = rows.groupBy("city", "hour").agg(
+        F.avg("temperature").alias("temperature"), F.avg(_plausible_humidity()).alias("humidity")
+    )
+    of_city = Window.partitionBy("city")
+    same_hour_of_day = Window.partitionBy("city", "hour_of_day")
+    same_date = Window.partitionBy("city", floor_div(F.col("hour"), 24))
+
+    def adjusted(name: str, group: WindowSpec) -> Column:
+        # One more hour without an error keeps a rare group from explaining its own outlier away.
+        usual = F.col(f"usual_{name}")
+        error = F.col(name) - usual
+        return usual + F.zeroifnull(F.sum(error).over(group)) / (F.count(error).over(group) + 1)
+
+    means = {
+        "usual_temperature": F.avg("temperature").over(of_city),
+        "usual_humidity": F.coalesce(F.avg("humidity").over(of_city), F.lit(_MIDDLE_HUMIDITY)),
+    }
+    return (
+        hours.withColumns({**means, "hour_of_day": F.pmod("hour", F.lit(24))})
+        .withColumns({f"usual_{name}": adjusted(name, same_hour_of_day) for name in _LEAST_SPREAD})
+        .withColumn("usual_temperature", adjusted("temperature", same_date))
+        .select("city", "hour", *means)
+    )
 
-    def spread(name: str) -> Column:
-        # A normal deviation, taken from the mean absolute error, which outliers sway far less.
-        deviation = F.avg(F.abs(f"{name}_error")) * math.sqrt(math.pi / 2)
-        return F.greatest(deviation, F.lit(_LEAST_SPREAD[name])).alias(f"{name}_spread")
 
-    cities = errors.groupBy("city").agg(F.count("*").alias("rows"), *map(spread, _LEAST_SPREAD))
-    skies = errors.groupBy("city", "sky").count().join(cities, "city")
-    return skies.withColumn("sky_rarity", F.log(F.col("rows") / F.col("count")))
+def _usual_by_sky(compared: DataFrame) -> DataFrame:
+    """Per city and sky: its rarity there, what it adds to humidity, and the city's usual errors."""
+    humidity_error = _plausible_humidity() - F.col("usual_humidity")
+    humidities = F.count(humidity_error)
+    skies = materialize(
+        compared.groupBy("city", "sky").agg(
+            F.count("*").alias("rows"),
+            F.sum(F.abs("temperature_error")).alias("temperature_errors"),
+            humidities.alias("humidities"),
+            (F.var_pop(humidity_error) * humidities).alias("humidity_squares"),
+            (F.zeroifnull(F.sum(humidity_error)) / (humidities + 1)).alias("sky_humidity"),
+        )
+    )
+    spreads = {
+        # A normal deviation, taken from the mean absolute error, which outliers sway far less.
+        "temperature": F.sum("temperature_errors") / F.sum("rows") * math.sqrt(math.pi / 2),
+        "humidity": F.sqrt(F.try_divide(F.sum("humidity_squares"), F.sum("humidities"))),
+    }
+    cities = skies.groupBy("city").agg(
+        F.sum("rows").alias("city_rows"),
+        *(
+            F.greatest(spread, F.lit(_LEAST_SPREAD[name])).alias(f"{name}_spread")
+            for name, spread in spreads.items()
+        ),
+    )
+    rarity = F.log(F.col("city_rows") / F.col("rows")).alias("sky_rarity")
+    return skies.join(cities, "city").select(
+        "city", "sky", "sky_humidity", "temperature_spread", "humidity_spread", rarity
+    )
 
 
 def _with_features(readings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def is_one_of(name: str, wanted: Sequence[object]) -> Column:
     """Like `isin`, except that null can be among `wanted` and the result is never null."""
     listed = F.col(name).isin([value for value in wanted if value is not None])
-    return F.when(F.isnull(name), None in wanted).otherwise(listed)
+    return F.isnull(name) | listed if None in wanted else F.isnotnull(name) & listed
 
 
 def having(frame: DataFrame, *columns: str) -> DataFrame:

@@ -86,26 +86,38 @@ def with_neighbours(
     columns: Sequence[str] = (),
     block_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
-    """Add `previous` and `next`: the adjacent rows of the key in time, if within `reach_seconds`.
+    """`with_adjacent` in the order of `time`; distances are in microseconds."""
+    reach, length = reach_seconds * MICROS_PER_SECOND, block_seconds * MICROS_PER_SECOND
+    return with_adjacent(frame, key, epoch_micros(time), reach, length, columns)
+
+
+def with_adjacent(
+    frame: DataFrame,
+    key: str,
+    position: Column,
+    reach: int,
+    block_length: int,
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """Add `previous` and `next`: the key's adjacent rows by `position`, if within `reach`.
 
-    Each is a struct of `columns` and `micros_away`, or null. Times must be unique within a key.
-    Rows near the edge of a block are lent to the adjacent one, so one shuffle is enough.
+    Each is a struct of `columns` and `distance`, or null. Positions are integers that are unique
+    within a key. Rows near the edge of a block are lent to the next one, so one shuffle is enough.
     """
-    reach, length = reach_seconds * MICROS_PER_SECOND, block_seconds * MICROS_PER_SECOND
     at = F.col("_at")
-    blocks = F.sequence(floor_div(at - reach, length), floor_div(at + reach, length))
+    blocks = F.sequence(floor_div(at - reach, block_length), floor_div(at + reach, block_length))
     in_block = Window.partitionBy(key, "_block").orderBy(at)
     row = F.struct(at, *columns)
 
     def within_reach(side: str) -> Column:
         away = F.abs(F.col(side)["_at"] - at)
         fields = (F.col(side)[name].alias(name) for name in columns)
-        return F.when(away <= reach, F.struct(*fields, away.alias("micros_away"))).alias(side)
+        return F.when(away <= reach, F.struct(*fields, away.alias("distance"))).alias(side)
 
     return (
-        frame.withColumn("_at", epoch_micros(time))
+        frame.withColumn("_at", position)
         .withColumn("_block", F.explode(blocks))
         .withColumns({"previous": F.lag(row).over(in_block), "next": F.lead(row).over(in_block)})
-        .where(F.col("_block") == floor_div(at, length))
+        .where(F.col("_block") == floor_div(at, block_length))
         .select(*frame.columns, within_reach("previous"), within_reach("next"))
     )

@@ -33,17 +33,18 @@ def refresh_hourly(silver: DataFrame, gold: Table, database: Database | None = N
 
 def export_hourly(gold: Table, database: Database, table: str = SERVING_TABLE) -> DataFrame:
     """Replace the serving table by stored gold, so that both agree; return it as read back."""
-    return database.export(gold.read(), table, split_by="report_date")
+    return database.export(gold.read(), table, "report_date")
 
 
 def catch_up_hourly(
-    silver: DataFrame, gold: Table, dated_by_ingest: bool = False
+    silver: DataFrame, gold: Table, database: Database | None = None, dated_by_ingest: bool = False
 ) -> list[date | None]:
     """Rebuild the gold dates touched by rows ingested since the last call, and return those dates.
 
     A progress table beside gold records how far silver has been taken in, and which silver
     partitions hold rows of which date. Only those are read to rebuild a date, however late a row
-    came. Progress is recorded last, so an interrupted call is simply repeated.
+    came. The same dates are replaced in the serving table of `database`. Progress is recorded last,
+    so an interrupted call is simply repeated.
 
     Rows must reach silver in the order of their `ingested_at`, as they do when it is processing
     time. `dated_by_ingest` promises that silver's partitions follow it too, as the stream's do;
@@ -70,6 +71,8 @@ def catch_up_hourly(
     sources = _different(union_by_name(progress.read(), arrivals).where(is_touched), silver_day)
     rows = silver.where(silver_day.isin(sources)).select("*", report_date)
     gold.replace_partitions(hourly_stats(rows.where(is_touched)))
+    if database:
+        database.export(gold.read(), SERVING_TABLE, "report_date", touched if last else None)
     progress.append(arrivals)
     log.info("rebuilt %d dates of %s", len(touched), gold.path)
     return touched

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.plans.gold import refresh_hourly
+from isotherm.plans.gold import catch_up_hourly, refresh_hourly
 from isotherm.serving import dashboard
 from isotherm.serving.summaries import city_averages
 from isotherm.sinks.database import Database
@@ -61,9 +61,17 @@ def refresh_and_report(
     reports: ReportFolder,
     database: Database | None = None,
     run_time: datetime | None = None,
+    incremental: bool = False,
 ) -> str | None:
-    """The one call that a scheduler makes every half hour. If gold fails, nothing is reported."""
-    refresh_hourly(silver, gold, database)
+    """The one call that a scheduler makes every half hour. If gold fails, nothing is reported.
+
+    With `incremental`, `silver` must be the stream's. Only the dates that its new rows touch are
+    then rebuilt and exported, so a run does not read the whole of silver's history.
+    """
+    if incremental:
+        catch_up_hourly(silver, gold, database, dated_by_ingest=True)
+    else:
+        refresh_hourly(silver, gold, database)
     return publish_city_report(gold, reports, run_time)
 
 

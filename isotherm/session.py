@@ -11,13 +11,12 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream that runs for months would otherwise keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # JSON documents compress tenfold and are costly to parse, so even a small input is worth
-    # splitting over all cores.
-    "spark.sql.files.openCostInBytes": "512k",
-}
+# Weather data compresses tenfold and is costly to parse or sort, so even a small input is worth
+# splitting over all cores. Large inputs are split by `spark.sql.files.maxPartitionBytes` as ever.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
 def build_session(
@@ -34,11 +33,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _not_yet_set(spark, _SQL_DEFAULTS).items():
-        spark.conf.set(key, value)
+    set_defaults(spark, {"spark.sql.session.timeZone": "UTC", **FINE_SPLITS})
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply, for the rest of the session, those of `settings` that the user has not set."""
+    for key, value in _not_yet_set(spark, settings).items():
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def applying(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` within the block, and put back what was set before."""

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.frames import fingerprint
+from isotherm.operators.frames import fingerprint, is_one_of
 from isotherm.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -48,30 +49,75 @@ class Database:
         connections = int(options.pop("connections", cls.connections))
         return cls(url, options, connections) if url else None
 
-    def export(self, rows: DataFrame, table: str, split_by: str, attempts: int = 2) -> DataFrame:
-        """Make `rows` the content of `table`, and return what the table then holds.
+    def export(
+        self,
+        rows: DataFrame,
+        table: str,
+        date_column: str,
+        changed: Sequence[date | None] | None = None,
+        attempts: int = 2,
+    ) -> DataFrame:
+        """Make `rows` the content of `table`, and return what was sent as read back from it.
+
+        If only the `changed` dates differ from the last export, only those are replaced. A table
+        that is missing or empty still gets all rows.
 
         Each task commits on its own, so one that is repeated after the loss of an executor can
-        insert its rows twice. The table is therefore read back, in ranges of the date or number
-        `split_by`, and loaded again if its checksum is not that of `rows`.
+        insert its rows twice. They are therefore read back, in ranges of `date_column`, and loaded
+        again if their checksum is wrong.
         """
-        expected = fingerprint(rows)
-        bounds = rows.agg(F.min(split_by).cast("string"), F.max(split_by).cast("string")).first()
+        whole = changed is None or self._starts_empty(rows, table)
+        in_scope = F.lit(True) if whole else is_one_of(date_column, changed)
+        sent = rows.where(in_scope)
+        expected = fingerprint(sent)
+        bounds = sent.agg(*(end(date_column).cast("string") for end in (F.min, F.max))).first()
         for _ in range(attempts):
-            self._replace(rows, table)
-            arrived = materialize(self._read(rows.sparkSession, table, split_by, *bounds))
+            if whole:
+                self._replace(sent, table)
+            else:
+                self._replace_dates(sent, table, date_column, changed)
+            stored = self._read(rows.sparkSession, table, date_column, *bounds)
+            arrived = materialize(stored.where(in_scope))
             if fingerprint(arrived.to(rows.schema)) == expected:
                 return arrived
             log.warning("database table %s differs from the rows exported to it", table)
         raise ExportMismatch(f"{table} differs from the exported rows after {attempts} attempts")
 
+    def _starts_empty(self, rows: DataFrame, table: str) -> bool:
+        """Create `table` with the columns of `rows` if it is missing; tell whether it is empty."""
+        self._write(rows.limit(0), table, "ignore")
+        return self._read(rows.sparkSession, table).isEmpty()
+
     def _replace(self, rows: DataFrame, table: str) -> None:
+        self._write(rows, table, "overwrite")
+
+    def _replace_dates(
+        self, rows: DataFrame, table: str, date_column: str, dates: Sequence[date | None]
+    ) -> None:
+        # Spark's JDBC writer can empty a table but not a part of it, so that takes a statement.
+        jvm = rows.sparkSession._jvm
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        delete = f"DELETE FROM {table} WHERE {dialect.quoteIdentifier(date_column)}"
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.properties))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            statement = connection.createStatement()
+            for day in dates:
+                statement.executeUpdate(f"{delete} = {{d '{day}'}}" if day else f"{delete} IS NULL")
+        self._write(rows, table, "append")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         # Truncating keeps indexes and grants. Where the dialect cannot, Spark recreates the table.
         options = {"truncate": "true", "batchsize": "10000", "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, table, "overwrite", {**options, **self.properties})
+        rows.write.jdbc(self.url, table, mode, {**options, **self.properties})
 
     def _read(
-        self, spark: SparkSession, table: str, split_by: str, low: str | None, high: str | None
+        self,
+        spark: SparkSession,
+        table: str,
+        split_by: str | None = None,
+        low: str | None = None,
+        high: str | None = None,
     ) -> DataFrame:
         options = dict(url=self.url, dbtable=table, preferTimestampNTZ=True, fetchsize=10000)
         if low != high:

@@ -25,8 +25,19 @@ def batch_silver(spark: SparkSession, path: str, by_city: bool = True) -> Table:
 
 
 def hourly_gold(spark: SparkSession, path: str, schema: str = schemas.HOURLY_GOLD) -> Table:
+    """Statistics per city and hour, in a folder per date."""
     return Table(spark, path, schema, ("report_date",), sort_by=("report_hour", "city"))
 
 
+def live_gold(spark: SparkSession, path: str) -> Table:
+    """Hourly gold with a folder per hour inside each date, so that a batch rewrites no whole day.
+
+    `hourly_gold` can read it too, but only the stream may write to it.
+    """
+    schema = f"{schemas.HOURLY_GOLD}, hour int"
+    return Table(spark, path, schema, ("report_date", "hour"), sort_by=("city",))
+
+
 def daily_gold(spark: SparkSession, path: str) -> Table:
+    """Statistics per city and day, without folders."""
     return Table(spark, path, schemas.DAILY_GOLD, sort_by=(*schemas.DATE_COLUMNS, "city"))

@@ -119,10 +119,16 @@ class Table:
         self.resume()
         self._write(self._clustered(rows), "append")
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not yet in their partition."""
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+    ) -> None:
+        """Append the rows whose key is not yet in their partition.
+
+        A caller that knows which stored rows could have these keys narrows the search with `among`.
+        """
         self.resume()
-        self.append(join_on(rows, self.read_touched(rows).select(*keys), keys, "left_anti"))
+        stored = self.read_touched(rows) if among is None else among
+        self.append(join_on(rows, stored.select(*keys), keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of those with the same key, which must determine the partition."""

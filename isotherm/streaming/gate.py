@@ -22,6 +22,8 @@ from isotherm.streaming.runtime import CarriedRows, Schedule, run_to_end
 from isotherm.workspace import materialize
 
 _EVENTS = f"{RECORD_POSITION}, batch_minute timestamp_ntz, {STREAM_SILVER}, hour int"
+# The most minutes, nearly two years of them, that are sent to every task.
+_BROADCAST_MINUTES = 1_000_000
 
 
 def gated_table(spark: SparkSession, path: str) -> Table:
@@ -68,15 +70,34 @@ class MinuteGate:
     def _release(self, events: DataFrame) -> None:
         """Store `events` by the verdict on their minutes. Doing so again changes nothing."""
         self.silver.resume()
-        newly_failed = events.where(self.rules.broken()).select("batch_minute")
-        failed_before = self.quarantine.read_touched(events).select("batch_minute")
-        failed = materialize(newly_failed.union(failed_before).distinct())
+        hours = self._first_minute_by_hour(events)
+        if not hours:
+            return
+        # Parquet's statistics let this pass over the files of earlier batches in the same hour.
+        recent = F.col("batch_minute") >= F.lit(min(hours.values())).cast("timestamp_ntz")
+        passed_before = self.silver.read_partitions(list(hours)).where(recent)
+        failed_before = self.quarantine.read_partitions(list(hours)).where(recent)
+
+        bad_events = events.where(self.rules.broken()).unionByName(failed_before)
+        failed = materialize(bad_events.select("batch_minute").distinct())
+        if 60 * len(hours) <= _BROADCAST_MINUTES:
+            failed = F.broadcast(failed)
 
         rejected = events.join(failed, "batch_minute", "left_semi")
-        self.quarantine.append_missing(rejected, RECORD_KEY)
-        recalled = self.silver.read_touched(rejected).join(failed, "batch_minute", "left_semi")
-        if not recalled.isEmpty():
-            recalled = materialize(recalled)
+        self.quarantine.append_missing(rejected, RECORD_KEY, among=failed_before)
+        accepted = events.join(failed, "batch_minute", "left_anti")
+        self.silver.append_missing(accepted, RECORD_KEY, among=passed_before)
+        self._recall(passed_before.join(failed, "batch_minute", "left_semi"))
+
+    def _recall(self, stored: DataFrame) -> None:
+        """Move rows from silver to quarantine, because a straggler has failed their minute."""
+        if not stored.isEmpty():
+            recalled = materialize(stored)
             self.quarantine.append_missing(recalled, RECORD_KEY)
             self.silver.remove(recalled, RECORD_KEY)
-        self.silver.append_missing(events.join(failed, "batch_minute", "left_anti"), RECORD_KEY)
+
+    def _first_minute_by_hour(self, events: DataFrame) -> dict[str, str]:
+        """The partitions in which `events` belong, each with the earliest of its minutes."""
+        first = F.min("batch_minute").cast("string").alias("first")
+        hours = events.groupBy(*self.silver.partition_by).agg(first)
+        return dict(hours.select(self.silver.partition_name(), "first").collect())

@@ -83,7 +83,7 @@ def start_first_copies(records: DataFrame, table: Table, schedule: Schedule) ->
     )
     with preferring(records.sparkSession, LARGE_STATE):
         return schedule.for_each_batch(
-            new, lambda rows, batch_id: append_batch(rows, batch_id, table), "update"
+            new, lambda rows, batch_id: append_batch(rows, batch_id, table), "update", cache=False
         )
 
 

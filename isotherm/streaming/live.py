@@ -65,13 +65,14 @@ def start_hourly_gold(records: DataFrame, gold: Table, schedule: Schedule) -> St
     def revise(events: DataFrame, _: int) -> None:
         latest = latest_observations(events)
         arrived = materialize(latest.withColumn("report_hour", hour_start("actual_weather_time")))
-        versions.append(arrived)
         touched = arrived.select(*HOURLY_KEY).distinct()
-        affected = join_on(versions.read_touched(arrived), touched, HOURLY_KEY, "left_semi")
-        gold.upsert(materialize(hourly_stats(affected)), HOURLY_KEY)
+        earlier = join_on(versions.read_touched(arrived), touched, HOURLY_KEY, "left_semi")
+        revised = materialize(hourly_stats(earlier.unionByName(arrived)))
+        versions.append(arrived)
+        gold.upsert(revised.withColumn("hour", F.hour("report_hour")), HOURLY_KEY)
 
     events = accepted_events(records).withColumnRenamed("sent_at", "ingested_at")
-    return schedule.for_each_batch(events, revise)
+    return schedule.for_each_batch(events, revise, cache=False)
 
 
 def country_window_table(spark: SparkSession, path: str) -> Table:

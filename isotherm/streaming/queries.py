@@ -147,9 +147,9 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly gold current from the topic, revising hours for late events and corrections."""
     root, schedule = _new_run(spark, "live-gold")
-    gold = lake.hourly_gold(spark, f"{root}/gold")
+    gold = lake.live_gold(spark, f"{root}/gold")
     run_to_end(live.start_hourly_gold(_records(spark, data_dir), gold, schedule))
-    return gold.read()
+    return conform(gold.read(), schemas.HOURLY_GOLD)
 
 
 def stream_sliding_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.operators.frames import empty_frame
-from isotherm.session import preferring
+from isotherm.session import applying, preferring
 from isotherm.sinks.table import MANY_FOLDERS, Table
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,9 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark turns this off for a stateful stream, and every task would then write a file to every
+# folder. A batch's stateful part is already planned when its handler starts, so it is safe there.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,27 @@ class Schedule:
             return self.start(table.stream_writer(rows, stateful))
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        cache: bool = True,
     ) -> StreamingQuery:
-        """Call `handle` with each batch and its number. After a stop it may get a batch again."""
+        """Call `handle` with each batch and its number. After a stop it may get a batch again.
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
+        Switch `cache` off for a handler that reads its batch only once.
+        """
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            if cache:
+                batch.persist()
             try:
-                handle(batch, batch_id)
+                with applying(batch.sparkSession, _ADAPTIVE):
+                    handle(batch, batch_id)
             finally:
                 batch.unpersist()
 
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_cached))
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
 
     def upsert_into(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregate by storing the groups a batch changed."""

@@ -1,6 +1,7 @@
 """What the gold jobs leave in the lake, the database and the report folder."""
 
 from datetime import datetime, timezone
+from unittest import mock
 
 import pytest
 
@@ -84,6 +85,40 @@ def test_export_replaces_the_table_and_changes_no_value(spark, gold, database):
     assert_same_rows(plans.export_hourly(gold, database).collect(), gold.read().collect())
 
 
+def exported(spark, database):
+    table = spark.read.option("preferTimestampNTZ", True).jdbc(database.url, plans.SERVING_TABLE)
+    return values(table, "report_hour", "avg_temp")
+
+
+def test_catching_up_exports_only_the_touched_dates_also_after_a_stop(spark, gold, database):
+    plans.catch_up_hourly(silver(spark, *HISTORY), gold, database)
+    everything = silver(spark, *HISTORY, *LATE)
+    with mock.patch.object(Database, "_replace") as whole_export:
+        with stopped_at(Database, "_replace_dates", after=True):
+            plans.catch_up_hourly(everything, gold, database)
+        plans.catch_up_hourly(everything, gold, database)
+
+    whole_export.assert_not_called()
+    assert exported(spark, database) == CAUGHT_UP
+
+
+def test_a_database_that_is_added_later_gets_all_dates(spark, gold, database):
+    plans.catch_up_hourly(silver(spark, *HISTORY), gold)
+    plans.catch_up_hourly(silver(spark, *HISTORY, *LATE), gold, database)
+    assert exported(spark, database) == CAUGHT_UP
+
+
+def test_an_incremental_report_equals_a_full_one(spark, gold, tmp_path):
+    reports = ReportFolder(spark, str(tmp_path / "reports"))
+    everything = silver(spark, *HISTORY, *LATE)
+    refresh_and_report(silver(spark, *HISTORY), gold, reports, incremental=True)
+    refresh_and_report(everything, gold, reports, incremental=True)
+    incremental = reports.latest.read().drop("report_stamp").collect()
+
+    refresh_and_report(everything, gold, reports)
+    assert_same_rows(incremental, reports.latest.read().drop("report_stamp").collect())
+
+
 @pytest.mark.parametrize("spoilt_loads", [1, 2])
 def test_export_notices_rows_that_were_inserted_twice(
     spark, gold, database, monkeypatch, spoilt_loads

@@ -145,7 +145,7 @@ def test_copies_are_still_dropped_after_a_restart(spark, odd, rig, in_any_order)
 @pytest.mark.parametrize(
     ("start", "open_table", "expected"),
     [
-        (live.start_hourly_gold, lake.hourly_gold, sql.HOURLY_GOLD_OF_TOPIC),
+        (live.start_hourly_gold, lake.live_gold, sql.HOURLY_GOLD_OF_TOPIC),
         (live.start_conditions, live.conditions_table, sql.LIVE_CONDITIONS),
         (monitoring.start_health, monitoring.health_table, sql.HEALTH_COUNTERS),
     ],
@@ -163,6 +163,28 @@ def test_live_tables_ignore_order_and_replays(
     odd.assert_matches(table.read().select(*odd.connection.sql(expected).columns), expected)
 
 
+def test_a_correction_rewrites_only_its_own_hour_of_live_gold(spark, rig):
+    def run():
+        gold = lake.live_gold(spark, rig.output)
+        run_to_end(live.start_hourly_gold(rig.topic.stream(), gold, rig.schedule))
+        return data_files(rig.output)
+
+    rig.deliver(record(0, at(0), document()), record(1, at(60), document(time=at(60))))
+    before = run()
+    rig.deliver(record(2, at(70), document(temp=7)))
+
+    assert [Path(name).parent.name for name in before - run()] == ["hour=0"]
+    stored = lake.hourly_gold(spark, rig.output).read()
+    assert values(stored, "report_hour", "avg_temp") == [(at(0), 7.0), (at(60), 5.0)]
+
+
+def test_a_stateful_stream_does_not_write_a_file_per_task(spark, rig):
+    table = ingest.first_copies_table(spark, rig.output)
+    rig.deliver(*(record(n, at(), document(f"City {n}")) for n in range(50)))
+    run_to_end(ingest.start_first_copies(rig.topic.stream(), table, rig.schedule))
+    assert len(data_files(rig.output)) == 1
+
+
 def test_country_windows_survive_restarts(spark, odd, rig, in_send_order):
     table = live.country_window_table(spark, rig.output)
     cities = Dataset(spark, odd.folder).cities()
