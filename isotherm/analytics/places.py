@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.analytics.daily import report_date
@@ -10,10 +10,11 @@ from isotherm.functions.geo import has_position, unit_vector
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.components import component_roots
 from isotherm.operators.proximity import linked_cells, neighbourhoods, tight_cell
-from isotherm.operators.sequences import nth_least, with_cumulative_counts
+from isotherm.operators.sequences import earlier_rows, nth_least, with_cumulative_counts
 from isotherm.workspace import materialize
 
 NEARBY_KM = 50.0
+MIN_NEIGHBOURS = 3
 
 
 def neighbour_check(
@@ -21,7 +22,7 @@ def neighbour_check(
     cities: DataFrame,
     km: float = NEARBY_KM,
     degrees: float = 5.0,
-    min_neighbours: int = 3,
+    min_neighbours: int = MIN_NEIGHBOURS,
 ) -> DataFrame:
     """Each city's daily mean against the exact median of those within `km`, to find biased sensors.
 
@@ -64,6 +65,37 @@ def neighbour_check(
     )
 
 
+def level_shifts(checked: DataFrame, degrees: float = 3.0, min_days: int = 3) -> DataFrame:
+    """From `neighbour_check`, the date on which each city moved most against its neighbours.
+
+    A town on a hill is always colder than those around it; a thermometer that goes wrong becomes
+    so. The split is the one that best explains a city's deviations by two levels, each of at least
+    `min_days`, and it counts as `shifted` if they are more than `degrees` apart.
+    """
+    by_date = Window.partitionBy("city").orderBy("report_date")
+    sides = {
+        "before": earlier_rows(by_date),
+        "after": Window.partitionBy("city").orderBy(F.desc("report_date")),
+    }
+    splits = checked.where(F.col("neighbours") >= MIN_NEIGHBOURS).select(
+        "city",
+        F.col("report_date").alias("shift_date"),
+        *(F.count("*").over(window).alias(f"days_{side}") for side, window in sides.items()),
+        *(F.avg("deviation").over(window).alias(f"level_{side}") for side, window in sides.items()),
+    )
+    before, after, shift = F.col("days_before"), F.col("days_after"), F.col("shift")
+    # Rounded, so that the order of summation cannot decide between two equally good splits.
+    explained = F.round(shift * shift * before * after / (before + after), 6)
+    best_first = Window.partitionBy("city").orderBy(explained.desc(), "shift_date")
+    return (
+        splits.where(F.least(before, after) >= min_days)
+        .withColumn("shift", F.col("level_after") - F.col("level_before"))
+        .withColumns({"shifted": F.abs(shift) > degrees, "place": F.row_number().over(best_first)})
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+
+
 def frozen_regions(readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM) -> DataFrame:
     """Group the cities that froze on a date into areas joined by steps of at most `km`.
 

@@ -70,6 +70,11 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
     return places.neighbour_check(readings(data.silver_stream()), data.cities())
 
 
+def thermometer_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date from which each city reads warmer or colder against its neighbours than before."""
+    return places.level_shifts(neighbour_temperature_check(spark, data_dir))
+
+
 def frost_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that froze on a day, grouped into connected areas."""
     data = Dataset(spark, data_dir)

@@ -173,6 +173,25 @@ SELECT city, report_date, avg_temp, coalesce(found, 0) AS neighbours, neighbour_
 FROM means LEFT JOIN around USING (city, report_date)
 """
 
+LEVEL_SHIFTS = f"""
+WITH days AS (FROM ({NEIGHBOUR_CHECK}) WHERE neighbours >= 3)
+SELECT *, level_after - level_before AS shift, abs(shift) > 3 AS shifted
+FROM (
+    SELECT city, shift_date,
+           count(*) FILTER (report_date < shift_date) AS days_before,
+           count(*) FILTER (report_date >= shift_date) AS days_after,
+           avg(deviation) FILTER (report_date < shift_date) AS level_before,
+           avg(deviation) FILTER (report_date >= shift_date) AS level_after
+    FROM days JOIN (SELECT city, report_date AS shift_date FROM days) USING (city)
+    GROUP BY ALL
+)
+WHERE days_before >= 3 AND days_after >= 3
+QUALIFY row_number() OVER (
+    PARTITION BY city
+    ORDER BY round(shift * shift * days_before * days_after / (days_before + days_after), 6) DESC,
+             shift_date) = 1
+"""
+
 FROZEN_REGIONS = f"""
 WITH RECURSIVE frozen AS (
     SELECT report_date, city, min(temperature) AS min_temp

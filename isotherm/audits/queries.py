@@ -88,6 +88,11 @@ def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.reconcile(rows, gold.read())
 
 
+def gold_hourly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that late rows and corrections changed after the report had shown them."""
+    return silver.revised_hours(Dataset(spark, data_dir).silver_stream())
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than two hours in which a city has no observation."""
     return sensors.silences(Dataset(spark, data_dir).silver_stream())

@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, seconds_between
-from isotherm.functions.numbers import floor_div
+from isotherm.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    date_of,
+    hour_start,
+    plus_seconds,
+    seconds_between,
+)
+from isotherm.functions.numbers import floor_div, mean_to_cents
+from isotherm.operators.dedup import latest_observations
 from isotherm.operators.frames import having, join_on
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.operators.sequences import nth_least, with_cumulative_counts
@@ -126,5 +134,30 @@ def reconcile(silver: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
+def revised_hours(silver: DataFrame, wait_seconds: int = 30 * 60) -> DataFrame:
+    """The hours of gold whose mean or count still changed `wait_seconds` after they had ended.
+
+    The `first_` columns are what a run at that moment showed. Both states of every observation
+    come out of the same deduplication, so silver is read once.
+    """
+    hours = having(silver, *OBSERVATION_KEY).withColumn("hour", hour_start("actual_weather_time"))
+    in_time = F.col("ingested_at") <= plus_seconds("hour", SECONDS_PER_HOUR + wait_seconds)
+    first_version = F.max(F.when(in_time, F.struct("ingested_at", "temperature")))
+    same_mean = F.col("first_avg_temp").eqNullSafe(F.col("avg_temp"))
+    return (
+        latest_observations(hours, first_version.alias("first"))
+        .withColumn("first_temp", F.col("first.temperature"))
+        .groupBy(hour_start("actual_weather_time").alias("report_hour"), "city")
+        .agg(
+            mean_to_cents("first_temp").alias("first_avg_temp"),
+            mean_to_cents("temperature").alias("avg_temp"),
+            F.count("first").alias("first_measurements"),
+            F.count("*").alias("total_measurements"),
+            F.max("ingested_at").alias("last_ingested"),
+        )
+        .where(~same_mean | (F.col("first_measurements") < F.col("total_measurements")))
+    )
+
+
 def _sum_if(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))

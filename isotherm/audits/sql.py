@@ -188,6 +188,27 @@ LEFT JOIN ({shared.hourly_stats(_EARLIER_SILVER)}) AS gold
 GROUP BY silver.report_date, silver_rows, observations
 """
 
+_INGESTED_IN_TIME = """(
+    FROM silver_stream
+    WHERE ingested_at <= date_trunc('hour', actual_weather_time) + INTERVAL 90 MINUTE
+)"""
+
+REVISED_HOURS = f"""
+SELECT report_hour, city, early.avg_temp AS first_avg_temp, settled.avg_temp,
+       coalesce(early.total_measurements, 0) AS first_measurements, settled.total_measurements,
+       last_ingested
+FROM ({shared.HOURLY_GOLD}) AS settled
+JOIN (
+    SELECT city, date_trunc('hour', actual_weather_time) AS report_hour,
+           max(ingested_at) AS last_ingested
+    FROM silver_stream
+    GROUP BY ALL
+) USING (city, report_hour)
+LEFT JOIN ({shared.hourly_stats(_INGESTED_IN_TIME)}) AS early USING (city, report_hour)
+WHERE early.avg_temp IS DISTINCT FROM settled.avg_temp
+   OR early.total_measurements IS DISTINCT FROM settled.total_measurements
+"""
+
 SILENCES = f"""
 SELECT *, {shared.seconds_between("gap_start", "gap_end")} AS gap_seconds
 FROM (

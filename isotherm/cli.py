@@ -37,6 +37,7 @@ _OPTIONS = {
         "type": datetime.fromisoformat,
     },
     "incremental": {"help": "rebuild only the dates that new rows touch", "action": "store_true"},
+    "repair": {"help": "convert Kelvin and blank other impossible values", "action": "store_true"},
     "flat": {"help": "give silver no folder per city", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
 }
@@ -63,8 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**public_functions(jobs), "query": query}.items():
-        summary = inspect.getdoc(job)
-        command = commands.add_parser(_dashed(name), help=summary, description=summary)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(_dashed(name), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

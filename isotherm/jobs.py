@@ -13,7 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
+from isotherm.audits.limits import SigmaClipping
 from isotherm.files import Location
+from isotherm.operators.cities import with_listed_names
+from isotherm.operators.repairs import with_repaired_temperatures
 from isotherm.plans import backfills, compaction, raw_files
 from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
@@ -25,7 +28,7 @@ from isotherm.sinks.landing import LandingZone
 from isotherm.sinks.table import Table
 from isotherm.sources.folders import read_loose_files, watch_loose_files
 from isotherm.sources.topic import open_topic
-from isotherm.streaming import alerts, gate, ingest, live, monitoring
+from isotherm.streaming import alerts, gate, ingest, live, monitoring, outliers
 from isotherm.streaming.runtime import Schedule, run_to_end
 
 
@@ -119,12 +122,25 @@ def stream_files(
 
 
 def refresh_hourly(
-    spark: SparkSession, silver: str, gold: str, batch_silver: str | None = None
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    batch_silver: str | None = None,
+    cities: str | None = None,
+    repair: bool = False,
 ) -> None:
-    """Rebuild hourly gold, in the lake and in any configured database."""
+    """Rebuild hourly gold, in the lake and in any configured database.
+
+    With the batch path's silver, its history counts too. With the poll list, other spellings of a
+    listed city count towards that city.
+    """
     rows = _silver(spark, silver)
     if batch_silver:
         rows = silver_plans.one_layout(rows, _batch_silver(spark, batch_silver))
+    if cities:
+        rows = with_listed_names(rows, _cities(spark, cities))
+    if repair:
+        rows = with_repaired_temperatures(rows)
     gold_plans.refresh_hourly(rows, lake.hourly_gold(spark, gold), Database.configured(spark))
 
 
@@ -217,7 +233,7 @@ def stream_countries(
     spark: SparkSession, topic: str, cities: str, output: str, schedule: Schedule
 ) -> None:
     """Keep each country's temperature over a sliding hour."""
-    poll_list = spark.read.schema(schemas.CITIES).parquet(cities)
+    poll_list = _cities(spark, cities)
     table = live.country_window_table(spark, output)
     run_to_end(live.start_country_windows(_records(spark, topic), poll_list, table, schedule))
 
@@ -228,6 +244,27 @@ def stream_frost(spark: SparkSession, topic: str, output: str, schedule: Schedul
     run_to_end(watch.start(_records(spark, topic)))
 
 
+def stream_outliers(
+    spark: SparkSession, topic: str, silver: str, output: str, schedule: Schedule
+) -> None:
+    """Learn each city's temperature limits from silver, and append the events that break them."""
+    limits = SigmaClipping().limits(_silver(spark, silver))
+    table = outliers.outlier_table(spark, output)
+    run_to_end(outliers.start_outliers(_records(spark, topic), limits, table, schedule))
+
+
+def stream_dead_letters(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
+    """Keep the records that the silver stream drops, reading each record only once."""
+    table = topic_plans.dead_letter_table(spark, output)
+    run_to_end(ingest.start_dead_letters(_records(spark, topic), table, schedule))
+
+
+def stream_merge(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
+    """Upsert the events that are new since the last run into a table of one row per observation."""
+    table = silver_plans.merged_table(spark, output)
+    run_to_end(ingest.start_merge(_records(spark, topic), table, schedule))
+
+
 def unify(spark: SparkSession, silver: str, batch_silver: str, output: str) -> None:
     """Migrate both silver layouts into one table, dated by observation time."""
     silver_plans.unify_layouts(
@@ -242,7 +279,7 @@ def merge(spark: SparkSession, topic: str, output: str, silver: str | None = Non
     table = silver_plans.merged_table(spark, output)
     if silver:
         silver_plans.merge_observations(_silver(spark, silver), table)
-    silver_plans.merge_topic(open_topic(spark, topic), table)
+    silver_plans.merge_records(open_topic(spark, topic).read(), table)
 
 
 def compact(spark: SparkSession, table: str) -> None:
@@ -268,6 +305,10 @@ def backfill(spark: SparkSession, topic: str, output: str) -> None:
     backfills.backfill_full_observations(open_topic(spark, topic), table)
 
 
+def _cities(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.CITIES).parquet(path)
+
+
 def _responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(path)
 

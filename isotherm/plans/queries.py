@@ -15,6 +15,7 @@ from isotherm.operators.dedup import latest_with_copies
 from isotherm.operators.documents import bronze_events, with_document
 from isotherm.operators.frames import conform, is_one_of
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
+from isotherm.operators.repairs import temperature_repairs, with_repaired_temperatures
 from isotherm.plans import backfills, gold, raw_files, report, silver, topic
 from isotherm.sinks import lake
 from isotherm.sinks.database import Database, configured_or_in_process
@@ -49,6 +50,13 @@ def gold_hourly_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_hourly_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build hourly gold with Kelvin readings converted and other impossible ones left out."""
+    table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
+    gold.refresh_hourly(with_repaired_temperatures(Dataset(spark, data_dir).silver_stream()), table)
+    return table.read()
+
+
 def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly gold without the last ingest date, then rebuild only what that date touched."""
     data = Dataset(spark, data_dir)
@@ -113,6 +121,13 @@ def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_with_copies(Dataset(spark, data_dir).silver_stream())
 
 
+def silver_temperature_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every impossible temperature in silver, and whether it can be converted from Kelvin."""
+    return temperature_repairs(Dataset(spark, data_dir).silver_stream()).select(
+        "city", "actual_weather_time", "ingested_at", "reported_temp", "repair", "temperature"
+    )
+
+
 def silver_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate both silver layouts into one table that is dated by observation time."""
     data = Dataset(spark, data_dir)
@@ -126,7 +141,7 @@ def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = silver.merged_table(spark, new_workspace(spark, "merged-silver"))
     silver.load_observations(data.silver_stream(), table)
-    silver.merge_topic(data.topic(), table)
+    silver.merge_records(data.topic().read(), table)
     return table.read().drop(*table.partition_by)
 
 

@@ -76,11 +76,12 @@ def refresh_and_report(
 
 
 def publish_dashboard(gold: Table, root: str, cities: int = dashboard.CHARTED_CITIES) -> None:
-    """Replace the tables `figures`, `trend` and `days` under `root`, from stored daily gold."""
+    """Replace the tables `figures`, `trend`, `lines` and `days` under `root`, from daily gold."""
     daily = gold.read()
     tables = {
         "figures": dashboard.headline_figures(daily),
         "trend": dashboard.busiest_cities_trend(daily, cities),
+        "lines": dashboard.trend_lines(daily),
         "days": dashboard.latest_first(daily),
     }
     for name, rows in tables.items():

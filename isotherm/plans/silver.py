@@ -11,7 +11,6 @@ from isotherm.operators.documents import accepted_events
 from isotherm.operators.frames import having, union_by_name
 from isotherm.schemas import DATE_COLUMNS, OBSERVATION, OBSERVATION_KEY, STREAM_SILVER
 from isotherm.sinks.table import RowsChanged, Table
-from isotherm.sources.topic import Topic
 from isotherm.workspace import materialize
 
 _MERGED = f"{OBSERVATION}, ingested_at timestamp_ntz, outcome string, observation_date date"
@@ -75,10 +74,9 @@ def merge_observations(changes: DataFrame, target: Table) -> None:
     target.upsert(materialize(having(compared, "outcome")), OBSERVATION_KEY)
 
 
-def merge_topic(topic: Topic, target: Table) -> None:
-    """`merge_observations` for the topic's events, with their send time as ingest time."""
-    events = accepted_events(topic.read())
-    merge_observations(events.withColumnRenamed("sent_at", "ingested_at"), target)
+def merge_records(records: DataFrame, target: Table) -> None:
+    """`merge_observations` for the events among topic records, with send time as ingest time."""
+    merge_observations(accepted_events(records).withColumnRenamed("sent_at", "ingested_at"), target)
 
 
 def _keyed_observations(silver: DataFrame) -> DataFrame:

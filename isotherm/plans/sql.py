@@ -19,6 +19,27 @@ HOURLY_GOLD_UNDER_LISTED_NAMES = shared.hourly_stats(
     )"""
 )
 
+_REPAIRED_SILVER = """
+SELECT * REPLACE (CASE WHEN plausible THEN temperature WHEN kelvin THEN celsius END AS temperature)
+FROM (
+    SELECT *, temperature AS reported_temp, round(temperature - 273.15, 2) AS celsius,
+           city IS NOT NULL AND actual_weather_time IS NOT NULL AND celsius BETWEEN -70 AND 70
+               AND celsius >= min(temperature) FILTER (plausible) OVER city_day - 10
+               AND celsius <= max(temperature) FILTER (plausible) OVER city_day + 10 AS kelvin
+    FROM (SELECT *, temperature BETWEEN -70 AND 70 AS plausible FROM silver_stream)
+    WINDOW city_day AS (PARTITION BY city, actual_weather_time::DATE)
+)
+"""
+
+TEMPERATURE_REPAIRS = f"""
+SELECT city, actual_weather_time, ingested_at, reported_temp,
+       if(kelvin, 'from_kelvin', 'blanked') AS repair, temperature
+FROM ({_REPAIRED_SILVER})
+WHERE NOT plausible
+"""
+
+HOURLY_GOLD_AFTER_REPAIRS = shared.hourly_stats(f"({_REPAIRED_SILVER})")
+
 CAUGHT_UP_HOURLY_GOLD = f"""
 SELECT *, EXISTS (
     FROM silver_stream

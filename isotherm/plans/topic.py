@@ -63,7 +63,11 @@ def dead_letter_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _DEAD_LETTERS, ("sent_date",))
 
 
+def dead_letter_rows(records: DataFrame) -> DataFrame:
+    """The records that the silver stream drops, with their bytes, reason and date of sending."""
+    return rejected_records(records).withColumn("sent_date", date_of("sent_at"))
+
+
 def keep_dead_letters(topic: Topic, dead_letters: Table) -> None:
     """Add the records that the silver stream drops, which then outlive the topic's retention."""
-    rejected = rejected_records(topic.read()).withColumn("sent_date", date_of("sent_at"))
-    dead_letters.append_missing(rejected, RECORD_KEY)
+    dead_letters.append_missing(dead_letter_rows(topic.read()), RECORD_KEY)

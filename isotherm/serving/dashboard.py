@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.frames import having
-from isotherm.operators.gold import with_full_date
+from isotherm.operators.gold import city_days, with_full_date
 from isotherm.operators.ranking import with_position
 
 CHARTED_CITIES = 5
@@ -66,7 +66,7 @@ def all_cities_trend(daily: DataFrame) -> DataFrame:
     """`trend_table` with a column named after every city.
 
     A table can only be so wide. Beyond `spark.sql.pivotMaxValues` cities this fails rather than
-    leave some out; `trend_table` then gives any page of them.
+    leave some out; `trend_table` then gives any page of them, and `trend_lines` all of them.
     """
     limit = int(daily.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     names = having(daily, "city").select("city").distinct().orderBy("city")
@@ -76,6 +76,19 @@ def all_cities_trend(daily: DataFrame) -> DataFrame:
     return trend_table(daily, cities).toDF(*_unambiguous(["full_date", *cities]))
 
 
+def trend_lines(daily: DataFrame) -> DataFrame:
+    """The whole trend chart for any number of cities: a row per line, with its points by date.
+
+    A line has at most one point per calendar day, however many measurements its city has.
+    """
+    points = F.sort_array(F.collect_list(F.struct("full_date", "avg_temp")))
+    return (
+        city_days(daily)
+        .groupBy("city")
+        .agg(points["full_date"].alias("dates"), points["avg_temp"].alias("avg_temps"))
+    )
+
+
 def _dated(daily: DataFrame) -> DataFrame:
     return having(with_full_date(daily), "city", "full_date")
 

@@ -33,6 +33,11 @@ def dashboard_trend_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.all_cities_trend(materialize(_daily_gold(spark, data_dir)))
 
 
+def dashboard_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily average temperature as one row per city, for more cities than fit into columns."""
+    return dashboard.trend_lines(_daily_gold(spark, data_dir))
+
+
 def dashboard_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold, newest date first."""
     return dashboard.latest_first(materialize(_daily_gold(spark, data_dir)))

@@ -12,7 +12,8 @@ from isotherm.operators.frames import having
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.plans.gold import refresh_hourly
 from isotherm.plans.raw_files import is_document_key, with_observation
-from isotherm.plans.topic import publish_responses
+from isotherm.plans.silver import merge_records
+from isotherm.plans.topic import dead_letter_rows, publish_responses
 from isotherm.schemas import (
     MEASURED_VALUES,
     OBSERVATION,
@@ -62,6 +63,18 @@ def run_streaming_path(
     refresh_hourly(silver.read(), gold)
 
 
+def start_dead_letters(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Append exactly those records that `start_silver` drops, each once and with its reason."""
+    return schedule.append_to(dead_letter_rows(records), table)
+
+
+def start_merge(records: DataFrame, target: Table, schedule: Schedule) -> StreamingQuery:
+    """Upsert each batch into a table of one row per observation; a replay changes nothing."""
+    return schedule.for_each_batch(
+        records, lambda batch, _: merge_records(batch, target), cache=False
+    )
+
+
 def first_copies_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _FIRST_COPIES, ("observation_date", "batch_id"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
+from isotherm.audits.limits import SigmaClipping
 from isotherm.functions.clock import date_of
 from isotherm.operators.frames import conform, union_by_name
 from isotherm.plans.raw_files import with_observation
@@ -18,7 +19,7 @@ from isotherm.sinks import lake
 from isotherm.sinks.landing import QUARANTINE, LandingZone
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.topic import DEFAULT_TOPIC, FolderTopic
-from isotherm.streaming import alerts, gate, ingest, live, monitoring
+from isotherm.streaming import alerts, gate, ingest, live, monitoring, outliers
 from isotherm.streaming.runtime import Schedule, run_to_end
 from isotherm.workspace import new_workspace
 
@@ -170,6 +171,16 @@ def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(*table.partition_by)
 
 
+def stream_city_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the live events that break the limits learned from their own city's history."""
+    root, schedule = _new_run(spark, "city-outliers")
+    data = Dataset(spark, data_dir)
+    table = outliers.outlier_table(spark, f"{root}/outliers")
+    limits = SigmaClipping().limits(data.silver_stream())
+    run_to_end(outliers.start_outliers(data.topic().stream(), limits, table, schedule))
+    return table.read().drop(*table.partition_by)
+
+
 def _new_run(spark: SparkSession, label: str) -> tuple[str, Schedule]:
     root = new_workspace(spark, label)
     return root, Schedule(f"{root}/checkpoint", every=None)

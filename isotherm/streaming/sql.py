@@ -1,5 +1,6 @@
 """What the streaming jobs' tables hold once the input is consumed, in DuckDB SQL."""
 
+from isotherm.audits.sql import CLIPPED_LIMITS
 from isotherm.operators import sql as shared
 
 # Silver without the columns that come from processing time.
@@ -134,3 +135,10 @@ WITH ever_newer AS (
 FROM decisive
 QUALIFY alert <> lag(alert, 1, 'thaw') OVER (PARTITION BY city ORDER BY actual_weather_time)
 """
+
+CITY_OUTLIERS = f"""
+SELECT partition_id, msg_offset, city, actual_weather_time, temperature, low_limit, high_limit,
+       NOT ({shared.HAS_NULL} OR {shared.OUT_OF_RANGE}) AS passes_gate
+FROM ({shared.ACCEPTED_EVENTS}) JOIN ({CLIPPED_LIMITS}) USING (city)
+WHERE round(greatest(low_limit - temperature, temperature - high_limit), 6) > 1
+"""

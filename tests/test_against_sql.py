@@ -19,11 +19,13 @@ EXPECTED = {
     "gold_hourly_refresh": plans.HOURLY_GOLD,
     "gold_hourly_full_history": plans.HOURLY_GOLD_OF_BOTH_LAYOUTS,
     "gold_hourly_listed_names": plans.HOURLY_GOLD_UNDER_LISTED_NAMES,
+    "gold_hourly_repaired": plans.HOURLY_GOLD_AFTER_REPAIRS,
     "gold_hourly_incremental": plans.CAUGHT_UP_HOURLY_GOLD,
     "gold_database_export": plans.EXPORTED_DATES,
     "gold_daily_refresh": plans.GATED_DAILY_GOLD,
     "gold_daily_gate_block": plans.BLOCKING_GROUPS,
     "silver_dedup_latest": plans.OBSERVATIONS_WITH_COPIES,
+    "silver_temperature_repairs": plans.TEMPERATURE_REPAIRS,
     "silver_unify_layouts": plans.UNIFIED_SILVER,
     "silver_merge_new_events": plans.MERGED_SILVER,
     "decode_topic_events": plans.BRONZE_EVENTS,
@@ -48,6 +50,7 @@ EXPECTED = {
     "stream_hourly_gold": streaming.HOURLY_GOLD_OF_TOPIC,
     "stream_sliding_country_temperature": streaming.COUNTRY_WINDOWS,
     "stream_frost_alerts": streaming.FROST_ALERTS,
+    "stream_city_outliers": streaming.CITY_OUTLIERS,
     "dashboard_kpis": serving.HEADLINE_FIGURES,
     "dashboard_trend_pivot": serving.BUSIEST_CITIES_TREND,
     "dashboard_latest_first": serving.LATEST_DAYS_FIRST,
@@ -69,6 +72,7 @@ EXPECTED = {
     "poll_completeness": audits.COMPLETENESS,
     "unlisted_city_spellings": audits.UNLISTED_SPELLINGS,
     "silver_gold_reconciliation": audits.STALE_DATES,
+    "gold_hourly_revisions": audits.REVISED_HOURS,
     "reporting_gaps": audits.SILENCES,
     "stuck_sensor_runs": audits.STUCK_RUNS,
     "temperature_spikes": audits.SPIKES,
@@ -84,6 +88,7 @@ EXPECTED = {
     "frost_spells": analytics.FROST_SPELLS,
     "country_week_rollup": analytics.COUNTRY_WEEKS,
     "neighbour_temperature_check": analytics.NEIGHBOUR_CHECK,
+    "thermometer_level_shifts": analytics.LEVEL_SHIFTS,
     "frost_regions": analytics.FROZEN_REGIONS,
 }
 
@@ -151,3 +156,15 @@ def test_full_trend_table_has_every_cell_of_daily_gold(spark, data):
         if average is not None
     ]
     assert_same_rows(cells, data.rows(serving.TREND_CELLS))
+
+
+def test_trend_lines_have_every_cell_of_daily_gold_in_date_order(spark, data):
+    lines = QUERIES["dashboard_trend_lines"](spark, data.folder).collect()
+
+    assert all(line.dates == sorted(line.dates) for line in lines)
+    cells = [
+        (date, line.city, average)
+        for line in lines
+        for date, average in zip(line.dates, line.avg_temps, strict=True)
+    ]
+    assert_same_rows(cells, data.rows(serving.TREND_CELLS))

@@ -12,7 +12,7 @@ import isotherm
 from isotherm import cli
 from isotherm.session import applying
 from isotherm.sinks.database import SETTINGS_PREFIX, configured_or_in_process
-from tests.samples import at, document, record, response, values, write_dataset
+from tests.samples import at, document, record, response, silver_row, values, write_dataset
 
 # By minute: two sound documents, and hours later one that breaks the range rule.
 BODIES = {0: document("09", temp=-1), 1: document("Arden"), 300: document("Arden", at(300), 99)}
@@ -82,6 +82,22 @@ def test_from_responses_over_files_to_the_dashboard(lake):
     assert [json.loads(value)["name"] for value in lake.values("topic", "value")] == ["09", "Arden"]
 
 
+def test_history_cleans_gold_and_sets_the_limits_for_live_events(lake, tmp_path):
+    history = [silver_row(), silver_row("ARDEN ", at(1), temp=280.15)]
+    (tmp_path / "old").mkdir()
+    write_dataset(tmp_path / "old", silver_stream=history, cities=[{"city": "Arden"}])
+    silver = "--silver ~/old/silver_stream.parquet"
+
+    lake.run(f"refresh-hourly {silver} --cities ~/old/cities.parquet --repair --gold ~/gold")
+    assert lake.values("gold", "city", "avg_temp") == [("Arden", 6.0)]
+
+    lake.run(
+        f"stream-outliers {silver} --topic ~/topic_messages.parquet --output ~/out "
+        "--checkpoint ~/progress --once"
+    )
+    assert lake.values("out", "temperature", "high_limit") == [(99.0, 5.0)]
+
+
 def test_loose_files_can_be_imported_or_watched(lake, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/a.json").write_text(document())
@@ -110,6 +126,8 @@ def test_loose_files_can_be_imported_or_watched(lake, tmp_path):
         ("stream-conditions --output ~/out", "temperature", [-1.0, 99.0]),
         ("stream-countries --cities ~/cities.parquet --output ~/out", "avg_temp", [2.0] * 4),
         ("stream-frost --output ~/out", "alert", ["frost"]),
+        ("stream-dead-letters --output ~/out", "reason", ["empty"]),
+        ("stream-merge --output ~/out", "outcome", ["inserted"] * 3),
     ],
     ids=lambda value: value.split()[0] if isinstance(value, str) else "",
 )

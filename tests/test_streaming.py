@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from isotherm.operators.frames import union_by_name
+from isotherm.plans.silver import merged_table
+from isotherm.plans.sql import DEAD_LETTERS
+from isotherm.plans.topic import dead_letter_table
 from isotherm.schemas import SEND_ORDER
 from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, LandingZone
@@ -99,6 +102,25 @@ def test_two_consumers_run_until_stopped_and_each_sees_every_record(spark, rig,
     assert values(log.read(), "line") == ["Arden | 5.0°C | 00:00:00", "Arden | ??°C | часу немає"]
 
 
+def test_dead_letters_are_kept_once_across_restarts(spark, odd, rig, in_any_order):
+    table = dead_letter_table(spark, rig.output)
+    rig.in_three_runs(
+        in_any_order,
+        lambda: run_to_end(ingest.start_dead_letters(rig.topic.stream(), table, rig.schedule)),
+    )
+    odd.assert_matches(contents(table).drop("value"), DEAD_LETTERS)
+
+
+def test_merging_batches_applies_corrections_but_not_stragglers(spark, rig):
+    table = merged_table(spark, rig.output)
+    rig.in_three_runs(
+        [record(n, at(sent), document(temp=sent)) for n, sent in enumerate([1, 9, 5])],
+        lambda: run_to_end(ingest.start_merge(rig.topic.stream(), table, rig.schedule)),
+        (Table, "upsert"),
+    )
+    assert values(table.read(), "temperature", "outcome") == [(9.0, "updated")]
+
+
 def test_the_gate_judges_whole_minutes_in_any_delivery(spark, odd, rig, in_any_order):
     tables = {
         name: gate.gated_table(spark, f"{rig.output}/{name}") for name in ("silver", "quarantine")
