@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from isotherm.audits.silver import ingest_date
 from isotherm.functions.numbers import is_finite
-from isotherm.operators.frames import having
+from isotherm.operators.frames import having, union_by_name
 from isotherm.schemas import OBSERVATION_KEY
 from isotherm.sinks.table import Table
 
@@ -26,15 +26,14 @@ def temperature_percentiles(
     """Percentiles per city and, under a null city, overall; off by at most `rank_error` in rank."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("temperature", fractions, math.ceil(1 / rank_error))
-    return (
-        having(silver, "city")
-        .where(is_finite("temperature"))
-        .rollup("city")
-        .agg(
-            F.count("*").alias("readings"),
-            *(estimates[place].alias(f"p{percent:02}") for place, percent in enumerate(percents)),
-        )
+    measures = (
+        F.count("*").alias("readings"),
+        *(estimates[place].alias(f"p{percent:02}") for place, percent in enumerate(percents)),
     )
+    usable = having(silver, "city").where(is_finite("temperature"))
+    # A rollup would sort every row twice. On its own, the overall sketch needs no sort at all.
+    overall = usable.agg(*measures).where(F.col("readings") > 0)
+    return union_by_name(usable.groupBy("city").agg(*measures), overall)
 
 
 def heavy_cities(silver: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

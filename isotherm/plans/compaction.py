@@ -6,6 +6,7 @@ import json
 import logging
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,6 +122,8 @@ def _rewrite(table: Table, files_wanted: dict[str, int]) -> None:
     # that is run again deals the same way.
     stretch = F.floor(F.col("_metadata.row_index") / _ROWS_MOVED_TOGETHER)
     origin = F.xxhash64("_metadata.file_path", stretch)
-    dealt = old.withColumn("_file", F.pmod(origin, _by_partition(table, files_wanted)))
-    by_file = dealt.repartition(sum(files_wanted.values()), *table.partition_by, "_file")
+    # Each new file gets a task of its own; hashing would give some tasks several and others none.
+    first_files = dict(zip(files_wanted, accumulate(files_wanted.values(), initial=0)))
+    number = _by_partition(table, first_files) + F.pmod(origin, _by_partition(table, files_wanted))
+    by_file = old.repartitionById(sum(files_wanted.values()), number.cast("int"))
     table.rewrite(conform(by_file, table.schema), same_rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from isotherm.operators.gold import city_days, with_full_date
 from isotherm.operators.ranking import with_position
 
 CHARTED_CITIES = 5
+# Spark plans a table column by column on one machine, which takes minutes at this width.
+WIDEST_TABLE = 50_000
 
 
 def headline_figures(daily: DataFrame) -> DataFrame:
@@ -36,14 +39,33 @@ def trend_table(daily: DataFrame, cities: Sequence[str]) -> DataFrame:
     """A row per date of daily gold, with the average of each of `cities` in `avg_temp_1` and so on.
 
     Evaluating it fails if gold holds two rows for one of these cities and a date.
+
+    A date's cells stay one array until after the sort. `pivot` would carry a column per city
+    through every step, and planning that takes far longer than the work once there are thousands.
     """
-    charted = F.when(F.col("city").isin(list(cities)), F.col("city"))
+    places = range(len(cities))
+    charted = daily.sparkSession.createDataFrame(
+        pa.table({"city": pa.array(cities, pa.string()), "place": pa.array(places, pa.int32())})
+    )
     twice = F.raise_error("daily gold has several rows for one charted city and date")
-    cell = F.when(F.count("city") > 1, twice).otherwise(F.max("avg_temp"))
-    dates = _dated(daily).withColumn("city", charted).groupBy("full_date")
-    wide = dates.pivot("city", list(cities)).agg(cell)
-    names = (f"avg_temp_{place}" for place in range(1, len(cities) + 1))
-    return wide.toDF("full_date", *names).orderBy("full_date")
+    cell = F.when(F.count("place") > 1, twice).otherwise(F.max("avg_temp"))
+    filled = F.collect_list(F.when(F.isnotnull("place"), F.struct("place", "cell")))
+    every_place = F.sequence(F.lit(0), F.lit(len(cities)))
+    by_place = F.map_zip_with(
+        F.map_from_arrays(every_place, every_place),
+        F.map_from_entries(filled),
+        lambda place, _, value: value,
+    )
+    return (
+        _dated(daily)
+        .join(charted, "city", "left")
+        .groupBy("full_date", "place")
+        .agg(cell.alias("cell"))
+        .groupBy("full_date")
+        .agg(F.map_values(by_place).alias("cells"))
+        .orderBy("full_date")
+        .selectExpr("full_date", *(f"cells[{place}] AS avg_temp_{place + 1}" for place in places))
+    )
 
 
 def busiest_cities_trend(daily: DataFrame, count: int = CHARTED_CITIES) -> DataFrame:
@@ -62,17 +84,16 @@ def busiest_cities_trend(daily: DataFrame, count: int = CHARTED_CITIES) -> DataF
     )
 
 
-def all_cities_trend(daily: DataFrame) -> DataFrame:
+def all_cities_trend(daily: DataFrame, limit: int = WIDEST_TABLE) -> DataFrame:
     """`trend_table` with a column named after every city.
 
-    A table can only be so wide. Beyond `spark.sql.pivotMaxValues` cities this fails rather than
-    leave some out; `trend_table` then gives any page of them, and `trend_lines` all of them.
+    A table can only be so wide. Beyond `limit` cities this fails rather than leave some out;
+    `trend_table` then gives any page of them, and `trend_lines` all of them.
     """
-    limit = int(daily.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     names = having(daily, "city").select("city").distinct().orderBy("city")
     cities = [row.city for row in names.take(limit + 1)]
     if len(cities) > limit:
-        raise ValueError(f"more than {limit} cities; call trend_table for some at a time")
+        raise ValueError(f"more than {limit} cities; use trend_lines, which has a row for each")
     return trend_table(daily, cities).toDF(*_unambiguous(["full_date", *cities]))
 
 

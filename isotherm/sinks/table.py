@@ -5,7 +5,7 @@ Every write can be repeated after a failure. A partition is expected to have one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Opening a file costs more than filling a small one, so a write of few bytes to many folders should
 # not be coalesced into one task. The number of files stays the same.
-MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# With a folder per city, bytes say nothing about a task's work, so tasks are not merged by them.
+_CITY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # One task per file, so that a copy has as many files as its source.
 _WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
 
@@ -195,8 +197,14 @@ class Table:
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
+        """The columns after which the levels of folders are named."""
         return self.partition_by
 
+    @property
+    def write_settings(self) -> Mapping[str, str]:
+        """The session settings that suit a write to this layout."""
+        return _MANY_FOLDERS if self.partition_by else {}
+
     @property
     def _stored_schema(self) -> str:
         return self.schema
@@ -217,7 +225,7 @@ class Table:
         if self.sort_by:
             stored = stored.sortWithinPartitions(*self.folder_columns, *self.sort_by)
         writer = stored.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
-        with preferring(rows.sparkSession, MANY_FOLDERS if self.partition_by else {}):
+        with preferring(rows.sparkSession, self.write_settings):
             writer.partitionBy(*self.folder_columns).parquet(self.path)
 
 
@@ -246,6 +254,10 @@ class CityTable(Table):
     def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, "city")
 
+    @property
+    def write_settings(self) -> Mapping[str, str]:
+        return _CITY_FOLDERS
+
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, exact_city string"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm import schemas
+from isotherm.files import Location
 from isotherm.session import FINE_SPLITS, set_defaults
 from isotherm.sources.folders import watch_parquet
 from isotherm.sources.topic import FolderTopic
@@ -58,7 +59,7 @@ class Dataset:
 
     def topic(self) -> FolderTopic:
         """The records of the raw topic."""
-        return FolderTopic(self.spark, self._path("topic_messages"))
+        return FolderTopic(self.spark, Location(self.spark, self._path("topic_messages")).require())
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

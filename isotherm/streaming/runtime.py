@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from isotherm.operators.frames import empty_frame
 from isotherm.session import applying, preferring
-from isotherm.sinks.table import MANY_FOLDERS, Table
+from isotherm.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ class Schedule:
 
     def append_to(self, rows: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append the stream to `table`, exactly once."""
-        with preferring(rows.sparkSession, MANY_FOLDERS):
+        spark = rows.sparkSession
+        with preferring(spark, {**table.write_settings, **_partition_count(spark)}):
             return self.start(table.stream_writer(rows, stateful))
 
     def for_each_batch(
@@ -69,13 +70,26 @@ class Schedule:
             finally:
                 batch.unpersist()
 
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
+        with preferring(rows.sparkSession, _partition_count(rows.sparkSession)):
+            return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
 
     def upsert_into(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregate by storing the groups a batch changed."""
         return self.for_each_batch(rows, lambda changed, _: table.upsert(changed, keys), "update")
 
 
+def _partition_count(spark: SparkSession) -> dict[str, str]:
+    """A number of shuffle partitions that suits the machines, for users who have not chosen one.
+
+    Each partition is a state store that every batch commits, and a checkpoint keeps their number.
+    Spark's 200 swamp one machine and leave a large cluster idle. A cluster never gets fewer, as it
+    may not have started all its executors yet.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else 200
+    return {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
+
+
 def append_batch(rows: DataFrame, batch_id: int, table: Table) -> None:
     """Append to a table partitioned by `batch_id`. A replayed batch replaces its own folders."""
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))

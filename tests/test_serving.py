@@ -5,7 +5,6 @@ import pytest
 from isotherm.catalog import QUERIES
 from isotherm.operators.gold import daily_stats
 from isotherm.serving import dashboard
-from isotherm.session import applying
 from tests.samples import at, silver, silver_row, values
 
 
@@ -56,5 +55,5 @@ def test_cities_that_differ_only_in_case_get_columns_of_their_own(spark):
 
 def test_too_many_cities_for_one_table_are_an_error_not_a_cut(spark):
     daily = daily_stats(silver(spark, *map(silver_row, "ABC")))
-    with applying(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError):
-        dashboard.all_cities_trend(daily)
+    with pytest.raises(ValueError):
+        dashboard.all_cities_trend(daily, limit=2)
