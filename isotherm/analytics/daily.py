@@ -15,6 +15,7 @@ from isotherm.schemas import OBSERVATION_KEY
 
 
 def report_date() -> Column:
+    """The date of a row's observation."""
     return date_of("actual_weather_time").alias("report_date")
 
 

@@ -41,6 +41,7 @@ def city_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def hour_as_time(hour: Column) -> Column:
+    """The start of the hour with this number since the epoch."""
     return plus_seconds(epoch(), hour * SECONDS_PER_HOUR)
 
 

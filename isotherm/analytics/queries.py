@@ -1,4 +1,7 @@
-"""The weather analyses, run on a dataset folder."""
+"""The weather analyses, run on a dataset folder.
+
+They work on daily gold or on readings: the latest plausible row per city and time in silver.
+"""
 
 from __future__ import annotations
 
@@ -12,70 +15,123 @@ from isotherm.sources.dataset import Dataset
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An even hourly series per city, with gaps of up to six hours bridged."""
+    """An even hourly series per city, with gaps of up to six hours bridged.
+
+    A `filled` hour lies on the straight line between the measured hours around it. Longer gaps stay
+    empty, so that a chart does not hide an outage.
+    """
     return hourly.fill_gaps(readings(Dataset(spark, data_dir).silver_stream()))
 
 
 def rolling_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 24-hour temperature statistics for each city and hour."""
+    """Trailing 24-hour temperature statistics for each city and hour.
+
+    A window always covers a whole day and night, which takes the daily cycle out of the trend.
+    `hours` tells how many of its hours have readings.
+    """
     return hourly.rolling_temperature(readings(Dataset(spark, data_dir).silver_stream()))
 
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's typical day: temperature by hour of local time."""
+    """Each city's typical day: temperature by hour of local time.
+
+    `departure` is how far an hour lies above the city's overall mean. Cities without a listed
+    offset from UTC are left out.
+    """
     data = Dataset(spark, data_dir)
     return hourly.typical_day(readings(data.silver_stream()), data.cities())
 
 
 def sky_condition_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each sky lasted per city, weighted by time rather than by polls."""
+    """How long each sky lasted per city, weighted by time rather than by polls.
+
+    An observation lasts until the city's next one, but an hour at most, so that an outage is not
+    credited to the sky before it. Case and outer spaces do not make a different sky.
+    """
     return hourly.sky_durations(Dataset(spark, data_dir).silver_stream())
 
 
 def daily_anomaly_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's day against the day before, its past two weeks and its record."""
+    """Each city's day against the day before, its past two weeks and its record.
+
+    The baseline needs seven of the fourteen days before, or it is null, and so is `anomaly`.
+    `record_high` marks a maximum above all of the city's earlier ones.
+    """
     return daily.anomalies(daily_stats(Dataset(spark, data_dir).silver_legacy()))
 
 
 def monthly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gold rolled up into a monthly table per city."""
+    """Daily gold rolled up into a monthly table per city.
+
+    Every day weighs the same in the mean. Also gives the first dates on which the month's extremes
+    occurred, and the days that fell below zero; `days` shows a month that is incomplete.
+    """
     return daily.monthly_summary(daily_stats(Dataset(spark, data_dir).silver_legacy()))
 
 
 def city_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight warming or cooling trend through each city's daily averages."""
+    """A straight warming or cooling trend through each city's daily averages.
+
+    `slope` is in degrees per day, `intercept` is the line's value on the city's first date, and
+    `rmse` how far days stray from it. A city needs three days.
+    """
     return daily.temperature_trends(daily_stats(Dataset(spark, data_dir).silver_legacy()))
 
 
 def daily_extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten warmest and the ten coldest cities of each day."""
+    """The ten warmest and the ten coldest cities of each day.
+
+    Cities are ranked by their highest or lowest plausible reading, and then by name. `kind` tells
+    the two lists apart.
+    """
     return daily.extreme_cities(readings(Dataset(spark, data_dir).silver_stream()))
 
 
 def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more frost days per city, over both silver tables."""
+    """Runs of three or more frost days per city, over both silver tables.
+
+    A frost day has a plausible temperature below zero in either table. A day without any rows ends
+    a run, as nothing is known about it.
+    """
     data = Dataset(spark, data_dir)
     return daily.spells_of_frost(both_layouts(data.silver_stream(), data.silver_legacy()))
 
 
 def country_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures by country and week, with subtotals and a grand total."""
+    """Figures by country and week, with subtotals and a grand total.
+
+    `grain` names a row's level. Weeks start on Monday, and cities without a listed country count as
+    "unknown". `cities` is counted at each level, so it does not add up across them.
+    """
     data = Dataset(spark, data_dir)
     return daily.country_weeks(readings(data.silver_stream()), data.cities())
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily mean against those of the cities within 50 km, to find biased sensors."""
+    """Each city's daily mean against those of the cities within 50 km, to find biased sensors.
+
+    Gives a row per city with a listed position and date. It is `suspect` if it lies over five
+    degrees from the median of at least three neighbours.
+    """
     data = Dataset(spark, data_dir)
     return places.neighbour_check(readings(data.silver_stream()), data.cities())
 
 
 def thermometer_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date from which each city reads warmer or colder against its neighbours than before."""
+    """The date from which each city reads warmer or colder against its neighbours than before.
+
+    Gives a row per city that has three neighbours on at least six days, with its mean deviation
+    from them before and from `shift_date`. It has `shifted` if the two are over three degrees
+    apart.
+    """
     return places.level_shifts(neighbour_temperature_check(spark, data_dir))
 
 
 def frost_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that froze on a day, grouped into connected areas."""
+    """The cities that froze on a day, grouped into connected areas.
+
+    Frozen cities within 50 km of each other belong together, through chains of any length. Gives a
+    row per date and city; a region is named after its first city by name.
+    """
     data = Dataset(spark, data_dir)
     return places.frozen_regions(readings(data.silver_stream()), data.cities())

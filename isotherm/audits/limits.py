@@ -33,6 +33,7 @@ class SigmaClipping:
     values_per_row: int = 50_000
 
     def limits(self, silver: DataFrame) -> DataFrame:
+        """Per city: the rows kept and removed, their mean and deviation, and the limits."""
         usable = having(silver, "city").where(is_finite("temperature"))
         counts = materialize(usable.groupBy("city", "temperature").count())
         sizes = counts.groupBy("city").agg(F.count("*").alias("values"))

@@ -17,70 +17,121 @@ from isotherm.workspace import new_workspace
 
 
 def fetch_failures_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed polls by hour, status and error message."""
+    """Failed polls by hour, status and error message.
+
+    Anything but status 200 has failed, and a timeout has no status. `cities` and `share`, the part
+    of that hour's polls, tell one misspelt city from an outage of the service.
+    """
     return feeds.failed_polls(Dataset(spark, data_dir).api_responses())
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's runs of failed polls, and when polling recovered."""
+    """Each city's runs of failed polls, and when polling recovered.
+
+    `recovered_at` is the time of the next successful poll, and null while the outage lasts.
+    """
     return feeds.outages(Dataset(spark, data_dir).api_responses())
 
 
 def poll_yield_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each city's polls bring a new observation, to tune how often it is polled."""
+    """How many of each city's polls bring a new observation, to tune how often it is polled.
+
+    Every poll is one of `observations`, `repeats` or `unusable`. `stale` counts the answers that
+    were over an hour old when they came.
+    """
     return feeds.poll_yield(Dataset(spark, data_dir).api_responses())
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records lost from the topic, which the stream passes over silently."""
+    """The records lost from the topic, which the stream passes over silently.
+
+    Gives a row per range of missing offsets inside a partition, with the send times of the records
+    on either side, which bracket the period to fetch again.
+    """
     return feeds.offset_gaps(Dataset(spark, data_dir).topic().read())
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that landed files really have, against the declared schema."""
+    """The fields and types that landed files really have, against the declared schema.
+
+    Gives a row per path, such as "weather[].description", and JSON type, with how many files have
+    it and when they landed. A `declared` path with an unexpected type becomes null in silver.
+    """
     return feeds.schema_drift(Dataset(spark, data_dir).raw_files())
 
 
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the file path and the topic each delivered, before the file path is retired."""
+    """What the file path and the topic each delivered, before the file path is retired.
+
+    Counts observations per date: those that came one way only, and those that came both ways with
+    equal or with different values. Files count whether or not their run passed the gate.
+    """
     data = Dataset(spark, data_dir)
     return feeds.path_parity(data.raw_files(), data.topic().read())
 
 
 def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the stream's silver that break the null rule or the range rule."""
+    """The rows of the stream's silver that break the null rule or the range rule.
+
+    The stream appends without a gate, so these are what gold is exposed to. `null_columns` names
+    the required columns that a row lacks; `out_of_range` marks NaN and temperatures beyond ±70 °C.
+    """
     return silver.rule_violations(Dataset(spark, data_dir).silver_stream())
 
 
 def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of nulls and anomalies, and of the batches that the gate would have failed."""
+    """Daily counts of nulls and anomalies, and of the batches that the gate would have failed.
+
+    A batch is the rows that share an ingest time. `failed_batch_rows` is how much data switching
+    the all-or-nothing gate on would cost.
+    """
     return silver.quality_profile(Dataset(spark, data_dir).silver_stream())
 
 
 def silver_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the gate: the counts and the verdict for every batch in the stream's silver."""
+    """A dry run of the gate: the counts and the verdict for every batch in the stream's silver.
+
+    Names the batches that `silver_quality_profile` only counts. Nothing is moved.
+    """
     return judge_batches(Dataset(spark, data_dir).silver_stream(), "ingested_at")
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late observations reach silver, and how many land in another day's folder."""
+    """How late observations reach silver, and how many land in another day's folder.
+
+    Gives a row per ingest date with exact percentiles of the lag in seconds. Early rows are timed
+    after their own ingest, and late ones took more than an hour.
+    """
     return silver.lag_profile(Dataset(spark, data_dir).silver_stream())
 
 
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed city's planned polls against what reached silver, silent cities included."""
+    """Each listed city's planned polls against what reached silver, silent cities included.
+
+    Gives a row per listed city and ingest date. `completeness` is rows received over polls planned,
+    so repeats can take it above 1; `observations` counts the different times among them.
+    """
     data = Dataset(spark, data_dir)
     return silver.completeness(data.silver_stream(), data.cities())
 
 
 def unlisted_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names in silver that split a city's statistics, matched to the poll list."""
+    """Names in silver that split a city's statistics, matched to the poll list.
+
+    Gives a row per name that is not listed. `listed_city` is the first listed name that differs
+    from it only in case, outer spaces or Unicode form, and `matches` tells whether there are
+    others.
+    """
     data = Dataset(spark, data_dir)
     return unlisted_spellings(data.silver_stream(), data.cities())
 
 
 def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly gold as of the last ingest date's start; find the dates that are now stale."""
+    """Store hourly gold as of the last ingest date's start; find the dates that are now stale.
+
+    Gives a row per date with silver's observations against those that stored gold has counted. A
+    date is `stale` if some are missing, and then needs a rebuild.
+    """
     data = Dataset(spark, data_dir)
     rows = data.silver_stream()
     gold = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
@@ -89,42 +140,75 @@ def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours that late rows and corrections changed after the report had shown them."""
+    """The hours that late rows and corrections changed after the report had shown them.
+
+    Gives a row per city and hour whose mean or count differs from what it was half an hour after
+    the hour's end. `last_ingested` shows how long a reader has to wait before trusting an hour.
+    """
     return silver.revised_hours(Dataset(spark, data_dir).silver_stream())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of more than two hours in which a city has no observation."""
+    """The periods of more than two hours in which a city has no observation.
+
+    Gaps are measured in observation time, so a late row closes one. The time before a city's first
+    observation and after its last is no gap.
+    """
     return sensors.silences(Dataset(spark, data_dir).silver_stream())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thermometers that report one unchanging value for hours."""
+    """Thermometers that report one unchanging value for hours.
+
+    Gives a row per run of at least six equal readings in a row that spans three hours or more. Each
+    of its values is plausible, so the range rule cannot see it.
+    """
     return sensors.stuck_runs(readings(Dataset(spark, data_dir).silver_stream()))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single readings that jump away from both their neighbours in time."""
+    """Single readings that jump away from both their neighbours in time.
+
+    A spike is over 8 degrees above both, or that far below both, and each neighbour is within two
+    hours. A real change of weather leaves one neighbour behind and is not listed.
+    """
     return sensors.spikes(readings(Dataset(spark, data_dir).silver_stream()))
 
 
 def robust_city_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible temperature limits per city, tighter than the gate's fixed ones."""
+    """Plausible temperature limits per city, tighter than the gate's fixed ones.
+
+    Values more than three standard deviations from the city's mean are removed, up to ten times
+    over, since the worst outliers hide the lesser ones. The limits are three deviations around what
+    is left.
+    """
     return SigmaClipping().limits(Dataset(spark, data_dir).silver_stream())
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate temperature percentiles per city and overall."""
+    """Approximate temperature percentiles per city and overall.
+
+    For chart bands and for reviewing the gate's limits, so impossible values and repeats count. The
+    row without a city covers all cities. An estimate is within a thousandth of its true rank.
+    """
     return sketches.temperature_percentiles(Dataset(spark, data_dir).silver_stream())
 
 
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city names that flood silver and unbalance its folders."""
+    """The city names that flood silver and unbalance its folders.
+
+    Gives a row per ingest date and city with half a percent or more of that date's rows. Counts
+    come from a sketch, so a city just under that share may appear too.
+    """
     return sketches.heavy_cities(Dataset(spark, data_dir).silver_stream())
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different cities and observations per day and trailing week, from stored daily sketches."""
+    """Different cities and observations per day and trailing week, from stored daily sketches.
+
+    Distinct counts cannot be added up over days, but sketches can be merged, so a week needs no
+    second pass over silver. The standard error is under one percent; `day_rows` is exact.
+    """
     summaries = sketches.summary_table(spark, new_workspace(spark, "daily-summaries"))
     sketches.store_daily_summaries(Dataset(spark, data_dir).silver_stream(), summaries)
     return sketches.distinct_counts(summaries.read())

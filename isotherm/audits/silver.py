@@ -32,6 +32,7 @@ _NULL_COUNTS = {
 
 
 def ingest_date() -> Column:
+    """The date on which a row reached silver."""
     return date_of("ingested_at").alias("ingest_date")
 
 

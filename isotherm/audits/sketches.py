@@ -56,6 +56,7 @@ def heavy_cities(silver: DataFrame, share: float = 0.005, error: float = 0.001)
 
 
 def summary_table(spark: SparkSession, path: str) -> Table:
+    """One row of sketches per ingest date."""
     return Table(spark, path, _SUMMARIES, ("ingest_date",))
 
 

@@ -53,6 +53,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, whose subcommands take their options and help from the jobs themselves."""
     parser = argparse.ArgumentParser(prog="isotherm", description="A weather lakehouse on Spark.")
     parser.add_argument(
         "--conf",
@@ -80,6 +81,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("isotherm").setLevel(logging.INFO)

@@ -25,10 +25,12 @@ def _column(value: Column | str) -> Column:
 
 
 def epoch() -> Column:
+    """The start of 1970, from which epoch times count."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from `start` to `end`."""
     elapsed = _column(end) - _column(start)
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
@@ -39,6 +41,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_micros(time: Column | str) -> Column:
+    """Microseconds from the epoch to `time`."""
     return micros_between(epoch(), time)
 
 
@@ -48,6 +51,7 @@ def period_number(time: Column | str, seconds: int) -> Column:
 
 
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
+    """`time` moved by `seconds`, which may be negative."""
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 
 
@@ -63,6 +67,7 @@ def to_instant(time: Column | str) -> Column:
 
 
 def from_instant(instant: Column | str) -> Column:
+    """A zoned timestamp as UTC without a zone; the inverse of `to_instant`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
@@ -82,10 +87,12 @@ def period_start(time: Column | str, length: str) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
+    """`period_start` for clock hours."""
     return period_start(time, "1 hour")
 
 
 def date_of(time: Column | str) -> Column:
+    """The UTC date of `time`."""
     return _column(time).cast("date")
 
 

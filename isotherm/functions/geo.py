@@ -13,6 +13,7 @@ AXES = ("x", "y", "z")
 
 
 def has_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """Whether both coordinates are given and lie on the globe."""
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
@@ -32,6 +33,7 @@ def chord(km: float) -> float:
 
 
 def within_km(a: str, b: str, km: float) -> Column:
+    """Whether the unit vectors `a` and `b` are at most `km` apart by great circle."""
     return _no_longer_than(km, (F.col(a)[axis] - F.col(b)[axis] for axis in AXES))
 
 

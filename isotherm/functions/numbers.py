@@ -22,6 +22,7 @@ def finite(name: str) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
+    """`value`, held between `low` and `high`. Null gives `low`."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 

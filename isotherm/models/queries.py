@@ -21,7 +21,11 @@ HOLD_OUT_FROM = date(2024, 2, 26)
 def forecast_hourly_temperature(
     spark: SparkSession, data_dir: str, learn_before: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Forecast each city's hourly mean three hours ahead on the held-out days."""
+    """Forecast each city's hourly mean three hours ahead on the held-out days.
+
+    Learns only from readings before `learn_before`. Each row has the `actual_temp` to judge the
+    forecast by, and `origin_temp`, the forecast of no change that it has to beat.
+    """
     history = readings(Dataset(spark, data_dir).silver_stream())
     return temperature_forecast(history, learn_before, new_workspace(spark, "temperature-model"))
 
@@ -29,7 +33,11 @@ def forecast_hourly_temperature(
 def predict_next_hour_precipitation(
     spark: SparkSession, data_dir: str, learn_before: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """The chance of rain or snow in each city's next hour on the held-out days."""
+    """The chance of rain or snow in each city's next hour on the held-out days.
+
+    Learns only from rows before `learn_before`. Each row tells whether the hour turned out `wet`,
+    and whether the one before it `was_wet`, which is the guess that the model has to beat.
+    """
     silver = Dataset(spark, data_dir).silver_stream()
     return precipitation_forecast(silver, learn_before, new_workspace(spark, "precipitation-model"))
 
@@ -37,17 +45,29 @@ def predict_next_hour_precipitation(
 def impute_missing_humidity(
     spark: SparkSession, data_dir: str, learn_before: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Estimate humidity for the readings that lack it, and for all on the held-out days."""
+    """Estimate humidity for the readings that lack it, and for all on the held-out days.
+
+    The gate rejects a row without humidity although its temperature is sound. No humidity from
+    `learn_before` on is learned from, so those rows show how far an estimate can be trusted.
+    """
     history = readings(Dataset(spark, data_dir).silver_stream(), MEASURED_VALUES)
     return estimate_humidity(history, learn_before, new_workspace(spark, "humidity-model"))
 
 
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every reading against its city's usual temperature, humidity and sky."""
+    """Score every reading against its city's usual temperature, humidity and sky.
+
+    Catches corrupt values that lie within the gate's range. `temperature_z`, `humidity_z` and
+    `sky_rarity` say what is odd about a reading, and `anomalous` marks a high total `score`.
+    """
     history = readings(Dataset(spark, data_dir).silver_stream(), MEASURED_VALUES)
     return anomaly_scores(history, new_workspace(spark, "anomaly-model"))
 
 
 def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the cities into four types of weather."""
+    """Group the cities into four types of weather.
+
+    Lets a chart show a few types instead of every city. Cities with at least 20 plausible rows are
+    compared by their mean temperature, its spread and their mean humidity.
+    """
     return climate_types(Dataset(spark, data_dir).silver_legacy())

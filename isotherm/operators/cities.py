@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def country_or_unknown() -> Column:
+    """`country`, with a name for null so that those rows still show in a roll-up."""
     return F.coalesce("country", F.lit(UNKNOWN_COUNTRY))
 
 

@@ -58,6 +58,7 @@ def poll_succeeded() -> Column:
 
 
 def observation_time() -> Column:
+    """The time in `document`; null if it is missing or outside the calendar."""
     return from_epoch_seconds(F.col("document.dt"))
 
 
@@ -120,6 +121,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def value_bytes() -> Column:
+    """The length of a record's value, 0 if it has none."""
     return F.zeroifnull(F.octet_length("value")).cast("bigint")
 
 

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
@@ -53,6 +55,7 @@ def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def with_columns_first(frame: DataFrame, *names: str) -> DataFrame:
+    """`frame` with the columns `names` moved to the front."""
     return frame.select(*names, *(name for name in frame.columns if name not in names))
 
 

@@ -81,6 +81,7 @@ def merged_totals() -> list[Column]:
 
 
 def with_full_date(daily: DataFrame) -> DataFrame:
+    """Add `full_date`, made of year, month and day; null if they form no date."""
     return daily.withColumn("full_date", date_from_parts())
 
 
@@ -90,8 +91,10 @@ def city_days(daily: DataFrame) -> DataFrame:
 
 
 def newest_and_warmest_first(hourly: DataFrame) -> DataFrame:
+    """Hourly gold in the order in which it is reported."""
     return hourly.orderBy(F.desc("report_hour"), F.desc("avg_temp"), "city")
 
 
 def by_date_and_city(daily: DataFrame) -> DataFrame:
+    """Daily gold in the order in which it is reported."""
     return daily.orderBy(*DATE_COLUMNS, "city")

@@ -21,6 +21,7 @@ class Rules:
     highest: float = 70.0
 
     def has_null(self) -> Column:
+        """Whether a row lacks one of the required columns."""
         return any_of(F.isnull(name) for name in self.required)
 
     def null_columns(self) -> Column:
@@ -28,6 +29,7 @@ class Rules:
         return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in self.required))
 
     def in_range(self) -> Column:
+        """Whether the temperature is plausible; null if there is none."""
         return F.col("temperature").between(self.lowest, self.highest)
 
     def out_of_range(self) -> Column:
@@ -35,6 +37,7 @@ class Rules:
         return F.coalesce(~self.in_range(), F.lit(False))
 
     def broken(self) -> Column:
+        """Whether a row breaks either rule; never null."""
         return self.has_null() | self.out_of_range()
 
     def violation_counts(self, judged: Column | bool = True) -> list[Column]:

@@ -16,6 +16,7 @@ from isotherm.functions.numbers import floor_div
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """`window` narrowed to the rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -30,6 +30,7 @@ def number(path: str) -> str:
 
 
 def latest_observations(silver: str) -> str:
+    """The last ingested version of each observation in the relation `silver`."""
     return f"""
     SELECT * FROM (
         SELECT * REPLACE (if(isfinite(temperature), temperature, NULL) AS temperature) FROM {silver}
@@ -42,6 +43,7 @@ def latest_observations(silver: str) -> str:
 
 
 def hourly_stats(silver: str) -> str:
+    """Hourly gold of the relation `silver`, with the mean rounded in integers."""
     return f"""
     SELECT city, report_hour::DATE AS report_date, report_hour,
            (sign(nanos) * ((2 * abs(nanos) + unit) // (2 * unit)))::DOUBLE / 100 AS avg_temp,
@@ -60,6 +62,7 @@ def hourly_stats(silver: str) -> str:
 
 
 def daily_stats(silver: str) -> str:
+    """Daily gold of the relation `silver`."""
     return f"""
     SELECT city, year, month, day,
            avg(temperature) FILTER (isfinite(temperature)) AS avg_temp,
@@ -72,10 +75,12 @@ def daily_stats(silver: str) -> str:
 
 
 def date_parts(time: str) -> str:
+    """The year, month and day columns of the expression `time`."""
     return ", ".join(f"{part}({time})::INTEGER AS {part}" for part in ("year", "month", "day"))
 
 
 def seconds_between(start: str, end: str) -> str:
+    """Whole seconds between two expressions, rounded down."""
     return f"floor((epoch_us({end}) - epoch_us({start})) / 1000000)::BIGINT"
 
 

@@ -37,6 +37,7 @@ _FULL_OBSERVATIONS = (
 
 
 def full_observation_table(spark: SparkSession, path: str) -> Table:
+    """Observations with all their measurements, by the date on which they were made."""
     return Table(spark, path, _FULL_OBSERVATIONS, ("observation_date",), ("city",))
 
 

@@ -24,6 +24,8 @@ _ROWS_MOVED_TOGETHER = 1024
 
 @dataclass(frozen=True)
 class PartitionFiles:
+    """The number of a partition's data files, and their size in bytes."""
+
     files: int
     size: int
 

@@ -92,10 +92,12 @@ class DailyRefresh:
 
     @property
     def published(self) -> bool:
+        """Whether the rows replaced the stored table."""
         return self.bad_groups == 0
 
 
 def blocking_groups(daily: DataFrame) -> DataFrame:
+    """The rows of daily gold that keep it from being published."""
     return daily.where(F.isnull("avg_temp"))
 
 

@@ -28,14 +28,26 @@ _FILE_ROW = f"{schemas.MEASUREMENT}, observation_time timestamp_ntz"
 
 
 def gold_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate silver and rebuild hourly gold, in the lake and in any configured database."""
+    """Deduplicate silver and rebuild hourly gold, in the lake and in any configured database.
+
+    A city is polled more often than the service updates it, so an observation counts once, in its
+    last ingested version. Gives a row per city and clock hour, newest and warmest first, with the
+    mean to two decimals, the extremes, the count and the sky with which the hour ended. Rows
+    without a city or a time form groups of their own, and only NaN and infinite temperatures are
+    ignored.
+    """
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     gold.refresh_hourly(Dataset(spark, data_dir).silver_stream(), table, Database.configured(spark))
     return newest_and_warmest_first(table.read())
 
 
 def gold_hourly_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build hourly gold from both silver layouts; the stream's version of an observation wins."""
+    """Build hourly gold from both silver layouts; the stream's version of an observation wins.
+
+    The batch path's history reaches back further than the stream's, but names its time column
+    differently, so plain hourly gold misses it. `max_humidity` is 64 bits wide here, like that
+    history's humidity.
+    """
     data = Dataset(spark, data_dir)
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"), schemas.WIDE_HOURLY_GOLD)
     gold.refresh_hourly(silver.both_layouts(data.silver_stream(), data.silver_legacy()), table)
@@ -43,7 +55,12 @@ def gold_hourly_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build hourly gold in which other spellings of a listed city count towards that city."""
+    """Build hourly gold in which other spellings of a listed city count towards that city.
+
+    A spelling is replaced only if exactly one listed name differs from it in nothing but case,
+    outer spaces or Unicode form. That happens before deduplication, so an observation that came
+    under two spellings counts once.
+    """
     data = Dataset(spark, data_dir)
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     gold.refresh_hourly(with_listed_names(data.silver_stream(), data.cities()), table)
@@ -51,14 +68,23 @@ def gold_hourly_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_hourly_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build hourly gold with Kelvin readings converted and other impossible ones left out."""
+    """Build hourly gold with Kelvin readings converted and other impossible ones left out.
+
+    `silver_temperature_repairs` lists what is changed. A row whose temperature is blanked still
+    counts as a measurement, and keeps its humidity and its sky.
+    """
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     gold.refresh_hourly(with_repaired_temperatures(Dataset(spark, data_dir).silver_stream()), table)
     return table.read()
 
 
 def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly gold without the last ingest date, then rebuild only what that date touched."""
+    """Store hourly gold without the last ingest date, then rebuild only what that date touched.
+
+    A late row can belong to any date, so each date that a new row falls on is computed afresh from
+    all its rows, while the files of other dates stay. The outcome equals a full refresh;
+    `refreshed` marks the rows that were rebuilt.
+    """
     data = Dataset(spark, data_dir)
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     rows = data.silver_stream()
@@ -68,7 +94,11 @@ def gold_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the serving table with hourly gold, and measure per date what the database holds."""
+    """Replace the serving table with hourly gold, and measure per date what the database holds.
+
+    The figures come from reading the table back, so they show lost rows, nulls or cut text. Without
+    `spark.isotherm.jdbc.url`, a session on one machine exports to an in-memory database instead.
+    """
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     with configured_or_in_process(spark) as database:
         gold.refresh_hourly(Dataset(spark, data_dir).silver_stream(), table)
@@ -84,14 +114,24 @@ def gold_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild daily gold from the batch path's silver, and tell whether it could be published."""
+    """Rebuild daily gold from the batch path's silver, and tell whether it could be published.
+
+    Gives a row per city and stored date, in the order of dates; repeated rows count each time. A
+    single group without a mean temperature holds the whole table back. `published` is then false,
+    and the rows are still returned, so that the cause can be found.
+    """
     table = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
     refresh = gold.refresh_daily(Dataset(spark, data_dir).silver_legacy(), table)
     return by_date_and_city(refresh.rows.withColumn("published", F.lit(refresh.published)))
 
 
 def gold_daily_gate_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that keep the stream's silver out of daily gold, and the rows that gold keeps."""
+    """The groups that keep the stream's silver out of daily gold, and the rows that gold keeps.
+
+    Publishes daily gold from the batch path alone, then tries again with the unchecked stream
+    added. Gives the city days that have no usable temperature; `published_rows` shows that the
+    refused run left the table as it was. No rows means that the second run was published.
+    """
     data = Dataset(spark, data_dir)
     table = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
     table.replace(daily_stats(data.silver_legacy()))
@@ -104,7 +144,12 @@ def gold_daily_gate_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh hourly gold, publish the average temperature by city, and return that report."""
+    """Refresh hourly gold, publish the average temperature by city, and return that report.
+
+    This is the half-hourly run. Each city's hourly means are weighted by their measurements. The
+    report is stored twice: under `report_stamp`, the run's UTC time, and as the latest one. Empty
+    gold publishes nothing.
+    """
     root = new_workspace(spark, "city-report")
     reports = report.ReportFolder(spark, f"{root}/reports")
     report.refresh_and_report(
@@ -117,19 +162,33 @@ def scheduled_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per observation, with the number of its copies and whether they disagreed."""
+    """One row per observation, with the number of its copies and whether they disagreed.
+
+    Shows what deduplication does before hourly gold. The last ingested copy wins as a whole, and
+    copies of one batch are ordered by their values. `conflicting` tells a correction from a mere
+    repeat.
+    """
     return latest_with_copies(Dataset(spark, data_dir).silver_stream())
 
 
 def silver_temperature_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every impossible temperature in silver, and whether it can be converted from Kelvin."""
+    """Every impossible temperature in silver, and whether it can be converted from Kelvin.
+
+    `reported_temp` is what silver holds, and `temperature` what is left of it: degrees Celsius if
+    that fits the city's other readings of the day, else null. Silver itself is not changed.
+    """
     return temperature_repairs(Dataset(spark, data_dir).silver_stream()).select(
         "city", "actual_weather_time", "ingested_at", "reported_temp", "repair", "temperature"
     )
 
 
 def silver_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate both silver layouts into one table that is dated by observation time."""
+    """Migrate both silver layouts into one table that is dated by observation time.
+
+    The stream files rows by the day they arrived, the batch path by the day they were observed, and
+    their columns differ. Every row is carried over unchecked, marked with its `origin`, and the job
+    fails if the counts do not add up.
+    """
     data = Dataset(spark, data_dir)
     table = silver.unified_table(spark, new_workspace(spark, "unified-silver"))
     silver.unify_layouts(data.silver_stream(), data.silver_legacy(), table)
@@ -137,7 +196,12 @@ def silver_unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store deduplicated silver, then merge the topic's events and corrections into it."""
+    """Store deduplicated silver, then merge the topic's events and corrections into it.
+
+    Gives a row per city and time. `outcome` is "inserted" for a new observation, "updated" where a
+    strictly later version replaced the stored one, and "kept" otherwise. Dates without a change are
+    not rewritten, and rows that lack a city or a time cannot be matched and are left out.
+    """
     data = Dataset(spark, data_dir)
     table = silver.merged_table(spark, new_workspace(spark, "merged-silver"))
     silver.load_observations(data.silver_stream(), table)
@@ -146,37 +210,60 @@ def silver_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record typed against the declared schema, as a bronze table."""
+    """Every topic record typed against the declared schema, as a bronze table.
+
+    Nothing is rejected, which makes this the place to look at what silver never got. A field of the
+    wrong type is null; a value that is no JSON object leaves only the record's position and time.
+    """
     return bronze_events(Dataset(spark, data_dir).topic().read())
 
 
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records that the silver stream drops, and list them with their reasons."""
+    """Store the records that the silver stream drops, and list them with their reasons.
+
+    `reason` is "empty", "not_object", "no_code" or "bad_code". The stored table also has the
+    original bytes, so that a record can be examined or sent again after the topic has forgotten it.
+    """
     table = topic.dead_letter_table(spark, new_workspace(spark, "dead-letters"))
     topic.keep_dead_letters(Dataset(spark, data_dir).topic(), table)
     return table.read().drop("value", *table.partition_by)
 
 
 def backfill_wind_and_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic with a wider schema, to recover the measurements that silver drops."""
+    """Replay the topic with a wider schema, to recover the measurements that silver drops.
+
+    Gives a row per city and time, from the event that was sent last. What a document does not state
+    is null rather than zero, since no rain and no report of rain are different things.
+    """
     table = backfills.full_observation_table(spark, new_workspace(spark, "full-observations"))
     backfills.backfill_full_observations(Dataset(spark, data_dir).topic(), table)
     return table.read().drop(*table.partition_by)
 
 
 def backfill_service_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather warnings on the topic, which silver drops, and how long each was repeated."""
+    """The weather warnings on the topic, which silver drops, and how long each was repeated.
+
+    Gives a row per city, level and text, with the first and last time that it was sent.
+    """
     return backfills.service_alerts(Dataset(spark, data_dir).topic().read())
 
 
 def backfill_poll_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poll list with its missing countries, positions and time zones taken from the topic."""
+    """The poll list with its missing countries, positions and time zones taken from the topic.
+
+    Analyses by place or local time leave out the cities that lack these. A listed value always
+    stands, unless it is a position that is not on the globe.
+    """
     data = Dataset(spark, data_dir)
     return backfills.completed_poll_list(data.cities(), data.topic().read())
 
 
 def publish_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the successful responses, and return the records as read from the topic."""
+    """Publish the successful responses, and return the records as read from the topic.
+
+    A response is sent, unchanged and without a key, if it has status 200 and a JSON object as body.
+    Judging its content is left to the consumers. The number of skipped responses is logged.
+    """
     target = FolderTopic(spark, new_workspace(spark, DEFAULT_TOPIC))
     topic.publish_responses(Dataset(spark, data_dir).api_responses(), target)
     return with_document(target.read(), "value").select(
@@ -185,7 +272,11 @@ def publish_responses_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the batch path's history as raw events, and return them as read from the topic."""
+    """Publish the batch path's history as raw events, and return them as read from the topic.
+
+    This is how older history gets into the stream's tables. Each record comes with its fields
+    decoded again, which shows that nothing was lost on the way.
+    """
     target = FolderTopic(spark, new_workspace(spark, DEFAULT_TOPIC))
     topic.replay_history(Dataset(spark, data_dir).silver_legacy(), target)
     return with_document(target.read(), "value", schemas.WIDE_WEATHER_DOCUMENT).select(
@@ -199,21 +290,36 @@ def legacy_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the answered polls as indented JSON documents, and return what the raw area holds."""
+    """Land the answered polls as indented JSON documents, and return what the raw area holds.
+
+    An object is named after the city asked for and the second of the poll. Where several polls
+    share a name the last one stays, and `replaced` counts the others. Timeouts, HTTP errors and
+    bodies that are no JSON object do not land.
+    """
     zone = LandingZone(spark, new_workspace(spark, "landing"))
     raw_files.land_responses(Dataset(spark, data_dir).api_responses(), zone)
     return zone.objects(RAW).select("object_key", "response_id", "replaced", "body")
 
 
 def raw_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the landed files run by run, and return the silver table that the passing runs make."""
+    """Gate the landed files run by run, and return the silver table that the passing runs make.
+
+    A run is what landed in one clock half hour. One document with a missing city, temperature,
+    humidity or sky, or with an impossible temperature, sends its whole run to quarantine. The other
+    runs are appended by date and city, and archived.
+    """
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"))
     raw_files.process_runs(_landed_files(spark, data_dir), table)
     return conform(table.read(), f"{_FILE_ROW}, {schemas.DATE_PARTS}")
 
 
 def raw_files_archive_or_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the landed files, and tell for every object where it ended up and why."""
+    """Gate the landed files, and tell for every object where it ended up and why.
+
+    Each object comes with its run's counts and verdict, and with the `new_key` under which it is
+    now found. Stray objects such as locks are not read, but move with their run; a run of nothing
+    else is "empty" and stays in the raw area.
+    """
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
     zone = _landed_files(spark, data_dir)
     raw_files.process_runs(zone, table)
@@ -225,7 +331,10 @@ def raw_files_archive_or_quarantine(spark: SparkSession, data_dir: str) -> DataF
 
 
 def raw_files_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch path: add the passing runs to a copy of silver, and rebuild daily gold."""
+    """The whole batch path: add the passing runs to a copy of silver, and rebuild daily gold.
+
+    Gives a row per city and date over the old history and the newly accepted files together.
+    """
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
     table.replace(Dataset(spark, data_dir).silver_legacy())
     daily = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
@@ -233,7 +342,12 @@ def raw_files_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the landed files, then judge the quarantined ones singly and recover the sound ones."""
+    """Gate the landed files, then judge the quarantined ones singly and recover the sound ones.
+
+    Most files are in quarantine only for a neighbour's fault. Gives a row per quarantined document,
+    whose `outcome` is "unreadable", "null_field", "out_of_range" or "recovered". Recovered ones are
+    added to silver and move to the archive.
+    """
     table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
     zone = _landed_files(spark, data_dir)
     raw_files.process_runs(zone, table)

@@ -31,9 +31,11 @@ class ReportFolder:
 
     @property
     def latest(self) -> Table:
+        """The report at a fixed path, for readers that want the newest one."""
         return Table(self.spark, f"{self.root}/latest", _REPORT, sort_by=("city",))
 
     def snapshot(self, stamp: str) -> Table:
+        """The report of the run with this yyyyMMdd_HHmmss stamp."""
         return Table(self.spark, f"{self.root}/snapshots/{stamp}", _REPORT, sort_by=("city",))
 
 

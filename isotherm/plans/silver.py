@@ -36,6 +36,7 @@ def one_layout(stream_silver: DataFrame, batch_silver: DataFrame) -> DataFrame:
 
 
 def unified_table(spark: SparkSession, path: str) -> Table:
+    """Silver from both paths in one schema, by observation date."""
     return Table(spark, path, f"origin string, {STREAM_SILVER}", DATE_COLUMNS)
 
 

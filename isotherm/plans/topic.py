@@ -29,6 +29,8 @@ _DEAD_LETTERS = (
 
 @dataclass(frozen=True)
 class PublishReport:
+    """How many responses are on the topic, and how many were not fit for it."""
+
     published: int
     skipped: int
 
@@ -60,6 +62,7 @@ def replay_history(batch_silver: DataFrame, topic: Topic) -> None:
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> Table:
+    """Rejected records with their original bytes, by the date on which they were sent."""
     return Table(spark, path, _DEAD_LETTERS, ("sent_date",))
 
 

@@ -17,45 +17,76 @@ from isotherm.workspace import materialize, new_workspace
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures from stored daily gold: cities, global average and measurements."""
+    """The headline figures from stored daily gold: cities, global average and measurements.
+
+    The average is that of the daily means, so a city that is polled often weighs no more than
+    another. Gives one row, or none while there is no gold.
+    """
     table = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
     table.replace(_daily_gold(spark, data_dir))
     return dashboard.headline_figures(table.read())
 
 
 def dashboard_trend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily average temperature with a column for each of the five busiest cities."""
+    """Daily average temperature with a column for each of the five busiest cities.
+
+    Gives a row per date. The cities are those with the most measurements, and are named in `city_1`
+    to `city_5`, so that the columns stay the same whichever they are.
+    """
     return dashboard.busiest_cities_trend(materialize(_daily_gold(spark, data_dir)))
 
 
 def dashboard_trend_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily average temperature with a column named after every city."""
+    """Daily average temperature with a column named after every city.
+
+    Gives a row per date, with the cities in the order of their names. A cell is null where a city
+    has no average on that date.
+    """
     return dashboard.all_cities_trend(materialize(_daily_gold(spark, data_dir)))
 
 
 def dashboard_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily average temperature as one row per city, for more cities than fit into columns."""
+    """Daily average temperature as one row per city, for more cities than fit into columns.
+
+    `dates` and `avg_temps` are arrays of the same length, oldest first.
+    """
     return dashboard.trend_lines(_daily_gold(spark, data_dir))
 
 
 def dashboard_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily gold, newest date first."""
+    """Daily gold, newest date first.
+
+    Adds `full_date`, and the `position` at which a row's date starts in the listing, so that a page
+    can jump to it. Rows without a valid date come last.
+    """
     return dashboard.latest_first(materialize(_daily_gold(spark, data_dir)))
 
 
 def gold_hourly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly gold in report order, newest hour and warmest city first, with ranks."""
+    """Hourly gold in report order, newest hour and warmest city first, with ranks.
+
+    `position` counts through the whole table and `hour_rank` within the hour. Equal means share a
+    rank, and a missing hour or mean comes last.
+    """
     averages = _hourly_gold(spark, data_dir).select("city", "report_hour", "avg_temp")
     return summaries.hourly_ranking(materialize(averages))
 
 
 def gold_daily_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly gold rolled up to the daily shape that the dashboard expects."""
+    """Hourly gold rolled up to the daily shape that the dashboard expects.
+
+    Lets the dashboard show the stream's data. Gives a row per city and date, whose mean weighs each
+    hour by its measurements.
+    """
     return summaries.daily_from_hourly(_hourly_gold(spark, data_dir))
 
 
 def gold_date_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's last seven days, reading only those folders of stored hourly gold."""
+    """Each city's last seven days, reading only those folders of stored hourly gold.
+
+    The week ends on the last ingest date. Every hour weighs the same in `avg_temp`. For any other
+    range, call `summaries.range_summary`.
+    """
     data = Dataset(spark, data_dir)
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     refresh_hourly(data.silver_stream(), table)
@@ -65,7 +96,11 @@ def gold_date_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_folder_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly and daily gold under one folder, and read that folder as one table."""
+    """Store hourly and daily gold under one folder, and read that folder as one table.
+
+    This is what a reader meets when both gold jobs have written to one place. Nothing is merged:
+    `grain` tells a row's layout, `full_date` its date, and the other layout's columns are null.
+    """
     root = new_workspace(spark, "gold")
     lake.hourly_gold(spark, f"{root}/hourly").replace(_hourly_gold(spark, data_dir))
     lake.daily_gold(spark, f"{root}/daily").replace(_daily_gold(spark, data_dir))
@@ -73,7 +108,11 @@ def gold_folder_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's latest observation and how old it is."""
+    """Each city's latest observation and how old it is.
+
+    Age is counted from the last ingest. An observation timed after that comes from a wrong clock
+    and is passed over; the values of the latest one are shown even if they are null or impossible.
+    """
     return current_conditions(Dataset(spark, data_dir).silver_stream())
 
 

@@ -36,10 +36,13 @@ def with_run(objects: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingZone:
+    """The three areas and the log of verdicts, each a table under `root`."""
+
     spark: SparkSession
     root: str
 
     def area(self, name: str) -> Table:
+        """The objects in `RAW`, `ARCHIVE` or `QUARANTINE`, in a folder per run."""
         return Table(self.spark, f"{self.root}/{name}", _STORED_OBJECTS, ("run",), ("object_key",))
 
     @property

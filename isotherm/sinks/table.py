@@ -1,6 +1,6 @@
 """A Parquet folder with a declared schema, and the ways in which jobs write to it.
 
-Every write can be repeated after a failure. A partition is expected to have one writer at a time.
+Every write but `append` can be repeated after a failure. A partition takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -84,6 +84,7 @@ class Table:
         return F.concat_ws("/", *map(_folder_level, self.partition_by))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions in which `rows` belong."""
         names = rows.select(*self.partition_by).distinct().select(self.partition_name())
         return [name for (name,) in names.collect()]
 
@@ -118,6 +119,7 @@ class Table:
         self._write(self._clustered(rows), "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows`. Unlike the other writes, doing this twice stores them twice."""
         self.resume()
         self._write(self._clustered(rows), "append")
 

@@ -29,6 +29,8 @@ _ROW_IN_TASK = (1 << 33) - 1
 
 
 class Topic(Protocol):
+    """What jobs need of the raw topic, whatever carries it."""
+
     spark: SparkSession
 
     def read(self, since_millis: int | None = None) -> DataFrame:
@@ -51,6 +53,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, since_millis: int | None = None) -> dict[str, str]:
+        """The connector's options for reading from the start, or from an epoch time on."""
         start = {"startingOffsets": "earliest"}
         if since_millis is not None:
             start = {
@@ -69,6 +72,7 @@ class KafkaTopic:
         }
 
     def write_options(self) -> dict[str, str]:
+        """The connector's options for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def read(self, since_millis: int | None = None) -> DataFrame:

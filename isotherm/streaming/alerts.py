@@ -31,6 +31,7 @@ _ALERTS = f"{_STATE}, sent_at timestamp_ntz, temperature double, sent_date date,
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
+    """Frost and thaw alerts, by date of sending and the batch that raised them."""
     return Table(spark, path, _ALERTS, ("sent_date", "batch_id"))
 
 
@@ -44,6 +45,7 @@ class FrostWatch:
     thaws_at: float = 2.0
 
     def start(self, records: DataFrame) -> StreamingQuery:
+        """Watch the events that have a city, a plausible temperature and a credible time."""
         credible = DEFAULT_RULES.in_range() & (F.col(_TIME) <= F.col("sent_at"))
         events = having(accepted_events(records), "city").where(credible)
         return self.schedule.for_each_batch(

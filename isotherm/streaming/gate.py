@@ -46,6 +46,7 @@ class MinuteGate:
     grace_seconds: int = 60
 
     def start(self, records: DataFrame) -> StreamingQuery:
+        """Start gating the topic. The newest minutes stay held back when the stream stops."""
         events = silver_rows(records, ingested_at=F.col("sent_at"))
         events = events.withColumn("batch_minute", period_start("sent_at", "1 minute"))
         return self.schedule.for_each_batch(conform(events, _EVENTS), self.take_batch)
@@ -56,6 +57,7 @@ class MinuteGate:
         self._release(self._held.latest())
 
     def take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Release the minutes that are over, and hand the others on to the next batch."""
         events = arrivals.unionByName(self._held.before(batch_id))
         last_closed = plus_seconds(F.max("ingested_at"), -60 - self.grace_seconds)
         (horizon,) = events.agg(last_closed.cast("string")).first()

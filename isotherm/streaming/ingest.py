@@ -76,6 +76,7 @@ def start_merge(records: DataFrame, target: Table, schedule: Schedule) -> Stream
 
 
 def first_copies_table(spark: SparkSession, path: str) -> Table:
+    """One row per observation, by its date and the batch that brought it."""
     return Table(spark, path, _FIRST_COPIES, ("observation_date", "batch_id"))
 
 

@@ -32,6 +32,7 @@ _COUNTRY_WINDOWS = (
 
 
 def conditions_table(spark: SparkSession, path: str) -> Table:
+    """One row per city, in buckets by the hash of its name."""
     return Table(spark, path, _CONDITIONS, ("bucket",), ("city",))
 
 
@@ -76,6 +77,7 @@ def start_hourly_gold(records: DataFrame, gold: Table, schedule: Schedule) -> St
 
 
 def country_window_table(spark: SparkSession, path: str) -> Table:
+    """One row per country and sliding window, by the date on which the window starts."""
     return Table(spark, path, _COUNTRY_WINDOWS, ("window_date",))
 
 

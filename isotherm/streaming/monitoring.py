@@ -53,6 +53,7 @@ _MERGE_SESSIONS_EARLY = {
 
 
 def log_table(spark: SparkSession, path: str) -> Table:
+    """One readable line per record, by date of sending."""
     return Table(spark, path, _LOG, ("sent_date",))
 
 
@@ -72,6 +73,7 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 
 def start_log(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Append `log_lines` to `table`, each exactly once."""
     return schedule.append_to(log_lines(records), table)
 
 
@@ -82,6 +84,7 @@ def start_console_log(records: DataFrame, schedule: Schedule, lines: int = 1000)
 
 
 def health_table(spark: SparkSession, path: str) -> Table:
+    """The stored `health_counters`, by date of sending."""
     return Table(spark, path, _HEALTH, ("sent_date",))
 
 
@@ -114,6 +117,7 @@ def start_health(records: DataFrame, table: Table, schedule: Schedule) -> Stream
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
+    """The sessions that have ended, by the date of their last event."""
     return Table(spark, path, f"{_SESSIONS}, end_date date", ("end_date",))
 
 

@@ -27,7 +27,12 @@ log = logging.getLogger(__name__)
 
 
 def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic's accepted records into the typed silver table, by date and city."""
+    """Stream the topic's accepted records into the typed silver table, by date and city.
+
+    A record is accepted if it is a JSON object whose code is the integer 200. Nothing else is
+    checked, so repeats, stragglers and impossible values all reach silver. `ingested_at` is
+    processing time, and its date names the folder.
+    """
     root, schedule = _new_run(spark, "silver-stream")
     silver = lake.stream_silver(spark, f"{root}/silver")
     run_to_end(ingest.start_silver(_records(spark, data_dir), silver, schedule))
@@ -35,7 +40,12 @@ def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic through the gate: each minute goes whole to silver or to quarantine."""
+    """Stream the topic through the gate: each minute goes whole to silver or to quarantine.
+
+    Gives every accepted event with its `destination`. Minutes are those of send time, so one event
+    with a missing field or an impossible temperature fails the same neighbours however the stream
+    is cut into batches.
+    """
     root, schedule = _new_run(spark, "gated-stream")
     silver = gate.gated_table(spark, f"{root}/silver")
     quarantine = gate.gated_table(spark, f"{root}/quarantine")
@@ -78,7 +88,11 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole streaming path: publish responses, stream them into silver, build hourly gold."""
+    """The whole streaming path: publish responses, stream them into silver, build hourly gold.
+
+    Each stage reads what the one before it stored, and skips what it has done already. Of several
+    answers about one observation, the one fetched last counts.
+    """
     root, schedule = _new_run(spark, "streaming-path")
     gold = lake.hourly_gold(spark, f"{root}/gold")
     ingest.run_streaming_path(
@@ -92,7 +106,11 @@ def responses_to_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append only the first copy of each observation on the topic."""
+    """Append only the first copy of each observation on the topic.
+
+    Copies are recognized by city and time, after any delay and across restarts. A written row is
+    never changed, so a correction is dropped like any other copy.
+    """
     root, schedule = _new_run(spark, "first-copies")
     table = ingest.first_copies_table(spark, f"{root}/observations")
     run_to_end(ingest.start_first_copies(_records(spark, data_dir), table, schedule))
@@ -100,7 +118,11 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in each landing file once, and quarantine only those that are bad themselves."""
+    """Take in each landing file once, and quarantine only those that are bad themselves.
+
+    The gentler alternative to gating whole runs. Gives a row per JSON file with its `destination`;
+    sound documents are archived, and bad ones are kept unchanged.
+    """
     root, schedule = _new_run(spark, "file-ingest")
     silver = lake.batch_silver(spark, f"{root}/silver", by_city=False)
     zone = LandingZone(spark, f"{root}/landing")
@@ -114,7 +136,11 @@ def stream_raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every record into a monitoring line, as a consumer with its own progress."""
+    """Turn every record into a monitoring line, as a consumer with its own progress.
+
+    A line has the city, the temperature and the time of day, with a placeholder for whatever is
+    missing. Broken records get a line too, as they are what an operator is watching for.
+    """
     root, schedule = _new_run(spark, "event-log")
     table = monitoring.log_table(spark, f"{root}/log")
     run_to_end(monitoring.start_log(_records(spark, data_dir), table, schedule))
@@ -122,7 +148,11 @@ def stream_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep throughput and quality counters per topic partition and five minutes."""
+    """Keep throughput and quality counters per topic partition and five minutes.
+
+    `accepted` and `rejected` split the records as the silver stream does. `null_rows` and
+    `anomalies` count the accepted ones that would fail the gate.
+    """
     root, schedule = _new_run(spark, "topic-health")
     table = monitoring.health_table(spark, f"{root}/health")
     run_to_end(monitoring.start_health(_records(spark, data_dir), table, schedule))
@@ -130,7 +160,11 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each city's unbroken periods of delivery, to show when its feed went silent."""
+    """Track each city's unbroken periods of delivery, to show when its feed went silent.
+
+    More than 90 minutes without an event end a session. Open sessions are given too; `ended` tells
+    whether the rest of the topic has moved on further than that.
+    """
     root, schedule = _new_run(spark, "feed-sessions")
     closed = monitoring.session_table(spark, f"{root}/sessions")
     run_to_end(monitoring.start_sessions(_records(spark, data_dir), closed, schedule))
@@ -138,7 +172,11 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live table with each city's newest observation."""
+    """Keep a live table with each city's newest observation.
+
+    Newest means observed last, so a straggler never displaces a later observation. `events` counts
+    all that were considered for the city.
+    """
     root, schedule = _new_run(spark, "live-conditions")
     table = live.conditions_table(spark, f"{root}/conditions")
     run_to_end(live.start_conditions(_records(spark, data_dir), table, schedule))
@@ -146,7 +184,11 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly gold current from the topic, revising hours for late events and corrections."""
+    """Keep hourly gold current from the topic, revising hours for late events and corrections.
+
+    Gives the same statistics as the batch refresh, without waiting for the next half-hourly run. Of
+    several versions of an observation, the one sent last counts.
+    """
     root, schedule = _new_run(spark, "live-gold")
     gold = lake.live_gold(spark, f"{root}/gold")
     run_to_end(live.start_hourly_gold(_records(spark, data_dir), gold, schedule))
@@ -154,7 +196,11 @@ def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each country's temperature over a sliding hour, without events over two hours late."""
+    """Keep each country's temperature over a sliding hour, without events over two hours late.
+
+    A window starts every quarter of an hour, so each plausible event counts in four. Cities without
+    a listed country count as "unknown". The number of events that came too late is logged.
+    """
     root, schedule = _new_run(spark, "country-windows")
     data = Dataset(spark, data_dir)
     table = live.country_window_table(spark, f"{root}/windows")
@@ -164,7 +210,11 @@ def stream_sliding_country_temperature(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a city starts freezing, and another when it has thawed."""
+    """Raise an alert when a city starts freezing, and another when it has thawed.
+
+    "frost" is raised at 0 °C or below and "thaw" only at 2 °C or above, so that a city hovering
+    around zero does not flap. Events that are not newer than all before them raise nothing.
+    """
     root, schedule = _new_run(spark, "frost-alerts")
     table = alerts.alert_table(spark, f"{root}/alerts")
     run_to_end(alerts.FrostWatch(table, schedule).start(_records(spark, data_dir)))
@@ -172,7 +222,11 @@ def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_city_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the live events that break the limits learned from their own city's history."""
+    """Flag the live events that break the limits learned from their own city's history.
+
+    The limits are those of `robust_city_limits`, with a degree to spare. `passes_gate` marks the
+    events that the fixed rules alone would have let through.
+    """
     root, schedule = _new_run(spark, "city-outliers")
     data = Dataset(spark, data_dir)
     table = outliers.outlier_table(spark, f"{root}/outliers")

@@ -40,6 +40,7 @@ class Schedule:
     every: str | None = "1 minute"
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start `writer` with this checkpoint and trigger."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -118,6 +119,7 @@ class CarriedRows:
     _SAVED_BY = "_SAVED_BY_"
 
     def before(self, batch_id: int) -> DataFrame:
+        """What the batch before `batch_id` saved. It is an error if that has been lost."""
         if batch_id == 0:
             return empty_frame(self.spark, self.schema)
         if batch_id - 1 not in self._saved_batches():
@@ -125,9 +127,11 @@ class CarriedRows:
         return self._slot(batch_id - 1).read()
 
     def latest(self) -> DataFrame:
+        """What the last batch saved."""
         return self.before(max(self._saved_batches(), default=-1) + 1)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Store `rows` for the next batch, and then mark them as complete."""
         slot = self._slot(batch_id)
         slot.replace(rows)
         (slot.location / f"{self._SAVED_BY}{batch_id}").touch()
