@@ -22,6 +22,7 @@ from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
 from isotherm.plans import silver as silver_plans
 from isotherm.plans import topic as topic_plans
+from isotherm.plans.sealing import SealedSilver
 from isotherm.sinks import lake
 from isotherm.sinks.database import SETTINGS_PREFIX, Database
 from isotherm.sinks.landing import LandingZone
@@ -287,6 +288,11 @@ def compact(spark: SparkSession, table: str) -> None:
     compaction.compact(Table.discover(spark, table))
 
 
+def seal(spark: SparkSession, silver: str) -> None:
+    """Copy the finished days of the stream's silver into large files, which all jobs then read."""
+    SealedSilver(lake.stream_silver(spark, Location(spark, silver).require())).seal()
+
+
 def dead_letters(spark: SparkSession, topic: str, output: str) -> None:
     """Keep the records that the silver stream drops, each with its reason."""
     table = topic_plans.dead_letter_table(spark, output)
@@ -314,7 +320,7 @@ def _responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, path: str) -> DataFrame:
-    return lake.stream_silver(spark, Location(spark, path).require()).read()
+    return SealedSilver(lake.stream_silver(spark, Location(spark, path).require())).read()
 
 
 def _batch_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -70,7 +70,7 @@ def compact(
     if "city" in table.folder_columns or (table.location / "_spark_metadata").exists():
         raise ValueError(
             f"{table.path} has a folder per city or belongs to a stream's file sink, "
-            "so it cannot be compacted in place; migrate it with unify_layouts"
+            "so it cannot be compacted in place; seal its days, or migrate it with unify_layouts"
         )
     table.resume()
     before = after = partition_files(table)

@@ -1,0 +1,70 @@
+"""Compacting the stream's silver, which cannot be rewritten in place.
+
+The stream adds a file per city and minute, and its sink keeps a log of those files that no other
+job may change. So finished days are copied into a few large files beside them, and readers take
+those days from the copy. The small files of a sealed day are never opened again, and may expire.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from isotherm.files import Location
+from isotherm.functions.clock import date_from_parts
+from isotherm.operators.frames import fingerprint
+from isotherm.schemas import DATE_COLUMNS, OBSERVATION_KEY
+from isotherm.sinks.table import RowsChanged, Table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SealedSilver:
+    """The table `live`, whose folders follow processing time, and the copy of its finished days."""
+
+    live: Table
+
+    def read(self) -> DataFrame:
+        """Every row once: the sealed days from the copy, and the later ones from the stream."""
+        is_open = _dated_from(self._first_open_date())
+        return self._copy.read().where(~is_open).union(self.live.read().where(is_open))
+
+    def seal(self) -> None:
+        """Copy the days that are not yet sealed, except the newest, which the stream still fills.
+
+        Readers turn to the copy only once it has been checked, so the stream and they can keep
+        running, and an interrupted call is simply repeated.
+        """
+        was_open = _dated_from(self._first_open_date())
+        rows = self.live.read().where(was_open)
+        oldest, newest = rows.agg(F.min(date_from_parts()), F.max(date_from_parts())).first()
+        if oldest == newest:
+            return
+        finished = was_open & ~_dated_from(newest.isoformat())
+        self._copy.replace_partitions(rows.where(finished))
+        if fingerprint(self._copy.read().where(finished)) != fingerprint(rows.where(finished)):
+            raise RowsChanged(f"the copy of {self.live.path} differs from it")
+        (self._markers / newest.isoformat()).touch()
+        log.info("sealed the days of %s before %s", self.live.path, newest)
+
+    @property
+    def _copy(self) -> Table:
+        folder = self.live.location / "_sealed/days"
+        return Table(self.live.spark, folder.path, self.live.schema, DATE_COLUMNS, OBSERVATION_KEY)
+
+    @property
+    def _markers(self) -> Location:
+        return self.live.location / "_sealed/before"
+
+    def _first_open_date(self) -> str:
+        return max(self._markers.names(), default=date.min.isoformat())
+
+
+def _dated_from(first_date: str) -> Column:
+    """Whether a row's folder is of `first_date` or later. One without a date is never sealed."""
+    return F.coalesce(date_from_parts() >= F.lit(first_date).cast("date"), F.lit(True))

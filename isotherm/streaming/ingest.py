@@ -12,6 +12,7 @@ from isotherm.operators.frames import having
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.plans.gold import refresh_hourly
 from isotherm.plans.raw_files import is_document_key, with_observation
+from isotherm.plans.sealing import SealedSilver
 from isotherm.plans.silver import merge_records
 from isotherm.plans.topic import dead_letter_rows, publish_responses
 from isotherm.schemas import (
@@ -44,9 +45,12 @@ def start_silver(
     ingested_at: Column | None = None,
     run: str | None = None,
 ) -> StreamingQuery:
-    """Append every accepted record to silver exactly once; `run` labels the rows of this start."""
-    rows = silver_rows(records, ingested_at).withColumn("run", F.lit(run))
-    return schedule.append_to(rows, silver)
+    """Append every accepted record to silver exactly once; `run` labels the rows of this start.
+
+    Folders follow processing time whatever `ingested_at` is, so a day that is over gets no more.
+    """
+    rows = silver_rows(records, ingested_at).withColumns(date_parts(utc_now()))
+    return schedule.append_to(rows.withColumn("run", F.lit(run)), silver)
 
 
 def run_streaming_path(
@@ -60,7 +64,7 @@ def run_streaming_path(
     publish_responses(responses, topic)
     schedule = Schedule(checkpoint, every=None)
     run_to_end(start_silver(topic.stream(), silver, schedule, ingested_at=F.col("sent_at")))
-    refresh_hourly(silver.read(), gold)
+    refresh_hourly(SealedSilver(silver).read(), gold)
 
 
 def start_dead_letters(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:

@@ -151,3 +151,11 @@ def data_files(folder: str | Path) -> set[str]:
     """The Parquet files that a reader of `folder` sees, by their path inside it."""
     inside = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     return {str(path) for path in inside if not path.parts[0].startswith("_")}
+
+
+def spoil_files(folder: str | Path) -> None:
+    """Make reading any data file under `folder` an error. The damage is made up for the test."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"not Parquet")

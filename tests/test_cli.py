@@ -41,6 +41,7 @@ def lake(spark, tmp_path):
 def test_from_responses_over_the_topic_to_a_report(spark, lake):
     lake.run("publish --responses ~/api_responses.parquet --topic ~/topic")
     lake.run("stream-silver --topic ~/topic --silver ~/silver --checkpoint ~/progress --once")
+    lake.run("seal --silver ~/silver")
     lake.run("catch-up-hourly --silver ~/silver --gold ~/gold")
     assert lake.values("gold", "avg_temp") == [-1.0, 5.0, 99.0]
 

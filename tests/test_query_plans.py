@@ -3,7 +3,6 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
-from pathlib import Path
 
 import pytest
 
@@ -17,7 +16,7 @@ from isotherm.plans.gold import catch_up_hourly, refresh_hourly
 from isotherm.serving.summaries import range_summary
 from isotherm.sinks import lake
 from isotherm.sources.dataset import Dataset
-from tests.samples import at, silver, silver_row, values
+from tests.samples import at, silver, silver_row, spoil_files, values
 
 
 def plan(frame, mode="simple"):
@@ -26,14 +25,6 @@ def plan(frame, mode="simple"):
     return text.getvalue()
 
 
-def spoil_files(folder):
-    """Make reading any data file under `folder` an error."""
-    files = list(Path(folder).rglob("*.parquet"))
-    assert files
-    for path in files:
-        path.write_bytes(b"not Parquet")
-
-
 def test_hourly_gold_aggregates_before_each_of_its_two_shuffles(spark, odd):
     lines = plan(hourly_stats(Dataset(spark, odd.folder).silver_stream())).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]

@@ -5,14 +5,16 @@ from random import Random
 import pytest
 
 from isotherm import schemas
+from isotherm.files import Location
 from isotherm.operators.frames import fingerprint
 from isotherm.plans import silver as plans
 from isotherm.plans.compaction import compact
+from isotherm.plans.sealing import SealedSilver
 from isotherm.session import applying
 from isotherm.sinks import lake
 from isotherm.sinks.table import RowsChanged, Table
 from tests.faults import stopped_at
-from tests.samples import at, data_files, frame, silver, silver_row, values
+from tests.samples import at, data_files, frame, silver, silver_row, spoil_files, values
 
 
 @pytest.fixture
@@ -107,3 +109,29 @@ def test_a_rewrite_that_lost_rows_does_not_replace_the_old_files(appended, monke
 def test_a_table_with_city_folders_is_not_compacted_in_place(spark, tmp_path):
     with pytest.raises(ValueError, match="folder per city"):
         compact(lake.stream_silver(spark, str(tmp_path)))
+
+
+def test_sealed_days_are_read_from_their_copy_and_open_days_from_the_stream(spark, tmp_path):
+    table = SealedSilver(lake.stream_silver(spark, str(tmp_path)))
+    rows = [silver_row(city, at(days=day)) for day in range(3) for city in ("09", "B", "B", None)]
+    table.live.append(silver(spark, *rows[:8]))
+    table.seal()
+    spoil_files(tmp_path / "year=2024/month=3/day=4")
+    table.live.append(silver(spark, *rows[8:]))
+    table.seal()
+    table.seal()
+
+    expected = silver(spark, *rows)
+    assert fingerprint(table.read().select(*expected.columns)) == fingerprint(expected)
+    assert len(data_files(tmp_path / "_sealed/days")) == 2
+
+
+def test_a_copy_that_was_never_confirmed_is_not_read(spark, tmp_path):
+    table = SealedSilver(lake.stream_silver(spark, str(tmp_path)))
+    table.live.append(silver(spark, silver_row(), silver_row(time=at(days=1))))
+    with stopped_at(Location, "touch"):
+        table.seal()
+    assert values(table.read(), "day") == [4, 5]
+
+    table.seal()
+    assert values(table.read(), "day") == [4, 5]

@@ -8,8 +8,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.operators.frames import union_by_name
+from isotherm.plans.sealing import SealedSilver
 from isotherm.plans.silver import merged_table
 from isotherm.plans.sql import DEAD_LETTERS
 from isotherm.plans.topic import dead_letter_table
@@ -23,7 +25,7 @@ from isotherm.sources.topic import FolderTopic
 from isotherm.streaming import alerts, gate, ingest, live, monitoring, sql
 from isotherm.streaming.runtime import CarriedRows, Schedule, run_to_end
 from tests.faults import stopped_at
-from tests.samples import at, data_files, deliver, document, frame, record, values
+from tests.samples import at, data_files, deliver, document, frame, record, spoil_files, values
 
 
 @dataclass
@@ -102,6 +104,19 @@ def test_two_consumers_run_until_stopped_and_each_sees_every_record(spark, rig,
     assert values(log.read(), "line") == ["Arden | 5.0°C | 00:00:00", "Arden | ??°C | часу немає"]
 
 
+def test_the_file_sink_goes_on_after_its_finished_days_are_sealed(spark, rig):
+    table = SealedSilver(lake.stream_silver(spark, rig.output))
+
+    def run():
+        rows = ingest.silver_rows(rig.topic.stream(), ingested_at=F.col("sent_at"))
+        run_to_end(rig.schedule.append_to(rows, table.live))
+        table.seal()
+
+    rig.in_three_runs([record(day, at(days=day), document()) for day in range(3)], run)
+    spoil_files(f"{rig.output}/year=2024/month=3/day=5")
+    assert values(table.read(), "msg_offset", "city") == [(n, "Arden") for n in range(3)]
+
+
 def test_dead_letters_are_kept_once_across_restarts(spark, odd, rig, in_any_order):
     table = dead_letter_table(spark, rig.output)
     rig.in_three_runs(
