@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from isotherm import jobs
 from isotherm.catalog import QUERIES, public_functions
 from isotherm.session import build_session
+from isotherm.sources.dataset import TABLE_SETTINGS_PREFIX
 from isotherm.streaming.runtime import Schedule
 
 # The option for each parameter that a job may have.
@@ -28,12 +29,16 @@ _OPTIONS = {
     "gold": {"help": "folder of hourly gold"},
     "daily_gold": {"help": "folder of daily gold"},
     "reports": {"help": "folder of the report's snapshots and its latest copy"},
+    "model": {"help": "folder of the stored forecast models"},
     "table": {"help": "folder of a Parquet table that is partitioned by time"},
-    "data": {"help": "folder with the input tables, each called NAME.parquet"},
+    "data": {
+        "help": f"folder with NAME.parquet for each table not set as {TABLE_SETTINGS_PREFIX}NAME",
+        "default": ".",
+    },
     "output": {"help": "folder to write the result to"},
     "checkpoint": {"help": "folder in which this stream, and no other, saves its progress"},
     "run_time": {
-        "help": "time of the scheduled run, so that a retry replaces its own snapshot",
+        "help": "time of the scheduled run, so that a retry stores the same as the first attempt",
         "type": datetime.fromisoformat,
     },
     "incremental": {"help": "rebuild only the dates that new rows touch", "action": "store_true"},
@@ -43,8 +48,8 @@ _OPTIONS = {
 }
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run a query on a dataset folder; write its result to a new folder, or show its first rows."""
+def query(spark: SparkSession, name: str, data: str = ".", output: str | None = None) -> None:
+    """Run a query on a dataset; write its result to a new folder, or show its first rows."""
     result = QUERIES[name](spark, data)
     if output:
         result.write.parquet(output)

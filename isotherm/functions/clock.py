@@ -6,6 +6,8 @@ the times that fall into a daylight-saving gap. Nothing here depends on that zon
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,6 +78,11 @@ def utc_now() -> Column:
     return from_instant(F.current_timestamp())
 
 
+def utc_time(moment: datetime) -> Column:
+    """`moment` as a constant in UTC. One without a zone is in this machine's local time."""
+    return from_instant(F.lit(moment.astimezone(timezone.utc)))
+
+
 def period_start(time: Column | str, length: str) -> Column:
     """Start of the clock period, such as "30 minutes", that holds `time`; null for null.
 

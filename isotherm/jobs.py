@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm import schemas
 from isotherm.audits.limits import SigmaClipping
 from isotherm.files import Location
+from isotherm.functions.clock import utc_time
+from isotherm.models.outlook import Forecaster
 from isotherm.operators.cities import with_listed_names
 from isotherm.operators.repairs import with_repaired_temperatures
 from isotherm.plans import backfills, compaction, raw_files
@@ -22,10 +24,10 @@ from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
 from isotherm.plans import silver as silver_plans
 from isotherm.plans import topic as topic_plans
-from isotherm.plans.sealing import SealedSilver
 from isotherm.sinks import lake
 from isotherm.sinks.database import SETTINGS_PREFIX, Database
 from isotherm.sinks.landing import LandingZone
+from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
 from isotherm.sources.folders import read_loose_files, watch_loose_files
 from isotherm.sources.topic import open_topic
@@ -97,7 +99,12 @@ def recover(spark: SparkSession, landing: str, batch_silver: str, flat: bool = F
 
 
 def batch_path(
-    spark: SparkSession, landing: str, batch_silver: str, daily_gold: str, flat: bool = False
+    spark: SparkSession,
+    landing: str,
+    batch_silver: str,
+    daily_gold: str,
+    flat: bool = False,
+    incremental: bool = False,
 ) -> None:
     """Gate the waiting runs into silver, and rebuild daily gold."""
     raw_files.run_batch_path(
@@ -105,6 +112,7 @@ def batch_path(
         lake.batch_silver(spark, batch_silver, by_city=not flat),
         lake.daily_gold(spark, daily_gold),
         closed_only=True,
+        incremental=incremental,
     )
 
 
@@ -135,9 +143,9 @@ def refresh_hourly(
     With the batch path's silver, its history counts too. With the poll list, other spellings of a
     listed city count towards that city.
     """
-    rows = _silver(spark, silver)
+    rows = lake.read_stream_silver(spark, silver)
     if batch_silver:
-        rows = silver_plans.one_layout(rows, _batch_silver(spark, batch_silver))
+        rows = silver_plans.one_layout(rows, lake.read_batch_silver(spark, batch_silver))
     if cities:
         rows = with_listed_names(rows, _cities(spark, cities))
     if repair:
@@ -147,14 +155,16 @@ def refresh_hourly(
 
 def catch_up_hourly(spark: SparkSession, silver: str, gold: str) -> None:
     """Rebuild only the dates that new rows touch, in hourly gold and any configured database."""
-    rows, table = _silver(spark, silver), lake.hourly_gold(spark, gold)
+    rows, table = lake.read_stream_silver(spark, silver), lake.hourly_gold(spark, gold)
     gold_plans.catch_up_hourly(rows, table, Database.configured(spark), dated_by_ingest=True)
 
 
-def refresh_daily(spark: SparkSession, batch_silver: str, daily_gold: str) -> None:
+def refresh_daily(
+    spark: SparkSession, batch_silver: str, daily_gold: str, incremental: bool = False
+) -> None:
     """Rebuild daily gold, unless one of its groups has no average."""
-    rows = _batch_silver(spark, batch_silver)
-    gold_plans.refresh_daily(rows, lake.daily_gold(spark, daily_gold))
+    refresh = gold_plans.catch_up_daily if incremental else gold_plans.refresh_daily
+    refresh(lake.read_batch_silver(spark, batch_silver), lake.daily_gold(spark, daily_gold))
 
 
 def export(spark: SparkSession, gold: str) -> None:
@@ -175,7 +185,7 @@ def report(
 ) -> None:
     """Rebuild hourly gold, then publish the city report as a snapshot and as latest."""
     report_plans.refresh_and_report(
-        _silver(spark, silver),
+        lake.read_stream_silver(spark, silver),
         lake.hourly_gold(spark, gold),
         report_plans.ReportFolder(spark, reports),
         Database.configured(spark),
@@ -189,6 +199,21 @@ def dashboard(spark: SparkSession, daily_gold: str, output: str) -> None:
     report_plans.publish_dashboard(lake.daily_gold(spark, daily_gold), output)
 
 
+def train_forecast(spark: SparkSession, silver: str, model: str) -> None:
+    """Learn the temperature and precipitation forecasts from all of silver, and store them."""
+    Forecaster(spark, model).fit(lake.read_stream_silver(spark, silver))
+
+
+def forecast(
+    spark: SparkSession, silver: str, model: str, output: str, run_time: datetime | None = None
+) -> None:
+    """Replace each city's outlook for the next hours, from a stored model and silver's last day."""
+    forecaster = Forecaster(spark, Location(spark, model).require())
+    now = utc_time(run_time or datetime.now())
+    outlook = forecaster.outlook(lake.read_stream_silver(spark, silver), now)
+    Table(spark, output, outlook.schema.toDDL(), sort_by=("city",)).replace(outlook)
+
+
 def stream_log(
     spark: SparkSession, topic: str, schedule: Schedule, output: str | None = None
 ) -> None:
@@ -249,7 +274,7 @@ def stream_outliers(
     spark: SparkSession, topic: str, silver: str, output: str, schedule: Schedule
 ) -> None:
     """Learn each city's temperature limits from silver, and append the events that break them."""
-    limits = SigmaClipping().limits(_silver(spark, silver))
+    limits = SigmaClipping().limits(lake.read_stream_silver(spark, silver))
     table = outliers.outlier_table(spark, output)
     run_to_end(outliers.start_outliers(_records(spark, topic), limits, table, schedule))
 
@@ -269,8 +294,8 @@ def stream_merge(spark: SparkSession, topic: str, output: str, schedule: Schedul
 def unify(spark: SparkSession, silver: str, batch_silver: str, output: str) -> None:
     """Migrate both silver layouts into one table, dated by observation time."""
     silver_plans.unify_layouts(
-        _silver(spark, silver),
-        _batch_silver(spark, batch_silver),
+        lake.read_stream_silver(spark, silver),
+        lake.read_batch_silver(spark, batch_silver),
         silver_plans.unified_table(spark, output),
     )
 
@@ -279,7 +304,7 @@ def merge(spark: SparkSession, topic: str, output: str, silver: str | None = Non
     """Upsert the topic's events, and any given history, into a table of one row per observation."""
     table = silver_plans.merged_table(spark, output)
     if silver:
-        silver_plans.merge_observations(_silver(spark, silver), table)
+        silver_plans.merge_observations(lake.read_stream_silver(spark, silver), table)
     silver_plans.merge_records(open_topic(spark, topic).read(), table)
 
 
@@ -301,7 +326,7 @@ def dead_letters(spark: SparkSession, topic: str, output: str) -> None:
 
 def replay(spark: SparkSession, batch_silver: str, topic: str) -> None:
     """Publish the batch path's history to the topic as raw events."""
-    history = _batch_silver(spark, batch_silver)
+    history = lake.read_batch_silver(spark, batch_silver)
     topic_plans.replay_history(history, open_topic(spark, topic, may_be_new=True))
 
 
@@ -319,13 +344,5 @@ def _responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(path)
 
 
-def _silver(spark: SparkSession, path: str) -> DataFrame:
-    return SealedSilver(lake.stream_silver(spark, Location(spark, path).require())).read()
-
-
-def _batch_silver(spark: SparkSession, path: str) -> DataFrame:
-    return lake.batch_silver(spark, Location(spark, path).require()).read()
-
-
 def _records(spark: SparkSession, topic: str) -> DataFrame:
     return open_topic(spark, topic).stream()

@@ -1,10 +1,15 @@
-"""Short-range forecasts of temperature and rain, learned on earlier days and tested on later."""
+"""Short-range forecasts of temperature and rain.
+
+A model is a few tables under its `path`, so one job can learn it from all of history and another
+can apply it to the last day alone. It forecasts from an origin: a city and a clock `hour`.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.analytics.hourly import city_hours, hour_as_time, plain_sky
@@ -13,96 +18,145 @@ from isotherm.functions.numbers import clamp
 from isotherm.models.effects import EffectsModel
 from isotherm.operators.frames import having
 from isotherm.schemas import OBSERVATION_KEY
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, store
 
 WET_WORDS = ("rain", "snow")
+HOURS_AHEAD = 3
+TRAILING_HOURS = 24
 
 _TIME = "actual_weather_time"
-_DAILY_CYCLE = (("city", "hour_of_day"),)
+_CYCLE_KEY = ["city", "hour_of_day"]
+_CYCLES = "city string, hour_of_day bigint, usual_change double, usual_excess double"
+_SKY_LEVELS = (("was_wet",), ("was_wet", "last_sky"), ("first_sky", "last_sky"))
 
 
-def temperature_forecast(
-    readings: DataFrame, learn_before: date, model_path: str, hours_ahead: int = 3
-) -> DataFrame:
-    """Forecast each city's hourly mean from every origin hour from `learn_before` on.
+@dataclass(frozen=True)
+class TemperatureModel:
+    """Forecasts a city's hourly mean `hours_ahead`.
 
     The forecast is the origin's mean, plus the city's usual change from that hour of the day, plus
     a learned share of how unusual the origin was against the day before it: odd hours fade.
     """
-    change = _hours_later("avg_temp", hours_ahead) - F.col("avg_temp")
-    above_trailing_day = F.col("avg_temp") - F.avg("avg_temp").over(_by_hour().rangeBetween(-23, 0))
-    examples = materialize(
-        having(
-            city_hours(readings).select(
-                "city",
-                "hour",
-                F.pmod("hour", F.lit(24)).alias("hour_of_day"),
-                F.col("avg_temp").alias("origin_temp"),
-                _hours_later("avg_temp", hours_ahead).alias("actual_temp"),
-                change.alias("change"),
-                above_trailing_day.alias("excess"),
-            ),
-            "actual_temp",
+
+    spark: SparkSession
+    path: str
+    hours_ahead: int = HOURS_AHEAD
+
+    def origins(self, readings: DataFrame) -> DataFrame:
+        """Every city and hour with a reading, and the `actual_temp` that followed, if known."""
+        trailing_day = F.avg("avg_temp").over(_by_hour().rangeBetween(1 - TRAILING_HOURS, 0))
+        return city_hours(readings).select(
+            "city",
+            "hour",
+            F.pmod("hour", F.lit(24)).alias("hour_of_day"),
+            F.col("avg_temp").alias("origin_temp"),
+            (F.col("avg_temp") - trailing_day).alias("excess"),
+            _hours_later("avg_temp", self.hours_ahead).alias("actual_temp"),
         )
-    )
-    first_hour = _first_hour(learn_before)
-    is_history = F.col("hour") + hours_ahead < first_hour
-
-    explained = examples
-    for name in ("change", "excess"):
-        usual = EffectsModel(readings.sparkSession, f"{model_path}/{name}", _DAILY_CYCLE)
-        usual.fit(examples.where(is_history), F.col(name))
-        explained = usual.predict(explained, f"usual_{name}")
-    odd_change = F.col("change") - F.col("usual_change")
-    odd_excess = F.col("excess") - F.col("usual_excess")
-    (fading,) = explained.where(is_history).agg(F.regr_slope(odd_change, odd_excess)).first()
-
-    fades = clamp(F.lit(fading or 0.0), -1, 1) * odd_excess
-    predicted = F.col("origin_temp") + F.col("usual_change") + fades
-    return explained.where(F.col("hour") >= first_hour).select(
-        "city",
-        hour_as_time(F.col("hour") + hours_ahead).alias("target_hour"),
-        "origin_temp",
-        "actual_temp",
-        predicted.alias("predicted_temp"),
-    )
 
+    def fit(self, origins: DataFrame) -> None:
+        """Learn from the origins whose outcome is known. They are read twice."""
+        change = F.col("actual_temp") - F.col("origin_temp")
+        examples = having(origins, "actual_temp")
+        # One more example without any change keeps a rarely seen hour close to "no change".
+        weight = F.count("*") + 1
+        cycles = examples.groupBy(_CYCLE_KEY).agg(
+            (F.sum(change) / weight).alias("usual_change"),
+            (F.sum("excess") / weight).alias("usual_excess"),
+        )
+        compared = examples.join(store(cycles, self._folder("cycles")), _CYCLE_KEY)
+        slope = F.zeroifnull(F.regr_slope(change - F.col("usual_change"), _odd_excess()))
+        store(compared.agg(clamp(slope, -1, 1).alias("fading")), self._folder("fading"))
+
+    def predict(self, origins: DataFrame) -> DataFrame:
+        """Add `target_hour` and `predicted_temp`. A city never seen has no usual change."""
+        cycles = self.spark.read.schema(_CYCLES).parquet(self._folder("cycles"))
+        fading = self.spark.read.schema("fading double").parquet(self._folder("fading")).scalar()
+        change = F.zeroifnull("usual_change") + fading * _odd_excess()
+        return origins.join(cycles, _CYCLE_KEY, "left").select(
+            *origins.columns,
+            hour_as_time(F.col("hour") + self.hours_ahead).alias("target_hour"),
+            (F.col("origin_temp") + change).alias("predicted_temp"),
+        )
 
-def precipitation_forecast(silver: DataFrame, learn_before: date, model_path: str) -> DataFrame:
-    """The chance of rain or snow in each city's next hour, for every hour from `learn_before` on.
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{self.hours_ahead}_hours/{name}"
+
+
+@dataclass(frozen=True)
+class PrecipitationModel:
+    """Gives the chance of rain or snow in a city's next hour.
 
     Starting from "as in the hour before", it learns how often that was wrong: overall, by the sky
     with which that hour ended, and by how the sky had changed during it.
     """
-    timed_sky = F.struct(_TIME, "sky")
-    hours = (
-        having(silver, *OBSERVATION_KEY, "sky_condition")
-        .withColumn("sky", plain_sky())
-        .groupBy(period_number(_TIME, SECONDS_PER_HOUR).alias("hour"), "city")
-        .agg(
-            F.bool_or(F.col("sky").rlike("|".join(WET_WORDS))).alias("was_wet"),
-            F.min(timed_sky)["sky"].alias("first_sky"),
-            F.max(timed_sky)["sky"].alias("last_sky"),
+
+    spark: SparkSession
+    path: str
+
+    def origins(self, silver: DataFrame) -> DataFrame:
+        """Every city and hour with a sky, and whether the next hour was `wet`, if known."""
+        timed_sky = F.struct(_TIME, "sky")
+        return (
+            having(silver, *OBSERVATION_KEY, "sky_condition")
+            .withColumn("sky", plain_sky())
+            .groupBy(period_number(_TIME, SECONDS_PER_HOUR).alias("hour"), "city")
+            .agg(
+                F.bool_or(F.col("sky").rlike("|".join(WET_WORDS))).alias("was_wet"),
+                F.min(timed_sky)["sky"].alias("first_sky"),
+                F.max(timed_sky)["sky"].alias("last_sky"),
+            )
+            .withColumn("wet", _hours_later("was_wet", 1))
         )
+
+    def fit(self, origins: DataFrame) -> None:
+        """Learn from the origins whose outcome is known."""
+        surprise = F.col("wet").cast("double") - F.col("was_wet").cast("double")
+        self._corrections.fit(origins, surprise)
+
+    def predict(self, origins: DataFrame) -> DataFrame:
+        """Add `target_hour` and the `probability` that it is wet."""
+        chance = F.col("was_wet").cast("double") + F.col("correction")
+        return self._corrections.predict(origins, "correction").select(
+            *origins.columns,
+            hour_as_time(F.col("hour") + 1).alias("target_hour"),
+            clamp(chance, 0, 1).alias("probability"),
+        )
+
+    @property
+    def _corrections(self) -> EffectsModel:
+        return EffectsModel(self.spark, self.path, _SKY_LEVELS, prior_rows=10)
+
+
+def temperature_forecast(
+    readings: DataFrame, learn_before: date, model_path: str, hours_ahead: int = HOURS_AHEAD
+) -> DataFrame:
+    """Learn a `TemperatureModel` before `learn_before`, and try it on every origin from then on."""
+    model = TemperatureModel(readings.sparkSession, model_path, hours_ahead)
+    examples = materialize(having(model.origins(readings), "actual_temp"))
+    first_hour = _first_hour(learn_before)
+    model.fit(examples.where(F.col("hour") + hours_ahead < first_hour))
+    return model.predict(examples.where(F.col("hour") >= first_hour)).select(
+        "city", "target_hour", "origin_temp", "actual_temp", "predicted_temp"
     )
-    examples = materialize(having(hours.withColumn("wet", _hours_later("was_wet", 1)), "wet"))
+
+
+def precipitation_forecast(silver: DataFrame, learn_before: date, model_path: str) -> DataFrame:
+    """Learn a `PrecipitationModel` before `learn_before`, and try it on every later origin."""
+    model = PrecipitationModel(silver.sparkSession, model_path)
+    examples = materialize(having(model.origins(silver), "wet"))
     first_hour = _first_hour(learn_before)
-    persistence = F.col("was_wet").cast("double")
-
-    levels = (("was_wet",), ("was_wet", "last_sky"), ("first_sky", "last_sky"))
-    model = EffectsModel(silver.sparkSession, model_path, levels, prior_rows=10)
-    history = examples.where(F.col("hour") + 1 < first_hour)
-    model.fit(history, F.col("wet").cast("double") - persistence)
-    return model.predict(examples.where(F.col("hour") >= first_hour), "correction").select(
-        "city",
-        hour_as_time(F.col("hour") + 1).alias("target_hour"),
-        "was_wet",
-        "wet",
-        clamp(persistence + F.col("correction"), 0, 1).alias("probability"),
+    model.fit(examples.where(F.col("hour") + 1 < first_hour))
+    return model.predict(examples.where(F.col("hour") >= first_hour)).select(
+        "city", "target_hour", "was_wet", "wet", "probability"
     )
 
 
-def _by_hour():
+def _odd_excess() -> Column:
+    return F.col("excess") - F.zeroifnull("usual_excess")
+
+
+def _by_hour() -> WindowSpec:
     return Window.partitionBy("city").orderBy("hour")
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.models.climates import climate_types
 from isotherm.models.forecasts import precipitation_forecast, temperature_forecast
+from isotherm.models.outlook import Forecaster
 from isotherm.models.readings import anomaly_scores, estimate_humidity
 from isotherm.operators.dedup import readings
 from isotherm.schemas import MEASURED_VALUES
+from isotherm.serving.conditions import last_ingest
 from isotherm.sources.dataset import Dataset
 from isotherm.workspace import new_workspace
 
@@ -42,6 +44,19 @@ def predict_next_hour_precipitation(
     return precipitation_forecast(silver, learn_before, new_workspace(spark, "precipitation-model"))
 
 
+def forecast_city_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all of silver, and forecast each city's next hours from its latest one.
+
+    Gives a row per city that was still reporting near the last ingest: `predicted_temp` for three
+    hours after `origin_hour`, and the chance of rain or snow in the hour right after it. That
+    chance is null where the origin had no sky.
+    """
+    silver = Dataset(spark, data_dir).silver_stream()
+    forecaster = Forecaster(spark, new_workspace(spark, "forecast-models"))
+    forecaster.fit(silver)
+    return forecaster.outlook(silver, last_ingest(silver))
+
+
 def impute_missing_humidity(
     spark: SparkSession, data_dir: str, learn_before: date = HOLD_OUT_FROM
 ) -> DataFrame:

@@ -28,8 +28,16 @@ def estimate_humidity(readings: DataFrame, learn_before: date, model_path: str)
 
     Gives the readings that lack a plausible humidity, and all later ones so that it can be judged.
     """
-    rows = materialize(_with_features(readings).withColumn("humidity", _plausible_humidity()))
-    is_history = F.col("date") < learn_before
+    rows = materialize(
+        readings.select(
+            "city",
+            _TIME,
+            _plausible_humidity().alias("humidity"),
+            plain_sky().alias("sky"),
+            F.hour(_TIME).alias("hour_of_day"),
+        )
+    )
+    is_history = date_of(_TIME) < learn_before
     model = EffectsModel(readings.sparkSession, model_path, _HUMIDITY_LEVELS)
     model.fit(rows.where(is_history), F.col("humidity") - _MIDDLE_HUMIDITY)
     estimate = clamp(_MIDDLE_HUMIDITY + F.col("above_middle"), 0, 100)
@@ -125,11 +133,5 @@ def _usual_by_sky(compared: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(readings: DataFrame) -> DataFrame:
-    return readings.withColumns(
-        {"sky": plain_sky(), "hour_of_day": F.hour(_TIME), "date": date_of(_TIME)}
-    )
-
-
 def _plausible_humidity() -> Column:
     return F.when(F.col("humidity").between(0, 100), F.col("humidity"))

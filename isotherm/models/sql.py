@@ -31,6 +31,23 @@ JOIN hours AS target
 WHERE origin.report_hour >= {_HOLD_OUT_FROM}
 """
 
+_CREDIBLE_ROWS = """(
+    FROM silver_stream
+    WHERE city IS NOT NULL AND temperature BETWEEN -70 AND 70 AND actual_weather_time <= ingested_at
+)"""
+
+OUTLOOK_ORIGINS = f"""
+SELECT city, origin_hour, origin_temp, origin_hour + INTERVAL 3 HOUR AS target_hour
+FROM (
+    SELECT city, date_trunc('hour', actual_weather_time) AS origin_hour,
+           avg(temperature) AS origin_temp
+    FROM ({shared.latest_observations(_CREDIBLE_ROWS)})
+    GROUP BY ALL
+)
+WHERE target_hour >= (SELECT date_trunc('hour', max(ingested_at)) FROM silver_stream)
+QUALIFY origin_hour = max(origin_hour) OVER (PARTITION BY city)
+"""
+
 # `baseline` is the plain estimate that the model has to beat.
 HUMIDITY_EXAMPLES = f"""
 SELECT city, actual_weather_time, humidity,

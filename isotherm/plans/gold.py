@@ -67,7 +67,7 @@ def catch_up_hourly(
         return []
 
     is_touched = is_one_of("report_date", touched)
-    silver_day = F.hash(*DATE_COLUMNS)
+    silver_day = _stored_date()
     sources = _different(union_by_name(progress.read(), arrivals).where(is_touched), silver_day)
     rows = silver.where(silver_day.isin(sources)).select("*", report_date)
     gold.replace_partitions(hourly_stats(rows.where(is_touched)))
@@ -78,6 +78,11 @@ def catch_up_hourly(
     return touched
 
 
+def _stored_date() -> Column:
+    """Year, month and day as one value that is never null. A filter on it prunes folders."""
+    return F.array(*DATE_COLUMNS).cast("string")
+
+
 def _different(days: DataFrame, column: Column | str) -> list:
     """The different values of a column that has at most one per calendar day."""
     return [value for (value,) in days.select(column).distinct().collect()]
@@ -85,7 +90,7 @@ def _different(days: DataFrame, column: Column | str) -> list:
 
 @dataclass(frozen=True)
 class DailyRefresh:
-    """What `refresh_daily` computed, and the number of its groups that have no average."""
+    """What a daily refresh computed, and the number of its groups that have no average."""
 
     rows: DataFrame
     bad_groups: int
@@ -103,7 +108,28 @@ def blocking_groups(daily: DataFrame) -> DataFrame:
 
 def refresh_daily(silver: DataFrame, gold: Table) -> DailyRefresh:
     """Rebuild daily gold, unless a group has no average: then the old table stays as it is."""
-    rows = materialize(daily_stats(silver))
+    return _publish_daily(daily_stats(silver), gold)
+
+
+def catch_up_daily(silver: DataFrame, gold: Table) -> DailyRefresh:
+    """`refresh_daily` that aggregates only the dates that have gained rows, marked `refreshed`.
+
+    Silver is only appended to, so a date is stale exactly if gold has not counted all its rows.
+    Counting by folder reads no column, and leaves no progress that a failed run could get wrong.
+    """
+    stored = gold.read()
+    entries = union_by_name(
+        silver.select(*DATE_COLUMNS, F.lit(1).alias("rows")),
+        stored.select(*DATE_COLUMNS, (-F.col("measurements_count")).alias("rows")),
+    )
+    balance = entries.groupBy(*DATE_COLUMNS).agg(F.sum("rows").alias("uncounted"))
+    stale = _stored_date().isin(_different(balance.where(F.col("uncounted") != 0), _stored_date()))
+    current = stored.where(~stale).unionByName(daily_stats(silver.where(stale)))
+    return _publish_daily(current.withColumn("refreshed", stale), gold)
+
+
+def _publish_daily(daily: DataFrame, gold: Table) -> DailyRefresh:
+    rows = materialize(daily)
     refresh = DailyRefresh(rows, blocking_groups(rows).count())
     if refresh.published:
         gold.replace(rows)

@@ -143,6 +143,20 @@ def gold_daily_gate_block(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily gold, gate the landed files, and aggregate only the dates that they added to.
+
+    The outcome equals a rebuild from the whole history, at the cost of a few days of it.
+    `refreshed` marks the rows that were computed again; the others were carried over.
+    """
+    table = lake.batch_silver(spark, new_workspace(spark, "batch-silver"), by_city=False)
+    table.replace(Dataset(spark, data_dir).silver_legacy())
+    daily = lake.daily_gold(spark, new_workspace(spark, "daily-gold"))
+    daily.replace(daily_stats(table.read()))
+    zone = _landed_files(spark, data_dir)
+    return raw_files.run_batch_path(zone, table, daily, incremental=True).rows
+
+
 def scheduled_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh hourly gold, publish the average temperature by city, and return that report.
 

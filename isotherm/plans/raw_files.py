@@ -13,7 +13,7 @@ from isotherm.functions.text import indented_json
 from isotherm.operators.dedup import keep_greatest
 from isotherm.operators.documents import json_objects, observation_columns, with_document
 from isotherm.operators.quality import DEFAULT_RULES, EMPTY, FAILED, PASSED, Rules, judge_batches
-from isotherm.plans.gold import DailyRefresh, refresh_daily
+from isotherm.plans.gold import DailyRefresh, catch_up_daily, refresh_daily
 from isotherm.sinks.landing import ARCHIVE, OBJECT_KEY, QUARANTINE, RAW, RUN_LENGTH, LandingZone
 from isotherm.sinks.table import Table
 from isotherm.workspace import materialize
@@ -92,11 +92,19 @@ def process_runs(
 
 
 def run_batch_path(
-    zone: LandingZone, silver: Table, gold: Table, closed_only: bool = False
+    zone: LandingZone,
+    silver: Table,
+    gold: Table,
+    closed_only: bool = False,
+    incremental: bool = False,
 ) -> DailyRefresh:
-    """Add the passing runs to silver, then rebuild daily gold. Running again adds nothing."""
+    """Add the passing runs to silver, then rebuild daily gold. Running again adds nothing.
+
+    With `incremental`, only the dates that have gained rows are aggregated again.
+    """
     process_runs(zone, silver, closed_only=closed_only)
-    return refresh_daily(silver.read(), gold)
+    refresh = catch_up_daily if incremental else refresh_daily
+    return refresh(silver.read(), gold)
 
 
 def _record_verdicts(zone: LandingZone, judged: DataFrame) -> dict[str, str]:

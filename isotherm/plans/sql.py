@@ -222,6 +222,14 @@ DAILY_GOLD_WITH_PASSING_RUNS = shared.daily_stats(
     f"(FROM silver_legacy UNION ALL BY NAME {ROWS_OF_PASSING_RUNS})"
 )
 
+CAUGHT_UP_DAILY_GOLD = f"""
+SELECT *, EXISTS (
+    FROM ({ROWS_OF_PASSING_RUNS}) AS added
+    WHERE added.year IS NOT DISTINCT FROM gold.year AND added.month IS NOT DISTINCT FROM gold.month
+      AND added.day IS NOT DISTINCT FROM gold.day) AS refreshed
+FROM ({DAILY_GOLD_WITH_PASSING_RUNS}) AS gold
+"""
+
 QUARANTINE_OUTCOMES = f"""
 SELECT object_key, run_start,
        CASE WHEN doc IS NULL THEN 'unreadable' WHEN {shared.HAS_NULL} THEN 'null_field'

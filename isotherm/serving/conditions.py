@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import seconds_between
@@ -12,10 +12,15 @@ from isotherm.operators.frames import having
 from isotherm.schemas import MEASURED_VALUES
 
 
+def last_ingest(silver: DataFrame) -> Column:
+    """The time of silver's newest batch, as a constant; null if it is empty."""
+    (newest,) = silver.agg(F.max("ingested_at").cast("string")).first()
+    return F.lit(newest).cast("timestamp_ntz")
+
+
 def current_conditions(silver: DataFrame) -> DataFrame:
     """Each city's newest observation and its age, as of the last ingest; later times are wrong."""
-    (last_ingest,) = silver.agg(F.max("ingested_at").cast("string")).first()
-    now = F.lit(last_ingest).cast("timestamp_ntz")
+    now = last_ingest(silver)
     past = having(silver, "city").where(F.col("actual_weather_time") <= now)
     newest = keep_greatest(
         past.withColumn("temperature", finite("temperature")),

@@ -13,6 +13,9 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more than the 100 classes that Spark keeps by default, and a
+    # stream would then compile them all again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Weather data compresses tenfold and is costly to parse or sort, so even a small input is worth
 # splitting over all cores. Large inputs are split by `spark.sql.files.maxPartitionBytes` as ever.

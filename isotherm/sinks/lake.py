@@ -6,9 +6,11 @@ append writes a file per folder, so with many thousands of cities it is better o
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from isotherm import schemas
+from isotherm.files import Location
+from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import CityTable, Table
 
 
@@ -24,6 +26,16 @@ def batch_silver(spark: SparkSession, path: str, by_city: bool = True) -> Table:
     return (CityTable if by_city else Table)(spark, path, schema, schemas.DATE_COLUMNS)
 
 
+def read_stream_silver(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the stream's silver, sealed or not. A missing table is an error."""
+    return SealedSilver(stream_silver(spark, Location(spark, path).require())).read()
+
+
+def read_batch_silver(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the batch path's silver. A missing table is an error."""
+    return batch_silver(spark, Location(spark, path).require()).read()
+
+
 def hourly_gold(spark: SparkSession, path: str, schema: str = schemas.HOURLY_GOLD) -> Table:
     """Statistics per city and hour, in a folder per date."""
     return Table(spark, path, schema, ("report_date",), sort_by=("report_hour", "city"))

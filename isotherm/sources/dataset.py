@@ -1,4 +1,9 @@
-"""A folder with the lakehouse's input tables, each a Parquet file or folder called NAME.parquet."""
+"""The tables that queries read.
+
+Each is the Parquet file or folder NAME.parquet in the dataset's folder, unless the session's
+setting `spark.isotherm.table.NAME` points to where the running jobs keep it. That is how an audit
+reads the live lake, or Kafka, without an export.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +15,14 @@ from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.files import Location
+from isotherm.operators.frames import conform
 from isotherm.session import FINE_SPLITS, set_defaults
+from isotherm.sinks import lake
+from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
 from isotherm.sources.folders import watch_parquet
-from isotherm.sources.topic import FolderTopic
+from isotherm.sources.topic import FolderTopic, Topic, open_topic
+
+TABLE_SETTINGS_PREFIX = "spark.isotherm.table."
 
 
 @dataclass(frozen=True)
@@ -38,15 +48,22 @@ class Dataset:
         return self._read("api_responses", schemas.RESPONSES)
 
     def raw_files(self) -> DataFrame:
-        """The objects in the batch path's landing folder."""
+        """The objects that the batch path has landed, wherever it has moved them since."""
+        if root := self._configured("raw_files"):
+            zone = LandingZone(self.spark, Location(self.spark, root).require())
+            return conform(zone.objects(RAW, ARCHIVE, QUARANTINE), schemas.RAW_OBJECTS)
         return self._read("raw_files", schemas.RAW_OBJECTS)
 
     def arriving_files(self) -> DataFrame:
-        """`raw_files` as a stream."""
-        return watch_parquet(self.spark, self._path("raw_files"), schemas.RAW_OBJECTS)
+        """`raw_files` as a stream; of a landing zone, only those that wait in its raw area."""
+        root = self._configured("raw_files")
+        path = LandingZone(self.spark, root).area(RAW).path if root else self._path("raw_files")
+        return watch_parquet(self.spark, path, schemas.RAW_OBJECTS)
 
     def silver_stream(self) -> DataFrame:
         """The unchecked history that the stream has appended."""
+        if path := self._configured("silver_stream"):
+            return conform(lake.read_stream_silver(self.spark, path), schemas.STREAM_SILVER)
         return self._read("silver_stream", schemas.STREAM_SILVER)
 
     def last_ingest_date(self) -> date | None:
@@ -55,14 +72,21 @@ class Dataset:
 
     def silver_legacy(self) -> DataFrame:
         """The history that the batch path has appended."""
+        if path := self._configured("silver_legacy"):
+            return conform(lake.read_batch_silver(self.spark, path), schemas.BATCH_SILVER)
         return self._read("silver_legacy", schemas.BATCH_SILVER)
 
-    def topic(self) -> FolderTopic:
+    def topic(self) -> Topic:
         """The records of the raw topic."""
+        if location := self._configured("topic_messages"):
+            return open_topic(self.spark, location)
         return FolderTopic(self.spark, Location(self.spark, self._path("topic_messages")).require())
 
+    def _configured(self, name: str) -> str | None:
+        return self.spark.conf.get(f"{TABLE_SETTINGS_PREFIX}{name}", None)
+
     def _path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return self._configured(name) or f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -12,7 +12,6 @@ from isotherm.operators.frames import having
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.plans.gold import refresh_hourly
 from isotherm.plans.raw_files import is_document_key, with_observation
-from isotherm.plans.sealing import SealedSilver
 from isotherm.plans.silver import merge_records
 from isotherm.plans.topic import dead_letter_rows, publish_responses
 from isotherm.schemas import (
@@ -24,6 +23,7 @@ from isotherm.schemas import (
 )
 from isotherm.session import preferring
 from isotherm.sinks.landing import ARCHIVE, OBJECT_KEY, QUARANTINE, LandingZone, with_run
+from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
 from isotherm.sources.topic import Topic
 from isotherm.streaming.runtime import LARGE_STATE, Schedule, append_batch, run_to_end

@@ -24,6 +24,7 @@ EXPECTED = {
     "gold_database_export": plans.EXPORTED_DATES,
     "gold_daily_refresh": plans.GATED_DAILY_GOLD,
     "gold_daily_gate_block": plans.BLOCKING_GROUPS,
+    "gold_daily_incremental": plans.CAUGHT_UP_DAILY_GOLD,
     "silver_dedup_latest": plans.OBSERVATIONS_WITH_COPIES,
     "silver_temperature_repairs": plans.TEMPERATURE_REPAIRS,
     "silver_unify_layouts": plans.UNIFIED_SILVER,

@@ -12,6 +12,7 @@ import isotherm
 from isotherm import cli
 from isotherm.session import applying
 from isotherm.sinks.database import SETTINGS_PREFIX, configured_or_in_process
+from isotherm.sources.dataset import TABLE_SETTINGS_PREFIX
 from tests.samples import at, document, record, response, silver_row, values, write_dataset
 
 # By minute: two sound documents, and hours later one that breaks the range rule.
@@ -69,6 +70,7 @@ def test_from_responses_over_files_to_the_dashboard(lake):
     lake.run("recover --landing ~/landing --batch-silver ~/batch")
     lake.run("batch-path --landing ~/landing --batch-silver ~/batch --daily-gold ~/daily")
     lake.run("refresh-daily --batch-silver ~/batch --daily-gold ~/daily")
+    lake.run("refresh-daily --batch-silver ~/batch --daily-gold ~/daily --incremental")
     lake.run("dashboard --daily-gold ~/daily --output ~/out")
     assert lake.values("out/figures", "avg_global_label", "total_measurements") == [("2.00 °C", 2)]
 
@@ -99,6 +101,36 @@ def test_history_cleans_gold_and_sets_the_limits_for_live_events(lake, tmp_path)
     assert lake.values("out", "temperature", "high_limit") == [(99.0, 5.0)]
 
 
+def test_a_forecast_is_trained_once_and_applied_later(lake, tmp_path):
+    write_dataset(tmp_path, silver_stream=[silver_row(), silver_row("Silent", at(days=-1))])
+    places = "--silver ~/silver_stream.parquet --model ~/model"
+
+    lake.run(f"train-forecast {places}")
+    lake.run(f"forecast {places} --output ~/out --run-time 2024-03-04T02:30+02")
+    assert lake.values("out", "city", "target_hour", "predicted_temp") == [("Arden", at(180), 5.0)]
+
+
+def test_queries_can_read_the_tables_that_the_jobs_keep(spark, lake, tmp_path):
+    lake.run("publish --responses ~/api_responses.parquet --topic ~/topic")
+    lake.run("stream-silver --topic ~/topic --silver ~/silver --checkpoint ~/progress --once")
+    lake.run("land --responses ~/api_responses.parquet --landing ~/landing")
+    lake.run("gate-runs --landing ~/landing --batch-silver ~/batch")
+    folders = {
+        "topic_messages": "topic",
+        "silver_stream": "silver",
+        "raw_files": "landing",
+        "silver_legacy": "batch",
+    }
+    tables = {TABLE_SETTINGS_PREFIX + name: str(tmp_path / path) for name, path in folders.items()}
+
+    with applying(spark, tables):
+        for name in ("silver_rule_violations", "batch_stream_parity", "dashboard_trend_lines"):
+            lake.run(f"query --name {name} --output ~/{name}")
+    assert lake.values("silver_rule_violations", "city", "temperature") == [("Arden", 99.0)]
+    assert lake.values("batch_stream_parity", "agreeing", "only_topic") == [(3, 0)]
+    assert lake.values("dashboard_trend_lines", "city") == ["09", "Arden"]
+
+
 def test_loose_files_can_be_imported_or_watched(lake, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/a.json").write_text(document())

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from isotherm.models import queries, sql
 from isotherm.models.climates import FEATURES, climate_types
 from isotherm.models.forecasts import precipitation_forecast, temperature_forecast
+from isotherm.models.outlook import Forecaster
 from isotherm.models.queries import HOLD_OUT_FROM
 from isotherm.models.readings import anomaly_scores, estimate_humidity
 from isotherm.operators.dedup import readings
 from isotherm.schemas import MEASURED_VALUES
+from isotherm.sinks import lake
 from isotherm.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
-from tests.samples import at, silver, silver_row, values
+from tests.samples import at, silver, silver_row, spoil_files, values
 
 NOON = datetime(2024, 2, 27, 12)
 
@@ -107,6 +109,38 @@ def test_with_nothing_to_learn_from_the_forecast_is_its_origin(spark, tmp_path):
     assert values(forecast, "predicted_temp") == [1.5]
 
 
+def test_every_reporting_city_gets_an_outlook(spark, data):
+    result = queries.forecast_city_outlook(spark, data.folder)
+    forecasts = ("predicted_temp", "next_hour_wet_chance")
+    data.assert_matches(result.drop(*forecasts), sql.OUTLOOK_ORIGINS)
+    for temperature, chance in values(result, *forecasts):
+        assert math.isfinite(temperature) and (chance is None or 0 <= chance <= 1)
+
+
+def test_a_stored_model_gives_the_tested_forecasts_from_the_last_days_alone(spark, tmp_path):
+    rows = silver(
+        spark,
+        *(
+            silver_row(time=at(60 * n), temp=n % 24 + n % 7 / 4, sky="rain" if n % 5 else "clear")
+            for n in range(5 * 24)
+        ),
+    )
+    held_out, now, model = at(days=3).date(), at(30, days=4), tmp_path / "model"
+    temperatures = temperature_forecast(readings(rows), held_out, str(model / "temperature"))
+    chances = precipitation_forecast(rows, held_out, str(model / "precipitation"))
+    tested = (
+        dict(values(temperatures, "target_hour", "predicted_temp"))[at(180, days=4)],
+        dict(values(chances, "target_hour", "probability"))[at(60, days=4)],
+    )
+    table = lake.stream_silver(spark, str(tmp_path / "silver"))
+    table.append(rows)
+    spoil_files(tmp_path / "silver/year=2024/month=3/day=5")
+
+    as_of = F.lit(str(now)).cast("timestamp_ntz")
+    outlook = Forecaster(spark, str(model)).outlook(table.read(), as_of)
+    assert_same_rows(values(outlook, "predicted_temp", "next_hour_wet_chance"), [tested])
+
+
 def test_every_reading_gets_an_anomaly_score(spark, data):
     result = queries.learned_anomaly_scores(spark, data.folder)
     data.assert_matches(result.select(*result.columns[:5]), sql.SCORED_READINGS)

@@ -12,7 +12,7 @@ from isotherm.operators.documents import accepted_events
 from isotherm.operators.frames import join_on
 from isotherm.operators.gold import hourly_stats
 from isotherm.operators.quality import DEFAULT_RULES
-from isotherm.plans.gold import catch_up_hourly, refresh_hourly
+from isotherm.plans.gold import catch_up_daily, catch_up_hourly, refresh_hourly
 from isotherm.serving.summaries import range_summary
 from isotherm.sinks import lake
 from isotherm.sources.dataset import Dataset
@@ -88,3 +88,19 @@ def test_catching_up_reads_only_the_silver_days_that_feed_the_touched_dates(spar
     table.append(silver(spark, silver_row(time=at(1), ingested_at=at(days=3))))
     catch_up_hourly(table.read(), gold, dated_by_ingest=True)
     assert values(gold.read(), "total_measurements") == [1, 1, 2]
+
+
+def test_daily_gold_carries_over_the_dates_that_gained_no_row(spark, tmp_path):
+    table = lake.batch_silver(spark, str(tmp_path / "silver"))
+    gold = lake.daily_gold(spark, str(tmp_path / "gold"))
+    table.append(silver(spark, silver_row(), silver_row(time=at(days=1)), silver_row(time=None)))
+    assert values(catch_up_daily(table.read(), gold).rows, "refreshed") == [True] * 3
+
+    table.append(silver(spark, silver_row(temp=7.0), silver_row(time=None, temp=1.0)))
+    rows = catch_up_daily(table.read(), gold).rows
+    assert values(rows, "day", "refreshed") == [(None, True), (4, True), (5, False)]
+    assert values(gold.read(), "day", "avg_temp") == [(None, 3.0), (4, 6.0), (5, 5.0)]
+
+    table.append(silver(spark, silver_row("No thermometer", temp=None)))
+    assert not catch_up_daily(table.read(), gold).published
+    assert values(gold.read(), "city") == ["Arden"] * 3

@@ -9,9 +9,9 @@ from isotherm.files import Location
 from isotherm.operators.frames import fingerprint
 from isotherm.plans import silver as plans
 from isotherm.plans.compaction import compact
-from isotherm.plans.sealing import SealedSilver
 from isotherm.session import applying
 from isotherm.sinks import lake
+from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import RowsChanged, Table
 from tests.faults import stopped_at
 from tests.samples import at, data_files, frame, silver, silver_row, spoil_files, values

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.operators.frames import union_by_name
-from isotherm.plans.sealing import SealedSilver
 from isotherm.plans.silver import merged_table
 from isotherm.plans.sql import DEAD_LETTERS
 from isotherm.plans.topic import dead_letter_table
 from isotherm.schemas import SEND_ORDER
 from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, LandingZone
+from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.folders import watch_loose_files
