@@ -96,6 +96,16 @@ def silver_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_batches(Dataset(spark, data_dir).silver_stream(), "ingested_at")
 
 
+def gate_culprit_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities whose bad rows would fail the gate, and how many sound rows each of them costs.
+
+    One bad row takes its whole batch to quarantine. `failed_alone` counts the batches in which no
+    other city broke a rule, and `sound_rows_lost` their sound rows: what mending that one feed
+    would save. Rows without a city count as one culprit.
+    """
+    return silver.gate_culprits(Dataset(spark, data_dir).silver_stream())
+
+
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late observations reach silver, and how many land in another day's folder.
 

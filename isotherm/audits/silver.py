@@ -64,6 +64,31 @@ def quality_profile(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def gate_culprits(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per city with a bad row, the batches that it would fail and the sound rows lost with them.
+
+    A batch's sound rows are counted as one group, so little more than the bad rows is shuffled.
+    """
+    culprit = F.when(rules.broken(), F.col("city")).alias("city")
+    groups = silver.groupBy("ingested_at", rules.broken().alias("broken"), culprit)
+    counts, broken = materialize(groups.count()), F.col("broken")
+    batches = counts.groupBy("ingested_at").agg(
+        (F.count_if(broken) == 1).alias("one_culprit"),
+        _sum_if(~broken, "count").alias("sound_rows"),
+    )
+    return (
+        counts.where(broken)
+        .join(batches, "ingested_at")
+        .groupBy("city")
+        .agg(
+            F.sum("count").alias("bad_rows"),
+            F.count("*").alias("failed_batches"),
+            F.count_if("one_culprit").alias("failed_alone"),
+            _sum_if(F.col("one_culprit"), "sound_rows").alias("sound_rows_lost"),
+        )
+    )
+
+
 def lag_profile(
     silver: DataFrame, percents: Sequence[int] = (50, 95, 99), late_seconds: int = SECONDS_PER_HOUR
 ) -> DataFrame:

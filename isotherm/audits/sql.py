@@ -291,3 +291,22 @@ SELECT ingest_date, city, count(*) AS city_rows,
 FROM (SELECT ingested_at::DATE AS ingest_date, city FROM silver_stream WHERE city IS NOT NULL)
 GROUP BY ingest_date, city
 """
+
+GATE_CULPRITS = f"""
+WITH judged AS (
+    SELECT city, ingested_at, {shared.HAS_NULL} OR {shared.OUT_OF_RANGE} AS broken,
+           count(*) FILTER (NOT broken) OVER (PARTITION BY ingested_at) AS sound_rows
+    FROM silver_stream
+), culprits AS (
+    SELECT city, sound_rows, count(*) AS bad_rows,
+           count(*) OVER (PARTITION BY ingested_at) = 1 AS alone
+    FROM judged
+    WHERE broken
+    GROUP BY city, ingested_at, sound_rows
+)
+SELECT city, sum(bad_rows)::BIGINT AS bad_rows, count(*) AS failed_batches,
+       count(*) FILTER (alone) AS failed_alone,
+       sum(if(alone, sound_rows, 0))::BIGINT AS sound_rows_lost
+FROM culprits
+GROUP BY city
+"""

@@ -83,7 +83,8 @@ def process_runs(
     verdicts = _record_verdicts(zone, judge_batches(rows, "run", rules, is_document_key()))
     passed = [run for run, verdict in verdicts.items() if verdict == PASSED]
     if passed:
-        silver.append_missing(rows.where(is_document_key() & F.col("run").isin(passed)), OBJECT_KEY)
+        accepted = rows.where(is_document_key() & F.col("run").isin(passed))
+        silver.append_missing(accepted, OBJECT_KEY, growing="run")
     zone.move_runs(
         files, {run: _AREA_BY_VERDICT[v] for run, v in verdicts.items() if v in _AREA_BY_VERDICT}
     )

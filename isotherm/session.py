@@ -16,6 +16,8 @@ _STARTUP_SETTINGS = {
     # A job of many steps generates more than the 100 classes that Spark keeps by default, and a
     # stream would then compile them all again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a copy of the session, which can then share those classes with the others.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Weather data compresses tenfold and is costly to parse or sort, so even a small input is worth
 # splitting over all cores. Large inputs are split by `spark.sql.files.maxPartitionBytes` as ever.

@@ -107,6 +107,20 @@ class Table:
             return self.read()
         return self.read_partitions(self.partitions_of(rows))
 
+    def least_by_partition(self, rows: DataFrame, column: str) -> dict[str, int | str]:
+        """The partitions in which `rows` belong, each with the least of their `column`."""
+        least = rows.groupBy(*self.partition_by).agg(F.min(column).alias("least"))
+        return dict(least.select(self.partition_name(), "least").collect())
+
+    def read_from(self, column: str, least: Mapping[str, int | str]) -> DataFrame:
+        """The rows in the partitions of `least` whose `column` is not below all its values.
+
+        If the column grows from append to append, Parquet's statistics rule out the files of the
+        earlier ones. It must be a number or text: Spark ignores those of a `timestamp_ntz`.
+        """
+        first = min(least.values(), default=None)
+        return self.read_partitions(list(least)).where(F.col(column) >= first)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from its folder."""
         if self.location.exists() and self.location.holds_any(rows.inputFiles()):
@@ -124,14 +138,18 @@ class Table:
         self._write(self._clustered(rows), "append")
 
     def append_missing(
-        self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+        self, rows: DataFrame, keys: Sequence[str], growing: str | None = None
     ) -> None:
         """Append the rows whose key is not yet in their partition.
 
-        A caller that knows which stored rows could have these keys narrows the search with `among`.
+        `growing` names a key column that is never null and suits `read_from`. The search then costs
+        no more at the end of a day than at its start.
         """
         self.resume()
-        stored = self.read_touched(rows) if among is None else among
+        if growing and self.location.exists():
+            stored = self.read_from(growing, self.least_by_partition(rows, growing))
+        else:
+            stored = self.read_touched(rows)
         self.append(join_on(rows, stored.select(*keys), keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

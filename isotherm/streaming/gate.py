@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import period_start, plus_seconds
+from isotherm.functions.clock import period_number, period_start, plus_seconds
 from isotherm.operators.frames import conform
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.schemas import DATE_COLUMNS, RECORD_KEY, RECORD_POSITION, STREAM_SILVER
@@ -21,7 +21,8 @@ from isotherm.streaming.ingest import silver_rows
 from isotherm.streaming.runtime import CarriedRows, Schedule, run_to_end
 from isotherm.workspace import materialize
 
-_EVENTS = f"{RECORD_POSITION}, batch_minute timestamp_ntz, {STREAM_SILVER}, hour int"
+# `minute` is the number of `batch_minute` since the epoch, by which files can be passed over.
+_EVENTS = f"{RECORD_POSITION}, batch_minute timestamp_ntz, minute bigint, {STREAM_SILVER}, hour int"
 # The most minutes, nearly two years of them, that are sent to every task.
 _BROADCAST_MINUTES = 1_000_000
 
@@ -47,8 +48,13 @@ class MinuteGate:
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Start gating the topic. The newest minutes stay held back when the stream stops."""
-        events = silver_rows(records, ingested_at=F.col("sent_at"))
-        events = events.withColumn("batch_minute", period_start("sent_at", "1 minute"))
+        events = silver_rows(records, ingested_at=F.col("sent_at")).withColumns(
+            {
+                "batch_minute": period_start("sent_at", "1 minute"),
+                "minute": period_number("sent_at", 60),
+                "hour": F.hour("sent_at"),
+            }
+        )
         return self.schedule.for_each_batch(conform(events, _EVENTS), self.take_batch)
 
     def run(self, records: DataFrame) -> None:
@@ -59,9 +65,9 @@ class MinuteGate:
     def take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Release the minutes that are over, and hand the others on to the next batch."""
         events = arrivals.unionByName(self._held.before(batch_id))
-        last_closed = plus_seconds(F.max("ingested_at"), -60 - self.grace_seconds)
-        (horizon,) = events.agg(last_closed.cast("string")).first()
-        closed = F.col("batch_minute") <= F.lit(horizon).cast("timestamp_ntz")
+        horizon = plus_seconds(F.max("ingested_at"), -self.grace_seconds)
+        (first_open,) = events.agg(period_number(horizon, 60)).first()
+        closed = F.col("minute") < first_open
         self._release(events.where(closed))
         self._held.save(events.where(~closed), batch_id)
 
@@ -72,24 +78,22 @@ class MinuteGate:
     def _release(self, events: DataFrame) -> None:
         """Store `events` by the verdict on their minutes. Doing so again changes nothing."""
         self.silver.resume()
-        hours = self._first_minute_by_hour(events)
+        hours = self.silver.least_by_partition(events, "minute")
         if not hours:
             return
-        # Parquet's statistics let this pass over the files of earlier batches in the same hour.
-        recent = F.col("batch_minute") >= F.lit(min(hours.values())).cast("timestamp_ntz")
-        passed_before = self.silver.read_partitions(list(hours)).where(recent)
-        failed_before = self.quarantine.read_partitions(list(hours)).where(recent)
+        passed_before = self.silver.read_from("minute", hours)
+        failed_before = self.quarantine.read_from("minute", hours)
 
         bad_events = events.where(self.rules.broken()).unionByName(failed_before)
-        failed = materialize(bad_events.select("batch_minute").distinct())
+        failed = materialize(bad_events.select("minute").distinct())
         if 60 * len(hours) <= _BROADCAST_MINUTES:
             failed = F.broadcast(failed)
 
-        rejected = events.join(failed, "batch_minute", "left_semi")
-        self.quarantine.append_missing(rejected, RECORD_KEY, among=failed_before)
-        accepted = events.join(failed, "batch_minute", "left_anti")
-        self.silver.append_missing(accepted, RECORD_KEY, among=passed_before)
-        self._recall(passed_before.join(failed, "batch_minute", "left_semi"))
+        rejected = events.join(failed, "minute", "left_semi")
+        self.quarantine.append(rejected.join(failed_before, list(RECORD_KEY), "left_anti"))
+        accepted = events.join(failed, "minute", "left_anti")
+        self.silver.append(accepted.join(passed_before, list(RECORD_KEY), "left_anti"))
+        self._recall(passed_before.join(failed, "minute", "left_semi"))
 
     def _recall(self, stored: DataFrame) -> None:
         """Move rows from silver to quarantine, because a straggler has failed their minute."""
@@ -97,9 +101,3 @@ class MinuteGate:
             recalled = materialize(stored)
             self.quarantine.append_missing(recalled, RECORD_KEY)
             self.silver.remove(recalled, RECORD_KEY)
-
-    def _first_minute_by_hour(self, events: DataFrame) -> dict[str, str]:
-        """The partitions in which `events` belong, each with the earliest of its minutes."""
-        first = F.min("batch_minute").cast("string").alias("first")
-        hours = events.groupBy(*self.silver.partition_by).agg(first)
-        return dict(hours.select(self.silver.partition_name(), "first").collect())

@@ -116,7 +116,7 @@ def start_file_ingest(
 
     def route(batch: DataFrame, _: int) -> None:
         sound = batch.where(~rules.broken())
-        silver.append_missing(sound, OBJECT_KEY)
+        silver.append_missing(sound, OBJECT_KEY, growing="run")
         zone.area(ARCHIVE).append_missing(sound, OBJECT_KEY)
         zone.area(QUARANTINE).append_missing(batch.where(rules.broken()), OBJECT_KEY)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -159,3 +160,20 @@ def spoil_files(folder: str | Path) -> None:
     assert files
     for path in files:
         path.write_bytes(b"not Parquet")
+
+
+@contextmanager
+def unreadable_rows(folder: str | Path) -> Iterator[None]:
+    """Leave only the statistics of the data files under `folder` readable, for the block's length.
+
+    The damage is made up for the test.
+    """
+    files = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    assert files
+    for path, content in files.items():
+        footer = pq.read_metadata(path).serialized_size + 8
+        path.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+        path.with_name(f".{path.name}.crc").unlink()
+    yield
+    for path, content in files.items():
+        path.write_bytes(content)

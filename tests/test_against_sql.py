@@ -69,6 +69,7 @@ EXPECTED = {
     "silver_rule_violations": audits.RULE_VIOLATIONS,
     "silver_quality_profile": audits.QUALITY_PROFILE,
     "silver_batch_verdicts": audits.BATCH_VERDICTS,
+    "gate_culprit_cities": audits.GATE_CULPRITS,
     "ingest_lag_profile": audits.LAG_PROFILE,
     "poll_completeness": audits.COMPLETENESS,
     "unlisted_city_spellings": audits.UNLISTED_SPELLINGS,

@@ -11,7 +11,7 @@ from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
 from isotherm.sinks.table import Table
 from tests.faults import stopped_at
-from tests.samples import at, document, frame, raw_object, response, values
+from tests.samples import at, document, frame, raw_object, response, unreadable_rows, values
 
 OBJECTS = [
     raw_object("a.json", at(0), document("A")),
@@ -92,6 +92,17 @@ def test_a_straggler_follows_its_run(zone, silver):
     assert values(silver.read(), "city") == ["A", "Late5"]
 
 
+def test_a_run_is_checked_for_repeats_without_reading_the_rows_of_earlier_runs(zone, silver):
+    land(zone, OBJECTS[:1])
+    raw_files.process_runs(zone, silver)
+    land(zone, [raw_object("later.json", at(90), document("Later"))])
+    with unreadable_rows(silver.path):
+        raw_files.process_runs(zone, silver)
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            silver.read().collect()
+    assert values(silver.read(), "city") == ["A", "Later"]
+
+
 def test_a_half_hour_that_is_not_over_is_left_to_fill_up(zone, silver):
     land(zone, [OBJECTS[0], raw_object("next.json", datetime(9000, 1, 1), document())])
     assert raw_files.process_runs(zone, silver, closed_only=True) == {"20240304_000000": "passed"}

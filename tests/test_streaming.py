@@ -25,7 +25,17 @@ from isotherm.sources.topic import FolderTopic
 from isotherm.streaming import alerts, gate, ingest, live, monitoring, sql
 from isotherm.streaming.runtime import CarriedRows, Schedule, run_to_end
 from tests.faults import stopped_at
-from tests.samples import at, data_files, deliver, document, frame, record, spoil_files, values
+from tests.samples import (
+    at,
+    data_files,
+    deliver,
+    document,
+    frame,
+    record,
+    spoil_files,
+    unreadable_rows,
+    values,
+)
 
 
 @dataclass
@@ -164,6 +174,18 @@ def test_the_gate_holds_a_minute_back_while_it_can_still_fail(spark, rig):
     assert values(quarantine.read(), "msg_offset") == [1, 2]
 
 
+def test_the_gate_files_by_the_hour_and_reads_no_row_of_an_earlier_minute(spark, rig):
+    silver, quarantine = (gate.gated_table(spark, f"{rig.output}/{name}") for name in "sq")
+    minute_gate = gate.MinuteGate(silver, quarantine, rig.schedule)
+    rig.deliver(record(0, at(0), document()), record(1, at(5), document()))
+    run_to_end(minute_gate.start(rig.topic.stream()))
+
+    rig.deliver(record(2, at(65), document()), record(3, at(70), document()))
+    with unreadable_rows(silver.path):
+        run_to_end(minute_gate.start(rig.topic.stream()))
+    assert values(silver.read(), "msg_offset", "hour") == [(0, 0), (1, 0), (2, 1)]
+
+
 def test_copies_are_still_dropped_after_a_restart(spark, odd, rig, in_any_order):
     table = ingest.first_copies_table(spark, rig.output)
     written = set()
