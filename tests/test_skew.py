@@ -29,6 +29,8 @@ CHECKED = (
     "stuck_sensor_runs",
     "sky_condition_durations",
     "ingest_lag_profile",
+    "gate_culprit_cities",
+    "forecast_city_outlook",
     "learned_anomaly_scores",
     "topic_offset_gaps",
     "stream_topic_to_silver",
