@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def require(self) -> str:
@@ -33,7 +34,7 @@ class Location:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toString().rstrip("/")
 
     def holds_any(self, uris: Iterable[str]) -> bool:
@@ -43,20 +44,20 @@ class Location:
 
     def names(self) -> list[str]:
         """Return the sorted names directly inside this folder; a missing folder has none."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def touch(self) -> None:
         """Create an empty marker file."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.createNewFile(path)
 
     def move_to(self, target: Location) -> None:
         """Move this file or folder to `target`, which must not exist."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
+        system, path = self._resolved
+        _, destination = target._resolved
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
@@ -69,19 +70,21 @@ class Location:
         """
         folder = self / uuid.uuid4().hex
         yield folder
-        system, path = folder._resolve()
+        system, path = folder._resolved
         system.delete(path, True)
 
     @contextmanager
     def flag(self) -> Iterator[None]:
         """Create this marker file, and take it away again only if the block succeeds."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.createNewFile(path):
             raise FileExistsError(self.path)
         yield
         system.delete(path, False)
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
+        """Hadoop's file system and path, looked up once as each step is a call to the JVM."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
