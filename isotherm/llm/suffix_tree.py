@@ -314,7 +314,7 @@ def _compare_with_parents(
 
 def _by_state(sums: DataFrame, n_states: int) -> np.ndarray:
     """The columns after `state` as rows indexed by it, with zero for a state that has no sums."""
-    states, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    states, *columns = (column.to_numpy() for column in settle(sums).toArrow().columns)
     dense = np.zeros((len(columns), n_states))
     dense[:, states] = columns
     return dense
