@@ -72,12 +72,14 @@ def replace_with_surrogates(
 def _mentions(docs: DataFrame, given: Kind, kinds: Sequence[Kind]) -> DataFrame:
     """The distinct mentions of each document: its `key`, `kind`, `lead`, `rest` and `value`."""
     # A word that merely repeats the given name is no surname.
-    announced = rf"(?=[\p{{Lu}}п])(?:{TITLES} |(?=({given.pattern}) (?!\1\b)\p{{Lu}}))"
+    announced = rf"(?:{TITLES} |(?=({given.pattern}) (?!\1\b)\p{{Lu}}))"
     full_name = (
         rf"{announced}((?:(?:{given.pattern}) ){{0,3}}(?:\p{{Lu}}\. )?"
         rf"(?:\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?)"
     )
-    names = F.array_join(F.regexp_extract_all("text", F.lit(_whole_words(full_name)), 2), " ")
+    # Testing the first letter rules out most places for less than finding a word's start does.
+    full_names = F.lit(rf"(?=[\p{{Lu}}п]){_whole_words(full_name)}")
+    names = F.array_join(F.regexp_extract_all("text", full_names, 2), " ")
     patterned = F.lit(_whole_words(*(kind.pattern for kind in PATTERNED)))
     distinct = F.array_union(
         F.regexp_extract_all("text", patterned, 0), F.regexp_extract_all(names, F.lit(NAME_WORD), 0)
