@@ -80,14 +80,12 @@ def look_up(
 
 def _salts_of_hot_keys(rows: DataFrame, key: Column) -> Column:
     """A map from the hashes of the most frequent keys to the number of tasks that each fills."""
-    counts = settle(rows.groupBy(F.xxhash64(key).alias("hash")).count())
-    (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
-    per_task = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    hot = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return F.map_from_arrays(
-        F.lit([row["hash"] for row in hot]).cast("array<long>"),
-        F.lit([math.ceil(row["count"] / per_task) for row in hot]).cast("array<int>"),
-    )
+    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    top = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    per_task = top.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {hashed: math.ceil(n / per_task) for hashed, n in top.items() if n > max(per_task, 1)}
+    hashes, salts = F.lit(list(hot)), F.lit(list(hot.values()))
+    return F.map_from_arrays(hashes.cast("array<long>"), salts.cast("array<int>"))
 
 
 def with_sum_before(
