@@ -35,6 +35,9 @@ _SIGHTINGS = (
     "doc_id long, locator struct<file: string, row: long>, digest string, "
     "first_id long, colliding_text string"
 )
+# An open store reserves local disk and memory however little it holds. That pays only in a stream
+# that keeps running.
+_UNLOAD_STORES = "spark.sql.streaming.stateStore.unloadOnCommit"
 # One copy of an original's text is compared with about this many documents.
 _COMPARISONS_PER_COPY = 64
 
@@ -71,8 +74,8 @@ class CopyLedger:
             F.min("sighting").alias("original"), F.count("*").alias("copies")
         )
         schedule = Schedule(f"{self.folder}/state", every)
-        with preferring(self.spark, LARGE_STATE):
-            return schedule.for_each_batch(entries, self._record, "update")
+        with preferring(self.spark, {**LARGE_STATE, _UNLOAD_STORES: str(every is None)}):
+            return schedule.for_each_batch(entries, self._take_batch, "update", cache=False)
 
     def catch_up(self) -> CopyLedger:
         """Take in the files that have come since the last run."""
@@ -104,6 +107,11 @@ class CopyLedger:
             "locator",
         )
 
+    def _take_batch(self, entries: DataFrame, batch_id: int) -> None:
+        """Store the changed entries first, so that the state is visited once and not per use."""
+        with Location(self.spark, f"{self.folder}/changes").scratch() as changes:
+            self._record(settle(entries, changes.path), batch_id)
+
     def _record(self, entries: DataFrame, batch_id: int) -> None:
         """Store a sighting for each document of a batch. A replayed batch replaces its own."""
         by_digest = entries.where(F.isnotnull("digest"))
