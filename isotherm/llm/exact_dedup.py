@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.files import Location
-from isotherm.llm.steps import doc_id, look_up, settle
+from isotherm.llm.steps import doc_id, settle
 from isotherm.llm.words import text_bytes, text_or_empty
 from isotherm.operators.frames import empty_frame
+from isotherm.operators.lookup import look_up
 from isotherm.session import preferring
 from isotherm.sources.folders import watch_parquet
 from isotherm.streaming.runtime import LARGE_STATE, Schedule

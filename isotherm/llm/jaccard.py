@@ -32,9 +32,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from isotherm.llm.blocks import Blocks, contents, shard_count
 from isotherm.llm.countmin import CountMin
-from isotherm.llm.steps import doc_id, look_up, private_name, row_key, settle
+from isotherm.llm.steps import doc_id, row_key, settle
 from isotherm.llm.words import Words
 from isotherm.operators.components import component_roots
+from isotherm.operators.lookup import look_up, private_name
 
 GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 16

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.steps import doc_id, look_up, private_name, settle, with_sum_before
+from isotherm.llm.steps import doc_id, settle, with_sum_before
 from isotherm.llm.words import word_count
 from isotherm.operators.frames import join_on
+from isotherm.operators.lookup import look_up, private_name
 
 # The leading bits of a draw that choose the slot in which it is sorted.
 _SLOT_BITS = 12

@@ -12,10 +12,11 @@ from isotherm.llm.classifier import QualityModel, train_classifier
 from isotherm.llm.exact_dedup import CopyLedger
 from isotherm.llm.jaccard import link_near_copies
 from isotherm.llm.packing import pack_by_length
-from isotherm.llm.steps import doc_id, look_up
+from isotherm.llm.steps import doc_id
 from isotherm.llm.substrings import remove_repeated_passages
 from isotherm.llm.suffix_tree import train_suffix_tree
 from isotherm.llm.surrogates import replace_with_surrogates
+from isotherm.operators.lookup import look_up
 from isotherm.workspace import new_workspace
 
 QUALITY_THRESHOLD = 0.3

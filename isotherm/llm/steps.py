@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +12,6 @@ from isotherm.operators.sequences import earlier_rows
 from isotherm.session import preferring
 from isotherm.workspace import store
 
-BROADCAST_SETTING = "spark.isotherm.llm.broadcastBytes"
-
-_BROADCAST_BYTES = 16 * 1024 * 1024
-_MOST_HOT_KEYS = 1000
 _STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -34,11 +28,6 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def private_name() -> str:
-    """A name for a temporary column that cannot clash with the caller's."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` or its lambdas refer to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -53,41 +42,6 @@ def settle(frame: DataFrame, path: str | None = None) -> DataFrame:
         return store(frame, path)
 
 
-def look_up(
-    rows: DataFrame, key: Column, details: DataFrame, name: str, spread_by: Column | None = None
-) -> DataFrame:
-    """Add the struct `name`: the row of `details` whose column `key` equals `key`, or null.
-
-    `details` is read twice, so it should be cheap to compute. It is measured, and broadcast if it
-    is within `BROADCAST_SETTING`. Otherwise both sides are shuffled. Where many rows may share a
-    key, pass something that differs between them as `spread_by`, and such keys are salted.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    (size,) = details.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
-    packed = details.select(F.struct("*").alias(name))
-    their_key = F.col(name)["key"]
-    if size <= limit:
-        return rows.join(F.broadcast(packed), key.eqNullSafe(their_key), "left")
-    if spread_by is None:
-        return rows.join(packed, key.eqNullSafe(their_key), "left")
-
-    hot, salt = _salts_of_hot_keys(rows, key), private_name()
-    ours, theirs = (F.coalesce(hot[F.xxhash64(side)], F.lit(1)) for side in (key, their_key))
-    copies = packed.withColumn(salt, F.explode(F.sequence(F.lit(0), theirs - 1)))
-    same = key.eqNullSafe(their_key) & (F.pmod(F.xxhash64(spread_by), ours) == F.col(salt))
-    return rows.join(copies, same, "left").drop(salt)
-
-
-def _salts_of_hot_keys(rows: DataFrame, key: Column) -> Column:
-    """A map from the hashes of the most frequent keys to the number of tasks that each fills."""
-    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
-    top = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-    per_task = top.pop(None, 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {hashed: math.ceil(n / per_task) for hashed, n in top.items() if n > max(per_task, 1)}
-    hashes, salts = F.lit(list(hot)), F.lit(list(hot.values()))
-    return F.map_from_arrays(hashes.cast("array<long>"), salts.cast("array<int>"))
-
-
 def with_sum_before(
     rows: DataFrame, amount: Column, group: Column, slot: Column, order: Sequence[Column | str]
 ) -> DataFrame:

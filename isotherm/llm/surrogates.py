@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import entities
 from isotherm.llm.entities import NAME_WORD, PATTERNED, SURNAME, TITLES, Draw, Kind
-from isotherm.llm.steps import look_up, private_name, row_key, settle
+from isotherm.llm.steps import row_key, settle
 from isotherm.operators.frames import union_by_name
+from isotherm.operators.lookup import look_up, private_name
 
 _ATTEMPTS_PER_SLACK = 4
 _MOST_ATTEMPTS = 40

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from isotherm.llm import blocks
-from isotherm.llm.steps import BROADCAST_SETTING
+from isotherm.operators.lookup import BROADCAST_SETTING
 from isotherm.session import applying
 from tests.comparison import Data
 from tests.llm.corpora import open_corpus

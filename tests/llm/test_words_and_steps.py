@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from isotherm.llm import words as word_arrays
 from isotherm.llm.blocks import Blocks
 from isotherm.llm.countmin import CountMin
-from isotherm.llm.steps import look_up, with_sum_before
+from isotherm.llm.steps import with_sum_before
 from isotherm.llm.words import Words, chunks, word_count
+from isotherm.operators.lookup import look_up
 from isotherm.session import applying
 from tests.llm.corpora import frame_of, odd_documents, prose, words_of
 
