@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.lookup import look_up
 from isotherm.workspace import materialize
 
 
@@ -26,22 +27,24 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return links
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _with_least_root(links: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Add `least.root`: the least neighbour below the link's `end`, which many links may share."""
+    least = links.groupBy(F.col("node").alias("key")).agg(F.min("root").alias("root"))
+    return look_up(links, F.col(end), materialize(least), "least", spread_by=F.col(other_end))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that node's least neighbour."""
-    lower_ends = _least_roots(links).withColumnRenamed("node", "root")
-    moved = links.join(lower_ends, "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    moved = _with_least_root(links, "root", "node")
+    return moved.select("node", F.coalesce("least.root", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of those neighbours."""
-    upper_end = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(_least_roots(links), "node")
-    return moved.select(upper_end.alias("node"), F.col("least").alias("root")).distinct()
+    least = F.col("least.root")
+    upper_end = F.when(F.col("root") == least, F.col("node")).otherwise(F.col("root"))
+    moved = _with_least_root(links, "node", "root")
+    return moved.select(upper_end.alias("node"), least.alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
