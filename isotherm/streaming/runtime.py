@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from isotherm.files import Location
 from isotherm.operators.frames import empty_frame
 from isotherm.session import applying, preferring
 from isotherm.sinks.table import Table
@@ -26,6 +27,14 @@ LARGE_STATE = {
 # Spark turns this off for a stateful stream, and every task would then write a file to every
 # folder. A batch's stateful part is already planned when its handler starts, so it is safe there.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# On a mounted file system a plain rename is atomic. Spark's default way starts several processes
+# for each one there, to look for symbolic links, and every state store renames in every batch.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -39,16 +48,18 @@ class Schedule:
     checkpoint: str
     every: str | None = "1 minute"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start `writer` with this checkpoint and trigger."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        mounted = Location(spark, self.checkpoint).qualified().startswith("file:")
+        with preferring(spark, {**_partition_count(spark), **(_PLAIN_RENAMES if mounted else {})}):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def append_to(self, rows: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
         """Append the stream to `table`, exactly once."""
         spark = rows.sparkSession
-        with preferring(spark, {**table.write_settings, **_partition_count(spark)}):
-            return self.start(table.stream_writer(rows, stateful))
+        with preferring(spark, table.write_settings):
+            return self.start(spark, table.stream_writer(rows, stateful))
 
     def for_each_batch(
         self,
@@ -71,8 +82,8 @@ class Schedule:
             finally:
                 batch.unpersist()
 
-        with preferring(rows.sparkSession, _partition_count(rows.sparkSession)):
-            return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_batch)
+        return self.start(rows.sparkSession, writer)
 
     def upsert_into(self, rows: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregate by storing the groups a batch changed."""
