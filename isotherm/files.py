@@ -54,6 +54,11 @@ class Location:
         system, path = self._resolved
         system.createNewFile(path)
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        system, path = self._resolved
+        system.mkdirs(path)
+
     def move_to(self, target: Location) -> None:
         """Move this file or folder to `target`, which must not exist."""
         system, path = self._resolved

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -65,16 +66,16 @@ def compact(
     """Leave at most one file per started `min_file_bytes` in each partition.
 
     The newest `open_partitions`, which are still being written, are left alone, as are those that
-    are compact already.
+    are compact already. Where a partition has a folder per city, each folder's files are merged.
     """
-    if "city" in table.folder_columns or (table.location / "_spark_metadata").exists():
-        raise ValueError(
-            f"{table.path} has a folder per city or belongs to a stream's file sink, "
-            "so it cannot be compacted in place; seal its days, or migrate it with unify_layouts"
-        )
+    if table.owned_by_stream:
+        raise ValueError(f"{table.path} belongs to a stream's file sink; seal its days instead")
     table.resume()
     before = after = partition_files(table)
     closed = list(before)[: max(len(before) - open_partitions, 0)]
+    if table.folder_columns != table.partition_by:
+        _merge_within_folders(table, closed, min_file_bytes)
+        return Compaction(closed, before, partition_files(table))
     # Merged rows compress better than they did apart, so a first pass may still leave too many
     # files. Aiming at twice the least size makes every pass reduce their number.
     while wanted := {
@@ -112,14 +113,32 @@ def _by_partition(table: Table, numbers: dict[str, int]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")[table.partition_name()]
 
 
-def _rewrite(table: Table, files_wanted: dict[str, int]) -> None:
-    old = table.scan().where(table.partition_name().isin(list(files_wanted)))
-    expected = fingerprint(conform(old, table.schema))
-
-    def same_rows(rewritten: DataFrame) -> None:
-        if fingerprint(rewritten) != expected:
+def _same_rows_as(old: DataFrame, table: Table) -> Callable[[DataFrame], None]:
+    def check(rewritten: DataFrame) -> None:
+        if fingerprint(rewritten) != fingerprint(conform(old, table.schema)):
             raise RowsChanged(f"compacting {table.path} would change its rows")
 
+    return check
+
+
+def _merge_within_folders(table: Table, closed: list[str], min_file_bytes: int) -> None:
+    """Rewrite those of the `closed` partitions in which some folder has too many files."""
+    if not closed:
+        return
+    files = table.spark.read.load(table.path, "binaryFile")
+    folders = (
+        conform(files, f"{table.schema}, path string, length bigint")
+        .groupBy(*table.partition_by, F.regexp_replace("path", "/[^/]*$", ""))
+        .agg((F.count("*") > F.ceil(F.sum("length") / min_file_bytes)).alias("crowded"))
+    )
+    if due := sorted(set(table.partitions_of(folders.where("crowded"))) & set(closed)):
+        old = table.read_partitions(due)
+        table.rewrite(table.clustered(old), _same_rows_as(old, table))
+        log.info("compacted %d partitions of %s", len(due), table.path)
+
+
+def _rewrite(table: Table, files_wanted: dict[str, int]) -> None:
+    old = table.scan().where(table.partition_name().isin(list(files_wanted)))
     # Rows are dealt out by where they lie, not by their values: copies spread evenly, and a task
     # that is run again deals the same way.
     stretch = F.floor(F.col("_metadata.row_index") / _ROWS_MOVED_TOGETHER)
@@ -128,4 +147,4 @@ def _rewrite(table: Table, files_wanted: dict[str, int]) -> None:
     first_files = dict(zip(files_wanted, accumulate(files_wanted.values(), initial=0)))
     number = _by_partition(table, first_files) + F.pmod(origin, _by_partition(table, files_wanted))
     by_file = old.repartitionById(sum(files_wanted.values()), number.cast("int"))
-    table.rewrite(conform(by_file, table.schema), same_rows)
+    table.rewrite(conform(by_file, table.schema), _same_rows_as(old, table))

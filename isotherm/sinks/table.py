@@ -1,11 +1,15 @@
 """A Parquet folder with a declared schema, and the ways in which jobs write to it.
 
 Every write but `append` can be repeated after a failure. A partition takes one writer at a time.
+Rows that replace others are written beside the table and then swapped in by renaming, so a write
+that fails leaves the table as it was. What was swapped out is kept under `_replaced`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +18,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.files import Location
 from isotherm.operators.frames import conform, empty_frame, join_on
-from isotherm.session import applying, preferring
+from isotherm.session import preferring
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _REWRITES, _PUBLISHING, _RESUMED = "_rewrites", "_PUBLISHING", "_RESUMED"
+_WHOLE, _CLEARED, _REPLACED, _NOTES = "_WHOLE", "_CLEARED", "_replaced", "_notes"
 _FEW_PARTITIONS = 100
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -27,8 +32,6 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # With a folder per city, bytes say nothing about a task's work, so tasks are not merged by them.
 _CITY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-# One task per file, so that a copy has as many files as its source.
-_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
 
 
 class RowsChanged(RuntimeError):
@@ -57,12 +60,20 @@ class Table:
         stored = spark.read.parquet(path, mergeSchema=True)
         some_file = stored.inputFiles()[0]
         levels = tuple(name for name in stored.columns if f"/{name}=" in some_file)
+        if levels[-1:] == ("city",):
+            named = stored.withColumn("city", F.col("city").cast("string")).drop("exact_city")
+            return CityTable(spark, path, named.schema.toDDL(), levels[:-1])
         return cls(spark, path, stored.schema.toDDL(), levels)
 
     @property
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def notes(self) -> Location:
+        """A folder for markers that outlive any replacement of the rows."""
+        return self.location / _NOTES
+
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
         if not self.location.exists():
@@ -123,19 +134,34 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from its folder."""
-        if self.location.exists() and self.location.holds_any(rows.inputFiles()):
+        if not self.location.exists():
+            self.overwrite(rows)
+        elif self.location.holds_any(rows.inputFiles()):
             raise ValueError(f"replacing {self.path} would destroy the job's own input")
-        self._write(self._clustered(rows), "overwrite", "static")
+        else:
+            self.resume()
+            with self._swapping(self.clustered(rows)) as folder:
+                (folder / _WHOLE).touch()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """`replace` in place, for a table whose old rows nobody needs if the write fails."""
+        self._write(self.clustered(rows), "overwrite", "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Like `replace`, but partitions in which no row belongs keep their files."""
+    def replace_partitions(self, rows: DataFrame, also: Sequence[str] = ()) -> None:
+        """Replace the partitions in which `rows` belong; those named in `also` go if they get none.
+
+        With `also`, the rows may be computed from the table itself.
+        """
         self.resume()
-        self._write(self._clustered(rows), "overwrite", "dynamic")
+        if also:
+            self.rewrite(self.clustered(rows), also=also)
+        else:
+            self._write(self.clustered(rows), "overwrite", "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. Unlike the other writes, doing this twice stores them twice."""
         self.resume()
-        self._write(self._clustered(rows), "append")
+        self._write(self.clustered(rows), "append")
 
     def append_missing(
         self, rows: DataFrame, keys: Sequence[str], growing: str | None = None
@@ -160,7 +186,7 @@ class Table:
             self.replace_partitions(rows)
         else:
             kept = join_on(stored, rows.select(*keys), keys, "left_anti")
-            self.rewrite(self._clustered(kept.unionByName(conform(rows, self.schema))))
+            self.rewrite(self.clustered(kept.unionByName(conform(rows, self.schema))))
 
     def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the partitions of `rows` without the stored rows that have one of their keys."""
@@ -169,52 +195,71 @@ class Table:
         if not touched:
             return
         kept = join_on(self.read_partitions(touched), rows.select(*keys), keys, "left_anti")
-        emptied = set(touched) - set(self.partitions_of(kept))
-        self.rewrite(self._clustered(kept))
-        # An overwrite by partition passes over those that get no row.
-        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        for name in emptied:
-            nothing.write.mode("overwrite").parquet((self.location / name).path)
-
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        self.replace_partitions(kept, also=touched)
+
+    def remove_where(self, condition: Column) -> None:
+        """Rewrite only the partitions that have rows for which `condition` holds, without those."""
+        self.resume()
+        if touched := self.partitions_of(self.read().where(condition)):
+            kept = self.read_partitions(touched).where(~condition.eqNullSafe(True))
+            self.replace_partitions(kept, also=touched)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        also: Sequence[str] = (),
+    ) -> None:
         """Replace partitions by `rows` that were computed from those same partitions.
 
-        An overwrite that stops halfway would lose the only copy of its input. So the rows are first
-        stored aside, one file per task and partition, where `check` may reject them by raising. If
-        the overwrite from that copy is then interrupted, `resume` finishes it.
+        The rows are stored aside, one file per task and partition, where `check` may reject them by
+        raising. If swapping them in is then interrupted, `resume` finishes it.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to rewrite")
-        with (self.location / _REWRITES).scratch() as folder:
-            staged = replace(self, path=folder.path)
-            staged._write(rows, "errorifexists")
+        with self._swapping(rows) as folder:
+            staged = self._staged(folder)
             if check:
                 check(staged.read())
-            with (folder / _PUBLISHING).flag():
-                self._publish(staged)
+            for name in also:
+                (staged.location / name).make_folder()
 
     def resume(self) -> None:
-        """Finish a `rewrite` that was interrupted after it had begun to replace partitions."""
+        """Finish a swap that was interrupted after it had begun to change the table."""
         rewrites = self.location / _REWRITES
         for name in rewrites.names():
             folder = rewrites / name
             if (folder / _PUBLISHING).exists() and not (folder / _RESUMED).exists():
-                self._publish(replace(self, path=folder.path))
+                self._publish(folder)
                 (folder / _RESUMED).touch()
 
-    def stream_writer(self, rows: DataFrame, stateful: bool = False) -> DataStreamWriter:
-        """Spark's exactly-once file sink: readers see a micro-batch whole or not at all.
-
-        Spark does not split a large folder in a `stateful` stream, so its rows stay where they are.
-        """
+    def stored_partitions(self) -> list[str]:
+        """The names of the partitions that have a folder."""
+        names = [""]
+        for column in self.partition_by:
+            names = [
+                f"{parent}/{name}".lstrip("/")
+                for parent in names
+                for name in (self.location / parent).names()
+                if name.startswith(f"{column}=")
+            ]
+        return names
+
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """Spark's exactly-once file sink: readers see a micro-batch whole or not at all."""
         return (
-            self._as_stored(conform(rows, self.schema) if stateful else self._clustered(rows))
+            self._as_stored(self.clustered(rows))
             .writeStream.format("parquet")
             .outputMode("append")
             .partitionBy(*self.folder_columns)
             .option("path", self.path)
         )
 
+    @property
+    def owned_by_stream(self) -> bool:
+        """Whether a file sink keeps a log of the table's files, so that no other job may write."""
+        return (self.location / "_spark_metadata").exists()
+
     @property
     def folder_columns(self) -> tuple[str, ...]:
         """The columns after which the levels of folders are named."""
@@ -232,13 +277,36 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together. Rebalancing splits a large folder over many tasks."""
         return conform(rows, self.schema).hint("rebalance", *self.folder_columns)
 
-    def _publish(self, staged: Table) -> None:
-        with applying(self.spark, _WHOLE_FILES):
-            self._write(staged.read(), "overwrite", "dynamic")
+    def _staged(self, folder: Location) -> Table:
+        return replace(self, path=(folder / "rows").path)
+
+    @contextmanager
+    def _swapping(self, rows: DataFrame) -> Iterator[Location]:
+        """Store `rows` in a folder beside the table, and swap them in if the block succeeds."""
+        with (self.location / _REWRITES).scratch() as folder:
+            self._staged(folder)._write(rows, "errorifexists")
+            yield folder
+            with (folder / _PUBLISHING).flag():
+                self._publish(folder)
+
+    def _publish(self, folder: Location) -> None:
+        """Rename what is staged into the table. Wherever this stops, it can be called again."""
+        staged, whole = self._staged(folder), (folder / _WHOLE).exists()
+        names = staged.location.names() if whole else staged.stored_partitions()
+        replaced = self.location / _REPLACED / uuid.uuid4().hex
+        if whole and not (folder / _CLEARED).exists():
+            for name in set(self.location.names()) - {*names, _REWRITES, _REPLACED, _NOTES}:
+                (self.location / name).move_to(replaced / name)
+            (folder / _CLEARED).touch()
+        for name in names:
+            if (self.location / name).exists():
+                (self.location / name).move_to(replaced / name)
+            if whole or (staged.location / name).names():
+                (staged.location / name).move_to(self.location / name)
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         stored = self._as_stored(rows)
@@ -250,7 +318,7 @@ class Table:
 
 
 class CityTable(Table):
-    """An append-only table with a folder per city inside each partition.
+    """A table with a folder per city inside each partition.
 
     Names come from outside, and one that no file system takes must not stop a job. Such a name gets
     its digest as folder name; the files always hold the name itself.

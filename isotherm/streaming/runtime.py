@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +14,6 @@ from isotherm.operators.frames import empty_frame
 from isotherm.session import applying, preferring
 from isotherm.sinks.table import Table
 
-log = logging.getLogger(__name__)
-
 # State that grows with the data is kept off the heap, and only its changes are checkpointed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,11 +52,11 @@ class Schedule:
         with preferring(spark, {**_partition_count(spark), **(_PLAIN_RENAMES if mounted else {})}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def append_to(self, rows: DataFrame, table: Table, stateful: bool = False) -> StreamingQuery:
+    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append the stream to `table`, exactly once."""
         spark = rows.sparkSession
         with preferring(spark, table.write_settings):
-            return self.start(spark, table.stream_writer(rows, stateful))
+            return self.start(spark, table.stream_writer(rows))
 
     def for_each_batch(
         self,
@@ -108,11 +105,8 @@ def append_batch(rows: DataFrame, batch_id: int, table: Table) -> None:
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait until the stream stops, and warn if a watermark dropped rows in its recent batches."""
+    """Wait until the stream stops, and raise its error if it has failed."""
     query.awaitTermination()
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        log.warning("%d rows came further out of order than the stream allows for", dropped)
 
 
 @dataclass(frozen=True)
@@ -144,7 +138,7 @@ class CarriedRows:
     def save(self, rows: DataFrame, batch_id: int) -> None:
         """Store `rows` for the next batch, and then mark them as complete."""
         slot = self._slot(batch_id)
-        slot.replace(rows)
+        slot.overwrite(rows)
         (slot.location / f"{self._SAVED_BY}{batch_id}").touch()
 
     def _slot(self, batch_id: int) -> Table:

@@ -8,7 +8,7 @@ from isotherm import schemas
 from isotherm.files import Location
 from isotherm.operators.frames import fingerprint
 from isotherm.plans import silver as plans
-from isotherm.plans.compaction import compact
+from isotherm.plans.compaction import compact, compaction_report
 from isotherm.session import applying
 from isotherm.sinks import lake
 from isotherm.sinks.sealing import SealedSilver
@@ -106,11 +106,29 @@ def test_a_rewrite_that_lost_rows_does_not_replace_the_old_files(appended, monke
     assert data_files(appended.path) == files
 
 
-def test_a_table_with_city_folders_is_not_compacted_in_place(spark, tmp_path):
-    with pytest.raises(ValueError, match="folder per city"):
+def test_closed_days_are_compacted_within_their_city_folders(spark, tmp_path):
+    table = lake.batch_silver(spark, str(tmp_path))
+    rows = [silver_row(city, at(days=day)) for city in ("09", "9") for day in range(2)]
+    for _ in range(2):
+        table.append(frame(spark, schemas.BATCH_SILVER, rows))
+    before = fingerprint(table.read())
+
+    assert files_per_day(compact(Table.discover(spark, table.path))) == [2, 4]
+    assert fingerprint(table.read()) == before and table.read_city("09").count() == 4
+
+
+def test_the_table_of_a_file_sink_is_not_compacted_in_place(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="file sink"):
         compact(lake.stream_silver(spark, str(tmp_path)))
 
 
+def test_the_compaction_report_tells_rows_and_files_by_day(appended):
+    report = compaction_report(appended, compact(appended))
+    columns = "day", "row_count", "cities", "compacted", "files_before", "files_after"
+    assert values(report, *columns) == [(4, 3000, 1, True, 6, 1), (5, 3000, 1, False, 6, 6)]
+
+
 def test_sealed_days_are_read_from_their_copy_and_open_days_from_the_stream(spark, tmp_path):
     table = SealedSilver(lake.stream_silver(spark, str(tmp_path)))
     rows = [silver_row(city, at(days=day)) for day in range(3) for city in ("09", "B", "B", None)]
