@@ -39,6 +39,9 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest one on, passing over lost offsets."""
 
+    def backlog(self) -> dict[int, int] | None:
+        """The number of records that each partition holds now, if that is cheap to tell."""
+
     def publish(self, messages: DataFrame) -> None:
         """Append one keyless record per message."""
 
@@ -81,6 +84,9 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options()))
 
+    def backlog(self) -> None:
+        """Not needed here: every partition that has unread records gets a share of each batch."""
+
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.save(format="kafka", mode="append", **self.write_options())
 
@@ -128,6 +134,9 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return watch_parquet(self.spark, self.path, TOPIC_RECORDS, **self.options)
 
+    def backlog(self) -> dict[int, int]:
+        return dict(self.read().groupBy("partition_id").count().collect())
+
     def publish(self, messages: DataFrame) -> None:
         """Each writing task opens its own partition, so positions are unique without a sort."""
         (free,) = self.read().agg(F.zeroifnull(F.max("partition_id") + 1)).first()

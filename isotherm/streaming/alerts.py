@@ -8,53 +8,114 @@ parallel over the hours of a batch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, period_number
+from isotherm.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    date_of,
+    period_number,
+    plus_seconds,
+)
 from isotherm.operators.documents import accepted_events
-from isotherm.operators.frames import having, union_by_name
+from isotherm.operators.frames import conform, having, union_by_name
 from isotherm.operators.quality import DEFAULT_RULES
 from isotherm.operators.sequences import with_max_before
-from isotherm.schemas import OBSERVATION_KEY, SEND_ORDER
+from isotherm.schemas import OBSERVATION_KEY, RECORD_POSITION, SEND_ORDER
 from isotherm.sinks.table import Table
-from isotherm.streaming.runtime import CarriedRows, Schedule, append_batch
+from isotherm.sources.topic import Topic
+from isotherm.streaming.runtime import CarriedRows, Schedule
 from isotherm.workspace import materialize
 
 FROST, THAW = "frost", "thaw"
 
 _TIME = "actual_weather_time"
-_STATE = f"city string, {_TIME} timestamp_ntz, alert string"
-_ALERTS = f"{_STATE}, sent_at timestamp_ntz, temperature double, sent_date date, batch_id bigint"
+_ALERT = f"city string, {_TIME} timestamp_ntz, alert string"
+_STATE = f"{_ALERT}, last_sent timestamp_ntz"
+_ALERTS = f"{_ALERT}, sent_at timestamp_ntz, temperature double, sent_date date"
+_EVENTS = (
+    f"city string, {_TIME} timestamp_ntz, temperature double, sent_at timestamp_ntz, "
+    f"{RECORD_POSITION}"
+)
+_PARTITIONS = "partition_id bigint, records bigint, sent_at timestamp_ntz, active boolean"
+
+
+class EventTooLate(RuntimeError):
+    """An event came after later ones of its city had been judged, so the alerts could be wrong."""
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
-    """Frost and thaw alerts, by date of sending and the batch that raised them."""
-    return Table(spark, path, _ALERTS, ("sent_date", "batch_id"))
+    """Frost and thaw alerts, by date of sending."""
+    return Table(spark, path, _ALERTS, ("sent_date",))
 
 
 @dataclass(frozen=True)
 class FrostWatch:
-    """Appends to `alerts` when a city falls to `freezes_at` °C, and when it regains `thaws_at`."""
+    """Appends to `alerts` when a city falls to `freezes_at` °C, and when it regains `thaws_at`.
+
+    An alert cannot be taken back. So an event is held until every topic partition that is
+    delivering, or has a backlog, is `grace_seconds` past it. One that still comes too late fails
+    the stream rather than being passed over. A single run that has read all there is holds nothing.
+    """
 
     alerts: Table
     schedule: Schedule
     freezes_at: float = 0.0
     thaws_at: float = 2.0
+    grace_seconds: int = 900
 
-    def start(self, records: DataFrame) -> StreamingQuery:
+    def start(self, topic: Topic) -> StreamingQuery:
         """Watch the events that have a city, a plausible temperature and a credible time."""
-        credible = DEFAULT_RULES.in_range() & (F.col(_TIME) <= F.col("sent_at"))
-        events = having(accepted_events(records), "city").where(credible)
-        return self.schedule.for_each_batch(
-            events.select(*OBSERVATION_KEY, *SEND_ORDER, "temperature"), self.take_batch
-        )
+        take_batch = partial(self._take_batch, topic.backlog())
+        return self.schedule.for_each_batch(topic.stream(), take_batch)
+
+    def _carried(self, name: str, schema: str) -> CarriedRows:
+        return CarriedRows(self.alerts.spark, f"{self.schedule.checkpoint}/{name}", schema)
 
-    def take_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Append the batch's alerts, and save each city's newest time and the alert in force."""
-        state = CarriedRows(self.alerts.spark, f"{self.schedule.checkpoint}/cities", _STATE)
+    def _take_batch(self, backlog: dict[int, int] | None, batch: DataFrame, batch_id: int) -> None:
+        held = self._carried("held", _EVENTS)
+        credible = DEFAULT_RULES.in_range() & (F.col(_TIME) <= F.col("sent_at"))
+        arrivals = conform(having(accepted_events(batch), "city").where(credible), _EVENTS)
+        events = materialize(arrivals.union(held.before(batch_id)))
+        due = self._is_due(backlog, batch, batch_id)
+        self._judge(events.where(due), batch_id)
+        held.save(events.where(~due), batch_id)
+
+    def _is_due(self, backlog: dict[int, int] | None, batch: DataFrame, batch_id: int) -> Column:
+        """Record how far each partition has come, and tell which events all of them have passed."""
+        progress = self._carried("partitions", _PARTITIONS)
+        new = batch.selectExpr("partition_id", "1 AS records", "sent_at", "true AS active")
+        known = progress.before(batch_id).withColumn("active", F.lit(False))
+        totals = F.sum("records"), F.max("sent_at"), F.max("active")
+        merged = known.union(new).groupBy("partition_id").agg(*totals)
+        progress.save(merged.toDF(*known.columns), batch_id)
+
+        reached = {row.partition_id: row for row in progress.before(batch_id + 1).collect()}
+        if any(partition not in reached for partition in backlog or ()):
+            return F.lit(False)
+        behind = [reached[p] for p, size in (backlog or {}).items() if reached[p].records < size]
+        if backlog is not None and not behind and self.schedule.every is None:
+            return F.lit(True)
+        awaited = [row.sent_at for row in reached.values() if row.active or row in behind]
+        if not awaited:
+            return F.lit(False)
+        slowest = F.lit(min(awaited).isoformat()).cast("timestamp_ntz")
+        return F.col("sent_at") < plus_seconds(slowest, -self.grace_seconds)
+
+    def _judge(self, events: DataFrame, batch_id: int) -> None:
+        """Append the events' alerts, and save each city's newest times and the alert in force."""
+        state = self._carried("cities", _STATE)
+        earliest = events.groupBy("city").agg(F.min("sent_at").alias("sent_at"))
+        overtaken = earliest.join(state.before(batch_id), "city").where("sent_at < last_sent")
+        if late := overtaken.first():
+            raise EventTooLate(
+                f"{late.city}: an event sent at {late.sent_at} came after one of {late.last_sent}; "
+                "start afresh with a longer grace"
+            )
         temperature = F.col("temperature")
         calls_for = F.when(temperature <= self.freezes_at, FROST).when(
             temperature >= self.thaws_at, THAW
@@ -69,9 +130,13 @@ class FrostWatch:
         newer = materialize(_ever_newer(union_by_name(first_copies, state.before(batch_id))))
 
         raised = having(_changes(having(newer, "alert")), "sent_at")
-        append_batch(raised.withColumn("sent_date", date_of("sent_at")), batch_id, self.alerts)
-        in_force = F.max_by("alert", F.when(F.isnotnull("alert"), F.col(_TIME)))
-        cities = newer.groupBy("city").agg(F.max(_TIME).alias(_TIME), in_force.alias("alert"))
+        dated = materialize(raised.withColumn("sent_date", date_of("sent_at")))
+        self.alerts.append_missing(dated, OBSERVATION_KEY)
+        cities = newer.groupBy("city").agg(
+            F.max(_TIME).alias(_TIME),
+            F.max_by("alert", F.when(F.isnotnull("alert"), F.col(_TIME))).alias("alert"),
+            F.max(F.coalesce("sent_at", "last_sent")).alias("last_sent"),
+        )
         state.save(cities, batch_id)
 
 

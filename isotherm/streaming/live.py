@@ -23,7 +23,6 @@ _CONDITIONS = (
     "city string, actual_weather_time timestamp_ntz, sent_at timestamp_ntz, temperature double, "
     "humidity int, current_sky string, events bigint, bucket int"
 )
-_CONDITION_BUCKETS = 16
 _VERSIONS = f"{OBSERVATION}, ingested_at timestamp_ntz, report_hour timestamp_ntz"
 _COUNTRY_WINDOWS = (
     "country string, window_start timestamp_ntz, window_end timestamp_ntz, events bigint, "
@@ -36,10 +35,13 @@ def conditions_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _CONDITIONS, ("bucket",), ("city",))
 
 
-def start_conditions(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def start_conditions(
+    records: DataFrame, table: Table, schedule: Schedule, buckets: int = 16
+) -> StreamingQuery:
     """Keep each city's newest observation, in whatever order events arrive.
 
     An event timed after it was sent has a wrong clock, and would hide every true one until then.
+    A batch rewrites the `buckets` of its cities, whose number must not change for a table.
     """
     events = having(accepted_events(records), "city")
     newest = keep_greatest(
@@ -48,7 +50,7 @@ def start_conditions(records: DataFrame, table: Table, schedule: Schedule) -> St
         ["actual_weather_time", *SEND_ORDER, *MEASURED_VALUES],
         F.count("*").alias("events"),
     )
-    bucket = F.pmod(F.xxhash64("city"), F.lit(_CONDITION_BUCKETS))
+    bucket = F.pmod(F.xxhash64("city"), F.lit(buckets))
     rows = newest.withColumnRenamed("sky_condition", "current_sky").withColumn("bucket", bucket)
     with preferring(records.sparkSession, LARGE_STATE):
         return schedule.upsert_into(rows, table, ["city"])
@@ -87,13 +89,13 @@ def start_country_windows(
     table: Table,
     schedule: Schedule,
     lateness_seconds: int = 7200,
-    disorder_seconds: int = 3600,
 ) -> StreamingQuery:
     """Keep each country's temperature over an hour that slides by a quarter.
 
     An event sent more than `lateness_seconds` after it was observed is left out, and counted in
     `late_events` of the windows in which it was sent. Judging by send time makes the result
-    independent of batches, provided records are out of send order by at most `disorder_seconds`.
+    independent of batches. No window is ever closed, so a lagging topic partition loses nothing;
+    the state grows by 96 rows per country and day.
     """
     observed, sent = F.col("actual_weather_time"), F.col("sent_at")
     events = accepted_events(records).where(DEFAULT_RULES.in_range() & (observed <= sent))
@@ -105,7 +107,6 @@ def start_country_windows(
             to_instant(F.when(late, sent).otherwise(observed)).alias("time"),
             F.when(~late, F.col("temperature")).alias("temperature"),
         )
-        .withWatermark("time", f"{lateness_seconds + disorder_seconds} seconds")
         .groupBy("country", F.window("time", "1 hour", "15 minutes"))
         .agg(
             F.count("temperature").alias("events"),

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.files import Location
-from isotherm.functions.clock import (
-    date_of,
-    period_start,
-    plus_seconds,
-    time_of_day_text,
-    to_instant,
-)
+from isotherm.functions.clock import date_of, period_start, plus_seconds, time_of_day_text
 from isotherm.operators.documents import (
     accepted_events,
     is_accepted,
@@ -21,7 +14,7 @@ from isotherm.operators.documents import (
     value_bytes,
     with_document,
 )
-from isotherm.operators.frames import conform, having
+from isotherm.operators.frames import having
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.schemas import RECORD_KEY, RECORD_POSITION
 from isotherm.session import preferring
@@ -46,11 +39,6 @@ _HEALTH = (
 )
 _SESSIONS = "city string, first_sent timestamp_ntz, last_sent timestamp_ntz, events bigint"
 
-# Each task merges its share of a city's events into sessions before the shuffle.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def log_table(spark: SparkSession, path: str) -> Table:
     """One readable line per record, by date of sending."""
@@ -77,12 +65,6 @@ def start_log(records: DataFrame, table: Table, schedule: Schedule) -> Streaming
     return schedule.append_to(log_lines(records), table)
 
 
-def start_console_log(records: DataFrame, schedule: Schedule, lines: int = 1000) -> StreamingQuery:
-    """Print up to `lines` of each batch, for a person to watch. `start_log` keeps them all."""
-    writer = log_lines(records).select("line").writeStream.format("console")
-    return schedule.start(writer.options(numRows=lines, truncate=False))
-
-
 def health_table(spark: SparkSession, path: str) -> Table:
     """The stored `health_counters`, by date of sending."""
     return Table(spark, path, _HEALTH, ("sent_date",))
@@ -117,44 +99,51 @@ def start_health(records: DataFrame, table: Table, schedule: Schedule) -> Stream
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
-    """The sessions that have ended, by the date of their last event."""
-    return Table(spark, path, f"{_SESSIONS}, end_date date", ("end_date",))
+    """The pieces from which `all_sessions` joins the sessions, by the date of their period."""
+    return Table(spark, path, f"{_SESSIONS}, period timestamp_ntz, sent_date date", ("sent_date",))
 
 
 def start_sessions(
     records: DataFrame,
-    closed: Table,
+    pieces: Table,
     schedule: Schedule,
     pause_minutes: int = SESSION_PAUSE_MINUTES,
-    disorder: str = "1 hour",
 ) -> StreamingQuery:
-    """Append each city's unbroken period of delivery to `closed` once a pause has ended it.
+    """Keep each city's first and last event in every clock period of `pause_minutes`.
 
-    Records may be out of send order by up to `disorder`. Only open sessions are kept as state.
+    No longer pause fits into such a period, so its events belong to one session. A record may thus
+    come in any order and however late, and can even join two sessions that had seemed apart.
     """
-    events = having(accepted_events(records), "city").withColumn("sent", to_instant("sent_at"))
-    sessions = (
-        events.withWatermark("sent", disorder)
-        .groupBy("city", F.session_window("sent", f"{pause_minutes} minutes"))
+    events = having(accepted_events(records), "city")
+    summaries = (
+        events.withColumn("period", period_start("sent_at", f"{pause_minutes} minutes"))
+        .groupBy("city", "period")
         .agg(
             F.min("sent_at").alias("first_sent"),
             F.max("sent_at").alias("last_sent"),
             F.count("*").alias("events"),
         )
-        .withColumn("end_date", date_of("last_sent"))
+        .withColumn("sent_date", date_of("period"))
     )
-    with preferring(records.sparkSession, {**LARGE_STATE, **_MERGE_SESSIONS_EARLY}):
-        return schedule.append_to(sessions, closed, stateful=True)
+    with preferring(records.sparkSession, LARGE_STATE):
+        return schedule.upsert_into(summaries, pieces, ("city", "period"))
 
 
-def all_sessions(
-    closed: Table, schedule: Schedule, pause_minutes: int = SESSION_PAUSE_MINUTES
-) -> DataFrame:
-    """The closed sessions and those in the stream's saved state, with whether each has `ended`."""
-    spark = closed.spark
-    sessions = conform(closed.read(), _SESSIONS)
-    if (Location(spark, schedule.checkpoint) / "commits").names():
-        state = spark.read.format("statestore").load(schedule.checkpoint)
-        sessions = sessions.union(state.select("key.city", "value.min", "value.max", "value.count"))
-    newest = sessions.agg(F.max("last_sent")).scalar()
+def all_sessions(pieces: Table, pause_minutes: int = SESSION_PAUSE_MINUTES) -> DataFrame:
+    """Each city's unbroken periods of delivery so far, with whether each has `ended`."""
+    by_period = Window.partitionBy("city").orderBy("period")
+    deadline = plus_seconds(F.lag("last_sent").over(by_period), 60 * pause_minutes)
+    sessions = (
+        pieces.read()
+        .withColumn("after_pause", F.col("first_sent") > deadline)
+        .withColumn("session", F.count_if("after_pause").over(by_period))
+        .groupBy("city", "session")
+        .agg(
+            F.min("first_sent").alias("first_sent"),
+            F.max("last_sent").alias("last_sent"),
+            F.sum("events").alias("events"),
+        )
+        .drop("session")
+    )
+    newest = pieces.read().agg(F.max("last_sent")).scalar()
     return sessions.withColumn("ended", newest > plus_seconds("last_sent", 60 * pause_minutes))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.functions.clock import date_of
 from isotherm.operators.cities import with_city_details
 from isotherm.operators.documents import accepted_events
 from isotherm.operators.quality import DEFAULT_RULES

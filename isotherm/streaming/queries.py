@@ -166,9 +166,9 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     whether the rest of the topic has moved on further than that.
     """
     root, schedule = _new_run(spark, "feed-sessions")
-    closed = monitoring.session_table(spark, f"{root}/sessions")
-    run_to_end(monitoring.start_sessions(_records(spark, data_dir), closed, schedule))
-    return monitoring.all_sessions(closed, schedule)
+    pieces = monitoring.session_table(spark, f"{root}/sessions")
+    run_to_end(monitoring.start_sessions(_records(spark, data_dir), pieces, schedule))
+    return monitoring.all_sessions(pieces)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, schedule = _new_run(spark, "frost-alerts")
     table = alerts.alert_table(spark, f"{root}/alerts")
-    run_to_end(alerts.FrostWatch(table, schedule).start(_records(spark, data_dir)))
+    run_to_end(alerts.FrostWatch(table, schedule).start(Dataset(spark, data_dir).topic()))
     return table.read().drop(*table.partition_by)
 
 

@@ -244,14 +244,14 @@ def test_a_stateful_stream_does_not_write_a_file_per_task(spark, rig):
     assert len(data_files(rig.output)) == 1
 
 
-def test_country_windows_survive_restarts(spark, odd, rig, in_send_order):
+def test_country_windows_survive_restarts_and_any_order(spark, odd, rig, in_any_order):
     table = live.country_window_table(spark, rig.output)
     cities = Dataset(spark, odd.folder).cities()
 
     def run():
         run_to_end(live.start_country_windows(rig.topic.stream(), cities, table, rig.schedule))
 
-    rig.in_three_runs(in_send_order, run, (Table, "upsert"))
+    rig.in_three_runs(in_any_order, run, (Table, "upsert"))
     odd.assert_matches(contents(table).where("events > 0").drop("late_events"), sql.COUNTRY_WINDOWS)
 
 
@@ -265,33 +265,50 @@ def test_events_more_than_two_hours_late_are_counted_apart(spark, rig):
     assert live.late_event_count(table) == 2
 
 
-def test_sessions_survive_restarts(spark, odd, rig, in_send_order):
-    closed = monitoring.session_table(spark, rig.output)
+def test_sessions_survive_restarts_and_any_order(spark, odd, rig, in_any_order):
+    pieces = monitoring.session_table(spark, rig.output)
     rig.in_three_runs(
-        in_send_order,
-        lambda: run_to_end(monitoring.start_sessions(rig.topic.stream(), closed, rig.schedule)),
+        in_any_order,
+        lambda: run_to_end(monitoring.start_sessions(rig.topic.stream(), pieces, rig.schedule)),
     )
-    odd.assert_matches(monitoring.all_sessions(closed, rig.schedule), sql.FEED_SESSIONS)
+    odd.assert_matches(monitoring.all_sessions(pieces), sql.FEED_SESSIONS)
 
 
 def test_a_pause_of_exactly_the_limit_does_not_end_a_session(spark, rig):
-    closed = monitoring.session_table(spark, rig.output)
+    pieces = monitoring.session_table(spark, rig.output)
     rig.in_three_runs(
         [record(n, at(sent), document()) for n, sent in enumerate([0, 90, 180.001])],
-        lambda: run_to_end(monitoring.start_sessions(rig.topic.stream(), closed, rig.schedule)),
+        lambda: run_to_end(monitoring.start_sessions(rig.topic.stream(), pieces, rig.schedule)),
     )
-    sessions = values(monitoring.all_sessions(closed, rig.schedule), "events", "ended")
+    sessions = values(monitoring.all_sessions(pieces), "events", "ended")
     assert sessions == [(1, False), (2, True)]
 
 
 def test_each_frost_alert_is_raised_once_across_restarts(spark, odd, rig, in_send_order):
     watch = alerts.FrostWatch(alerts.alert_table(spark, rig.output), rig.schedule)
     rig.in_three_runs(
-        in_send_order, lambda: run_to_end(watch.start(rig.topic.stream())), (CarriedRows, "save")
+        in_send_order, lambda: run_to_end(watch.start(rig.topic)), (CarriedRows, "save")
     )
     odd.assert_matches(contents(watch.alerts), sql.FROST_ALERTS)
 
 
+def test_frost_alerts_wait_for_a_lagging_partition_and_refuse_what_is_still_late(spark, rig):
+    def reading(minute, temp, partition):
+        return record(minute, at(minute), document(time=at(minute), temp=temp), partition)
+
+    rig.deliver(reading(0, -1, 0), reading(600, -2, 0))
+    rig.deliver(reading(300, 5, 1))
+    topic = FolderTopic(spark, rig.topic.path, {"maxFilesPerTrigger": "1"})
+    watch = alerts.FrostWatch(alerts.alert_table(spark, rig.output), rig.schedule)
+    run_to_end(watch.start(topic))
+    raised = values(watch.alerts.read(), "sent_at", "alert")
+    assert raised == [(at(0), "frost"), (at(300), "thaw"), (at(600), "frost")]
+
+    rig.deliver(reading(100, 5, 2))
+    with pytest.raises(Exception, match="EventTooLate"):
+        run_to_end(watch.start(topic))
+
+
 def test_each_landing_file_is_taken_once_and_judged_alone(spark, rig, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
