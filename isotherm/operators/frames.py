@@ -68,9 +68,19 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def fingerprint(frame: DataFrame) -> tuple[int, int]:
-    """The row count and a checksum of all values, whatever the order of the rows."""
+def checksum(*columns: str) -> Column:
+    """Aggregate: a checksum of all values of `columns`, whatever the order of the rows."""
     # xxhash64 passes over nulls, so where they stand is hashed as well.
-    row_hash = F.xxhash64(*frame.columns, *(F.isnull(name) for name in frame.columns))
-    rows, checksum = frame.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
-    return rows, int(checksum or 0)
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38)"))
+
+
+def fingerprint(frame: DataFrame) -> tuple[int, int]:
+    """The row count and the `checksum` of all columns."""
+    rows, total = frame.agg(F.count("*"), checksum(*frame.columns)).first()
+    return rows, int(total or 0)
+
+
+def fingerprints(frame: DataFrame, by: str) -> dict[object, tuple[int, int]]:
+    """The `fingerprint` for each value of a column whose values the calendar bounds."""
+    totals = frame.groupBy(by).agg(F.count("*"), checksum(*frame.columns))
+    return {value: (rows, int(total)) for value, rows, total in totals.collect()}

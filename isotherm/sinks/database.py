@@ -5,17 +5,15 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from isotherm.operators.frames import fingerprint, is_one_of
-from isotherm.workspace import materialize
+from isotherm.operators.frames import fingerprints, is_one_of
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +21,7 @@ SETTINGS_PREFIX = "spark.isotherm.jdbc."
 
 # The SQL state with which Derby confirms that it has dropped a database.
 _DROPPED = "08006"
+_ALL_ROWS = "1 = 1"
 
 
 class ExportMismatch(RuntimeError):
@@ -57,77 +56,87 @@ class Database:
         changed: Sequence[date | None] | None = None,
         attempts: int = 2,
     ) -> DataFrame:
-        """Make `rows` the content of `table`, and return what was sent as read back from it.
+        """Make `rows` the content of `table`, and return a reader of what was sent from there.
 
         If only the `changed` dates differ from the last export, only those are replaced. A table
         that is missing or empty still gets all rows.
 
         Each task commits on its own, so one that is repeated after the loss of an executor can
-        insert its rows twice. They are therefore read back, in ranges of `date_column`, and loaded
-        again if their checksum is wrong.
+        insert its rows twice. They are therefore loaded into a staging table, again if their
+        checksum is wrong, and only then take the old rows' place in a single transaction.
         """
-        whole = changed is None or self._starts_empty(rows, table)
-        in_scope = F.lit(True) if whole else is_one_of(date_column, changed)
-        sent = rows.where(in_scope)
-        expected = fingerprint(sent)
-        bounds = sent.agg(*(end(date_column).cast("string") for end in (F.min, F.max))).first()
-        for _ in range(attempts):
-            if whole:
-                self._replace(sent, table)
-            else:
-                self._replace_dates(sent, table, date_column, changed)
-            stored = self._read(rows.sparkSession, table, date_column, *bounds)
-            arrived = materialize(stored.where(in_scope))
-            if fingerprint(arrived.to(rows.schema)) == expected:
-                return arrived
-            log.warning("database table %s differs from the rows exported to it", table)
-        raise ExportMismatch(f"{table} differs from the exported rows after {attempts} attempts")
-
-    def _starts_empty(self, rows: DataFrame, table: str) -> bool:
-        """Create `table` with the columns of `rows` if it is missing; tell whether it is empty."""
+        spark = rows.sparkSession
         self._write(rows.limit(0), table, "ignore")
-        return self._read(rows.sparkSession, table).isEmpty()
+        if changed is not None and self._read(spark, table, [_ALL_ROWS]).isEmpty():
+            changed = None
+        sent = rows if changed is None else rows.where(is_one_of(date_column, changed))
+        expected = fingerprints(sent, date_column)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier
+        splits = _conditions(quoted(date_column), list(expected), self.connections)
+        old_rows = [_ALL_ROWS] if changed is None else _conditions(quoted(date_column), changed, 1)
+
+        with self._staging_table(rows, table) as staging:
+            for _ in range(attempts):
+                self._load(sent, staging)
+                arrived = self._read(spark, staging, splits).to(rows.schema)
+                if fingerprints(arrived, date_column) == expected:
+                    self._swap(spark, table, old_rows, staging, map(quoted, rows.columns))
+                    return self._read(spark, table, splits)
+                log.warning("database table %s differs from the rows exported to it", staging)
+        raise ExportMismatch(f"{table} stays as it was: {attempts} loads differed from their rows")
+
+    @contextmanager
+    def _staging_table(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """Yield the name of a new table with the columns of `rows`, and drop it afterwards."""
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        self._write(rows.limit(0), staging, "errorifexists")
+        try:
+            yield staging
+        finally:
+            self._transact(rows.sparkSession, [f"DROP TABLE {staging}"])
 
-    def _replace(self, rows: DataFrame, table: str) -> None:
-        self._write(rows, table, "overwrite")
+    def _load(self, rows: DataFrame, staging: str) -> None:
+        self._write(rows, staging, "overwrite")
 
-    def _replace_dates(
-        self, rows: DataFrame, table: str, date_column: str, dates: Sequence[date | None]
+    def _swap(
+        self, spark: SparkSession, table: str, old: list[str], staging: str, columns: Iterable[str]
     ) -> None:
-        # Spark's JDBC writer can empty a table but not a part of it, so that takes a statement.
-        jvm = rows.sparkSession._jvm
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        delete = f"DELETE FROM {table} WHERE {dialect.quoteIdentifier(date_column)}"
-        login = jvm.java.util.Properties()
+        """Replace the rows that meet a condition of `old`. Indexes and grants stay."""
+        names = ", ".join(columns)
+        deletes = [f"DELETE FROM {table} WHERE {condition}" for condition in old]
+        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+        self._transact(spark, [*deletes, insert])
+
+    def _transact(self, spark: SparkSession, statements: list[str]) -> None:
+        java = spark._jvm.java
+        login = java.util.Properties()
         login.putAll(dict(self.properties))
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            statement = connection.createStatement()
-            for day in dates:
-                statement.executeUpdate(f"{delete} = {{d '{day}'}}" if day else f"{delete} IS NULL")
-        self._write(rows, table, "append")
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        # Truncating keeps indexes and grants. Where the dialect cannot, Spark recreates the table.
         options = {"truncate": "true", "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode, {**options, **self.properties})
 
-    def _read(
-        self,
-        spark: SparkSession,
-        table: str,
-        split_by: str | None = None,
-        low: str | None = None,
-        high: str | None = None,
-    ) -> DataFrame:
-        options = dict(url=self.url, dbtable=table, preferTimestampNTZ=True, fetchsize=10000)
-        if low != high:
-            options.update(
-                partitionColumn=split_by,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self.connections,
-            )
-        return spark.read.format("jdbc").options(**{**options, **self.properties}).load()
+    def _read(self, spark: SparkSession, table: str, splits: list[str]) -> DataFrame:
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        predicates = splits or [_ALL_ROWS]
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+
+
+def _conditions(column: str, dates: Sequence[date | None], parts: int) -> list[str]:
+    """SQL conditions that deal `dates` out evenly, however far apart they lie; null is apart."""
+    literals = [f"{{d '{day}'}}" for day in sorted(filter(None, dates))]
+    shares = (", ".join(literals[part::parts]) for part in range(min(parts, len(literals))))
+    return [f"{column} IN ({share})" for share in shares] + [f"{column} IS NULL"] * (None in dates)
 
 
 @contextmanager
