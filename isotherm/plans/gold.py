@@ -2,80 +2,140 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.clock import date_from_parts, date_of
-from isotherm.operators.frames import is_one_of, union_by_name
+from isotherm.functions.clock import date_of
+from isotherm.operators.frames import checksum, is_one_of, union_by_name
 from isotherm.operators.gold import daily_stats, hourly_stats
-from isotherm.schemas import DATE_COLUMNS, DATE_PARTS
+from isotherm.schemas import DATE_COLUMNS, MEASURED_VALUES, OBSERVATION_KEY
 from isotherm.sinks.database import Database
-from isotherm.sinks.table import Table
+from isotherm.sinks.table import NULL_FOLDER, Table
 from isotherm.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SERVING_TABLE = "daily_weather_stats"
 
-_PROGRESS = f"{DATE_PARTS}, report_date date, ingested_until timestamp_ntz"
+_PROGRESS = "silver_day string, files string, report_date date, rows bigint, checksum decimal(38)"
+_DAY_FOLDER = re.compile("/year=([^/]+)/month=([^/]+)/day=([^/]+)/")
+_FINAL_BEFORE = "final-before"
+
+# What is done to silver's rows before they are aggregated. It must treat each date on its own.
+Cleaning = Callable[[DataFrame], DataFrame]
 
 
 def refresh_hourly(silver: DataFrame, gold: Table, database: Database | None = None) -> None:
-    """Rebuild all of hourly gold and, if a database is given, its serving table."""
-    gold.replace(hourly_stats(silver))
+    """Rebuild hourly gold, but for dates that are final, and any `database`'s serving table."""
+    if first_open_date(gold) == date.min:
+        gold.replace(hourly_stats(silver))
+    else:
+        dates = gold.read().select("report_date").union(silver.select(_report_date()))
+        rebuild_dates(silver, gold, _different(dates, "report_date"))
     if database:
         export_hourly(gold, database)
 
 
 def export_hourly(gold: Table, database: Database, table: str = SERVING_TABLE) -> DataFrame:
-    """Replace the serving table by stored gold, so that both agree; return it as read back."""
+    """Replace the serving table by stored gold, so that both agree; return a reader of it."""
     return database.export(gold.read(), table, "report_date")
 
 
+def first_open_date(gold: Table) -> date:
+    """The date before which gold is final, because silver no longer has the rows to rebuild it."""
+    return max(map(date.fromisoformat, (gold.notes / _FINAL_BEFORE).names()), default=date.min)
+
+
+def make_final(gold: Table, before: date) -> None:
+    """Have all later refreshes leave the dates before this one as they are stored."""
+    (gold.notes / f"{_FINAL_BEFORE}/{before}").touch()
+
+
+def observed_dates(silver: DataFrame) -> list[date | None]:
+    """The gold dates to which the rows of `silver` belong."""
+    return _different(silver, _report_date())
+
+
+def rebuild_dates(
+    silver: DataFrame, gold: Table, dates: Iterable[date | None], database: Database | None = None
+) -> list[date | None]:
+    """Rebuild those of `dates` that are not final, and return them. One without rows disappears."""
+    first = first_open_date(gold)
+    dates = [day for day in dates if day is None or day >= first]
+    if dates:
+        rows = silver.select("*", _report_date()).where(is_one_of("report_date", dates))
+        folders = [f"report_date={day or NULL_FOLDER}" for day in dates]
+        gold.replace_partitions(hourly_stats(rows), also=folders)
+        if database:
+            database.export(gold.read(), SERVING_TABLE, "report_date", dates)
+        log.info("rebuilt %d dates of %s", len(dates), gold.path)
+    return dates
+
+
 def catch_up_hourly(
-    silver: DataFrame, gold: Table, database: Database | None = None, dated_by_ingest: bool = False
+    silver: DataFrame,
+    gold: Table,
+    database: Database | None = None,
+    whole_folders: bool = False,
+    clean: Cleaning | None = None,
 ) -> list[date | None]:
-    """Rebuild the gold dates touched by rows ingested since the last call, and return those dates.
+    """Rebuild the gold dates whose silver rows have changed since the last call, and return them.
 
-    A progress table beside gold records how far silver has been taken in, and which silver
-    partitions hold rows of which date. Only those are read to rebuild a date, however late a row
-    came. The same dates are replaced in the serving table of `database`. Progress is recorded last,
-    so an interrupted call is simply repeated.
+    A progress table beside gold has a count and a checksum for each date in each silver day. So
+    any row that is added or taken out is noticed, whatever its ingest time, and only the days that
+    feed a date are read to rebuild it. The same dates are replaced in the serving table of
+    `database`. Progress is recorded last, so an interrupted call is simply repeated.
 
-    Rows must reach silver in the order of their `ingested_at`, as they do when it is processing
-    time. `dated_by_ingest` promises that silver's partitions follow it too, as the stream's do;
-    older partitions are then not even searched for new rows.
+    `whole_folders` promises that `silver` is all that its files hold. A day that still has the
+    same files is then not opened at all.
     """
-    progress = Table(gold.spark, (gold.location / "_progress/silver").path, _PROGRESS)
-    (last,) = progress.read().agg(F.max("ingested_until").cast("string")).first()
-
-    new_rows = silver
-    if last is not None:
-        taken_in = F.lit(last).cast("timestamp_ntz")
-        new_rows = silver.where(F.col("ingested_at") > taken_in)
-        if dated_by_ingest:
-            new_rows = new_rows.where(date_from_parts() >= date_of(taken_in))
-    report_date = date_of("actual_weather_time").alias("report_date")
-    newest = F.max("ingested_at").alias("ingested_until")
-    arrivals = materialize(new_rows.groupBy(*DATE_COLUMNS, report_date).agg(newest))
-    touched = _different(arrivals, "report_date")
-    if not touched:
-        return []
-
-    is_touched = is_one_of("report_date", touched)
-    silver_day = _stored_date()
-    sources = _different(union_by_name(progress.read(), arrivals).where(is_touched), silver_day)
-    rows = silver.where(silver_day.isin(sources)).select("*", report_date)
-    gold.replace_partitions(hourly_stats(rows.where(is_touched)))
-    if database:
-        database.export(gold.read(), SERVING_TABLE, "report_date", touched if last else None)
-    progress.append(arrivals)
-    log.info("rebuilt %d dates of %s", len(touched), gold.path)
-    return touched
+    progress = Table(gold.spark, (gold.location / "_progress/days").path, _PROGRESS)
+    progress.resume()
+    before = {tuple(entry) for entry in progress.read().collect()}
+    files = _files_by_day(silver) if whole_folders else {}
+    same_files = {day for day, listed, *_ in before if listed and files.get(day) == listed}
+    counted = (
+        silver.where(~_stored_date().isin(list(same_files)))
+        .groupBy(_stored_date(), _report_date())
+        .agg(F.count("*"), checksum(*OBSERVATION_KEY, "ingested_at", *MEASURED_VALUES))
+    )
+    now = {entry for entry in before if entry[0] in same_files}
+    now |= {(day, files.get(day), *totals) for day, *totals in counted.collect()}
+
+    old, new = ({(day, *totals) for day, _, *totals in entries} for entries in (before, now))
+    touched = {report_date for _, report_date, *_ in old ^ new}
+    sources = {day for day, report_date, *_ in new if report_date in touched}
+    rows = silver.where(_stored_date().isin(list(sources)))
+    if not before:
+        touched |= set(_different(gold.read(), "report_date"))
+    rebuilt = rebuild_dates(clean(rows) if clean else rows, gold, touched, database)
+    if now != before:
+        progress.replace(gold.spark.createDataFrame(list(now), _PROGRESS))
+    return rebuilt
+
+
+def _files_by_day(silver: DataFrame) -> dict[str, str]:
+    """A digest of the file names of each `_stored_date`; none if a file has no day folder."""
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(silver.inputFiles()):
+        folder = _DAY_FOLDER.search(path)
+        if not folder:
+            return {}
+        day = ", ".join(folder.groups()).replace(NULL_FOLDER, "null")
+        digests[f"[{day}]"].update(path.encode())
+    return {day: digest.hexdigest() for day, digest in digests.items()}
+
+
+def _report_date() -> Column:
+    return date_of("actual_weather_time").alias("report_date")
 
 
 def _stored_date() -> Column:

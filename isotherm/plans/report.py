@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.plans.gold import catch_up_hourly, refresh_hourly
+from isotherm.plans.gold import Cleaning, catch_up_hourly, refresh_hourly
 from isotherm.serving import dashboard
 from isotherm.serving.summaries import city_averages
 from isotherm.sinks.database import Database
@@ -64,22 +64,23 @@ def refresh_and_report(
     database: Database | None = None,
     run_time: datetime | None = None,
     incremental: bool = False,
+    whole_folders: bool = False,
+    clean: Cleaning | None = None,
 ) -> str | None:
     """The one call that a scheduler makes every half hour. If gold fails, nothing is reported.
 
-    With `incremental`, `silver` must be the stream's. Only the dates that its new rows touch are
-    then rebuilt and exported, so a run does not read the whole of silver's history.
+    With `incremental`, only the dates whose rows have changed are rebuilt and exported; see
+    `catch_up_hourly` for that and for `whole_folders`.
     """
     if incremental:
-        catch_up_hourly(silver, gold, database, dated_by_ingest=True)
+        catch_up_hourly(silver, gold, database, whole_folders, clean)
     else:
-        refresh_hourly(silver, gold, database)
+        refresh_hourly(clean(silver) if clean else silver, gold, database)
     return publish_city_report(gold, reports, run_time)
 
 
-def publish_dashboard(gold: Table, root: str, cities: int = dashboard.CHARTED_CITIES) -> None:
-    """Replace the tables `figures`, `trend`, `lines` and `days` under `root`, from daily gold."""
-    daily = gold.read()
+def publish_dashboard(daily: DataFrame, root: str, cities: int = dashboard.CHARTED_CITIES) -> None:
+    """Replace the tables `figures`, `trend`, `lines` and `days` under `root`, from daily rows."""
     tables = {
         "figures": dashboard.headline_figures(daily),
         "trend": dashboard.busiest_cities_trend(daily, cities),

@@ -44,14 +44,14 @@ def averages(gold):
 
 
 def test_catching_up_rebuilds_touched_dates_from_all_their_rows(spark, gold):
-    plans.catch_up_hourly(silver(spark, *HISTORY), gold, dated_by_ingest=True)
+    plans.catch_up_hourly(silver(spark, *HISTORY), gold)
     before = data_files(gold.path)
     everything = silver(spark, *HISTORY, *LATE)
 
-    assert len(plans.catch_up_hourly(everything, gold, dated_by_ingest=True)) == 2
+    assert len(plans.catch_up_hourly(everything, gold)) == 2
     assert averages(gold) == CAUGHT_UP
     assert [name[:22] for name in before - data_files(gold.path)] == ["report_date=2024-03-04"]
-    assert plans.catch_up_hourly(everything, gold, dated_by_ingest=True) == []
+    assert plans.catch_up_hourly(everything, gold) == []
 
 
 def test_catching_up_again_after_a_stop_gives_the_same_table(spark, gold):
@@ -93,15 +93,43 @@ def exported(spark, database):
 def test_catching_up_exports_only_the_touched_dates_also_after_a_stop(spark, gold, database):
     plans.catch_up_hourly(silver(spark, *HISTORY), gold, database)
     everything = silver(spark, *HISTORY, *LATE)
-    with mock.patch.object(Database, "_replace") as whole_export:
-        with stopped_at(Database, "_replace_dates", after=True):
-            plans.catch_up_hourly(everything, gold, database)
+    with stopped_at(Database, "_swap", after=True):
+        plans.catch_up_hourly(everything, gold, database)
+    with mock.patch.object(Database, "_load", autospec=True, side_effect=Database._load) as load:
         plans.catch_up_hourly(everything, gold, database)
 
-    whole_export.assert_not_called()
+    assert values(load.call_args.args[1], "report_date") == [None, at().date()]
     assert exported(spark, database) == CAUGHT_UP
 
 
+def test_a_failed_export_leaves_the_serving_table_as_it_was(spark, gold, database):
+    plans.refresh_hourly(silver(spark, silver_row()), gold, database)
+    with stopped_at(Database, "_load", after=True):
+        plans.refresh_hourly(silver(spark, *HISTORY), gold, database)
+    assert exported(spark, database) == [(at(), 5.0)]
+
+
+def test_a_row_of_1970_does_not_put_all_other_dates_into_one_task(spark, gold, database):
+    plans.refresh_hourly(silver(spark, *HISTORY, silver_row(time=datetime(1970, 1, 1))), gold)
+    tasks = plans.export_hourly(gold, database).selectExpr("spark_partition_id() AS task")
+    assert values(tasks, "task") == [0, 1, 2, 3]
+
+
+def test_catching_up_follows_what_is_stored_whatever_its_ingest_time(spark, gold, tmp_path):
+    table = lake.stream_silver(spark, str(tmp_path / "silver"), by_city=False)
+    table.append(silver(spark, *HISTORY))
+    plans.catch_up_hourly(table.read(), gold, whole_folders=True)
+
+    at_the_mark = silver_row(time=at(1, days=2), temp=4.0, ingested_at=at(days=2))
+    before_it = silver_row(time=at(days=-1), temp=9.0, ingested_at=at(days=1))
+    table.append(silver(spark, at_the_mark, before_it))
+    # As when the gate recalls a minute. That day then has as many rows as before.
+    table.remove(silver(spark, HISTORY[1]), ["actual_weather_time"])
+
+    assert len(plans.catch_up_hourly(table.read(), gold, whole_folders=True)) == 3
+    assert averages(gold) == [(at(days=-1), 9.0), (at(), 0.0), (at(days=2), 3.0)]
+
+
 def test_a_database_that_is_added_later_gets_all_dates(spark, gold, database):
     plans.catch_up_hourly(silver(spark, *HISTORY), gold)
     plans.catch_up_hourly(silver(spark, *HISTORY, *LATE), gold, database)
@@ -123,13 +151,13 @@ def test_an_incremental_report_equals_a_full_one(spark, gold, tmp_path):
 def test_export_notices_rows_that_were_inserted_twice(
     spark, gold, database, monkeypatch, spoilt_loads
 ):
-    load, loads = Database._replace, []
+    load, loads = Database._load, []
 
     def load_twice(self, rows, table):
         loads.append(table)
         load(self, rows.union(rows) if len(loads) <= spoilt_loads else rows, table)
 
-    monkeypatch.setattr(Database, "_replace", load_twice)
+    monkeypatch.setattr(Database, "_load", load_twice)
     plans.refresh_hourly(silver(spark, silver_row()), gold)
     if spoilt_loads == 1:
         assert plans.export_hourly(gold, database).count() == 1

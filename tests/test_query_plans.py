@@ -82,11 +82,11 @@ def test_catching_up_reads_only_the_silver_days_that_feed_the_touched_dates(spar
     table = lake.stream_silver(spark, str(tmp_path / "silver"))
     gold = lake.hourly_gold(spark, str(tmp_path / "gold"))
     table.append(silver(spark, *(silver_row(time=at(days=day)) for day in range(3))))
-    catch_up_hourly(table.read(), gold, dated_by_ingest=True)
+    catch_up_hourly(table.read(), gold, whole_folders=True)
 
     spoil_files(tmp_path / "silver/year=2024/month=3/day=5")
     table.append(silver(spark, silver_row(time=at(1), ingested_at=at(days=3))))
-    catch_up_hourly(table.read(), gold, dated_by_ingest=True)
+    catch_up_hourly(table.read(), gold, whole_folders=True)
     assert values(gold.read(), "total_measurements") == [1, 1, 2]
 
 
