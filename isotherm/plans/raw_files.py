@@ -12,10 +12,20 @@ from isotherm.functions.clock import date_parts, stamp, utc_now
 from isotherm.functions.text import indented_json
 from isotherm.operators.dedup import keep_greatest
 from isotherm.operators.documents import json_objects, observation_columns, with_document
+from isotherm.operators.frames import union_by_name
 from isotherm.operators.quality import DEFAULT_RULES, EMPTY, FAILED, PASSED, Rules, judge_batches
 from isotherm.plans.gold import DailyRefresh, catch_up_daily, refresh_daily
-from isotherm.sinks.landing import ARCHIVE, OBJECT_KEY, QUARANTINE, RAW, RUN_LENGTH, LandingZone
+from isotherm.sinks.landing import (
+    ARCHIVE,
+    OBJECT_KEY,
+    QUARANTINE,
+    RAW,
+    RUN_LENGTH,
+    LandingZone,
+    with_run,
+)
 from isotherm.sinks.table import Table
+from isotherm.sources.inbox import Inbox
 from isotherm.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -92,6 +102,44 @@ def process_runs(
     return verdicts
 
 
+def import_inbox(
+    inbox: Inbox, zone: LandingZone, silver: Table, closed_only: bool = False
+) -> DataFrame:
+    """Gate the inbox's files run by run, and move out those whose run has passed or failed.
+
+    Returns a row per run found, with its verdict and what this call added to silver, the archive
+    and quarantine. Files leave the inbox last, so an interrupted import is simply repeated.
+    """
+    found = with_run(inbox.read())
+
+    def taken() -> DataFrame:
+        areas = (
+            zone.area(area).read_touched(found).select(*OBJECT_KEY, F.lit(area).alias("area"))
+            for area in (ARCHIVE, QUARANTINE)
+        )
+        return union_by_name(*areas)
+
+    earlier = materialize(taken().withColumnRenamed("area", "earlier_area"))
+    zone.land(found)
+    process_runs(zone, silver, closed_only=closed_only)
+    routed = found.drop("body").join(taken(), list(OBJECT_KEY), "left")
+    routed = materialize(routed.join(earlier, list(OBJECT_KEY), "left"))
+    inbox.move_out(routed.where(F.isnotnull("area")), zone.originals)
+
+    def added_to(area: str) -> Column:
+        return (F.col("area") == area) & F.isnull("earlier_area")
+
+    verdict = F.when(F.max("area") == QUARANTINE, FAILED).when(F.max("area") == ARCHIVE, PASSED)
+    return routed.groupBy("run_start").agg(
+        F.count("*").alias("files_found"),
+        F.count_if(is_document_key()).alias("files_read"),
+        verdict.when(F.count_if(is_document_key()) == 0, EMPTY).alias("verdict"),
+        F.count_if(added_to(ARCHIVE) & is_document_key()).alias("silver_rows"),
+        F.count_if(added_to(ARCHIVE)).alias("archived"),
+        F.count_if(added_to(QUARANTINE)).alias("quarantined"),
+    )
+
+
 def run_batch_path(
     zone: LandingZone,
     silver: Table,

@@ -50,6 +50,11 @@ class LandingZone:
         """The log of every judgment on a run."""
         return Table(self.spark, f"{self.root}/verdicts", _VERDICTS)
 
+    @property
+    def originals(self) -> str:
+        """The folder that takes loose files once their objects are stored in an area."""
+        return f"{self.root}/originals"
+
     def objects(self, *areas: str) -> DataFrame:
         """The objects in `areas`, with the `object_key` they landed under and their `new_key`."""
         return union_by_name(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.files import Location
 from isotherm.functions.clock import date_from_parts, date_of, from_instant
 from isotherm.operators.frames import empty_frame
-from isotherm.schemas import DATE_PARTS, HOURLY_GOLD, WEATHER_DOCUMENT
+from isotherm.schemas import DATE_PARTS, HOURLY_GOLD
 
 _BOTH_GOLD_LAYOUTS = f"{HOURLY_GOLD}, {DATE_PARTS}, avg_humidity double, measurements_count bigint"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,25 +42,11 @@ def read_gold_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_documents(
-    spark: SparkSession, pattern: str, schema: str | None = WEATHER_DOCUMENT
-) -> DataFrame:
-    """The files that match `pattern`, each one JSON document over many lines, as typed rows.
+def watch_loose_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files under `folder` as raw objects, keyed "raw/" + their path in it.
 
-    With `schema=None` every field is inferred, at the price of a second pass. That suits a look at
-    the files, but not a job: a batch whose temperatures are all whole would change their type.
+    Spark passes over empty files and hidden-looking names here; an `Inbox` takes those too.
     """
-    return spark.read.json(pattern, schema, multiLine=True)
-
-
-def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file under a landing folder as one raw object, keyed "raw/" + its path in the folder."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_objects(files, Location(spark, folder))
-
-
-def watch_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_loose_files` as a stream that takes each file once."""
     files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
     return _as_objects(files, Location(spark, folder))
 

@@ -1,5 +1,6 @@
 """Landing, gating and routing files. The corrupt documents here are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from isotherm.plans import raw_files
 from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
 from isotherm.sinks.table import Table
+from isotherm.sources.inbox import Inbox
 from tests.faults import stopped_at
 from tests.samples import at, document, frame, raw_object, response, unreadable_rows, values
 
@@ -134,3 +136,28 @@ def test_landing_again_leaves_one_document_per_key(spark, zone):
     assert values(zone.objects(RAW), "object_key", "replaced", "body") == [
         ("raw/weather_Arden_20240304_000000.json", 1, '{\n    "n": 1\n}')
     ]
+
+
+def test_an_import_accounts_for_every_file_once_even_after_a_stop(spark, zone, silver, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    files = {
+        "_x.json": (0, document("X")),
+        ".y.json": (0, document("Y")),
+        "good.json": (1800, document()),
+        "empty.json": (1800, ""),
+        "z.lock": (3600, ""),
+    }
+    for name, (second, body) in files.items():
+        (folder / name).write_text(body)
+        os.utime(folder / name, (second, second))
+    inbox = Inbox(spark, str(folder))
+
+    with stopped_at(Inbox, "move_out"):
+        raw_files.import_inbox(inbox, zone, silver)
+    runs = raw_files.import_inbox(inbox, zone, silver)
+
+    assert values(runs, "verdict", "silver_rows") == [("empty", 0), ("failed", 0), ("passed", 0)]
+    assert values(silver.read(), "city") == ["X", "Y"]
+    assert values(zone.find("quarantine/empty.json"), "body") == [""]
+    assert [path.name for path in folder.iterdir()] == ["z.lock"]

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm import schemas
+from isotherm.files import Location
 from isotherm.operators.gold import daily_stats, hourly_stats
 from isotherm.session import applying, preferring
 from isotherm.sinks import lake
 from isotherm.sinks.table import NULL_FOLDER, Table
-from isotherm.sources.folders import read_documents, read_gold_folder, read_loose_files
+from isotherm.sources.folders import read_gold_folder
+from isotherm.sources.inbox import Inbox
 from isotherm.workspace import SHARED_FOLDER_SETTING, new_workspace, shared_folder
 from tests.faults import stopped_at
-from tests.samples import at, data_files, document, frame, silver, silver_row, values
+from tests.samples import at, data_files, frame, silver, silver_row, values
 
 SCHEMA = "key int, value string, part int"
 
@@ -40,6 +42,21 @@ def test_replace_leaves_nothing_of_the_old_content(spark, table):
     assert rows_of(table) == [(2, "new")]
 
 
+@pytest.mark.parametrize("partition_by", [("part",), ()])
+def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path, partition_by):
+    stored = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by)
+    stored.replace(frame(spark, SCHEMA, [(1, "old", 1)]))
+    new = frame(spark, SCHEMA, [(2, "new", 2)])
+    with pytest.raises(Exception, match="broken task"):
+        stored.replace(new.repartition(2).withColumn("value", F.raise_error("broken task")))
+    assert rows_of(stored) == [(1, "old")]
+
+    with stopped_at(Location, "move_to", call=3):
+        stored.replace(new)
+    stored.resume()
+    assert rows_of(stored) == [(2, "new")]
+
+
 def test_replace_refuses_to_destroy_its_own_input(table):
     with pytest.raises(ValueError, match="own input"):
         table.replace(table.read())
@@ -125,26 +142,13 @@ def test_a_gold_folder_is_read_at_any_depth_without_its_other_files(spark, tmp_p
     assert values(gold, "grain", "full_date") == [("day", at().date()), ("hour", at().date())]
 
 
-def test_documents_are_read_with_the_declared_or_an_inferred_schema(spark, tmp_path):
-    (tmp_path / "a.json").write_text(document(temp=7, visibility=900))
-    (tmp_path / "b.tmp").write_text(document())
-
-    declared = read_documents(spark, f"{tmp_path}/*.json").select("main.temp")
-    inferred = read_documents(spark, f"{tmp_path}/*.json", schema=None)
-    assert (declared.dtypes, values(declared, "temp")) == ([("temp", "double")], [7.0])
-    assert inferred.select("main.temp", "visibility").dtypes == [
-        ("temp", "bigint"),
-        ("visibility", "bigint"),
-    ]
-
-
 def test_loose_files_are_keyed_by_their_path(spark, tmp_path):
     folder = tmp_path / "with space"
     (folder / "sub").mkdir(parents=True)
     (folder / "weather_Old Town.json").write_text("one\ntwo")
     (folder / "sub/b.tmp").write_text("three")
 
-    assert values(read_loose_files(spark, str(folder)), "object_key", "body") == [
+    assert values(Inbox(spark, str(folder)).read(), "object_key", "body") == [
         ("raw/sub/b.tmp", "three"),
         ("raw/weather_Old Town.json", "one\ntwo"),
     ]
