@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from isotherm.files import Location
 from isotherm.functions.clock import date_from_parts
-from isotherm.operators.frames import fingerprint
+from isotherm.operators.frames import empty_frame, fingerprint
 from isotherm.schemas import DATE_COLUMNS, OBSERVATION_KEY
 from isotherm.sinks.table import RowsChanged, Table
 
@@ -52,6 +52,13 @@ class SealedSilver:
         (self._markers / newest.isoformat()).touch()
         log.info("sealed the days of %s before %s", self.live.path, newest)
 
+    def for_rewriting(self) -> tuple[Table, DataFrame]:
+        """The table whose rows may be changed, and the other rows, which a stream still owns."""
+        if not self.live.owned_by_stream and not self._markers.names():
+            return self.live, empty_frame(self.live.spark, self.live.schema)
+        self.seal()
+        return self._copy, self.live.read().where(_dated_from(self._first_open_date()))
+
     @property
     def _copy(self) -> Table:
         folder = self.live.location / "_sealed/days"
