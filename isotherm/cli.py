@@ -25,7 +25,7 @@ _OPTIONS = {
     "landing": {"help": "folder of the raw, archive and quarantine areas"},
     "silver": {"help": "folder of the stream's silver table"},
     "batch_silver": {"help": "folder of the batch path's silver table"},
-    "quarantine": {"help": "folder for the minutes that fail the gate"},
+    "quarantine": {"help": "folder for the rows that fail the quality rules"},
     "gold": {"help": "folder of hourly gold"},
     "daily_gold": {"help": "folder of daily gold"},
     "reports": {"help": "folder of the report's snapshots and its latest copy"},
@@ -43,6 +43,8 @@ _OPTIONS = {
     },
     "incremental": {"help": "rebuild only the dates that new rows touch", "action": "store_true"},
     "repair": {"help": "convert Kelvin and blank other impossible values", "action": "store_true"},
+    "days": {"help": "days of observations to keep", "type": int, "default": 14},
+    "grace": {"help": "seconds to wait for records out of order", "type": int, "default": 900},
     "flat": {"help": "give silver no folder per city", "action": "store_true"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
 }

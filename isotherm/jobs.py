@@ -19,20 +19,23 @@ from isotherm.functions.clock import utc_time
 from isotherm.models.outlook import Forecaster
 from isotherm.operators.cities import with_listed_names
 from isotherm.operators.repairs import with_repaired_temperatures
-from isotherm.plans import backfills, compaction, raw_files
+from isotherm.plans import backfills, compaction, raw_files, upkeep
 from isotherm.plans import gold as gold_plans
 from isotherm.plans import report as report_plans
 from isotherm.plans import silver as silver_plans
 from isotherm.plans import topic as topic_plans
+from isotherm.serving.summaries import daily_from_hourly
 from isotherm.sinks import lake
 from isotherm.sinks.database import SETTINGS_PREFIX, Database
 from isotherm.sinks.landing import LandingZone
 from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
-from isotherm.sources.folders import read_loose_files, watch_loose_files
+from isotherm.sources.folders import watch_loose_files
+from isotherm.sources.inbox import Inbox
 from isotherm.sources.topic import open_topic
 from isotherm.streaming import alerts, gate, ingest, live, monitoring, outliers
 from isotherm.streaming.runtime import Schedule, run_to_end
+from isotherm.workspace import materialize
 
 
 def publish(spark: SparkSession, responses: str, topic: str) -> None:
@@ -81,9 +84,25 @@ def land(spark: SparkSession, responses: str, landing: str) -> None:
     raw_files.land_responses(_responses(spark, responses), LandingZone(spark, landing))
 
 
-def import_files(spark: SparkSession, files: str, landing: str) -> None:
-    """Copy a folder of loose JSON files into the raw area."""
-    LandingZone(spark, landing).land(read_loose_files(spark, files))
+def import_files(
+    spark: SparkSession,
+    files: str,
+    landing: str,
+    batch_silver: str | None = None,
+    flat: bool = False,
+) -> None:
+    """Take a folder's loose JSON files into the raw area, and move them out of the folder.
+
+    With the batch path's silver they are gated at once, and only those of decided runs leave.
+    """
+    inbox, zone = Inbox(spark, files), LandingZone(spark, landing)
+    if batch_silver:
+        table = lake.batch_silver(spark, batch_silver, by_city=not flat)
+        raw_files.import_inbox(inbox, zone, table, closed_only=True)
+    else:
+        objects = inbox.read()
+        zone.land(objects)
+        inbox.move_out(objects, zone.originals)
 
 
 def gate_runs(spark: SparkSession, landing: str, batch_silver: str, flat: bool = False) -> None:
@@ -143,20 +162,26 @@ def refresh_hourly(
     With the batch path's silver, its history counts too. With the poll list, other spellings of a
     listed city count towards that city.
     """
-    rows = lake.read_stream_silver(spark, silver)
-    if batch_silver:
-        rows = silver_plans.one_layout(rows, lake.read_batch_silver(spark, batch_silver))
-    if cities:
-        rows = with_listed_names(rows, _cities(spark, cities))
-    if repair:
-        rows = with_repaired_temperatures(rows)
+    rows = _cleaning(spark, cities, repair)(_history(spark, silver, batch_silver))
     gold_plans.refresh_hourly(rows, lake.hourly_gold(spark, gold), Database.configured(spark))
 
 
-def catch_up_hourly(spark: SparkSession, silver: str, gold: str) -> None:
-    """Rebuild only the dates that new rows touch, in hourly gold and any configured database."""
-    rows, table = lake.read_stream_silver(spark, silver), lake.hourly_gold(spark, gold)
-    gold_plans.catch_up_hourly(rows, table, Database.configured(spark), dated_by_ingest=True)
+def catch_up_hourly(
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    batch_silver: str | None = None,
+    cities: str | None = None,
+    repair: bool = False,
+) -> None:
+    """Rebuild only the dates whose rows changed, in hourly gold and any configured database."""
+    gold_plans.catch_up_hourly(
+        _history(spark, silver, batch_silver),
+        lake.hourly_gold(spark, gold),
+        Database.configured(spark),
+        whole_folders=True,
+        clean=_cleaning(spark, cities, repair),
+    )
 
 
 def refresh_daily(
@@ -182,21 +207,34 @@ def report(
     reports: str,
     run_time: datetime | None = None,
     incremental: bool = False,
+    batch_silver: str | None = None,
+    cities: str | None = None,
+    repair: bool = False,
 ) -> None:
     """Rebuild hourly gold, then publish the city report as a snapshot and as latest."""
     report_plans.refresh_and_report(
-        lake.read_stream_silver(spark, silver),
+        _history(spark, silver, batch_silver),
         lake.hourly_gold(spark, gold),
         report_plans.ReportFolder(spark, reports),
         Database.configured(spark),
         run_time,
         incremental,
+        whole_folders=True,
+        clean=_cleaning(spark, cities, repair),
     )
 
 
-def dashboard(spark: SparkSession, daily_gold: str, output: str) -> None:
-    """Write the dashboard's figures, trend table and listing."""
-    report_plans.publish_dashboard(lake.daily_gold(spark, daily_gold), output)
+def dashboard(
+    spark: SparkSession, output: str, gold: str | None = None, daily_gold: str | None = None
+) -> None:
+    """Write the dashboard's figures, trend table and listing, from hourly or from daily gold."""
+    if bool(gold) == bool(daily_gold):
+        raise ValueError("name either hourly gold or daily gold")
+    if gold:
+        daily = materialize(daily_from_hourly(lake.hourly_gold(spark, gold).read()))
+    else:
+        daily = lake.daily_gold(spark, daily_gold).read()
+    report_plans.publish_dashboard(daily, output)
 
 
 def train_forecast(spark: SparkSession, silver: str, model: str) -> None:
@@ -214,15 +252,10 @@ def forecast(
     Table(spark, output, outlook.schema.toDDL(), sort_by=("city",)).replace(outlook)
 
 
-def stream_log(
-    spark: SparkSession, topic: str, schedule: Schedule, output: str | None = None
-) -> None:
-    """Turn every record into a readable line, in a table or else on the console."""
-    records = _records(spark, topic)
-    if output:
-        run_to_end(monitoring.start_log(records, monitoring.log_table(spark, output), schedule))
-    else:
-        run_to_end(monitoring.start_console_log(records, schedule))
+def stream_log(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
+    """Turn every record into a readable line of the log table."""
+    table = monitoring.log_table(spark, output)
+    run_to_end(monitoring.start_log(_records(spark, topic), table, schedule))
 
 
 def stream_health(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
@@ -232,7 +265,7 @@ def stream_health(spark: SparkSession, topic: str, output: str, schedule: Schedu
 
 
 def stream_sessions(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
-    """Append each city's unbroken periods of delivery as they end."""
+    """Keep the pieces of each city's unbroken periods of delivery, however late they come."""
     table = monitoring.session_table(spark, output)
     run_to_end(monitoring.start_sessions(_records(spark, topic), table, schedule))
 
@@ -264,10 +297,12 @@ def stream_countries(
     run_to_end(live.start_country_windows(_records(spark, topic), poll_list, table, schedule))
 
 
-def stream_frost(spark: SparkSession, topic: str, output: str, schedule: Schedule) -> None:
+def stream_frost(
+    spark: SparkSession, topic: str, output: str, schedule: Schedule, grace: int = 900
+) -> None:
     """Append an alert when a city starts freezing, and when it has thawed."""
-    watch = alerts.FrostWatch(alerts.alert_table(spark, output), schedule)
-    run_to_end(watch.start(_records(spark, topic)))
+    watch = alerts.FrostWatch(alerts.alert_table(spark, output), schedule, grace_seconds=grace)
+    run_to_end(watch.start(open_topic(spark, topic)))
 
 
 def stream_outliers(
@@ -315,7 +350,24 @@ def compact(spark: SparkSession, table: str) -> None:
 
 def seal(spark: SparkSession, silver: str) -> None:
     """Copy the finished days of the stream's silver into large files, which all jobs then read."""
-    SealedSilver(lake.stream_silver(spark, Location(spark, silver).require())).seal()
+    _stored_silver(spark, silver).seal()
+
+
+def purge(spark: SparkSession, silver: str, quarantine: str, gold: str, flat: bool = False) -> None:
+    """Move the bad rows of the stream's silver to quarantine, and correct hourly gold."""
+    upkeep.purge_bad_rows(
+        _stored_silver(spark, silver, flat),
+        upkeep.purged_table(spark, quarantine),
+        lake.hourly_gold(spark, Location(spark, gold).require()),
+        Database.configured(spark),
+    )
+
+
+def expire(spark: SparkSession, silver: str, gold: str, days: int = 14, flat: bool = False) -> None:
+    """Take old observations out of the stream's silver; hourly gold keeps their statistics."""
+    table = lake.hourly_gold(spark, Location(spark, gold).require())
+    stored = _stored_silver(spark, silver, flat)
+    upkeep.expire_observations(stored, table, days, Database.configured(spark))
 
 
 def dead_letters(spark: SparkSession, topic: str, output: str) -> None:
@@ -336,6 +388,26 @@ def backfill(spark: SparkSession, topic: str, output: str) -> None:
     backfills.backfill_full_observations(open_topic(spark, topic), table)
 
 
+def _stored_silver(spark: SparkSession, path: str, flat: bool = False) -> SealedSilver:
+    return SealedSilver(lake.stream_silver(spark, Location(spark, path).require(), not flat))
+
+
+def _history(spark: SparkSession, silver: str, batch_silver: str | None) -> DataFrame:
+    rows = lake.read_stream_silver(spark, silver)
+    if not batch_silver:
+        return rows
+    both = silver_plans.both_layouts(rows, lake.read_batch_silver(spark, batch_silver))
+    return both.withColumn("humidity", both["humidity"].try_cast("int"))
+
+
+def _cleaning(spark: SparkSession, cities: str | None, repair: bool) -> gold_plans.Cleaning:
+    def clean(rows: DataFrame) -> DataFrame:
+        named = with_listed_names(rows, _cities(spark, cities)) if cities else rows
+        return with_repaired_temperatures(named) if repair else named
+
+    return clean
+
+
 def _cities(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CITIES).parquet(path)
 

@@ -6,6 +6,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import isotherm
@@ -85,6 +86,18 @@ def test_from_responses_over_files_to_the_dashboard(lake):
     assert [json.loads(value)["name"] for value in lake.values("topic", "value")] == ["09", "Arden"]
 
 
+@pytest.mark.parametrize("mode", ["", "--incremental"])
+def test_both_silvers_reach_the_report_and_the_dashboard(lake, tmp_path, mode):
+    stream, batch = [silver_row(temp=1.0)], [silver_row(temp=9.0), silver_row("Old", at(days=-9))]
+    write_dataset(tmp_path, silver_stream=stream, silver_legacy=batch)
+    silvers = "--silver ~/silver_stream.parquet --batch-silver ~/silver_legacy.parquet"
+
+    lake.run(f"report {silvers} --gold ~/gold --reports ~/reports {mode}")
+    lake.run("dashboard --gold ~/gold --output ~/out")
+    assert lake.values("reports/latest", "city", "avg_temp") == [("Arden", 1.0), ("Old", 5.0)]
+    assert lake.values("out/figures", "avg_global_label", "total_measurements") == [("3.00 °C", 2)]
+
+
 def test_history_cleans_gold_and_sets_the_limits_for_live_events(lake, tmp_path):
     history = [silver_row(), silver_row("ARDEN ", at(1), temp=280.15)]
     (tmp_path / "old").mkdir()
@@ -135,11 +148,12 @@ def test_loose_files_can_be_imported_or_watched(lake, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/a.json").write_text(document())
 
-    lake.run("import-files --files ~/files --landing ~/imported")
     lake.run(
         "stream-files --files ~/files --landing ~/watched --batch-silver ~/batch --flat "
         "--checkpoint ~/progress --once"
     )
+    lake.run("import-files --files ~/files --landing ~/imported")
+    assert not any((tmp_path / "files").iterdir())
     assert lake.values("imported/raw", "object_key") == ["raw/a.json"]
     assert lake.values("batch", "object_key") == ["raw/a.json"]
 
@@ -153,7 +167,7 @@ def test_loose_files_can_be_imported_or_watched(lake, tmp_path):
         ("stream-gated --silver ~/passed --quarantine ~/out", "temperature", [99.0]),
         ("stream-log --output ~/out", "msg_offset", [0, 1, 300, 301]),
         ("stream-health --output ~/out", "rejected", [0, 1]),
-        ("stream-sessions --output ~/out", "last_sent", [at(0), at(1)]),
+        ("stream-sessions --output ~/out", "last_sent", [at(0), at(1), at(300)]),
         ("stream-dedup --output ~/out", "msg_offset", [0, 1, 300]),
         ("stream-gold --gold ~/out", "avg_temp", [-1.0, 5.0, 99.0]),
         ("stream-conditions --output ~/out", "temperature", [-1.0, 99.0]),
@@ -185,23 +199,24 @@ def test_a_mistyped_input_does_not_empty_the_output(lake, tmp_path, line):
 
 
 def test_a_stream_takes_a_batch_a_minute_unless_told_otherwise():
-    words = ["stream-log", "--topic", "t", "--checkpoint", "c"]
+    words = ["stream-log", "--topic", "t", "--output", "o", "--checkpoint", "c"]
     parser = cli.build_parser()
     assert parser.parse_args(words).every == "1 minute"
     assert parser.parse_args([*words, "--every", "5 seconds"]).every == "5 seconds"
 
 
 def test_the_program_runs_as_a_process_of_its_own(tmp_path):
-    write_dataset(tmp_path, topic_messages=[record(0, at(), document())])
+    write_dataset(tmp_path, topic_messages=[record(n, at(), document()) for n in range(1500)])
     topic, progress = tmp_path / "topic_messages.parquet", tmp_path / "progress"
     command = ["stream-log", "--topic", topic, "--checkpoint", progress, "--once"]
 
-    printed = subprocess.check_output(
-        [sys.executable, "-m", "isotherm", *command],
+    subprocess.check_call(
+        [sys.executable, "-m", "isotherm", *command, "--output", tmp_path / "log"],
         cwd=Path(isotherm.__file__).parent.parent,
         timeout=180,
     )
-    assert b"Arden | 5.0" in printed
+    lines = pq.read_table(tmp_path / "log")["line"].to_pylist()
+    assert lines == ["Arden | 5.0°C | 00:00:00"] * 1500
 
 
 def test_a_query_is_written_to_a_new_folder_only(lake):
