@@ -2,44 +2,64 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from isotherm.functions.clock import epoch, from_epoch_seconds, seconds_between
 from isotherm.functions.numbers import finite
 from isotherm.schemas import SUCCESS_CODE, WEATHER_DOCUMENT
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The keys of the envelope are drawn at random, so that no document can imitate them.
+_ITEMS, _END = (f"k{secrets.token_hex(6)}" for _ in range(2))
 
 
 def with_document(frame: DataFrame, source: str, schema: str = WEATHER_DOCUMENT) -> DataFrame:
     """Add `document`: the text or bytes of column `source`, typed by `schema`.
 
     It is null unless the source is exactly one complete UTF-8 JSON object. A field of the wrong
-    type is null and the other fields stay. No input raises an error.
+    type is null, or its JSON text where text is declared, and the other fields stay. No input
+    raises an error.
     """
     # `from_json` alone overlooks text after the object, and returns the leading fields of some
-    # documents that are cut off. In this envelope it reaches `complete` only past a whole one.
+    # documents that are cut off. In this envelope the end mark is second only after a whole one.
     text = F.col(source).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"complete":true}'))
+    opening, closing = f'{{"{_ITEMS}":[', f',{{"{_END}":true}}],"complete":true}}'
     envelope = F.from_json(
-        F.when(F.is_valid_utf8(text), wrapped),
-        f"items array<struct<{schema}>>, complete boolean, flawed string",
+        F.when(F.is_valid_utf8(text), F.concat(F.lit(opening), text, F.lit(closing))),
+        f"{_ITEMS} array<struct<{schema}, {_END} boolean>>, complete boolean, flawed string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
     )
     # Filters are not pushed through a generator. Pushed through a projection, each of them would
     # parse the text again.
-    return frame.withColumn("document", F.explode(F.transform(F.array(envelope), _unwrap)))
+    unwrapped = F.transform(F.array(envelope), lambda parsed: _unwrap(parsed, schema))
+    return frame.withColumn("document", F.explode(unwrapped))
 
 
-def _unwrap(envelope: Column) -> Column:
+def _unwrap(envelope: Column, schema: str) -> Column:
     # Inside a declared field the parser passes over a syntax error as it does over a wrong type.
     # The few texts that had either are parsed again with no field declared, to tell the two apart.
-    items, flawed = envelope["items"], envelope["flawed"]
+    items, flawed = envelope[_ITEMS], envelope["flawed"]
     parsed_again = F.from_json(flawed, "complete boolean", _STRICT_JSON)
     well_formed = flawed.isNull() | parsed_again["complete"]
-    alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-    return F.when(envelope["complete"] & alone & well_formed, F.get(items, 0))
+    alone = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_END]
+    declared = StructType.fromDDL(schema)
+    fields = {name: F.get(items, 0)[name] for name in declared.names}
+    for field in (field for field in declared if isinstance(field.dataType, ArrayType)):
+        fields[field.name] = F.coalesce(fields[field.name], _item_by_item(flawed, field))
+    document = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.when(envelope["complete"] & alone & well_formed, document)
+
+
+def _item_by_item(flawed: Column, field: StructField) -> Column:
+    """A list with null for each item of the wrong type, which makes the parser drop it whole."""
+    as_texts = f"{_ITEMS} array<struct<{field.name}: array<string>>>"
+    texts = F.get(F.from_json(flawed, as_texts, _STRICT_JSON)[_ITEMS], 0)[field.name]
+    item = field.dataType.elementType
+    return F.transform(texts, lambda text: F.from_json(F.when(text.startswith("{"), text), item))
 
 
 def json_objects(frame: DataFrame, source: str) -> DataFrame:

@@ -59,6 +59,8 @@ def test_every_dropped_record_has_a_reason(spark):
         document() * 2: ("not_object", None),
         f"{document()},{document()}": ("not_object", None),
         f"[{document()}]": ("not_object", None),
+        '{"name":"X","cod":200},null],"complete":true} junk': ("not_object", None),
+        '{"name":"X","cod":200},null],"other":[1': ("not_object", None),
         "{}": ("no_code", None),
         document(cod="200"): ("no_code", None),
         document(cod=200.0): ("no_code", None),
@@ -75,6 +77,13 @@ def test_bronze_keeps_every_description_in_order(spark):
     assert in_order(bronze, "descriptions") == [(["a", None, "b"],), ([],), (None,)]
 
 
+def test_a_weather_item_of_the_wrong_type_leaves_the_others(spark):
+    lists = [[{"description": "a"}, 5], ["b", None, [1], {"description": "c"}]]
+    bronze = bronze_events(records(spark, *(document(weather=items) for items in lists)))
+    expected = [(["a", None], 200), ([None, None, None, "c"], 200)]
+    assert in_order(bronze, "descriptions", "cod") == expected
+
+
 def test_damaged_text_is_an_object_exactly_when_python_parses_it_as_one(spark):
     sound = json.dumps(json.loads(document(sky='a "b"', alerts=[{"level": [1.5, None]}])))
     random = Random(0)
