@@ -7,7 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_BELOW = 1e9
+_INTEGERS_BELOW = 1e9
+_DECIMALS_BELOW = 1e19
+_DECIMAL = "decimal(33, 9)"
 _BILLIONTHS_PER_HALF_CENT = 5_000_000
 
 
@@ -38,10 +40,11 @@ def mean_to_cents(name: str) -> Column:
     A sum of doubles depends on the order of its terms, so a mean that lies on a half would be
     rounded up in one run and down in the next. Each value is therefore split into whole cents and
     the billionths that remain, and both are summed as integers, which costs far less than decimals
-    do. A group with a value too large for that has no cents to speak of, and falls back to doubles.
+    do. The rare values that are too large for that are added afterwards, the largest first: as
+    decimals where those can hold them, and as doubles beyond.
     """
     value = F.col(name)
-    exact = F.when(F.abs(value) < _EXACT_BELOW, value)
+    exact = F.when(F.abs(value) < _INTEGERS_BELOW, value)
     in_cents = F.rint(exact * 100)
     count = F.count(value)
     cents = F.sum(in_cents.cast("bigint"))
@@ -52,5 +55,20 @@ def mean_to_cents(name: str) -> Column:
     negated_halves = floor_div(-billionths, _BILLIONTHS_PER_HALF_CENT) - 2 * cents
     size = F.call_function("div", F.greatest(halves, negated_halves) + count, 2 * count)
     by_integers = F.when(halves < 0, -size).otherwise(size) / 100
-    by_doubles = F.round(F.try_divide(F.sum(value), count), 2)
-    return F.when(F.max(F.abs(value)) < _EXACT_BELOW, by_integers).otherwise(by_doubles)
+
+    by_size = F.when(F.abs(value) >= _INTEGERS_BELOW, F.struct(F.abs(value), value.alias("value")))
+    large = F.sort_array(F.collect_list(by_size), asc=False)["value"]
+    small = F.zeroifnull(cents.cast("decimal(19)") / 100 + billionths.cast("decimal(19)") / 10**9)
+    total = F.aggregate(large, small.cast(_DECIMAL), _add_as_decimals)
+    by_decimals = F.round(total / count.cast("decimal(10)"), 2).cast("double")
+    by_doubles = F.round((F.aggregate(large, F.lit(0.0), lambda a, b: a + b) + small) / count, 2)
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest < _INTEGERS_BELOW, by_integers)
+        .when(largest < _DECIMALS_BELOW, by_decimals)
+        .when(count > 0, by_doubles)
+    )
+
+
+def _add_as_decimals(total: Column, value: Column) -> Column:
+    return (total + value.cast(_DECIMAL)).cast(_DECIMAL)
