@@ -13,8 +13,6 @@ from isotherm.operators.gold import city_days, with_full_date
 from isotherm.operators.ranking import with_position
 
 CHARTED_CITIES = 5
-# Spark plans a table column by column on one machine, which takes minutes at this width.
-WIDEST_TABLE = 50_000
 
 
 def headline_figures(daily: DataFrame) -> DataFrame:
@@ -35,6 +33,13 @@ def latest_first(daily: DataFrame) -> DataFrame:
     return with_position(with_full_date(daily), "full_date").orderBy("position", "city")
 
 
+def listing_with_figures(daily: DataFrame) -> DataFrame:
+    """`latest_first`, with the `headline_figures` repeated on every row."""
+    figures = headline_figures(daily).select(F.struct("*")).scalar()
+    listing = with_position(with_full_date(daily), "full_date").withColumn("figures", figures)
+    return listing.select("*", "figures.*").drop("figures").orderBy("position", "city")
+
+
 def trend_table(daily: DataFrame, cities: Sequence[str]) -> DataFrame:
     """A row per date of daily gold, with the average of each of `cities` in `avg_temp_1` and so on.
 
@@ -84,16 +89,15 @@ def busiest_cities_trend(daily: DataFrame, count: int = CHARTED_CITIES) -> DataF
     )
 
 
-def all_cities_trend(daily: DataFrame, limit: int = WIDEST_TABLE) -> DataFrame:
-    """`trend_table` with a column named after every city.
+def all_cities_trend(daily: DataFrame, cities: Sequence[str] | None = None) -> DataFrame:
+    """`trend_table` with a column named after each of `cities`, by default after every city.
 
-    A table can only be so wide. Beyond `limit` cities this fails rather than leave some out;
-    `trend_table` then gives any page of them, and `trend_lines` all of them.
+    Spark plans a table column by column, about a second for a thousand. With tens of thousands of
+    cities, ask for a page of them at a time, or use `trend_lines`.
     """
-    names = having(daily, "city").select("city").distinct().orderBy("city")
-    cities = [row.city for row in names.take(limit + 1)]
-    if len(cities) > limit:
-        raise ValueError(f"more than {limit} cities; use trend_lines, which has a row for each")
+    if cities is None:
+        names = having(daily, "city").select("city").distinct().orderBy("city")
+        cities = [row.city for row in names.collect()]
     return trend_table(daily, cities).toDF(*_unambiguous(["full_date", *cities]))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.gold import daily_stats, hourly_stats
 from isotherm.plans.gold import refresh_hourly
+from isotherm.plans.report import publish_dashboard
 from isotherm.serving import dashboard, summaries
 from isotherm.serving.conditions import current_conditions
 from isotherm.sinks import lake
@@ -62,6 +63,23 @@ def dashboard_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_first(materialize(_daily_gold(spark, data_dir)))
 
 
+def dashboard_from_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole dashboard from stored hourly gold, and return its daily table.
+
+    Gives a row per city and date, newest first, with the headline figures beside each. The trend of
+    every city is written with the dashboard's other tables.
+    """
+    root = new_workspace(spark, "dashboard")
+    table = lake.hourly_gold(spark, f"{root}/gold")
+    refresh_hourly(Dataset(spark, data_dir).silver_stream(), table)
+    daily = materialize(summaries.daily_from_hourly(table.read()))
+    publish_dashboard(daily, f"{root}/tables")
+    return dashboard.listing_with_figures(daily).select(
+        *("city", "full_date", "avg_temp", "max_temp", "min_temp", "measurements_count"),
+        *("position", "total_cities", "avg_global_temp", "avg_global_label", "total_measurements"),
+    )
+
+
 def gold_hourly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold in report order, newest hour and warmest city first, with ranks.
 

@@ -80,3 +80,12 @@ FROM (
 WHERE city IS NOT NULL AND actual_weather_time <= last_ingest
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY actual_weather_time DESC) = 1
 """
+
+DASHBOARD_OF_HOURLY_GOLD = f"""
+SELECT city, full_date, avg_temp, max_temp, min_temp, measurements_count,
+       rank() OVER (ORDER BY full_date DESC NULLS LAST) AS position,
+       count(DISTINCT city) OVER () AS total_cities, avg(avg_temp) OVER () AS avg_global_temp,
+       printf('%.2f °C', avg(avg_temp) OVER ()) AS avg_global_label,
+       (sum(measurements_count) OVER ())::BIGINT AS total_measurements
+FROM (SELECT *, {shared.FULL_DATE} AS full_date FROM ({DAILY_FROM_HOURLY}))
+"""

@@ -53,7 +53,8 @@ def test_cities_that_differ_only_in_case_get_columns_of_their_own(spark):
     assert columns == ["full_date", "Arden", "arden (2)", "full_date (2)"]
 
 
-def test_too_many_cities_for_one_table_are_an_error_not_a_cut(spark):
+def test_the_wide_table_has_all_cities_or_the_page_asked_for(spark):
     daily = daily_stats(silver(spark, *map(silver_row, "ABC")))
-    with pytest.raises(ValueError):
-        dashboard.all_cities_trend(daily, limit=2)
+    assert dashboard.all_cities_trend(daily).columns == ["full_date", *"ABC"]
+    page = dashboard.all_cities_trend(daily, ["C", "Z"])
+    assert values(page, "C", "Z") == [(5.0, None)]
