@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from isotherm import schemas
 from isotherm.files import Location
 from isotherm.operators.frames import conform
-from isotherm.session import FINE_SPLITS, set_defaults
 from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
 from isotherm.sources.folders import watch_parquet
@@ -27,18 +26,11 @@ TABLE_SETTINGS_PREFIX = "spark.isotherm.table."
 
 @dataclass(frozen=True)
 class Dataset:
-    """Readers for the tables in `folder`, each with its declared schema.
-
-    Spark splits files only when a result is computed, which is after a query has returned. So
-    opening a dataset makes `FINE_SPLITS` the session's default, unless the user has chosen.
-    """
+    """Readers for the tables in `folder`, each with its declared schema."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        set_defaults(self.spark, FINE_SPLITS)
-
     def cities(self) -> DataFrame:
         """The poll list, with one row per city."""
         return self._read("cities", schemas.CITIES)
