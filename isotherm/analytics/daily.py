@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import date_of
+from isotherm.functions.numbers import finite
 from isotherm.operators.cities import country_or_unknown
 from isotherm.operators.frames import having, with_columns_first
 from isotherm.operators.gold import city_days, merged_totals, temperature_totals
@@ -13,6 +14,8 @@ from isotherm.operators.quality import DEFAULT_RULES
 from isotherm.operators.sequences import earlier_rows
 from isotherm.schemas import OBSERVATION_KEY
 
+COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+
 
 def report_date() -> Column:
     """The date of a row's observation."""
@@ -142,3 +145,36 @@ def country_weeks(readings: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(grain.alias("grain"), F.count_distinct("city").alias("cities"), *merged_totals())
         .transform(with_columns_first, "grain")
     )
+
+
+def precipitation_and_wind(observations: DataFrame) -> DataFrame:
+    """Each city's daily rain, snow and wind, from one row per observation with all measurements.
+
+    An amount covers the past hour, so the polls of a clock hour are averaged before hours are
+    added. Negative and infinite values count as missing, and a tie in direction goes to the first
+    of `COMPASS_POINTS`.
+    """
+
+    def amount(name: str) -> Column:
+        return F.when(F.col(name) >= 0, finite(name))
+
+    speed, degrees = amount("wind_speed"), F.col("wind_deg")
+    point = F.when((speed > 0) & degrees.between(0, 360), F.round(degrees / 45) % 8)
+    hours = observations.groupBy("city", report_date(), F.hour("actual_weather_time")).agg(
+        F.count("*").alias("observations"),
+        *(F.avg(F.zeroifnull(amount(f"{kind}_1h"))).alias(kind) for kind in ("rain", "snow")),
+        F.sum(speed).alias("speed_sum"),
+        F.count(speed).alias("speeds"),
+        F.max(speed).alias("fastest"),
+        *(F.count_if(point == number).alias(name) for number, name in enumerate(COMPASS_POINTS)),
+    )
+    votes = F.array(*map(F.sum, COMPASS_POINTS))
+    winner = F.lit(list(COMPASS_POINTS))[F.array_position(votes, F.array_max(votes)) - 1]
+    return hours.groupBy("city", "report_date").agg(
+        F.sum("observations").alias("observations"),
+        F.count("*").alias("hours"),
+        *(F.sum(kind).alias(f"{kind}_mm") for kind in ("rain", "snow")),
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_wind_speed"),
+        F.max("fastest").alias("max_wind_speed"),
+        F.when(F.array_max(votes) > 0, winner).alias("prevailing_wind"),
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.analytics.daily import report_date
-from isotherm.functions.geo import has_position, unit_vector
+from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km, has_position, unit_vector
 from isotherm.functions.numbers import floor_div
 from isotherm.operators.components import component_roots
 from isotherm.operators.proximity import linked_cells, neighbourhoods, tight_cell
@@ -123,5 +125,51 @@ def frozen_regions(readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM
     return placed.join(regions, "region").drop("region", "min_temp")
 
 
+def temperature_grid(
+    readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM, per_degree: int = 4
+) -> DataFrame:
+    """Daily means spread onto a grid of positions, by inverse squared distance within `km`.
+
+    Each city lists the few grid points in its reach, so no place is compared with all others, and
+    the cities of a crowded town are summed before the shuffle.
+    """
+    means = readings.groupBy("city", report_date()).agg(F.avg("temperature").alias("avg_temp"))
+    weight = 1 / F.greatest("km", F.lit(1.0)) ** 2
+    return (
+        means.join(_grid_points_in_reach(cities, km, per_degree), "city")
+        .groupBy("report_date", "grid_lat", "grid_lon")
+        .agg(
+            F.count("*").alias("cities"),
+            F.min("km").alias("nearest_km"),
+            (F.sum(weight * F.col("avg_temp")) / F.sum(weight)).alias("temperature"),
+        )
+    )
+
+
+def _grid_points_in_reach(cities: DataFrame, km: float, per_degree: int) -> DataFrame:
+    def steps(centre: str, reach: Column | float, most: int) -> Column:
+        first = F.floor((F.col(centre) - reach) * per_degree)
+        last = F.least(F.ceil((F.col(centre) + reach) * per_degree), first + most - 1)
+        return F.explode(F.sequence(first, last))
+
+    arc, around = km / EARTH_RADIUS_KM, 360 * per_degree
+    # A circle that holds a pole spans all longitudes.
+    sine = math.sin(arc) / F.cos(F.radians("latitude"))
+    sideways = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
+    longitude = F.pmod(F.col("column") + around // 2, F.lit(around)) / per_degree - 180
+    return (
+        cities.where(has_position())
+        .withColumn("site", unit_vector())
+        .withColumn("row", steps("latitude", math.degrees(arc), around))
+        .where(F.abs("row") < 90 * per_degree)
+        .withColumn("column", steps("longitude", sideways, around))
+        .withColumns({"latitude": F.col("row") / per_degree, "longitude": longitude})
+        .withColumn("point", unit_vector())
+        .withColumn("km", distance_km("site", "point"))
+        .where(F.col("km") <= km)
+        .selectExpr("city", "latitude AS grid_lat", "longitude AS grid_lon", "km")
+    )
+
+
 def _sites(cities: DataFrame) -> DataFrame:
     return cities.where(has_position()).select("city", unit_vector().alias("site"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.analytics import daily, hourly, places
 from isotherm.operators.dedup import readings
 from isotherm.operators.gold import daily_stats
+from isotherm.plans.backfills import full_observations
 from isotherm.plans.silver import both_layouts
 from isotherm.sources.dataset import Dataset
 
@@ -135,3 +136,22 @@ def frost_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return places.frozen_regions(readings(data.silver_stream()), data.cities())
+
+
+def daily_precipitation_and_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily rain, snow and prevailing wind, from the topic's full measurements.
+
+    Gives a row per city and date. Hours without an observation add nothing to the totals, and calm
+    readings have no direction.
+    """
+    return daily.precipitation_and_wind(full_observations(Dataset(spark, data_dir).topic().read()))
+
+
+def temperature_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures on a grid of quarter degrees, for a map.
+
+    Gives a row per date and grid point within 50 km of a reporting city. Nearer cities weigh more,
+    and `nearest_km` tells how far the estimate had to reach.
+    """
+    data = Dataset(spark, data_dir)
+    return places.temperature_grid(readings(data.silver_stream()), data.cities())

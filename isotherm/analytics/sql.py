@@ -1,6 +1,7 @@
 """The weather analyses, in DuckDB SQL over the dataset's tables."""
 
 from isotherm.operators import sql as shared
+from isotherm.plans.sql import FULL_OBSERVATIONS
 
 _SUMMARY = (
     "avg(temperature) AS avg_temp, min(temperature) AS min_temp, max(temperature) AS max_temp"
@@ -211,3 +212,46 @@ SELECT report_date, city, min(member) AS region_name, count(*) AS region_cities,
 FROM reached
 GROUP BY ALL
 """
+
+PRECIPITATION_AND_WIND = f"""
+WITH polls AS (
+    SELECT city, actual_weather_time::DATE AS report_date, hour(actual_weather_time) AS hour,
+           if(rain_1h >= 0 AND isfinite(rain_1h), rain_1h, 0) AS rain,
+           if(snow_1h >= 0 AND isfinite(snow_1h), snow_1h, 0) AS snow,
+           if(wind_speed >= 0 AND isfinite(wind_speed), wind_speed, NULL) AS speed,
+           if(speed > 0 AND wind_deg BETWEEN 0 AND 360, (wind_deg + 22) // 45 % 8, NULL) AS point,
+           count(*) OVER (PARTITION BY city, date_trunc('hour', actual_weather_time)) AS in_hour
+    FROM ({FULL_OBSERVATIONS})
+), winds AS (
+    SELECT city, report_date, point FROM polls WHERE point IS NOT NULL
+    GROUP BY city, report_date, point
+    QUALIFY row_number() OVER (PARTITION BY city, report_date ORDER BY count(*) DESC, point) = 1
+)
+SELECT city, report_date, count(*) AS observations, count(DISTINCT hour) AS hours,
+       sum(rain / in_hour) AS rain_mm, sum(snow / in_hour) AS snow_mm,
+       avg(speed) AS avg_wind_speed, max(speed) AS max_wind_speed,
+       ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][min(winds.point) + 1] AS prevailing_wind
+FROM polls LEFT JOIN winds USING (city, report_date)
+GROUP BY city, report_date
+"""
+
+TEMPERATURE_GRID = f"""
+WITH means AS (
+    SELECT city, report_date, avg(temperature) AS avg_temp FROM ({shared.READINGS}) GROUP BY ALL
+), distances AS (
+    SELECT city, grid_lat, grid_lon,
+           2 * 6371 * asin(sqrt(least(1, pow(sin(radians(grid_lat - latitude) / 2), 2)
+               + cos(radians(latitude)) * cos(radians(grid_lat))
+               * pow(sin(radians(grid_lon - longitude) / 2), 2)))) AS km
+    FROM (
+        SELECT *, unnest(range(-720, 720)) / 4 AS grid_lon
+        FROM ({_PLACED}) JOIN (SELECT range / 4 AS grid_lat FROM range(-359, 360))
+          ON grid_lat BETWEEN latitude - 0.5 AND latitude + 0.5
+    )
+)
+SELECT report_date, grid_lat, grid_lon, count(*) AS cities, min(km) AS nearest_km,
+       sum(avg_temp / pow(greatest(km, 1), 2)) / sum(1 / pow(greatest(km, 1), 2)) AS temperature
+FROM means JOIN distances USING (city)
+WHERE km <= 50
+GROUP BY ALL
+"""

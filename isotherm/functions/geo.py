@@ -32,6 +32,12 @@ def chord(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def distance_km(a: str, b: str) -> Column:
+    """The great-circle distance between the unit vectors `a` and `b`."""
+    straight = F.sqrt(sum((F.col(a)[axis] - F.col(b)[axis]) ** 2 for axis in AXES))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / 2, F.lit(1.0)))
+
+
 def within_km(a: str, b: str, km: float) -> Column:
     """Whether the unit vectors `a` and `b` are at most `km` apart by great circle."""
     return _no_longer_than(km, (F.col(a)[axis] - F.col(b)[axis] for axis in AXES))

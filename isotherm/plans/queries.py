@@ -5,6 +5,8 @@ Each writes to a new workspace and returns its result.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,18 @@ from isotherm.functions.clock import date_of
 from isotherm.operators.cities import with_listed_names
 from isotherm.operators.dedup import latest_with_copies
 from isotherm.operators.documents import bronze_events, with_document
-from isotherm.operators.frames import conform, is_one_of
+from isotherm.operators.frames import conform, is_one_of, union_by_name
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
 from isotherm.operators.repairs import temperature_repairs, with_repaired_temperatures
-from isotherm.plans import backfills, gold, raw_files, report, silver, topic
+from isotherm.plans import backfills, gold, raw_files, report, silver, topic, upkeep
 from isotherm.sinks import lake
 from isotherm.sinks.database import Database, configured_or_in_process
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
+from isotherm.sinks.sealing import SealedSilver
+from isotherm.sinks.table import Table
 from isotherm.sources.dataset import Dataset
 from isotherm.sources.topic import DEFAULT_TOPIC, FolderTopic
-from isotherm.workspace import new_workspace
+from isotherm.workspace import new_workspace, store
 
 _FILE_ROW = f"{schemas.MEASUREMENT}, observation_time timestamp_ntz"
 
@@ -102,7 +106,7 @@ def gold_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.hourly_gold(spark, new_workspace(spark, "hourly-gold"))
     with configured_or_in_process(spark) as database:
         gold.refresh_hourly(Dataset(spark, data_dir).silver_stream(), table)
-        arrived = gold.export_hourly(table, database)
+        arrived = store(gold.export_hourly(table, database))
     return arrived.groupBy("report_date").agg(
         F.count("*").alias("gold_rows"),
         F.count_distinct("city").alias("cities"),
@@ -175,6 +179,53 @@ def scheduled_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest.read()
 
 
+def scheduled_report_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the half-hourly job twice over both silver layouts, and return both snapshots.
+
+    The first run sees what was stored before the last ingest date, and the second everything. It
+    rebuilds only the dates that changed. An observation that both paths hold counts once.
+    """
+    data, root = Dataset(spark, data_dir), new_workspace(spark, "city-report")
+    table = lake.hourly_gold(spark, f"{root}/gold", schemas.WIDE_HOURLY_GOLD)
+    reports = report.ReportFolder(spark, f"{root}/reports")
+    history = silver.both_layouts(data.silver_stream(), data.silver_legacy())
+    earlier = date_of(F.coalesce("ingested_at", "actual_weather_time")) < data.last_ingest_date()
+    snapshots, not_before = [], datetime.now(timezone.utc)
+    for run, rows in enumerate([history.where(earlier), history], 1):
+        run_time = max(datetime.now(timezone.utc), not_before)
+        not_before = run_time + timedelta(seconds=1)
+        stamp = report.refresh_and_report(
+            rows, table, reports, Database.configured(spark), run_time, incremental=True
+        )
+        published = reports.snapshot(stamp) if stamp else reports.latest
+        snapshots.append(published.read().select(F.lit(run).alias("run"), "*"))
+    return union_by_name(*snapshots)
+
+
+def silver_purge_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move silver's bad rows to quarantine, and show what that did to each hour of gold.
+
+    Gives a row per city and hour that lost a row. Its `outcome` is "deleted" if nothing is left,
+    "updated", or "unchanged" where the bad row had been superseded anyway.
+    """
+    stored, table = _stored_silver_and_gold(spark, data_dir)
+    quarantine = upkeep.purged_table(spark, new_workspace(spark, "purged"))
+    before = store(table.read())
+    upkeep.purge_bad_rows(stored, quarantine, table)
+    return upkeep.purge_effects(quarantine.read(), before, table.read())
+
+
+def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep two weeks of silver, refresh gold again, and count by date what each still holds.
+
+    An `expired` date has no silver rows left, and its gold is as it was before.
+    """
+    stored, table = _stored_silver_and_gold(spark, data_dir)
+    upkeep.expire_observations(stored, table, days=14)
+    gold.refresh_hourly(stored.read(), table)
+    return upkeep.retention_by_date(Dataset(spark, data_dir).silver_stream(), stored.read(), table)
+
+
 def silver_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per observation, with the number of its copies and whether they disagreed.
 
@@ -371,6 +422,16 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[SealedSilver, Table]:
+    """A copy of the stream's silver that a job may change, and hourly gold built from it."""
+    root = new_workspace(spark, "upkeep")
+    copy = lake.stream_silver(spark, f"{root}/silver", by_city=False)
+    copy.replace(Dataset(spark, data_dir).silver_stream())
+    table = lake.hourly_gold(spark, f"{root}/gold")
+    gold.refresh_hourly(copy.read(), table)
+    return SealedSilver(copy), table
+
+
 def _landed_files(spark: SparkSession, data_dir: str) -> LandingZone:
     """A landing zone with the dataset's files, which the jobs can move as they go."""
     zone = LandingZone(spark, new_workspace(spark, "landing"))

@@ -68,14 +68,59 @@ FROM ({shared.daily_stats(f"({shared.BOTH_LAYOUTS})")})
 WHERE avg_temp IS NULL
 """
 
-# The city report without its stamp, which is the time of the run.
-CITY_AVERAGES = f"""
+_CITY_REPORT = """
 SELECT city, sum(avg_temp * total_measurements) / sum(total_measurements) AS avg_temp,
        count(*) AS gold_rows, sum(total_measurements)::BIGINT AS total_measurements
-FROM ({HOURLY_GOLD})
+FROM ({gold})
 WHERE city IS NOT NULL AND avg_temp IS NOT NULL
 GROUP BY city
 """
+_EARLIER_GOLD = shared.hourly_stats(
+    f"""(FROM ({shared.BOTH_LAYOUTS})
+    WHERE coalesce(ingested_at, actual_weather_time)::DATE < {shared.LAST_INGEST_DATE})"""
+)
+
+# The city reports without their stamp, which is the time of the run.
+CITY_AVERAGES = _CITY_REPORT.format(gold=HOURLY_GOLD)
+CITY_AVERAGES_OF_TWO_RUNS = f"""
+SELECT 1 AS run, * FROM ({_CITY_REPORT.format(gold=_EARLIER_GOLD)})
+UNION ALL
+SELECT 2, * FROM ({_CITY_REPORT.format(gold=HOURLY_GOLD_OF_BOTH_LAYOUTS)})
+"""
+
+_BAD = f"({shared.HAS_NULL} OR {shared.OUT_OF_RANGE})"
+
+PURGED_HOURS = f"""
+SELECT lost.*, was.avg_temp AS old_avg_temp, stays.avg_temp AS new_avg_temp,
+       was.total_measurements AS old_measurements, stays.total_measurements AS new_measurements,
+       CASE WHEN stays.total_measurements IS NULL THEN 'deleted'
+            WHEN was IS DISTINCT FROM stays THEN 'updated' ELSE 'unchanged' END AS outcome
+FROM (
+    SELECT city, date_trunc('hour', actual_weather_time) AS report_hour, count(*) AS removed_rows
+    FROM silver_stream WHERE {_BAD} GROUP BY ALL
+) AS lost
+LEFT JOIN ({HOURLY_GOLD}) AS was
+  ON was.city IS NOT DISTINCT FROM lost.city
+ AND was.report_hour IS NOT DISTINCT FROM lost.report_hour
+LEFT JOIN ({shared.hourly_stats(f"(FROM silver_stream WHERE NOT {_BAD})")}) AS stays
+  ON stays.city IS NOT DISTINCT FROM lost.city
+ AND stays.report_hour IS NOT DISTINCT FROM lost.report_hour
+"""
+
+RETAINED_DATES = f"""
+SELECT report_date, expired, if(expired, stored, 0) AS removed_rows,
+       if(expired, 0, stored) AS silver_rows, count(*) AS gold_rows,
+       sum(total_measurements)::BIGINT AS total_measurements
+FROM ({HOURLY_GOLD})
+JOIN (
+    SELECT *, coalesce(observed < {shared.LAST_INGEST_DATE} - 13, false) AS expired
+    FROM (
+        SELECT actual_weather_time::DATE AS observed, count(*) AS stored
+        FROM silver_stream GROUP BY ALL
+    )
+) ON observed IS NOT DISTINCT FROM report_date
+GROUP BY report_date, expired, stored
+"""
 
 OBSERVATIONS_WITH_COPIES = f"""
 SELECT kept.city, temperature, humidity, sky_condition, kept.actual_weather_time, ingested_at,

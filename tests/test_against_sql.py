@@ -25,6 +25,8 @@ EXPECTED = {
     "gold_daily_refresh": plans.GATED_DAILY_GOLD,
     "gold_daily_gate_block": plans.BLOCKING_GROUPS,
     "gold_daily_incremental": plans.CAUGHT_UP_DAILY_GOLD,
+    "silver_purge_bad_rows": plans.PURGED_HOURS,
+    "silver_retention": plans.RETAINED_DATES,
     "silver_dedup_latest": plans.OBSERVATIONS_WITH_COPIES,
     "silver_temperature_repairs": plans.TEMPERATURE_REPAIRS,
     "silver_unify_layouts": plans.UNIFIED_SILVER,
@@ -55,6 +57,7 @@ EXPECTED = {
     "dashboard_kpis": serving.HEADLINE_FIGURES,
     "dashboard_trend_pivot": serving.BUSIEST_CITIES_TREND,
     "dashboard_latest_first": serving.LATEST_DAYS_FIRST,
+    "dashboard_from_hourly_gold": serving.DASHBOARD_OF_HOURLY_GOLD,
     "gold_hourly_ranking": serving.HOURLY_RANKING,
     "gold_daily_from_hourly": serving.DAILY_FROM_HOURLY,
     "gold_date_range_read": serving.LAST_WEEK_BY_CITY,
@@ -91,6 +94,8 @@ EXPECTED = {
     "country_week_rollup": analytics.COUNTRY_WEEKS,
     "neighbour_temperature_check": analytics.NEIGHBOUR_CHECK,
     "thermometer_level_shifts": analytics.LEVEL_SHIFTS,
+    "daily_precipitation_and_wind": analytics.PRECIPITATION_AND_WIND,
+    "temperature_map_grid": analytics.TEMPERATURE_GRID,
     "frost_regions": analytics.FROZEN_REGIONS,
 }
 
@@ -124,6 +129,14 @@ def test_city_report_is_stamped_with_utc_run_time(spark, data):
         assert started <= datetime.strptime(stamp, "%Y%m%d_%H%M%S") <= utc_now()
 
 
+def test_each_run_over_both_layouts_keeps_its_own_snapshot(spark, data):
+    result = QUERIES["scheduled_report_all_history"](spark, data.folder)
+
+    data.assert_matches(result.drop("report_stamp"), plans.CITY_AVERAGES_OF_TWO_RUNS)
+    stamps = list(dict(values(result, "run", "report_stamp")).values())
+    assert stamps == sorted(set(stamps))
+
+
 def test_replayed_history_decodes_to_its_source(spark, data):
     result = QUERIES["legacy_replay_to_topic"](spark, data.folder)
 
