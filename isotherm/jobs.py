@@ -30,7 +30,6 @@ from isotherm.sinks.database import SETTINGS_PREFIX, Database
 from isotherm.sinks.landing import LandingZone
 from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
-from isotherm.sources.folders import watch_loose_files
 from isotherm.sources.inbox import Inbox
 from isotherm.sources.topic import open_topic
 from isotherm.streaming import alerts, gate, ingest, live, monitoring, outliers
@@ -49,7 +48,7 @@ def stream_silver(
 ) -> None:
     """Stream the topic's accepted records into silver."""
     table = lake.stream_silver(spark, silver, by_city=not flat)
-    run_to_end(ingest.start_silver(_records(spark, topic), table, schedule))
+    ingest.run_silver(_records(spark, topic), table, schedule)
 
 
 def stream_gated(
@@ -145,8 +144,7 @@ def stream_files(
 ) -> None:
     """Watch a folder of loose JSON files, and quarantine only those that are bad themselves."""
     table = lake.batch_silver(spark, batch_silver, by_city=not flat)
-    arriving = watch_loose_files(spark, files)
-    run_to_end(ingest.start_file_ingest(arriving, table, LandingZone(spark, landing), schedule))
+    ingest.run_file_ingest(files, table, LandingZone(spark, landing), schedule)
 
 
 def refresh_hourly(

@@ -3,13 +3,14 @@
 The stream adds a file per city and minute, and its sink keeps a log of those files that no other
 job may change. So finished days are copied into a few large files beside them, and readers take
 those days from the copy. The small files of a sealed day are never opened again, and may expire.
+The stream drops them from its log, which so stays as long as the open days and no longer.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,18 @@ class SealedSilver:
         (self._markers / newest.isoformat()).touch()
         log.info("sealed the days of %s before %s", self.live.path, newest)
 
+    def sink_options(self, valid_for: timedelta) -> dict[str, str]:
+        """Options under which a stream that starts now drops only sealed files from its log.
+
+        The sink forgets files by age, and no file of an open day is older than that day. So the
+        stream must end within `valid_for`. Until a day has been sealed, nothing is forgotten.
+        """
+        if not self._markers.names():
+            return {}
+        opened = datetime.fromisoformat(self._first_open_date()).replace(tzinfo=timezone.utc)
+        age = max(datetime.now(timezone.utc) - opened, timedelta(0))
+        return {"retention": f"{(age + valid_for).total_seconds():.0f}s"}
+
     def for_rewriting(self) -> tuple[Table, DataFrame]:
         """The table whose rows may be changed, and the other rows, which a stream still owns."""
         if not self.live.owned_by_stream and not self._markers.names():

@@ -31,27 +31,36 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def is_overlooked(file: fs.FileInfo) -> bool:
+    """Whether Spark's file sources may pass over this file."""
+    return file.size == 0 or file.base_name.startswith(("_", "."))
+
+
 @dataclass(frozen=True)
 class Inbox:
-    """The files under `folder`. `name_of` undoes any escaping of object names in their paths."""
+    """The files under `folder`, or those of them that `takes` accepts.
+
+    `name_of` undoes any escaping of object names in their paths.
+    """
 
     spark: SparkSession
     folder: str
     name_of: Callable[[str], str] = str
+    takes: Callable[[fs.FileInfo], bool] = lambda _: True
 
     def read(self) -> DataFrame:
         """The files that are there now as raw objects, keyed "raw/" + name, with their `path`.
 
         One task lists the names, and all tasks read. A file that lands later is not in the result.
         """
-        location, name_of = Location(self.spark, self.folder), self.name_of
+        location, name_of, takes = Location(self.spark, self.folder), self.name_of, self.takes
         location.require()
         uri = location.qualified()
 
         def list_files(_: _Batches) -> _Batches:
             system, root = open_folder(uri)
             entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-            if files := [entry for entry in entries if entry.is_file]:
+            if files := [entry for entry in entries if entry.is_file and takes(entry)]:
                 paths = [file.path.removeprefix(f"{root}/") for file in files]
                 micros = [file.mtime_ns // 1000 for file in files]
                 yield from pa.table({"path": paths, "micros": micros}).to_batches(10_000)

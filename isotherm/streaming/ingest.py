@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +28,12 @@ from isotherm.session import preferring
 from isotherm.sinks.landing import ARCHIVE, OBJECT_KEY, QUARANTINE, LandingZone, with_run
 from isotherm.sinks.sealing import SealedSilver
 from isotherm.sinks.table import Table
+from isotherm.sources.folders import watch_loose_files
+from isotherm.sources.inbox import Inbox, is_overlooked
 from isotherm.sources.topic import Topic
-from isotherm.streaming.runtime import LARGE_STATE, Schedule, append_batch, run_to_end
+from isotherm.streaming.runtime import LARGE_STATE, Schedule, append_batch, run_in_turns
 
+_SILVER_TURN, _SWEEP_EVERY = timedelta(days=1), timedelta(minutes=30)
 _FIRST_COPIES = f"{OBSERVATION}, {RECORD_POSITION}, observation_date date, batch_id bigint"
 
 
@@ -44,13 +50,26 @@ def start_silver(
     schedule: Schedule,
     ingested_at: Column | None = None,
     run: str | None = None,
+    **sink_options: str,
 ) -> StreamingQuery:
     """Append every accepted record to silver exactly once; `run` labels the rows of this start.
 
     Folders follow processing time whatever `ingested_at` is, so a day that is over gets no more.
     """
     rows = silver_rows(records, ingested_at).withColumns(date_parts(utc_now()))
-    return schedule.append_to(rows.withColumn("run", F.lit(run)), silver)
+    return schedule.append_to(rows.withColumn("run", F.lit(run)), silver, **sink_options)
+
+
+def run_silver(
+    records: DataFrame, silver: Table, schedule: Schedule, ingested_at: Column | None = None
+) -> None:
+    """Run `start_silver` to its end, and keep the days that get sealed out of the sink's log."""
+
+    def start() -> StreamingQuery:
+        options = SealedSilver(silver).sink_options(valid_for=2 * _SILVER_TURN)
+        return start_silver(records, silver, schedule, ingested_at, **options)
+
+    run_in_turns(start, _SILVER_TURN)
 
 
 def run_streaming_path(
@@ -63,7 +82,7 @@ def run_streaming_path(
     """
     publish_responses(responses, topic)
     schedule = Schedule(checkpoint, every=None)
-    run_to_end(start_silver(topic.stream(), silver, schedule, ingested_at=F.col("sent_at")))
+    run_silver(topic.stream(), silver, schedule, ingested_at=F.col("sent_at"))
     refresh_hourly(SealedSilver(silver).read(), gold)
 
 
@@ -113,12 +132,46 @@ def start_file_ingest(
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Judge each arriving document on its own: to silver and the archive, or to quarantine."""
+    return schedule.for_each_batch(
+        _documents(objects), lambda batch, _: _route(batch, silver, zone, rules)
+    )
+
+
+def run_file_ingest(
+    folder: str, silver: Table, zone: LandingZone, schedule: Schedule, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Run `start_file_ingest` on every file under `folder`, until the stream ends.
+
+    Spark's source passes over empty and hidden-looking files. Those are taken before the stream
+    starts and then every half hour, between two of its batches.
+    """
+    overlooked, writing = Inbox(zone.spark, folder, takes=is_overlooked), Lock()
+
+    def route(documents: DataFrame) -> None:
+        with writing:
+            _route(documents, silver, zone, rules)
+
+    def sweep() -> None:
+        documents = _documents(overlooked.read())
+        if not documents.isEmpty():
+            route(documents)
+
+    sweep()
+    arriving = _documents(watch_loose_files(zone.spark, folder))
+    query = schedule.for_each_batch(arriving, lambda batch, _: route(batch))
+    try:
+        while not query.awaitTermination(_SWEEP_EVERY.total_seconds()):
+            sweep()
+    finally:
+        query.stop()
+
+
+def _documents(objects: DataFrame) -> DataFrame:
+    return with_observation(with_run(objects.where(is_document_key())))
 
-    def route(batch: DataFrame, _: int) -> None:
-        sound = batch.where(~rules.broken())
-        silver.append_missing(sound, OBJECT_KEY, growing="run")
-        zone.area(ARCHIVE).append_missing(sound, OBJECT_KEY)
-        zone.area(QUARANTINE).append_missing(batch.where(rules.broken()), OBJECT_KEY)
 
-    documents = with_observation(with_run(objects.where(is_document_key())))
-    return schedule.for_each_batch(documents, route)
+def _route(documents: DataFrame, silver: Table, zone: LandingZone, rules: Rules) -> None:
+    sound = documents.where(~rules.broken())
+    silver.append_missing(sound, OBJECT_KEY, growing="run")
+    zone.area(ARCHIVE).append_missing(sound, OBJECT_KEY)
+    zone.area(QUARANTINE).append_missing(documents.where(rules.broken()), OBJECT_KEY)

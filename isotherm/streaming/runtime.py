@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,11 @@ class Schedule:
         with preferring(spark, {**_partition_count(spark), **(_PLAIN_RENAMES if mounted else {})}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append the stream to `table`, exactly once."""
+    def append_to(self, rows: DataFrame, table: Table, **options: str) -> StreamingQuery:
+        """Append the stream to `table`, exactly once; `options` are those of Spark's file sink."""
         spark = rows.sparkSession
         with preferring(spark, table.write_settings):
-            return self.start(spark, table.stream_writer(rows))
+            return self.start(spark, table.stream_writer(rows).options(**options))
 
     def for_each_batch(
         self,
@@ -109,6 +110,17 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def run_in_turns(start: Callable[[], StreamingQuery], turn: timedelta) -> None:
+    """Like `run_to_end`, but stop the stream after every `turn` and `start` it again."""
+    ended = False
+    while not ended:
+        query = start()
+        try:
+            ended = query.awaitTermination(turn.total_seconds())
+        finally:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class CarriedRows:
     """Rows that each batch hands to the next, as a table in shared storage.

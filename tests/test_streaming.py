@@ -1,7 +1,9 @@
 """Streams that are stopped, resumed and replayed end with the same tables as one that is not."""
 
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import batched
 from pathlib import Path
 from random import Random
@@ -15,6 +17,7 @@ from isotherm.plans.silver import merged_table
 from isotherm.plans.sql import DEAD_LETTERS
 from isotherm.plans.topic import dead_letter_table
 from isotherm.schemas import SEND_ORDER
+from isotherm.session import applying
 from isotherm.sinks import lake
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, LandingZone
 from isotherm.sinks.sealing import SealedSilver
@@ -23,13 +26,14 @@ from isotherm.sources.dataset import Dataset
 from isotherm.sources.folders import watch_loose_files
 from isotherm.sources.topic import FolderTopic
 from isotherm.streaming import alerts, gate, ingest, live, monitoring, sql
-from isotherm.streaming.runtime import CarriedRows, Schedule, run_to_end
+from isotherm.streaming.runtime import CarriedRows, Schedule, run_in_turns, run_to_end
 from tests.faults import stopped_at
 from tests.samples import (
     at,
     data_files,
     deliver,
     document,
+    epoch_seconds,
     frame,
     record,
     spoil_files,
@@ -127,6 +131,47 @@ def test_the_file_sink_goes_on_after_its_finished_days_are_sealed(spark, rig):
     assert values(table.read(), "msg_offset", "city") == [(n, "Arden") for n in range(3)]
 
 
+def test_the_sink_forgets_the_files_of_sealed_days_and_no_others(spark, rig):
+    table = SealedSilver(lake.stream_silver(spark, rig.output))
+    log = Path(rig.output, "_spark_metadata")
+    with applying(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "3"}):
+        for batch, day in enumerate((0, 5)):
+            rig.deliver(record(batch, at(days=day), document()))
+            rows = ingest.silver_rows(rig.topic.stream(), ingested_at=F.col("sent_at"))
+            run_to_end(rig.schedule.append_to(rows, table.live))
+            # The log is backdated for the test, as if each batch had run on its own day.
+            written = f'"modificationTime":{1000 * epoch_seconds(at(days=day))}'
+            entries = log / str(batch)
+            entries.write_text(re.sub(r'"modificationTime":\d+', written, entries.read_text()))
+            (log / f".{batch}.crc").unlink(missing_ok=True)
+        assert table.sink_options(timedelta(days=1)) == {}
+        table.seal()
+        assert values(table.live.read(), "msg_offset") == [0, 1]
+        rig.deliver(record(2, at(days=6), document()))
+        ingest.run_silver(rig.topic.stream(), table.live, rig.schedule)
+
+    assert values(table.live.read(), "msg_offset") == [1, 2]
+    assert values(table.read(), "msg_offset") == [0, 1, 2]
+
+
+def test_a_stream_that_is_run_in_turns_stores_each_record_once(spark, rig):
+    table = lake.stream_silver(spark, rig.output)
+    waiting = [record(number, at(number), document()) for number in range(3)]
+
+    def start():
+        if waiting:
+            rig.deliver(waiting.pop())
+        schedule = replace(rig.schedule, every="1 second" if waiting else None)
+        query = ingest.start_silver(rig.topic.stream(), table, schedule)
+        if not waiting:
+            run_to_end(query)
+        return query
+
+    run_in_turns(start, timedelta(seconds=1))
+    assert values(table.read(), "msg_offset") == [0, 1, 2]
+    assert not spark.streams.active
+
+
 def test_dead_letters_are_kept_once_across_restarts(spark, odd, rig, in_any_order):
     table = dead_letter_table(spark, rig.output)
     rig.in_three_runs(
@@ -333,3 +378,17 @@ def test_each_landing_file_is_taken_once_and_judged_alone(spark, rig, tmp_path):
         ("archive/d.json", bodies["a.json"]),
         ("quarantine/b.json", bodies["b.json"]),
     ]
+
+
+def test_watching_a_folder_takes_empty_and_hidden_files_once(spark, rig, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    silver, zone = lake.batch_silver(spark, rig.output), LandingZone(spark, f"{tmp_path}/landing")
+    for name, body in {"a.json": document("A"), "_b.json": document("B"), "c.json": ""}.items():
+        (folder / name).write_text(body)
+    for _ in range(2):
+        ingest.run_file_ingest(str(folder), silver, zone, rig.schedule)
+
+    assert values(silver.read(), "city") == ["A", "B"]
+    keys = values(zone.objects(ARCHIVE, QUARANTINE), "new_key")
+    assert keys == ["archive/_b.json", "archive/a.json", "quarantine/c.json"]
