@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from isotherm.analytics.daily import report_date
 from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km, has_position, unit_vector
-from isotherm.functions.numbers import floor_div
 from isotherm.operators.components import component_roots
-from isotherm.operators.proximity import linked_cells, neighbourhoods, tight_cell
-from isotherm.operators.sequences import earlier_rows, nth_least, with_cumulative_counts
+from isotherm.operators.lookup import look_up
+from isotherm.operators.medians import with_nearby_median
+from isotherm.operators.proximity import linked_cells, tight_cell
+from isotherm.operators.sequences import earlier_rows
 from isotherm.workspace import materialize
 
 NEARBY_KM = 50.0
@@ -26,42 +27,16 @@ def neighbour_check(
     degrees: float = 5.0,
     min_neighbours: int = MIN_NEIGHBOURS,
 ) -> DataFrame:
-    """Each city's daily mean against the exact median of those within `km`, to find biased sensors.
-
-    Cities with the same neighbourhood share one pool of its means, their own included. A city's
-    median without itself then follows from the middle of that pool.
-    """
-    sites = _sites(cities)
-    around = neighbourhoods(sites, km)
+    """Each city's daily mean against the exact median of those within `km`, to expose bias."""
     means = readings.groupBy("city", report_date()).agg(F.avg("temperature").alias("avg_temp"))
-    means = materialize(means.join(sites.join(around.of_site, "site"), "city"))
-
-    pool = ["neighbourhood", "report_date"]
-    at_site = means.groupBy("site", "report_date", "avg_temp").count()
-    pools = around.members.join(at_site, "site").drop("site")
-    ranked = with_cumulative_counts(pools, pool, F.floor("avg_temp"), "avg_temp")
-    # Where the two middle neighbours stand among the pool's other members.
-    lower, upper = floor_div(F.col("total"), 2), floor_div(F.col("total") + 1, 2)
-    middles = ranked.groupBy(*pool).agg(
-        (F.max("total") - 1).alias("neighbours"),
-        *(
-            F.array(nth_least("avg_temp", place), nth_least("avg_temp", place + 1)).alias(name)
-            for name, place in (("lower", lower), ("upper", upper))
-        ),
-    )
-
-    def without_own(pair: str) -> Column:
-        first, second = F.col(pair)[0], F.col(pair)[1]
-        return F.when(first < F.col("avg_temp"), first).otherwise(second)
-
-    median = F.when(F.col("neighbours") > 0, (without_own("lower") + without_own("upper")) / 2)
-    deviation = F.col("avg_temp") - median
-    return means.join(middles, pool).select(
+    compared = with_nearby_median(means.join(_sites(cities), "city"), "report_date", "avg_temp", km)
+    deviation = F.col("avg_temp") - F.col("neighbour_median")
+    return compared.select(
         "city",
         "report_date",
         "avg_temp",
         "neighbours",
-        median.alias("neighbour_median"),
+        "neighbour_median",
         deviation.alias("deviation"),
         ((F.col("neighbours") >= min_neighbours) & (F.abs(deviation) > degrees)).alias("suspect"),
     )
@@ -112,17 +87,18 @@ def frozen_regions(readings: DataFrame, cities: DataFrame, km: float = NEARBY_KM
         .withColumn("cell", tight_cell(km))
     )
     roots = component_roots(materialize(linked_cells(frozen, "report_date", km)))
-    placed = (
-        frozen.withColumn("node", F.struct("report_date", "cell"))
-        .join(roots, "node", "left")
-        .select("report_date", "city", "min_temp", F.coalesce("root", "node").alias("region"))
+    node, city = F.struct("report_date", "cell"), F.col("city")
+    by_node = materialize(roots.withColumnRenamed("node", "key"))
+    placed = look_up(frozen, node, by_node, "component", spread_by=city).select(
+        "report_date", "city", "min_temp", F.coalesce("component.root", node).alias("root")
     )
-    regions = placed.groupBy("region").agg(
+    regions = placed.groupBy(F.col("root").alias("key")).agg(
         F.min("city").alias("region_name"),
         F.count("*").alias("region_cities"),
         F.min("min_temp").alias("region_min_temp"),
     )
-    return placed.join(regions, "region").drop("region", "min_temp")
+    described = look_up(placed, F.col("root"), materialize(regions), "region", spread_by=city)
+    return described.select("report_date", "city", "region.*").drop("key")
 
 
 def temperature_grid(

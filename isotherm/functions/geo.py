@@ -38,9 +38,10 @@ def distance_km(a: str, b: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / 2, F.lit(1.0)))
 
 
-def within_km(a: str, b: str, km: float) -> Column:
+def within_km(a: str, b: str | Column, km: float) -> Column:
     """Whether the unit vectors `a` and `b` are at most `km` apart by great circle."""
-    return _no_longer_than(km, (F.col(a)[axis] - F.col(b)[axis] for axis in AXES))
+    other = F.col(b) if isinstance(b, str) else b
+    return _no_longer_than(km, (F.col(a)[axis] - other[axis] for axis in AXES))
 
 
 def bounding_box(point: str) -> Column:

@@ -1,105 +1,84 @@
 """Which sites lie within a distance of which, without comparing all pairs in a crowded place.
 
 A site is a unit vector. Sites are put into the cubes of a grid, and a site is first compared with
-the box around each nearby cube's sites. Only if its reach ends inside that box are they compared
-one by one.
+the box around each nearby cube's sites. A crowded cube is dealt into parts of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import geo
+from isotherm.operators.lookup import look_up
 from isotherm.workspace import materialize
 
-_SITES_PER_TASK = 256
-_HASH_WORDS = range(2)
+SITES_PER_TASK = 1024
 
 
-@dataclass(frozen=True)
-class Neighbourhoods:
-    """Each site's neighbourhood: all sites within a distance of it, itself included.
-
-    `of_site` gives every `site` its `neighbourhood`, and `members` lists each `neighbourhood` as
-    rows of `site`. Equal neighbourhoods are listed once, so a town of n sites that all reach each
-    other takes n rows and not n squared.
-    """
-
-    of_site: DataFrame
-    members: DataFrame
-
-
-def neighbourhoods(sites: DataFrame, km: float) -> Neighbourhoods:
-    """The neighbourhoods of radius `km`, each named by a 128-bit hash of the set of its members."""
-    cell = geo.grid_cell("site", geo.chord(km)).alias("cell")
-    spots = materialize(sites.select("site").distinct().select("site", cell, _hash_of_site()))
-    parts = F.ceil(F.count("*") / _SITES_PER_TASK).alias("parts")
-    cells = materialize(spots.groupBy("cell").agg(geo.bounding_box("site"), parts, _hash_of_set()))
-    hosts = spots.join(cells.select("cell", "parts"), "cell").select(
-        "cell", F.pmod(F.hash("site"), "parts").alias("part"), F.col("site").alias("host"), "hash"
-    )
+def tight_cell(km: float) -> Column:
+    """The cube of `site` in a grid so fine that any two sites in one cube are within `km`."""
+    return geo.grid_cell("site", geo.chord(km) / math.sqrt(3))
 
-    def visits(visitors: DataFrame) -> DataFrame:
-        around = visitors.withColumn("cell", F.explode(geo.cells_around("cell", 1)))
-        return around.join(cells, "cell").where(geo.reaches_box("site", km))
 
-    def pairs(visitors: DataFrame) -> DataFrame:
-        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        met = visitors.drop("hash").withColumn("part", each_part).join(hosts, ["cell", "part"])
-        return met.where(geo.within_km("site", "host", km))
+def part_of_site() -> Column:
+    """`part`: the one of its cube's `parts` that `site` is dealt to."""
+    return F.pmod(F.xxhash64("site"), "parts").alias("part")
 
-    visited, whole = visits(spots.drop("hash")), geo.covers_box("site", km)
-    reached = visited.where(whole).select("site", "hash")
-    reached = reached.union(pairs(visited.where(~whole)).select("site", "hash"))
-    of_site = materialize(reached.groupBy("site").agg(_hash_of_set().alias("neighbourhood")))
 
-    one_site_each = of_site.groupBy("neighbourhood").agg(F.min("site").alias("site"))
-    members = pairs(visits(one_site_each.select("*", cell)))
-    return Neighbourhoods(of_site, members.select("neighbourhood", F.col("host").alias("site")))
+def each_part() -> Column:
+    """`part`: a row for every one of a cube's `parts`."""
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
 
 
-def tight_cell(km: float) -> Column:
-    """The cube of `site` in a grid so fine that any two sites in one cube are within `km`."""
-    return geo.grid_cell("site", geo.chord(km) / math.sqrt(3))
+def visit(sites: DataFrame, home: Column, cubes: DataFrame, km: float) -> DataFrame:
+    """Each site with those of `cubes` whose `box` it reaches, of the few with `home` as `key`."""
+    cube = F.struct(*(name for name in cubes.columns if name != "key"))
+    by_home = materialize(cubes.groupBy("key").agg(F.collect_list(cube).alias("cubes")))
+    found = look_up(sites, home, by_home, "around", spread_by=F.col("site"))
+    return found.select(*sites.columns, F.inline("around.cubes")).where(geo.reaches_box("site", km))
 
 
-def linked_cells(sites: DataFrame, group: str, km: float) -> DataFrame:
+def linked_cells(
+    sites: DataFrame, group: str, km: float, part_size: int = SITES_PER_TASK
+) -> DataFrame:
     """The pairs of cubes that hold two sites of one `group` within `km` of each other.
 
-    `sites` has each site's `tight_cell` as `cell`. Both ends of a pair are a group and a cell.
+    `sites` has each site's `tight_cell` as `cell`. Both ends of a pair, `a` and `b`, are a group
+    and a cell. One site of `b` settles most pairs; only the others are compared part by part.
     """
-    cells = sites.groupBy("cell").agg(geo.bounding_box("site"))
+    spots = materialize(sites.select(F.struct(group, "cell").alias("a"), "site").distinct())
+    cells = materialize(
+        spots.groupBy(F.col("a").alias("b")).agg(
+            geo.bounding_box("site"),
+            F.min("site").alias("one_site"),
+            F.ceil(F.count("*") / part_size).alias("parts"),
+        )
+    )
     near = (
-        cells.select("cell", F.explode(geo.cells_around("cell", 2)).alias("near_cell"))
-        .where(F.col("cell") < F.col("near_cell"))
-        .join(cells.withColumnRenamed("cell", "near_cell"), "near_cell")
+        cells.withColumn("cell", F.explode(geo.cells_around("b.cell", 2)))
+        .where(F.col("cell") < F.col("b.cell"))
+        .select(F.struct(F.col("b")[group].alias(group), "cell").alias("key"), *cells.columns)
+        .join(cells.select(F.col("b").alias("key")), "key", "left_semi")
     )
-    spots = sites.select(group, "cell", "site").distinct()
+    at_once = visit(spots, F.col("a"), near, km).where(geo.within_km("site", "one_site", km))
+    settled = materialize(at_once.select("a", "b").distinct())
+    unsettled = near.join(settled.withColumnRenamed("a", "key"), ["key", "b"], "left_anti")
+
+    parts = cells.select(F.col("b").alias("key"), "parts")
+    hosts = look_up(spots, F.col("a"), parts, "cube", spread_by=F.col("site"))
+    hosts = hosts.withColumn("parts", F.col("cube.parts")).select("a", part_of_site(), "site")
     has_partner = (
-        (F.col(group) == F.col("other_group"))
-        & (F.col("near_cell") == F.col("other_cell"))
-        & geo.within_km("site", "other_site", km)
+        (F.col("b") == F.col("host_cell"))
+        & (F.col("part") == F.col("host_part"))
+        & geo.within_km("site", "host", km)
     )
     # A semi join stops at a site's first partner in the other cube, and emits no pairs.
-    linked = (
-        spots.join(near, "cell")
-        .where(geo.reaches_box("site", km))
-        .join(spots.toDF("other_group", "other_cell", "other_site"), has_partner, "left_semi")
+    compared = (
+        visit(spots, F.col("a"), unsettled, km)
+        .select("a", "b", "site", each_part())
+        .join(hosts.toDF("host_cell", "host_part", "host"), has_partner, "left_semi")
     )
-    return linked.select(
-        F.struct(group, "cell").alias("a"),
-        F.struct(group, F.col("near_cell").alias("cell")).alias("b"),
-    ).distinct()
-
-
-def _hash_of_site() -> Column:
-    return F.array(*(F.xxhash64(F.lit(word), "site") for word in _HASH_WORDS)).alias("hash")
-
-
-def _hash_of_set() -> Column:
-    """Aggregate: the hash of the union of disjoint sets, however they were divided."""
-    return F.array(*(F.bit_xor(F.col("hash")[word]) for word in _HASH_WORDS)).alias("hash")
+    return settled.union(compared.select("a", "b").distinct())

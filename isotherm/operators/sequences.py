@@ -38,13 +38,13 @@ def with_max_before(
 
 
 def with_cumulative_counts(
-    histogram: DataFrame, keys: Sequence[str], block: Column, value: str
+    histogram: DataFrame, keys: Sequence[str], block: Column, value: str, ties: Sequence[str] = ()
 ) -> DataFrame:
     """Add to a `count` per key and value the rows `below` that value and the key's `total`.
 
-    `block` must never decrease along `value`.
+    `block` must never decrease along `value`. Entries of one value follow the order of `ties`.
     """
-    scanned = _scan(histogram, keys, block, [value], F.col("count"), F.sum)
+    scanned = _scan(histogram, keys, block, [value, *ties], F.col("count"), F.sum)
     below = F.zeroifnull("_carried") + F.zeroifnull("_inside")
     return scanned.select(*histogram.columns, below.alias("below"), F.col("_whole").alias("total"))
 

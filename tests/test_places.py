@@ -1,13 +1,16 @@
 """The spatial analyses on crowded places, against SQL that compares every pair."""
 
+from math import dist
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm.analytics import queries, sql
-from isotherm.functions.geo import unit_vector
-from isotherm.operators.proximity import neighbourhoods
+from isotherm.functions.geo import chord, unit_vector
+from isotherm.operators.medians import ranked_pools, with_nearby_median
+from isotherm.operators.proximity import linked_cells, tight_cell
 from tests.comparison import Data
 from tests.samples import at, silver_row, write_dataset
 
@@ -35,12 +38,49 @@ def test_neighbour_medians_are_exact(spark, crowded):
     crowded.assert_matches(result, sql.NEIGHBOUR_CHECK)
 
 
-def test_a_town_of_sites_that_all_reach_each_other_is_listed_once(spark):
+def test_a_town_of_sites_that_all_reach_each_other_takes_no_comparisons(spark):
     step = (F.col("id") - 25_000) / 250_000
     town = spark.range(50_000).withColumns({"latitude": step, "longitude": step})
-    around = neighbourhoods(town.select(unit_vector().alias("site")), km=50)
-    assert around.of_site.select("neighbourhood").distinct().count() == 1
-    assert around.members.count() == 50_000
+    pool = F.struct(F.lit(0).alias("group"), tight_cell(50).alias("cell"))
+    points = town.select(unit_vector().alias("site"), step.alias("value")).withColumn("pool", pool)
+    ranked = ranked_pools(points, km=50)
+    assert ranked.select("core_total", "rim_total").distinct().collect() == [(50_000, 0)]
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Sites that partly overlap in reach, with shared positions, tied values and one far away."""
+    random = Random(1)
+    positions = [(random.uniform(0, 1.4), random.uniform(0, 1.4)) for _ in range(150)]
+    rows = [
+        (day, *position, float(random.randint(-9, 9)) if day else random.gauss(0, 5))
+        for day in (0, 1)
+        for position in [*random.choices(positions, k=200), (40.0, 40.0)]
+    ]
+    places = spark.createDataFrame(rows, "day int, latitude double, longitude double, temp double")
+    return places.select("day", "temp", unit_vector().alias("site"))
+
+
+def test_medians_stay_exact_when_the_rim_is_cut_into_many_bands(scattered):
+    rows = with_nearby_median(scattered, "day", "temp", km=50, band_size=4).collect()
+    assert len(rows) == scattered.count()
+    for row in rows:
+        others = (other for other in rows if other is not row and other.day == row.day)
+        around = [other.temp for other in others if dist(row.site, other.site) <= chord(50)]
+        assert row.neighbours == len(around)
+        assert row.neighbour_median == (median(around) if around else None)
+
+
+def test_no_link_is_lost_when_cubes_are_dealt_into_parts(scattered):
+    sites = scattered.withColumn("cell", tight_cell(50))
+    rows = sites.collect()
+    expected = {
+        ((a.day, a.cell), (b.day, b.cell))
+        for a in rows
+        for b in rows
+        if a.day == b.day and a.cell < b.cell and dist(a.site, b.site) <= chord(50)
+    }
+    assert sorted(linked_cells(sites, "day", km=50, part_size=2).collect()) == sorted(expected)
 
 
 def test_regions_follow_chains_of_any_length(spark, crowded):

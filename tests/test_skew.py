@@ -7,6 +7,7 @@ data and that broadcasts nothing by itself. Its event log tells how many rows ea
 import json
 import multiprocessing
 from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 from pathlib import Path
 from time import time
 
@@ -39,6 +40,7 @@ CHECKED = (
     "stream_feed_sessions",
     "stream_frost_alerts",
 )
+SPATIAL = ("neighbour_temperature_check", "frost_regions")
 SMALL_CLUSTER = {
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
@@ -85,37 +87,72 @@ def write_skewed_dataset(spark, folder):
     conform(records, schemas.TOPIC_RECORDS).write.parquet(f"{folder}/topic_messages.parquet")
 
 
-def measure(folder: Path) -> dict[str, int]:
-    """For each query, the most rows that one of its tasks read from a shuffle."""
+def write_places(spark, folder, n_cities, degrees):
+    """Freezing cities, scattered over a square of so many degrees in which grid cubes meet."""
+
+    def drawn(seed):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10**6)) / 10**6 - 0.5
+
+    rows = spark.range(n_cities, numPartitions=16).select(
+        F.col("id").cast("string").alias("city"),
+        (drawn(0) * degrees).alias("latitude"),
+        (drawn(1) * degrees).alias("longitude"),
+        (drawn(2) * 30 - 20).alias("temperature"),
+        from_epoch_seconds(F.lit(epoch_seconds(START))).alias("actual_weather_time"),
+    )
+    for table in ("cities", "silver_stream"):
+        rows.write.parquet(f"{folder}/{table}.parquet")
+
+
+def measure(folder: Path, datasets: dict, names: tuple[str, ...]) -> dict[tuple, list[int]]:
+    """For each dataset and query, the rows that each of its tasks read from a shuffle."""
     events = folder / "events"
     events.mkdir()
     places = {"spark.eventLog.dir": str(events), SHARED_FOLDER_SETTING: str(folder / "shared")}
     periods = {}
     with build_session("skew", "local[*]", SMALL_CLUSTER | places) as spark:
-        write_skewed_dataset(spark, folder)
-        for name in CHECKED:
-            start = time()
-            QUERIES[name](spark, str(folder)).write.mode("overwrite").format("noop").save()
-            periods[name] = (start, time())
+        for dataset, write in datasets.items():
+            write(spark, folder / dataset)
+            for name in names:
+                start = time()
+                result = QUERIES[name](spark, str(folder / dataset))
+                result.write.mode("overwrite").format("noop").save()
+                periods[dataset, name] = (start, time())
 
     with next(events.glob("local-*")).open() as log:
         tasks = [event for event in map(json.loads, log) if "Task Metrics" in event]
     return {
-        name: max(
+        run: [
             task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             for task in tasks
             if start <= task["Task Info"]["Launch Time"] / 1000 <= end
-        )
-        for name, (start, end) in periods.items()
+        ]
+        for run, (start, end) in periods.items()
     }
 
 
-@pytest.fixture(scope="module")
-def largest_task(tmp_path_factory):
+def measure_apart(*arguments) -> dict[tuple, list[int]]:
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        return process.submit(measure, tmp_path_factory.mktemp("skew")).result()
+        return process.submit(measure, *arguments).result()
+
+
+@pytest.fixture(scope="module")
+def shuffled(tmp_path_factory):
+    return measure_apart(tmp_path_factory.mktemp("skew"), {"hot": write_skewed_dataset}, CHECKED)
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_no_task_is_sent_half_of_a_hot_group(largest_task, name):
-    assert 0 < largest_task[name] < ROWS / 6
+def test_no_task_is_sent_half_of_a_hot_group(shuffled, name):
+    assert 0 < max(shuffled["hot", name]) < ROWS / 6
+
+
+def test_no_task_is_sent_a_whole_cube_of_a_crowded_town(tmp_path):
+    town = partial(write_places, n_cities=ROWS, degrees=0.1)
+    for run, tasks in measure_apart(tmp_path, {"town": town}, SPATIAL).items():
+        assert 0 < max(tasks) < ROWS / 6, run
+
+
+def test_twice_the_cities_in_one_area_shuffle_about_twice_the_rows(tmp_path):
+    areas = {str(n): partial(write_places, n_cities=n, degrees=1.35) for n in (2000, 4000)}
+    sparse, dense = map(sum, measure_apart(tmp_path, areas, SPATIAL[:1]).values())
+    assert 0 < dense < 2.3 * sparse
