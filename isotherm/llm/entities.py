@@ -43,6 +43,13 @@ GIVEN_NAMES = {
 # Titles that announce a surname, and surname endings that show gender and so are kept.
 TITLES = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.|Mr|Mrs|Miss|Herr|Frau|Monsieur|Madame|[Пп]ані?)"
 _GENDERED_ENDING = r"(?<=..)(?:ová|sk[ai]|[оеє]ва?|[іи]на?|ськ(?:а|ий)|ск(?:ая|ий)|ος|ου|ης)$"
+# Small words that may stand before a surname.
+PARTICLES = r"(?:von|van|de|del|den|der|di|da|la)"
+# The countries in Europe whose bank account numbers are recognised.
+_IBAN_COUNTRIES = (
+    "AD|AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IS|IT|LI|LT|LU|LV|MC|MT|NL|NO|PL|PT|RO|"
+    "SE|SI|SK|SM|TR|UA"
+)
 
 # A character is replaced by one from the first of these alphabets that has it. Vowels stay vowels
 # and consonants consonants, so that a surrogate can be pronounced.
@@ -56,6 +63,9 @@ _HEXADECIMAL = "0123456789 abcdef ABCDEF"
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NAME_WORD = r"\p{Lu}\p{Ll}\p{L}*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+# The first group of a public, a private or a link-local IPv6 address.
+_IPV6_RANGE = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-)"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _SECRET_CHARACTER = r"[A-Za-z0-9_/+-]"
@@ -119,10 +129,14 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _in_layout(written: Column, digits: Column) -> Column:
-    """`digits` with the brackets, spaces and dashes that `written` has between its own."""
-    gaps = F.split(written, r"\d")
-    woven = F.zip_with(gaps, F.split(digits, ""), lambda gap, digit: F.concat_ws("", gap, digit))
+def _letters_and_digits(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}", ""))
+
+
+def _in_layout(written: Column, symbols: Column) -> Column:
+    """`symbols` with the brackets, spaces and dashes that `written` has between its own."""
+    gaps = F.split(written, r"\p{Alnum}")
+    woven = F.zip_with(gaps, F.split(symbols, ""), lambda gap, symbol: F.concat_ws("", gap, symbol))
     return F.array_join(woven, "")
 
 
@@ -135,10 +149,18 @@ def _in_case(written: Column, lowered: Column) -> Column:
     return F.array_join(F.zip_with(F.split(written, ""), F.split(lowered, ""), recase), "")
 
 
+def _in_layout_and_case(written: Column, lowered: Column) -> Column:
+    return _in_case(written, _in_layout(written, lowered))
+
+
 def _look_alike(value: Column, draw: Draw) -> Column:
     return draw.like(value, value)
 
 
+def _hexadecimal(value: Column, draw: Draw) -> Column:
+    return draw.like(value, value, _HEXADECIMAL)
+
+
 def _secret(value: Column, draw: Draw) -> Column:
     alphabets = F.when(value.rlike(r"^\p{XDigit}+$"), _HEXADECIMAL).otherwise(_ALPHABETS)
     return draw.like(value, value, alphabets)
@@ -179,6 +201,21 @@ def _card_number(value: Column, draw: Draw) -> Column:
     return bind(payload, with_check_digit)
 
 
+def _bank_account(value: Column, draw: Draw) -> Column:
+    """The country stays, and the two digits after it are a valid check modulo 97."""
+    country = F.left(value, F.lit(2))
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder, F.conv(symbol, 36, 10)).cast("int") % 97
+
+    def with_check_digits(account: Column) -> Column:
+        symbols = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(symbols, F.lit(0), append)
+        return F.concat(country, F.format_string("%02d", check), account)
+
+    return bind(draw.like(F.substr(value, F.lit(5)), value), with_check_digits)
+
+
 def _surname(value: Column, draw: Draw) -> Column:
     stem = F.regexp_replace(value, _GENDERED_ENDING, "")
     return F.concat(draw.like(stem, value), F.regexp_extract(value, _GENDERED_ENDING, 0))
@@ -217,6 +254,30 @@ PATTERNED = (
         lead=f"(?:{_ASSIGNMENT})?{_KEY_PREFIX}?",
     ),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ip_address),
+    Kind(
+        "ipv6_address",
+        rf"{_IPV6_RANGE}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+        _hexadecimal,
+        F.lower,
+        _in_case,
+        lead=_IPV6_RANGE,
+    ),
+    Kind(
+        "mac_address",
+        # With dashes and no letter it is likelier to be a date and time.
+        r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?!(?:-\d\d){5})(?:-\p{XDigit}{2}){5})",
+        _hexadecimal,
+        _letters_and_digits,
+        _in_layout_and_case,
+    ),
+    Kind(
+        "bank_account",
+        rf"(?=[A-Z]{{2}}\d)(?:{_IBAN_COUNTRIES})\d\d(?=(?: ?[A-Z\d]){{11}}) ?[A-Z\d]{{4}}"
+        r"(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?",
+        _bank_account,
+        _letters_and_digits,
+        _in_layout_and_case,
+    ),
     Kind(
         "card",
         r"\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",

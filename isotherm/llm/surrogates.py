@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import entities
-from isotherm.llm.entities import NAME_WORD, PATTERNED, SURNAME, TITLES, Draw, Kind
+from isotherm.llm.entities import NAME_WORD, PARTICLES, PATTERNED, SURNAME, TITLES, Draw, Kind
 from isotherm.llm.steps import row_key, settle
 from isotherm.operators.frames import union_by_name
 from isotherm.operators.lookup import look_up, private_name
@@ -30,10 +30,12 @@ def replace_with_surrogates(
 ) -> DataFrame:
     """`docs` with personal data in `text` replaced, and the number of mentions as `n_replaced`.
 
-    It finds email and IP addresses, phone, card and social security numbers, access keys, assigned
-    passwords, and names. A name is a listed given name or a title followed by a surname; its words
-    are then also replaced where they stand alone in that document. `given_names` holds lists with
-    spaces between the names, one for each script and gender.
+    It finds email, IP and MAC addresses, phone, card, bank account and social security numbers,
+    access keys, assigned passwords, and names. A name is up to four capitalized words that follow a
+    title or begin with a listed given name; they are then also replaced where they stand alone in
+    that document. `given_names` holds lists with spaces between the names, one for each script and
+    gender, and a word on none of them is treated as a surname. The short and the long form of one
+    IPv6 address count as two.
 
     A text without mentions is unchanged, null and empty ones included, and long texts are read
     whole. Repeated rows get the same result, and ids may be null or shared. Other columns stay,
@@ -72,12 +74,14 @@ def replace_with_surrogates(
 
 def _mentions(docs: DataFrame, given: Kind, kinds: Sequence[Kind]) -> DataFrame:
     """The distinct mentions of each document: its `key`, `kind`, `lead`, `rest` and `value`."""
+    particles = rf"(?:{PARTICLES} ){{0,2}}"
     # A word that merely repeats the given name is no surname.
-    announced = rf"(?:{TITLES} |(?=({given.pattern}) (?!\1\b)\p{{Lu}}))"
-    full_name = (
-        rf"{announced}((?:(?:{given.pattern}) ){{0,3}}(?:\p{{Lu}}\. )?"
-        rf"(?:\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?)"
+    announced = rf"(?:{TITLES} |(?=({given.pattern}) {particles}(?!\1\b)\p{{Lu}}))"
+    part = (
+        rf"(?:\p{{Lu}}\. ){{0,2}}{particles}(?!{TITLES} )"
+        rf"(?:\p{{Lu}}['’])?{NAME_WORD}(?:-{NAME_WORD})?"
     )
+    full_name = rf"{announced}({part}(?: {part}){{0,3}})"
     # Testing the first letter rules out most places for less than finding a word's start does.
     full_names = F.lit(rf"(?=[\p{{Lu}}п]){_whole_words(full_name)}")
     names = F.array_join(F.regexp_extract_all("text", full_names, 2), " ")
