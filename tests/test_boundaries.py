@@ -6,18 +6,29 @@ import pytest
 
 from isotherm.catalog import QUERIES
 from isotherm.functions.numbers import mean_to_cents
-from tests.samples import at, frame, silver_row, values, write_dataset
+from tests.samples import at, document, frame, record, response, silver_row, values, write_dataset
+
+DAY = 24 * 60
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def ask(spark, tmp_path):
+    """Runs a query on the given tables, and returns the values of some of its columns."""
+
+    def query(name, *columns, **tables):
+        return values(QUERIES[name](spark, str(write_dataset(tmp_path, **tables))), *columns)
+
+    return query
+
+
+@pytest.fixture
+def run(ask):
     """Runs a query on one city's temperatures by minute."""
 
     def query(name, temperatures, *columns):
         rows = [silver_row(time=at(minute), temp=temp) for minute, temp in temperatures.items()]
         city = {"city": "Arden", "utc_offset_seconds": -1800}
-        write_dataset(tmp_path, silver_stream=rows, silver_legacy=rows, cities=[city])
-        return values(QUERIES[name](spark, str(tmp_path)), *columns)
+        return ask(name, *columns, silver_stream=rows, silver_legacy=rows, cities=[city])
 
     return query
 
@@ -68,6 +79,83 @@ def test_a_trend_counts_calendar_days_and_not_rows(run):
     assert line == pytest.approx((2.0, 1.0))
 
 
+def test_a_baseline_needs_seven_of_the_last_fourteen_days_and_a_tie_is_no_record(run):
+    days = {DAY * day: 1.0 for day in range(7)} | {DAY * 14: 8.0, DAY * 15: 8.0, DAY * 17: 9.0}
+    columns = "full_date", "baseline_days", "anomaly", "day_change", "record_high"
+    assert [row[1:] for row in run("daily_anomaly_vs_baseline", days, *columns)[6:]] == [
+        (6, None, 0.0, False),
+        (7, 7.0, None, True),
+        (7, 6.0, 0.0, False),
+        (6, None, None, True),
+    ]
+
+
+def test_days_weigh_the_same_in_a_month_and_the_earliest_extreme_wins(run):
+    readings = {0: 6.0, 10: 0.0, 20: 0.0, DAY: 6.0, 2 * DAY: -2.0}
+    columns = "avg_temp", "warmest_date", "frost_days", "measurements_count"
+    assert run("monthly_climate_summary", readings, *columns) == [(2.0, at().date(), 1, 5)]
+
+
+def test_a_week_starts_at_monday_midnight_and_a_city_counts_once_over_weeks(run):
+    monday, earlier = at().date(), at(days=-7).date()
+    columns = "grain", "country", "week_start", "cities", "avg_temp"
+    assert run("country_week_rollup", {-1: 9.0, 0: 1.0, 7 * DAY - 1: 2.0}, *columns) == [
+        ("country", "unknown", None, 1, 4.0),
+        ("country_week", "unknown", earlier, 1, 9.0),
+        ("country_week", "unknown", monday, 1, 1.5),
+        ("total", None, None, 1, 4.0),
+        ("week", None, earlier, 1, 9.0),
+        ("week", None, monday, 1, 1.5),
+    ]
+
+
+def test_a_lag_of_exactly_an_hour_is_not_late_and_half_a_second_ahead_is_early(ask):
+    rows = [silver_row(time=at(60 - lag / 60), ingested_at=at(60)) for lag in (-0.5, 0, 3600, 3601)]
+    columns = "min_lag", "p50_lag", "p95_lag", "early_rows", "late_rows", "other_day_rows"
+    assert ask("ingest_lag_profile", *columns, silver_stream=rows) == [(-1, 0, 3601, 1, 1, 1)]
+
+
+def test_only_status_200_ends_an_outage_and_the_last_may_still_be_open(ask):
+    statuses = enumerate([500, None, 203, 200, 200, 429])
+    polls = [response(n, None, status, fetched_at=at(n)) for n, status in statuses]
+    outages = ask("poll_outages", "first_failed", "failures", "recovered_at", api_responses=polls)
+    assert outages == [(at(0), 3, at(3)), (at(5), 1, None)]
+
+
+def test_an_answer_that_is_exactly_an_hour_old_is_not_stale(ask):
+    polls = [response(minute, document(), fetched_at=at(minute)) for minute in (0, 60, 61)]
+    polls += [response(62, document(cod=500)), response(63, document(), status=404)]
+    columns = "polls", "observations", "repeats", "unusable", "stale"
+    assert ask("poll_yield_by_city", *columns, api_responses=polls) == [(5, 1, 2, 2, 1)]
+
+
+def test_sound_rows_are_charged_only_to_a_city_that_fails_their_batch_alone(ask):
+    alone = [silver_row("Arden", temp=70.01), silver_row("Arden", temp=70.0), silver_row("Brill")]
+    together = [silver_row(city, at(1), sky=None) for city in ("Arden", "Brill")]
+    rows = [*alone, *together, silver_row("Corve", at(1))]
+    columns = "city", "failed_batches", "failed_alone", "sound_rows_lost"
+    culprits = ask("gate_culprit_cities", *columns, silver_stream=rows)
+    assert culprits == [("Arden", 2, 1, 2), ("Brill", 1, 0, 0)]
+
+
+def test_a_warning_counts_once_for_each_accepted_record(ask):
+    gale = {"level": 2, "description": "gale"}
+    sent = document(alerts=[gale, gale]), document(alerts=[gale]), document(alerts=[gale], cod=500)
+    records = [record(n, at(n), text) for n, text in enumerate(sent)]
+    alerts = ask("backfill_service_alerts", "records", "last_sent", topic_messages=records)
+    assert alerts == [(2, at(1))]
+
+
+def test_the_poll_list_keeps_what_it_has_and_takes_a_position_as_a_whole(ask):
+    listed = {"city": "Arden", "latitude": 10.0, "utc_offset_seconds": 0}
+    first = document(sys={"country": "AA"}, coord={"lat": 1.0, "lon": 2.0}, timezone=3600)
+    second = document(sys={"country": "BB"}, coord={"lat": 91.0, "lon": 3.0})
+    records = [record(0, at(0), first), record(1, at(1), second)]
+    columns = "country", "latitude", "longitude", "utc_offset_seconds"
+    filled = ask("backfill_poll_list", *columns, cities=[listed], topic_messages=records)
+    assert filled == [("BB", 1.0, 2.0, 0)]
+
+
 @pytest.mark.parametrize("huge", [1e9, 1e17, 1e300])
 def test_huge_values_cancel_in_every_order(spark, huge):
     orders = enumerate(permutations([huge, 1.0, -huge]))
