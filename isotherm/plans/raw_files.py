@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,13 +160,16 @@ def run_batch_path(
 def _record_verdicts(zone: LandingZone, judged: DataFrame) -> dict[str, str]:
     """Log this judgment, and return the weightiest verdict that each of its runs has ever had.
 
-    After an interrupted move, what is left of a failed run might pass on its own.
+    After an interrupted move, what is left of a failed run might pass on its own. A judgment has
+    one row per half hour, so it is collected.
     """
-    judged = materialize(judged)
-    zone.verdicts.append_missing(judged, judged.columns)
-    weight = F.array_position(F.lit(list(_VERDICTS_BY_WEIGHT)), F.col("verdict"))
-    logged = zone.verdicts.read().join(judged, "run", "left_semi")
-    return dict(logged.groupBy("run").agg(F.max_by("verdict", weight)).collect())
+    current = judged.toArrow()
+    earlier = zone.verdicts.read().where(F.col("run").isin(current["run"].to_pylist()))
+    logged = [row.asDict() for row in earlier.collect()]
+    if new := [row for row in current.to_pylist() if row not in logged]:
+        zone.verdicts.append(zone.spark.createDataFrame(pa.Table.from_pylist(new, current.schema)))
+    by_weight = sorted(logged + new, key=lambda row: _VERDICTS_BY_WEIGHT.index(row["verdict"]))
+    return {row["run"]: row["verdict"] for row in by_weight}
 
 
 def recover_quarantined(
