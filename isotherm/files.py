@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,19 @@ class Location:
         system, path = self._resolved
         return system.makeQualified(path).toString().rstrip("/")
 
-    def holds_any(self, uris: Iterable[str]) -> bool:
-        """Whether one of `uris` is this file, or lies anywhere inside this folder."""
-        inside = _as_folder(self.qualified())
-        return any(_as_folder(unquote(uri)).startswith(inside) for uri in uris)
+    def feeds(self, frame: DataFrame) -> bool:
+        """Whether `frame` reads this file, or anything inside this folder.
+
+        The paths that it was opened on decide. Its files, of which there can be millions, are gone
+        through only if this location lies inside one of those paths.
+        """
+        own = _as_folder(self.qualified())
+        roots = [_as_folder(root) for root in _root_paths(frame)]
+        if any(root.startswith(own) for root in roots):
+            return True
+        return any(own.startswith(root) for root in roots) and any(
+            _as_folder(unquote(uri)).startswith(own) for uri in frame.inputFiles()
+        )
 
     def names(self) -> list[str]:
         """Return the sorted names directly inside this folder; a missing folder has none."""
@@ -94,6 +103,17 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def _root_paths(frame: DataFrame) -> Iterator[str]:
+    """The paths that were given to the file readers behind `frame`."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() != "LogicalRelation":
+            continue
+        if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            yield from (paths.apply(index).toString() for index in range(paths.size()))
+
+
 def _as_folder(uri: str) -> str:
     """`uri` without its scheme and with one slash at its end, so that prefixes can be compared."""
     return f"{uri.partition(':')[2].strip('/')}/"

@@ -13,7 +13,7 @@ from isotherm.plans.gold import Cleaning, catch_up_hourly, refresh_hourly
 from isotherm.serving import dashboard
 from isotherm.serving.summaries import city_averages
 from isotherm.sinks.database import Database
-from isotherm.sinks.table import Table
+from isotherm.sinks.table import Table, replace_together
 
 log = logging.getLogger(__name__)
 
@@ -80,12 +80,17 @@ def refresh_and_report(
 
 
 def publish_dashboard(daily: DataFrame, root: str, cities: int = dashboard.CHARTED_CITIES) -> None:
-    """Replace the tables `figures`, `trend`, `lines` and `days` under `root`, from daily rows."""
+    """Replace the tables `figures`, `trend`, `lines` and `days` under `root`, from daily rows.
+
+    If computing one of them fails, all four stay as they were.
+    """
     tables = {
         "figures": dashboard.headline_figures(daily),
         "trend": dashboard.busiest_cities_trend(daily, cities),
         "lines": dashboard.trend_lines(daily),
         "days": dashboard.latest_first(daily),
     }
-    for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+    replace_together(
+        (Table(daily.sparkSession, f"{root}/{name}", rows.schema.toDDL()), rows)
+        for name, rows in tables.items()
+    )

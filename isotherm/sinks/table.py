@@ -8,8 +8,8 @@ that fails leaves the table as it was. What was swapped out is kept under `_repl
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,14 +134,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They must not be read from its folder."""
-        if not self.location.exists():
-            self.overwrite(rows)
-        elif self.location.holds_any(rows.inputFiles()):
-            raise ValueError(f"replacing {self.path} would destroy the job's own input")
+        if self.location.exists():
+            replace_together([(self, self.clustered(rows))])
         else:
-            self.resume()
-            with self._swapping(self.clustered(rows)) as folder:
-                (folder / _WHOLE).touch()
+            self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """`replace` in place, for a table whose old rows nobody needs if the write fails."""
@@ -293,6 +289,16 @@ class Table:
             with (folder / _PUBLISHING).flag():
                 self._publish(folder)
 
+    @contextmanager
+    def _replacing(self, rows: DataFrame) -> Iterator[None]:
+        """`_swapping`, after which the table holds nothing but `rows`."""
+        if self.location.feeds(rows):
+            raise ValueError(f"replacing {self.path} would destroy the job's own input")
+        self.resume()
+        with self._swapping(rows) as folder:
+            (folder / _WHOLE).touch()
+            yield
+
     def _publish(self, folder: Location) -> None:
         """Rename what is staged into the table. Wherever this stops, it can be called again."""
         staged, whole = self._staged(folder), (folder / _WHOLE).exists()
@@ -317,6 +323,13 @@ class Table:
             writer.partitionBy(*self.folder_columns).parquet(self.path)
 
 
+def replace_together(contents: Iterable[tuple[Table, DataFrame]]) -> None:
+    """Replace each table by its rows, in their order. None changes until all are written."""
+    with ExitStack() as swaps:
+        for table, rows in contents:
+            swaps.enter_context(table._replacing(rows))
+
+
 class CityTable(Table):
     """A table with a folder per city inside each partition.
 

@@ -3,12 +3,14 @@
 from datetime import datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm import schemas
 from isotherm.files import Location
 from isotherm.operators.gold import daily_stats, hourly_stats
+from isotherm.plans.report import publish_dashboard
 from isotherm.session import applying, preferring
 from isotherm.sinks import lake
 from isotherm.sinks.table import NULL_FOLDER, Table
@@ -57,12 +59,35 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path, partition_by)
     assert rows_of(stored) == [(2, "new")]
 
 
-def test_replace_refuses_to_destroy_its_own_input(table):
+@pytest.mark.parametrize("target", ["table", "table/part=1", "."])
+def test_replace_refuses_to_destroy_its_own_input(spark, tmp_path, table, target):
     with pytest.raises(ValueError, match="own input"):
-        table.replace(table.read())
+        Table(spark, str(tmp_path / target), SCHEMA, ("part",)).replace(table.read())
     assert len(rows_of(table)) == 3
 
 
+def test_replace_does_not_go_through_the_files_of_an_input_that_lies_elsewhere(spark, table):
+    copy, rows = Table(spark, f"{table.path}-copy", SCHEMA), table.read()
+    copy.replace(rows.limit(1))
+    with mock.patch.object(type(rows), "inputFiles", side_effect=AssertionError):
+        copy.replace(rows)
+    assert rows_of(copy) == rows_of(table)
+
+
+def test_a_failed_dashboard_keeps_the_old_one_and_a_new_one_keeps_its_order(spark, tmp_path):
+    daily = daily_stats(silver(spark, *(silver_row(time=at(days=n)) for n in range(20))))
+    publish_dashboard(daily.where("day = 4"), str(tmp_path))
+    with pytest.raises(Exception, match="broken task"):
+        broken = F.when(F.col("day") > 4, F.raise_error("broken task")).otherwise(0.0)
+        publish_dashboard(daily.withColumn("max_temp", broken), str(tmp_path))
+    assert values(spark.read.parquet(str(tmp_path / "days")), "day") == [4]
+    assert values(spark.read.parquet(str(tmp_path / "figures")), "total_measurements") == [1]
+
+    publish_dashboard(daily, str(tmp_path))
+    days = pq.read_table(tmp_path / "days")["day"].to_pylist()
+    assert days == list(range(23, 3, -1))
+
+
 def test_replace_partitions_keeps_the_others(spark, table):
     table.replace_partitions(frame(spark, SCHEMA, [(5, "new", 2)]))
     assert rows_of(table) == [(None, "c"), (1, "a"), (5, "new")]
