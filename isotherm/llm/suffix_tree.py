@@ -5,9 +5,11 @@ a position. It becomes a state of the tree if it is probable enough and if what
 from what follows its shorter suffix. A token is scored in the state of its longest retained
 suffix, which backs off to the shorter ones for tokens that it has rarely seen.
 
-At most `1 / min_share` contexts of one length can reach that share, so the states can be broadcast.
-Their next-token counts grow with the corpus. They stay in a table that is sharded by token, and
-each block of text looks up its distinct pairs of state and token there.
+Every context is counted and judged, so the states grow with the corpus. They stay in a table, as
+*branches*: a context with all the longer ones that end in it, in the shard that its hash names.
+A context so frequent that its branch would overfill a shard belongs to the *trunk* instead, and its
+children start branches of their own. Only the trunk's few states are broadcast; their next-token
+counts are sharded by token. Where a state is kept has no bearing on any score.
 
 Tokens are the words after lowering A-Z, known by a 64-bit hash, and one end mark per text.
 """
@@ -16,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import blocks
@@ -33,6 +35,12 @@ from isotherm.llm.words import Words, chunks, extend, text_bytes
 _ROOT = 0
 # The end of one text is also what the next one's first word follows.
 _END = np.uint64(1)
+_NO_TOKEN = np.uint64(0)
+# Tokens with their contexts are several times the size of the text, so they are sent in turns, each
+# of which releases its shuffle files. The shards take turns in training, and the blocks in scoring.
+_TRAINING_TURNS = 3
+_SCORING_TURNS = 8
+_BRANCH_ARRAYS = ("contexts", "backoffs", "pairs", "chances")
 
 
 @dataclass(frozen=True)
@@ -43,10 +51,13 @@ class TreeSettings:
     predicts by itself the tokens that followed it `min_count` times, each less `discount`. It is
     retained if what followed it diverges less from it than from its parent, by a total of more
     than `min_gain` nats for each such token.
+
+    By default no share is required, and divergence alone decides. A context seen fewer than
+    `min_count` times predicts nothing by itself, and so cannot diverge.
     """
 
     max_depth: int = 4
-    min_share: float = 2e-5
+    min_share: float = 0.0
     min_count: int = 2
     discount: float = 0.9
     min_gain: float = 2.0
@@ -65,9 +76,38 @@ class _Pairs:
     levels: list[tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class _Paths:
+    """The distinct ways in which the positions of some text leave the trunk, in order of shard.
+
+    `columns` has the first context outside the trunk as `top`, the tokens that lengthen it, and
+    the `token` that follows. `parents` has the last state within the trunk. The position
+    `places[i]` takes the path `numbers[i]`.
+    """
+
+    shards: np.ndarray
+    columns: dict[str, np.ndarray]
+    parents: np.ndarray
+    places: np.ndarray
+    numbers: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A shard's contexts at one distance from the trunk, and the tokens that `owners` predict."""
+
+    keys: np.ndarray
+    parents: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+    retained: np.ndarray
+    owners: np.ndarray
+    successors: dict[str, np.ndarray]
+
+
 @dataclass(frozen=True)
 class _States:
-    """Arrays by state number, where 0 is the empty context and `active` is closed under suffix.
+    """The trunk by state number, where 0 is the empty context and `active` is closed under suffix.
 
     The pairs of a frequent word are salted over as many shards as its share would fill. `salts`
     has that number at the state whose context is that one word.
@@ -78,6 +118,7 @@ class _States:
     salts: np.ndarray
     active: np.ndarray
     n_shards: int
+    max_depth: int
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -85,7 +126,8 @@ class _States:
 
     def pairs(self, tokens: np.ndarray) -> _Pairs:
         codes, vocabulary = pd.factorize(tokens)
-        reached = list(self._walk(tokens))
+        reached = [(np.arange(len(tokens)), np.full(len(tokens), _ROOT))]
+        reached += [(p[active], s[active]) for p, _, s, active in self._walk(tokens)]
         numbers, distinct = pd.factorize(np.concatenate([codes[p] << 32 | s for p, s in reached]))
         words, states = distinct >> 32, distinct.astype(np.int32)
 
@@ -102,26 +144,57 @@ class _States:
         hashes = vocabulary[words[order]].view(np.int64)
         return _Pairs(shards[order], states[order], hashes, list(zip(positions, by_level)))
 
-    def _walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For ever longer contexts, the positions whose context is a state, and that state."""
-        places, depth = np.arange(len(tokens)), 0
-        states = np.full(len(tokens), _ROOT)
-        while len(places):
-            yield places, states
-            places, _, keys = _lengthen(tokens, places, self.keys[states], depth)
+    def paths(self, tokens: np.ndarray, turn: int | None = None) -> _Paths:
+        """The paths into all branches, or into those of one turn of training, counted from 1.
+
+        The first `n_shards` shards are the trunk's, and each turn has as many after them.
+        """
+        tops, depths = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
+        parents = np.full(len(tokens), _ROOT, np.int32)
+        for depth, (places, keys, states, active) in enumerate(self._walk(tokens), 1):
+            tops[places], depths[places[states < 0]] = keys, depth
+            parents[places[active]] = states[active]
+        slots = (tops >> 32) * np.uint64(self.n_shards * _TRAINING_TURNS) >> 32
+        shards = self.n_shards + slots.view(np.int64)
+        places = np.flatnonzero((depths > 0) & (turn is None or shards // self.n_shards == turn))
+        # The upper half of a key names its shard, so this sorts by shard and then by branch.
+        packed = np.sort(tops[places] >> 32 << 32 | places.view(np.uint64))
+        places = packed.view(np.int64) & 0xFFFFFFFF
+
+        columns, depths = {"top": tops[places], "token": tokens[places]}, depths[places]
+        older = tokens[places - depths]
+        for step, name in enumerate(_older_names(self.max_depth), 1):
+            goes_on = (depths + step <= self.max_depth) & (older != _END) & (older != _NO_TOKEN)
+            before = tokens.take(places - depths - step, mode="wrap")
+            columns[name] = older = np.where(goes_on, before, _NO_TOKEN)
+        numbers, picks = _distinct(reduce(extend, columns.values()))
+        columns = {name: column[picks].view(np.int64) for name, column in columns.items()}
+        return _Paths(shards[places[picks]], columns, parents[places[picks]], places, numbers)
+
+    def _walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For ever longer contexts with an active parent: place, key, state or -1, and activity."""
+        places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
+        for depth in range(self.max_depth):
+            places, _, keys = _lengthen(tokens, places, keys, depth)
             states = self._index.get_indexer(keys)
-            found = (states > _ROOT) & self.active[states]
-            places, states, depth = places[found], states[found], depth + 1
+            active = (states > _ROOT) & self.active[states]
+            yield places, keys, states, active
+            places, keys = places[active], keys[active]
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. `successors` has the `count` of each `token` after each retained `state`."""
+    """A trained model. `successors` has the `count` of each `token` after each trunk `state`.
+
+    `branches` has the hashes of the other retained `contexts` with their `backoffs`, and those of
+    `pairs` of context and token with their `chances`. The rows of both are parcels.
+    """
 
     states: _States
     totals: np.ndarray
     backoffs: np.ndarray
     successors: DataFrame
+    branches: DataFrame
     vocabulary_size: int
     discount: float
 
@@ -131,7 +204,7 @@ class SuffixTree:
 
     @property
     def n_states(self) -> int:
-        return int(self.states.active.sum())
+        return int(self.states.active.sum()) + self.branches.select(F.explode("contexts")).count()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its text.
@@ -144,15 +217,26 @@ class SuffixTree:
         corpus = Blocks.of(docs)
         shared = docs.sparkSession.sparkContext.broadcast((self.states, self.totals, self.backoffs))
         root_total, discount = self.train_tokens + self.vocabulary_size + 1, self.discount
+        n_shards, max_depth = self.states.n_shards, self.states.max_depth
 
         def ask(block: pa.Table) -> pa.Table:
-            pairs = shared.value[0].pairs(_tokens(block["text"])[0])
-            return parcels(pairs.shards, block, state=pairs.states, token=pairs.tokens)
+            states, tokens = shared.value[0], _tokens(block["text"])[0]
+            pairs, paths = states.pairs(tokens), states.paths(tokens)
+            to_trunk = parcels(pairs.shards, block, state=pairs.states, token=pairs.tokens)
+            to_branches = parcels(paths.shards, block, **paths.columns)
+            return pa.concat_tables([to_branches, to_trunk], promote_options="default")
+
+        def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, known: pa.Table) -> pa.Table:
+            if key[0].as_py() < n_shards:
+                return _look_up_counts(asked, known)
+            return _follow_branches(asked, known, max_depth)
 
         def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
             states, totals, backoffs = shared.value
             tokens, firsts = _tokens(block["text"])
-            pairs, counts = states.pairs(tokens), contents(replies, "count")
+            pairs, paths = states.pairs(tokens), states.paths(tokens)
+            counts, factors = np.split(contents(replies, "value"), [len(pairs.states)])
+            listed = contents(replies, "listed")[len(pairs.states) :] > 0
             (_, at_root), *deeper = pairs.levels
             base = (counts[at_root] + 1) / root_total
             chance = base.copy()
@@ -160,6 +244,8 @@ class SuffixTree:
                 seen, state = counts[numbers], pairs.states[numbers]
                 own, inherited = (seen - discount) / totals[state], backoffs[state] * chance[places]
                 chance[places] = np.where(seen > 0, own, inherited)
+            in_trunk = np.where(listed[paths.numbers], 1, chance[paths.places])
+            chance[paths.places] = factors[paths.numbers] * in_trunk
             return pa.table(
                 {
                     "doc_id": block["doc_id"],
@@ -171,21 +257,30 @@ class SuffixTree:
             )
 
         # A corpus that is larger than the training text asks several copies of each shard.
-        lanes = max(round(blocks.shard_count(corpus.n_bytes) / self.states.n_shards), 1)
-        asked = corpus.apply(ask, "shard long, state array<int>, token array<long>, block long")
-        asked = asked.withColumn("lane", (F.col("block") % lanes).cast("int"))
+        lanes = max(round(blocks.shard_count(corpus.n_bytes) / n_shards), 1)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-        known = self.successors.withColumn("lane", every_lane)
-        replies = (
-            asked.groupBy("shard", "lane")
-            .cogroup(known.groupBy("shard", "lane"))
-            .applyInArrow(_look_up_counts, "shard long, count array<long>, block long")
-        )
-        return corpus.apply_with(
-            replies,
-            add_up,
-            "doc_id long, n_tokens long, n_known long, base_score double, score double",
-        )
+        known = self.successors.unionByName(self.branches, allowMissingColumns=True)
+        known = known.withColumn("lane", every_lane)
+        n_turns = min(_SCORING_TURNS, blocks.shard_count(corpus.n_bytes))
+
+        def score_turn(turn: int) -> DataFrame:
+            part = replace(corpus, rows=corpus.rows.where(F.col("block") % n_turns == turn))
+            asked = part.apply(ask, f"{_path_schema(max_depth)}, block long, state array<int>")
+            asked = asked.withColumn("lane", (F.col("block") / n_turns).cast("int") % lanes)
+            replies = (
+                asked.groupBy("shard", "lane")
+                .cogroup(known.groupBy("shard", "lane"))
+                .applyInArrow(
+                    answer, "shard long, value array<double>, listed array<byte>, block long"
+                )
+            )
+            return part.apply_with(
+                replies,
+                add_up,
+                "doc_id long, n_tokens long, n_known long, base_score double, score double",
+            )
+
+        return reduce(DataFrame.union, (settle(score_turn(turn)) for turn in range(n_turns)))
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -194,12 +289,12 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     Repeated rows count each time, and a null text counts as an empty one. A tree learned from no
     rows knows only the unknown token, and gives every text the score 0.
     """
-    if not 0 < settings.discount < settings.min_count or settings.min_share <= 0:
-        raise ValueError("min_share must be positive, and the discount between 0 and min_count")
+    if not 0 < settings.discount < settings.min_count or settings.min_share < 0:
+        raise ValueError("min_share must be 0 or more, and the discount between 0 and min_count")
     n_bytes = blocks.corpus_bytes(docs)
     # Small files are read together, as a task reduces its counts the better the more text it has.
     texts = docs.select(text_bytes().alias("text")).coalesce(blocks.block_count(n_bytes))
-    states = _candidate_states(texts, settings, blocks.shard_count(n_bytes))
+    states = _trunk_states(texts, settings.max_depth, blocks.shard_count(n_bytes))
     counts = settle(_count_successors(texts, states, settings.min_count))
 
     rare = F.sum(F.when(F.isnull("token"), F.col("count")).otherwise(0))
@@ -207,34 +302,42 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     totals, listed, unlisted = _by_state(sums, len(states.keys))
     vocabulary_size = int(listed[_ROOT])
     successors = counts.where(F.isnotnull("token"))
-    own, inherited, gains = _compare_with_parents(
-        successors, states.parents, totals, vocabulary_size, settings.discount
-    )
+    chances = _trunk_chances(successors, states.parents, totals, vocabulary_size, settings.discount)
+    own, inherited, gains = _by_state(_compare_with_parents(chances, chances), len(states.keys))
     backoffs = (1 - own) / (1 - inherited)
     gains += unlisted * np.log(backoffs)
-    retained = (totals >= settings.min_share * totals[_ROOT]) & (gains > settings.min_gain * listed)
+    min_total = float(settings.min_share * totals[_ROOT])
+    retained = (totals >= min_total) & (gains > settings.min_gain * listed)
+
+    grown = _grow_branches(texts, states, settings, min_total)
+    tops = settle(_retained_tops(grown, chances, settings.min_gain, min_total))
+    below_tops = grown.where(F.isnull("state")).select("shard", *_BRANCH_ARRAYS)
+    branches = below_tops.unionByName(tops.drop("parents"), allowMissingColumns=True)
+    retained[tops.select(F.explode("parents")).distinct().toArrow()[0].to_numpy()] = True
     retained[_ROOT] = True
     for _ in range(settings.max_depth):
         retained[states.parents[retained]] = True
 
     kept = docs.sparkSession.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
-    successors = successors.join(F.broadcast(kept), "state", "left_semi")
+    successors = settle(_as_parcels(successors.join(F.broadcast(kept), "state", "left_semi")))
     states = replace(states, active=retained)
-    return SuffixTree(states, totals, backoffs, successors, vocabulary_size, settings.discount)
+    return SuffixTree(
+        states, totals, backoffs, successors, branches, vocabulary_size, settings.discount
+    )
 
 
-def _candidate_states(texts: DataFrame, settings: TreeSettings, n_shards: int) -> _States:
-    """Every context that has `min_share`, among at most twice as many as could have it.
+def _trunk_states(texts: DataFrame, max_depth: int, n_shards: int) -> _States:
+    """Every context that has a shard's share of the tokens, among some that have half of it.
 
     A chunk reports only contexts that have half that share in it. What goes unreported is then at
-    most half of `min_share` overall, so the reported counts must make up the other half.
+    most half of the share overall, so the reported counts must make up the other half.
     """
-    half_share = settings.min_share / 2
+    half_share = 0.5 / (n_shards * _TRAINING_TURNS)
 
     def common_contexts(tokens: np.ndarray) -> Iterator[pa.Table]:
         yield pa.table({"key": [0], "parent": [0], "count": [len(tokens)]})
         places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
-        for depth in range(settings.max_depth):
+        for depth in range(max_depth):
             places, shorter, keys = _lengthen(tokens, places, keys, depth)
             numbers, distinct = pd.factorize(keys)
             counts, parents = np.bincount(numbers), np.empty_like(distinct)
@@ -253,7 +356,8 @@ def _candidate_states(texts: DataFrame, settings: TreeSettings, n_shards: int) -
     )
     salts = np.maximum(np.ceil(counts / n_tokens * n_shards), 1).astype(np.int64)
     parents = pd.Index(keys).get_indexer(parents)
-    return _States(keys.view(np.uint64), parents, salts, np.ones(len(keys), bool), n_shards)
+    active = np.ones(len(keys), bool)
+    return _States(keys.view(np.uint64), parents, salts, active, n_shards, max_depth)
 
 
 def _count_successors(texts: DataFrame, states: _States, min_count: int) -> DataFrame:
@@ -288,28 +392,126 @@ def _count_successors(texts: DataFrame, states: _States, min_count: int) -> Data
     return counted.groupBy("shard").applyInArrow(merge, schema)
 
 
-def _compare_with_parents(
+def _trunk_chances(
     successors: DataFrame,
     parents: np.ndarray,
     totals: np.ndarray,
     vocabulary_size: int,
     discount: float,
-) -> np.ndarray:
-    """Sums over each state's own tokens: its probability, its parent's, and the nats it gains."""
+) -> DataFrame:
+    """Add to `successors` the state's `parent`, and the token's probability there as `value`."""
     tree = pa.table({"state": np.arange(len(parents)), "parent": parents, "total": totals})
     count, total = F.col("count"), F.col("total")
     chance = F.when(F.col("state") == _ROOT, (count + 1) / (total + vocabulary_size + 1))
     chances = successors.join(F.broadcast(successors.sparkSession.createDataFrame(tree)), "state")
-    chances = chances.withColumn("own", chance.otherwise((count - discount) / total))
-    in_parent = chances.selectExpr("state AS parent", "token", "own AS inherited")
-    own, inherited = F.col("own"), F.col("inherited")
-    sums = (
+    return chances.withColumn("value", chance.otherwise((count - discount) / total))
+
+
+def _compare_with_parents(chances: DataFrame, trunk: DataFrame, *others: Column) -> DataFrame:
+    """Sums over each state's own tokens: its probability, its parent's, and the nats it gains."""
+    in_parent = trunk.selectExpr("state AS parent", "token", "value AS inherited")
+    own, inherited = F.col("value"), F.col("inherited")
+    gain = F.sum(F.col("count") * F.log(own / inherited)).alias("gain")
+    return (
         chances.where(F.col("state") != _ROOT)
         .join(in_parent.hint("merge"), ["parent", "token"])
         .groupBy("state")
-        .agg(F.sum(own), F.sum(inherited), F.sum(count * F.log(own / inherited)))
+        .agg(F.sum(own).alias("own"), F.sum(inherited).alias("inherited"), gain, *others)
+    )
+
+
+def _grow_branches(
+    texts: DataFrame, states: _States, settings: TreeSettings, min_total: float
+) -> DataFrame:
+    """A parcel for each shard's branches, but for their tops' backoffs, which depend on the trunk.
+
+    To judge a top by, there is a row for each `token` that it predicts. That also has the top's
+    `total`, its `parent` in the trunk, and whether it is `needed` by a retained child.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(states)
+
+    def count(turn: int, tokens: np.ndarray) -> Iterator[pa.Table]:
+        paths = shared.value.paths(tokens, turn)
+        counts = np.bincount(paths.numbers).astype(np.int32)
+        yield parcels(paths.shards, **paths.columns, parent=paths.parents, count=counts)
+
+    def grow(received: pa.Table) -> pa.Table:
+        top, *deeper = levels = list(_judge_levels(received, settings, min_total))
+        for level, above in pairwise(reversed(levels)):
+            above.retained[level.parents[level.retained]] = True
+        of_tops = {"total": top.totals, "parent": top.parents, "needed": top.retained}
+        of_tokens = {name: values[top.owners] for name, values in of_tops.items()}
+        to_judge = pa.table({**top.successors, **of_tokens})
+        kept = [pa.table(level.successors).filter(level.retained[level.owners]) for level in deeper]
+        kept = pa.concat_tables([pa.table(top.successors), *kept])
+        state, token = (kept[name].to_numpy().view(np.uint64) for name in ("state", "token"))
+        arrays = {
+            "contexts": [level.keys[level.retained & (level is not top)] for level in levels],
+            "backoffs": [level.backoffs[level.retained & (level is not top)] for level in levels],
+            "pairs": [extend(state, token).view(np.int64)],
+            "chances": [kept["value"].to_numpy()],
+        }
+        parcel = pa.table({name: [np.concatenate(parts)] for name, parts in arrays.items()})
+        rows = pa.concat_tables([to_judge, parcel], promote_options="default")
+        return rows.add_column(0, "shard", pa.repeat(received["shard"][0], len(rows)))
+
+    sent = f"{_path_schema(settings.max_depth)}, parent array<int>, count array<int>"
+    schema = (
+        "shard long, state long, token long, value double, "
+        "count long, total long, parent int, needed boolean, "
+        "contexts array<long>, backoffs array<double>, pairs array<long>, chances array<double>"
+    )
+    turns = (_over_chunks(texts, partial(count, n + 1), sent) for n in range(_TRAINING_TURNS))
+    grown = (settle(paths.groupBy("shard").applyInArrow(grow, schema)) for paths in turns)
+    return reduce(DataFrame.union, grown)
+
+
+def _judge_levels(received: pa.Table, settings: TreeSettings, min_total: float) -> Iterator[_Level]:
+    """Count the contexts on a shard's paths, and test all but the tops against their parents."""
+    keys, tokens = _hashes(received, "top"), _hashes(received, "token")
+    weights, parents = contents(received, "count"), contents(received, "parent")
+    rows, in_parent = np.arange(len(keys)), np.full(len(keys), np.nan)
+    for name in [*_older_names(settings.max_depth), None]:
+        (states, firsts), (pairs, picks) = _distinct(keys), _distinct(extend(keys, tokens))
+        totals, counts = (np.bincount(of, weights).astype(np.int64) for of in (states, pairs))
+        chances = (counts[pairs] - settings.discount) / totals[states]
+        picks, counts = picks[counts >= settings.min_count], counts[counts >= settings.min_count]
+        owners, own, inherited = states[picks], chances[picks], in_parent[picks]
+
+        by_state = partial(np.bincount, owners, minlength=len(totals))
+        listed, backoffs = by_state(), (1 - by_state(own)) / (1 - by_state(inherited))
+        gains = (totals - by_state(counts)) * np.log(backoffs)
+        gains += by_state(counts * np.log(own / inherited))
+        retained = (totals >= min_total) & (gains > settings.min_gain * listed)
+        state, token = keys[firsts].view(np.int64), tokens[picks].view(np.int64)
+        after = {"state": state[owners], "token": token, "value": own, "count": counts}
+        yield _Level(state, parents[firsts], totals, backoffs, retained, owners, after)
+
+        if name:
+            # No token follows a longer context more often, so below an empty list all are empty.
+            older = _hashes(received, name)[rows]
+            on = np.flatnonzero((older != _NO_TOKEN) & (listed[states] > 0))
+            rows, tokens, weights = rows[on], tokens[on], weights[on]
+            keys, parents, in_parent = extend(keys[on], older[on]), states[on], chances[on]
+
+
+def _retained_tops(
+    grown: DataFrame, trunk: DataFrame, min_gain: float, min_total: float
+) -> DataFrame:
+    """A parcel for each shard of the tops that diverge or are needed, with their `parents`."""
+    same = (F.max(name).alias(name) for name in ("shard", "total", "parent", "needed"))
+    seen, listed = F.sum("count").alias("seen"), F.count("token").alias("listed")
+    sums = _compare_with_parents(grown.where(F.isnotnull("parent")), trunk, seen, listed, *same)
+    total, backoff = F.col("total"), (1 - F.col("own")) / (1 - F.col("inherited"))
+    gain = F.col("gain") + (total - F.col("seen")) * F.log(backoff)
+    diverges = (total >= min_total) & (gain > min_gain * F.col("listed"))
+    tops = F.collect_list(F.struct("state", backoff.alias("backoff"))).alias("tops")
+    return (
+        sums.where(F.col("needed") | diverges)
+        .groupBy("shard")
+        .agg(tops, F.collect_set("parent").alias("parents"))
+        .selectExpr("shard", "tops.state AS contexts", "tops.backoff AS backoffs", "parents")
     )
-    return _by_state(sums, len(parents))
 
 
 def _by_state(sums: DataFrame, n_states: int) -> np.ndarray:
@@ -320,14 +522,66 @@ def _by_state(sums: DataFrame, n_states: int) -> np.ndarray:
     return dense
 
 
+def _as_parcels(successors: DataFrame) -> DataFrame:
+    """One row of arrays for each shard, as every turn of scoring shuffles them again."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        arrays = {name: rows[name].to_numpy() for name in ("state", "token", "count")}
+        return parcels(rows["shard"].to_numpy(), **arrays)
+
+    schema = "shard long, state array<int>, token array<long>, count array<long>"
+    return successors.groupBy("shard").applyInArrow(pack, schema)
+
+
 def _look_up_counts(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Reply with the count of each pair of state and token, or zero if the model has none."""
-    codes, vocabulary = pd.factorize(known["token"].to_numpy())
-    pairs = pd.Index(codes << 32 | known["state"].to_numpy())
+    codes, vocabulary = pd.factorize(contents(known, "token"))
+    pairs = pd.Index(codes << 32 | contents(known, "state"))
     words = pd.Index(vocabulary).get_indexer(contents(asked, "token"))
     rows = pairs.get_indexer(words << 32 | contents(asked, "state"))
-    counts = pc.take(known["count"], pa.array(rows, mask=rows < 0)).fill_null(0)
-    return replies_to(asked, "token", count=counts.to_numpy())
+    counts = np.append(contents(known, "count"), 0)[rows]
+    return replies_to(asked, "token", value=counts.astype(float), listed=(rows >= 0).view(np.int8))
+
+
+def _follow_branches(asked: pa.Table, known: pa.Table, max_depth: int) -> pa.Table:
+    """Reply with each path's probability if a state on it `listed` the token, else its backoff."""
+    state_index, pair_index = (pd.Index(_hashes(known, name)) for name in ("contexts", "pairs"))
+    backoffs, chances = contents(known, "backoffs"), contents(known, "chances")
+
+    keys, tokens = _hashes(asked, "top"), _hashes(asked, "token")
+    rows, factors, listed = np.arange(len(keys)), np.ones(len(keys)), np.zeros(len(keys), np.int8)
+    for name in [*_older_names(max_depth), None]:
+        state = state_index.get_indexer(keys)
+        rows, keys, state = rows[state >= 0], keys[state >= 0], state[state >= 0]
+        factors[rows] *= backoffs[state]
+        pair = pair_index.get_indexer(extend(keys, tokens[rows]))
+        factors[rows[pair >= 0]], listed[rows[pair >= 0]] = chances[pair[pair >= 0]], 1
+        if name:
+            older = _hashes(asked, name)[rows]
+            rows, keys = rows[older != _NO_TOKEN], extend(keys, older)[older != _NO_TOKEN]
+    return replies_to(asked, "token", value=factors, listed=listed)
+
+
+def _older_names(max_depth: int) -> list[str]:
+    """The columns of a path for the tokens before its first context, the nearest first."""
+    return [f"older_{step}" for step in range(1, max_depth)]
+
+
+def _path_schema(max_depth: int) -> str:
+    arrays = (f"{name} array<long>" for name in ("top", "token", *_older_names(max_depth)))
+    return ", ".join(["shard long", *arrays])
+
+
+def _hashes(received: pa.Table, name: str) -> np.ndarray:
+    return contents(received, name).view(np.uint64)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the values in order of first appearance, and give one position of each number."""
+    numbers, distinct = pd.factorize(values)
+    picks = np.empty(len(distinct), np.int64)
+    picks[numbers] = np.arange(len(values))
+    return numbers, picks
 
 
 def _over_chunks(

@@ -104,6 +104,28 @@ def test_scores_equal_those_of_a_plain_tree(spark, as_if_large):
     assert_scores(tree.score(frame_of(spark, documents)).collect(), plain, documents)
 
 
+def test_a_rare_context_that_diverges_stays_however_much_other_text_there_is(spark):
+    rare = [(1, "hoar frost"), (2, "hoar frost")]
+    documents = rare + [(n, "la " * 1000) for n in range(3, 153)]
+    plain = PlainTree([text for _, text in documents], TreeSettings(min_share=0))
+
+    tree = train_suffix_tree(frame_of(spark, documents))
+
+    assert ("hoar",) in plain.states and tree.n_states == len(plain.states)
+    assert_scores(tree.score(frame_of(spark, rare)).collect(), plain, rare)
+
+
+def test_all_diverging_contexts_are_states_and_few_are_broadcast(spark, as_if_large):
+    documents = [(n, f"{phrases(n)} {prose(n % 90, 40)}") for n in range(200)]
+    plain = PlainTree([text for _, text in documents[:140]], TreeSettings(min_share=0))
+
+    tree = train_suffix_tree(frame_of(spark, documents[:140]).repartition(7))
+
+    assert {len(state) for state in plain.states} == {0, 1, 2, 3, 4}
+    assert tree.n_states == len(plain.states) > 20 * len(tree.states.keys)
+    assert_scores(tree.score(frame_of(spark, documents)).collect(), plain, documents)
+
+
 def test_every_state_has_a_probability_distribution():
     plain = PlainTree(map(phrases, range(30)), TreeSettings(min_share=0.002))
     tokens = [*plain.after[()], "unknown"]
