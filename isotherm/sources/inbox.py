@@ -11,6 +11,8 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -51,20 +53,12 @@ class Inbox:
     def read(self) -> DataFrame:
         """The files that are there now as raw objects, keyed "raw/" + name, with their `path`.
 
-        One task lists the names, and all tasks read. A file that lands later is not in the result.
+        All tasks list and read. A file that lands after its folder was listed is not in the result.
         """
-        location, name_of, takes = Location(self.spark, self.folder), self.name_of, self.takes
+        location, name_of = Location(self.spark, self.folder), self.name_of
         location.require()
         uri = location.qualified()
 
-        def list_files(_: _Batches) -> _Batches:
-            system, root = open_folder(uri)
-            entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-            if files := [entry for entry in entries if entry.is_file and takes(entry)]:
-                paths = [file.path.removeprefix(f"{root}/") for file in files]
-                micros = [file.mtime_ns // 1000 for file in files]
-                yield from pa.table({"path": paths, "micros": micros}).to_batches(10_000)
-
         @F.arrow_udf("name string, body binary")
         def read_files(paths: pa.Array) -> pa.Array:
             system, root = open_folder(uri)
@@ -76,9 +70,7 @@ class Inbox:
             fields = pa.struct({"name": pa.string(), "body": pa.binary()})
             return pa.array(map(read_file, paths.to_pylist()), fields)
 
-        one_task = self.spark.range(1, numPartitions=1)
-        listed = materialize(one_task.mapInArrow(list_files, "path string, micros bigint"))
-        spread = listed.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        spread = self._list(uri).repartition(self.spark.sparkContext.defaultParallelism, "path")
         objects = spread.withColumn("file", read_files("path")).select(
             F.concat(F.lit("raw/"), "file.name").alias("object_key"),
             from_instant(F.timestamp_micros("micros")).alias("landed_at"),
@@ -104,3 +96,33 @@ class Inbox:
             return pa.array([file.is_file for file in present], pa.bool_())
 
         return objects.select(move_files("path").alias("moved")).agg(F.count_if("moved")).first()[0]
+
+    def _list(self, uri: str) -> DataFrame:
+        """Each file's `path` and time, level by level, so a task holds one folder's entries."""
+        takes, n_tasks = self.takes, self.spark.sparkContext.defaultParallelism
+
+        def entries_of(folders: _Batches) -> Iterator[dict]:
+            system, root = open_folder(uri)
+            for folder in (path for batch in folders for path in batch["path"].to_pylist()):
+                # A subfolder may be gone by the time that its level is listed.
+                within = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
+                for entry in system.get_file_info(within if folder else fs.FileSelector(root)):
+                    path = entry.path.removeprefix(f"{root}/")
+                    if entry.type == fs.FileType.Directory:
+                        yield {"path": path, "micros": 0, "is_folder": True}
+                    elif entry.is_file and takes(entry):
+                        yield {"path": path, "micros": entry.mtime_ns // 1000, "is_folder": False}
+
+        def list_folders(folders: _Batches) -> _Batches:
+            for entries in batched(entries_of(folders), 10_000):
+                yield pa.RecordBatch.from_pylist(list(entries))
+
+        schema, files = "path string, micros bigint, is_folder boolean", []
+        folders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+        while True:
+            level = materialize(folders.mapInArrow(list_folders, schema))
+            files.append(level.where(~F.col("is_folder")).select("path", "micros"))
+            subfolders = level.where("is_folder").select("path")
+            if subfolders.isEmpty():
+                return reduce(DataFrame.union, files)
+            folders = subfolders.repartition(n_tasks, "path")

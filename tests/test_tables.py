@@ -5,6 +5,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from isotherm import schemas
@@ -179,6 +180,26 @@ def test_loose_files_are_keyed_by_their_path(spark, tmp_path):
     ]
 
 
+def test_an_inbox_is_listed_whole_and_by_several_tasks(spark, tmp_path):
+    folder, seen = tmp_path / "inbox", tmp_path / "seen"
+    names = ["top", *(f"_{n}/{below}file{n}" for n in range(12) for below in ("", "a b/.c/deep_"))]
+    for path in (folder / name for name in [*names, "_0/refused"]):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    (folder / "empty").mkdir()
+    seen.mkdir()
+
+    def takes(file):
+        (seen / file.base_name).write_text(str(TaskContext.get().taskAttemptId()))
+        return file.base_name != "refused"
+
+    found = Inbox(spark, str(folder), takes=takes).read()
+
+    assert sorted(row.path for row in found.collect()) == sorted(names)
+    tasks = [path.read_text() for path in seen.iterdir()]
+    assert max(map(tasks.count, tasks)) <= len(tasks) / 2
+
+
 def test_workspaces_lie_in_the_shared_folder(spark):
     first, second = new_workspace(spark, "job"), new_workspace(spark, "job")
     assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
