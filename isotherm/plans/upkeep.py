@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.clock import date_of, hour_start
 from isotherm.operators.frames import join_on
 from isotherm.operators.gold import HOURLY_KEY
+from isotherm.operators.lookup import likely_matches
 from isotherm.operators.quality import DEFAULT_RULES, Rules
 from isotherm.plans.gold import first_open_date, make_final, observed_dates, rebuild_dates
 from isotherm.schemas import DATE_COLUMNS
@@ -55,7 +56,8 @@ def purge_effects(purged: DataFrame, old_gold: DataFrame, new_gold: DataFrame) -
     timed = purged.withColumn("report_hour", hour_start("actual_weather_time"))
     hours = timed.groupBy(*HOURLY_KEY).agg(F.count("*").alias("removed_rows"))
     for name, rows in (("old", old_gold), ("new", new_gold)):
-        versions = rows.select(*HOURLY_KEY, F.struct("*").alias(name))
+        touched = likely_matches(rows, timed, HOURLY_KEY)
+        versions = touched.select(*HOURLY_KEY, F.struct("*").alias(name))
         hours = join_on(hours, versions, HOURLY_KEY, "left")
     outcome = F.when(F.isnull("new"), "deleted").when(F.col("old") != F.col("new"), "updated")
     return hours.select(
