@@ -37,7 +37,7 @@ def write_steady_silver(spark, folder):
     steady_silver(spark).write.parquet(f"{folder}/silver_stream.parquet")
 
 
-@pytest.mark.parametrize("name", ["silver_purge_bad_rows"])
+@pytest.mark.parametrize("name", ["silver_purge_bad_rows", "silver_retention"])
 def test_two_builds_of_gold_are_all_that_shuffles_silver(tmp_path, name):
     (tasks,) = measure_apart(tmp_path, {"steady": write_steady_silver}, (name,)).values()
     assert ROWS < sum(tasks) < 2.2 * ROWS
