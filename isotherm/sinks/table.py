@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from isotherm.files import Location
 from isotherm.operators.frames import conform, empty_frame, join_on
 from isotherm.session import SMALL_SPLITS, preferring
+from isotherm.sinks.small_files import append_to_folders, is_mounted
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -363,6 +364,14 @@ class CityTable(Table):
         own_rows = own_folders.where(F.coalesce("exact_city", "city") == city)
         return conform(own_rows.withColumn("city", F.lit(city)), self.schema)
 
+    def append(self, rows: DataFrame) -> None:
+        if not is_mounted(self.location):
+            return super().append(rows)
+        self.resume()
+        stored = self._as_stored(self.clustered(rows))
+        with preferring(rows.sparkSession, self.write_settings):
+            append_to_folders(stored, self.location, self.folder_columns, self.sort_by, NULL_FOLDER)
+
     @property
     def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, "city")

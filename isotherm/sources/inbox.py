@@ -89,10 +89,11 @@ class Inbox:
             (system, root), (_, new_root) = open_folder(source), open_folder(destination)
             # A task that is run again finds some of its files gone.
             present = system.get_file_info([f"{root}/{path}" for path in paths.to_pylist()])
-            for file in (file for file in present if file.is_file):
-                new_path = new_root + file.path.removeprefix(root)
-                system.create_dir(posixpath.dirname(new_path))
-                system.move(file.path, new_path)
+            moving = [file.path.removeprefix(root) for file in present if file.is_file]
+            for folder in {posixpath.dirname(new_root + path) for path in moving}:
+                system.create_dir(folder)
+            for path in moving:
+                system.move(root + path, new_root + path)
             return pa.array([file.is_file for file in present], pa.bool_())
 
         return objects.select(move_files("path").alias("moved")).agg(F.count_if("moved")).first()[0]
