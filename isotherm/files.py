@@ -58,6 +58,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def count(self, pattern: str) -> int:
+        """The number of paths inside this folder that match a glob such as "year=*/month=*"."""
+        system, path = (self / pattern)._resolved
+        return len(system.globStatus(path) or ())
+
     def touch(self) -> None:
         """Create an empty marker file."""
         system, path = self._resolved

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,6 +26,7 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _REWRITES, _PUBLISHING, _RESUMED = "_rewrites", "_PUBLISHING", "_RESUMED"
 _WHOLE, _CLEARED, _REPLACED, _NOTES = "_WHOLE", "_CLEARED", "_replaced", "_notes"
 _FEW_PARTITIONS = 100
+_FEW_CITY_FOLDERS = 5000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Opening a file costs more than filling a small one, so a write of few bytes to many folders should
@@ -45,6 +46,21 @@ def _folder_level(column: str) -> Column:
     return F.concat(F.lit(f"{column}="), F.coalesce(escaped, F.lit(NULL_FOLDER)))
 
 
+def _folder_value(column: str, height: int) -> Column:
+    """The text of `column` in the name of the folder that is `height` levels above a row's file."""
+    path = F.col("_metadata.file_path")
+    name = F.substring_index(F.substring_index(path, "/", -height - 1), "/", 1)
+    stray = F.raise_error(F.concat(path, F.lit(f" is in no folder of {column}")))
+    text = F.when(name.startswith(f"{column}="), F.substr(name, F.lit(len(column) + 2)))
+    # A value is escaped once to make a folder's name, and again to make a URI.
+    value = _unescaped(_unescaped(text.otherwise(stray)))
+    return F.when(name != f"{column}={NULL_FOLDER}", value)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table. `partition_by` names columns whose values the calendar bounds."""
@@ -83,13 +99,7 @@ class Table:
 
     def scan(self, *folders: str) -> DataFrame:
         """The file scan of the table or of some of its `folders`; it has Spark's `_metadata`."""
-        reader = self.spark.read.schema(self._stored_schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        # Left to itself, Spark starts a task for every single folder that it has to list.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        with preferring(self.spark, {_LISTING_TASKS: listing_tasks}):
-            return reader.parquet(*(folders or [self.path]))
+        return self._open(self.spark.read, folders)
 
     def partition_name(self) -> Column:
         """The folder in which a row belongs, such as "year=2024/month=3"."""
@@ -290,6 +300,14 @@ class Table:
             return rows
         return rows.hint("rebalance", *self.folder_columns)
 
+    def _open(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            reader = reader.option("basePath", self.path)
+        # Left to itself, Spark starts a task for every single folder that it has to list.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {_LISTING_TASKS: listing_tasks}):
+            return reader.schema(self._stored_schema).parquet(*(folders or [self.path]))
+
     def _staged(self, folder: Location) -> Table:
         return replace(self, path=(folder / "rows").path)
 
@@ -356,11 +374,11 @@ class CityTable(Table):
     UNUSABLE_FOLDER_NAME = rf"^$|\x00|^{NULL_FOLDER}$|\._COPYING_$"
 
     def scan(self, *folders: str) -> DataFrame:
-        return super().scan(*folders).withColumn("city", F.coalesce("exact_city", "city"))
+        return self._scan_stored(*folders).withColumn("city", F.coalesce("exact_city", "city"))
 
     def read_city(self, city: str) -> DataFrame:
         """The rows of one city, from its folders alone."""
-        own_folders = super().scan().where(F.col("city") == self._folder_of(F.lit(city)))
+        own_folders = self._scan_stored().where(F.col("city") == self._folder_of(F.lit(city)))
         own_rows = own_folders.where(F.coalesce("exact_city", "city") == city)
         return conform(own_rows.withColumn("city", F.lit(city)), self.schema)
 
@@ -388,6 +406,24 @@ class CityTable(Table):
         city = F.col("city")
         return rows.withColumns({"exact_city": city, "city": self._folder_of(city)})
 
+    def _scan_stored(self, *folders: str) -> DataFrame:
+        """The file scan, with the names of the folders as `city`.
+
+        Spark's discovery of partitions takes time in the square of their number. So where there are
+        many, the values are taken from each file's path. Filters on them still skip whole files.
+        """
+        levels = self.folder_columns
+        pattern = "city=*" if folders else "/".join(f"{level}=*" for level in levels)
+        roots = (Location(self.spark, root) for root in folders or [self.path])
+        if sum(root.count(pattern) for root in roots) <= _FEW_CITY_FOLDERS:
+            return super().scan(*folders)
+        files = self._open(self.spark.read.option("recursiveFileLookup", True), folders)
+        values = {
+            level: _folder_value(level, height).cast(files.schema[level].dataType)
+            for height, level in enumerate(reversed(levels), 1)
+        }
+        return files.withColumns(values)
+
     def _folder_of(self, city: Column) -> Column:
         too_long = F.octet_length(city) > self.LONGEST_FOLDER_NAME
         unusable = too_long | city.rlike(self.UNUSABLE_FOLDER_NAME)

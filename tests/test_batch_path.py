@@ -161,3 +161,11 @@ def test_an_import_accounts_for_every_file_once_even_after_a_stop(spark, zone, s
     assert values(silver.read(), "city") == ["X", "Y"]
     assert values(zone.find("quarantine/empty.json"), "body") == [""]
     assert [path.name for path in folder.iterdir()] == ["z.lock"]
+
+
+def test_many_runs_cost_one_file_per_city_and_date(zone, silver, tmp_path):
+    land(zone, [raw_object(f"{n}.json", at(10 * n), document(f"C{n % 4}")) for n in range(24)])
+    raw_files.process_runs(zone, silver)
+
+    assert silver.read().count() == 24
+    assert sum(path.is_file() for path in (tmp_path / "silver").rglob("*")) == 4

@@ -1,4 +1,4 @@
-"""Appending to a folder per city on a local disk."""
+"""Appending to a folder per city on a local disk, and reading very many such folders."""
 
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from isotherm.sinks import lake, small_files
 from isotherm.sinks.table import NULL_FOLDER
 from isotherm.workspace import materialize
 from tests.faults import stopped_at
-from tests.samples import silver, silver_row, values
+from tests.samples import at, silver, silver_row, spoil_files, values
 
 
 @pytest.fixture
@@ -56,3 +56,32 @@ def test_an_append_that_fails_before_its_renames_adds_nothing(spark, table):
     with stopped_at(small_files, "materialize", after=True):
         table.append(rows)
     assert values(table.read(), "city") == ["A"]
+
+
+def test_many_folders_give_the_same_rows_without_discovery(spark, table, monkeypatch, capsys):
+    names = [None, " ", "02", "a+b c", "a%20/=", "Ярів", "🌧"]
+    rows = silver(spark, *map(silver_row, names), silver_row(time=None))
+    rows.write.partitionBy(*table.folder_columns).parquet(table.path)
+    table.append(rows.union(silver(spark, silver_row(""), silver_row("x" * 300))))
+
+    def contents():
+        reads = table.read(), table.read_touched(rows.limit(1)), table.read_city("a+b c")
+        origins = table.scan().select("city", "_metadata.file_path", "_metadata.row_index")
+        return [sorted(each.collect(), key=str) for each in (*reads, origins)]
+
+    discovered = contents()
+    monkeypatch.setattr("isotherm.sinks.table._FEW_CITY_FOLDERS", 2)
+    table.read().where("day = 4").explain()
+
+    assert "PartitionFilters: []" in capsys.readouterr().out
+    assert contents() == discovered and all(discovered)
+
+
+def test_many_folders_are_still_skipped_by_date_and_city(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("isotherm.sinks.table._FEW_CITY_FOLDERS", 1)
+    table = lake.stream_silver(spark, str(tmp_path))
+    table.append(silver(spark, silver_row("A"), silver_row("B", at(days=1))))
+    spoil_files(tmp_path / "year=2024/month=3/day=5")
+
+    assert values(table.read().where("day = 4"), "city") == ["A"]
+    assert values(table.read_city("A"), "temperature") == [5.0]
