@@ -8,9 +8,11 @@ repeat the keys. Blocks depend only on the rows, and so come out the same when a
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,15 @@ def shard_count(n_bytes: int) -> int:
     return max(math.ceil(n_bytes / SHARD_BYTES), 1)
 
 
+@cache
+def prepare_worker() -> None:
+    """Ready a Python worker, once, for many short tasks on arrays of a few megabytes."""
+    # A worker collects its garbage after every task, and would go through all loaded modules.
+    gc.freeze()
+    # Once it has freed a block this large, glibc reuses smaller ones instead of mapping each anew.
+    np.empty(30 * 1024 * 1024, np.uint8)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A corpus with a `block` number on every row. Functions get a block sorted by its columns."""
@@ -97,6 +108,35 @@ def replies_to(received: pa.Table, asked: str, **values: np.ndarray) -> pa.Table
     return pa.table({"shard": received["shard"], **answers, "block": received["block"]})
 
 
+def packed(shards: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """`parcels` whose arrays are bytes, which Spark copies whole instead of number by number."""
+    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return pa.table({"shard": shards[firsts], **as_bytes(values, np.append(firsts, len(shards)))})
+
+
+def unpacked(received: pa.Table, name: str, dtype: type) -> np.ndarray:
+    """The `contents` of a column of bytes, read-only."""
+    pieces = received[name]
+    column = pieces.chunk(0) if pieces.num_chunks == 1 else pieces.combine_chunks()
+    if not len(column):
+        return np.empty(0, dtype)
+    _, offsets, data = column.buffers()
+    width = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    bounds = np.frombuffer(offsets, width, column.offset + len(column) + 1)
+    return np.frombuffer(memoryview(data)[bounds[column.offset] : bounds[-1]], dtype)
+
+
+def as_bytes(values: dict[str, np.ndarray], offsets: np.ndarray) -> dict[str, pa.BinaryArray]:
+    """For each array a column whose row `i` has the bytes of `array[offsets[i]:offsets[i + 1]]`."""
+
+    def column(array: np.ndarray) -> pa.BinaryArray:
+        bounds = pa.array(offsets * array.itemsize, pa.int32()).buffers()[1]
+        buffers = [None, bounds, pa.py_buffer(np.ascontiguousarray(array))]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+    return {name: column(array) for name, array in values.items()}
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A column whose row `i` is `values[offsets[i]:offsets[i + 1]]`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

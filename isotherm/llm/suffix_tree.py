@@ -24,13 +24,14 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import blocks
-from isotherm.llm.blocks import Blocks, contents, parcels, replies_to
+from isotherm.llm.blocks import Blocks, as_bytes, packed, unpacked
 from isotherm.llm.steps import settle
-from isotherm.llm.words import Words, chunks, extend, text_bytes
+from isotherm.llm.words import Words, chunks, extend, scramble, text_bytes
 
 _ROOT = 0
 # The end of one text is also what the next one's first word follows.
@@ -41,6 +42,18 @@ _NO_TOKEN = np.uint64(0)
 _TRAINING_TURNS = 3
 _SCORING_TURNS = 8
 _BRANCH_ARRAYS = ("contexts", "backoffs", "pairs", "chances")
+_TOP_ARRAYS = ("top", "total", "parent", "needed", "owner", "token", "count")
+# The arrays of parcels that hold something other than hashes.
+_TYPES = {
+    **dict.fromkeys(("state", "parent", "owner", "weight"), np.int32),
+    **dict.fromkeys(("count", "total"), np.int64),
+    **dict.fromkeys(("value", "backoffs", "chances"), np.float64),
+    **dict.fromkeys(("listed", "needed"), np.bool_),
+}
+_REPLIES = "shard long, value binary, listed binary, block long"
+_HINT_BITS = 18
+# Text is split into words in pieces whose arrays fit a processor's cache.
+_PIECE_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -76,18 +89,42 @@ class _Pairs:
     levels: list[tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class _Walk:
+    """How far the context of each position of some text runs within the trunk.
+
+    `reached` has, for each length of context from 1, the positions in an active state and those
+    states. `parents` has each position's last such state, and `tops` its first context outside the
+    trunk. `depths` has the length of that context, or 0 if there is none.
+    """
+
+    tokens: np.ndarray
+    reached: list[tuple[np.ndarray, np.ndarray]]
+    parents: np.ndarray
+    tops: np.ndarray
+    depths: np.ndarray
+
+    def columns(self, places: np.ndarray) -> dict[str, np.ndarray]:
+        """The paths at `places`: the `top`, the tokens that lengthen it, and the `token` after."""
+        max_depth, depths = len(self.reached), self.depths[places]
+        columns, starts = {"top": self.tops[places], "token": self.tokens[places]}, places - depths
+        older, goes_on = self.tokens[starts], np.ones(len(places), bool)
+        for step, name in enumerate(_older_names(max_depth), 1):
+            goes_on &= (depths <= max_depth - step) & (older != _END)
+            columns[name] = older = self.tokens.take(starts - step, mode="wrap")
+            older[np.flatnonzero(~goes_on)] = _NO_TOKEN
+        return columns
+
+
 @dataclass(frozen=True)
 class _Paths:
-    """The distinct ways in which the positions of some text leave the trunk, in order of shard.
+    """The ways in which the positions of some text leave the trunk, in order of shard.
 
-    `columns` has the first context outside the trunk as `top`, the tokens that lengthen it, and
-    the `token` that follows. `parents` has the last state within the trunk. The position
-    `places[i]` takes the path `numbers[i]`.
+    The positions `sent` stand for all: `places[i]` takes the same path as `sent[numbers[i]]`.
     """
 
     shards: np.ndarray
-    columns: dict[str, np.ndarray]
-    parents: np.ndarray
+    sent: np.ndarray
     places: np.ndarray
     numbers: np.ndarray
 
@@ -124,62 +161,77 @@ class _States:
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def pairs(self, tokens: np.ndarray) -> _Pairs:
+    @cached_property
+    def _hints(self) -> np.ndarray:
+        """Whether a key with these leading bits can be in the trunk, which spares most lookups."""
+        return np.bincount(_leading(self.keys, _HINT_BITS), minlength=1 << _HINT_BITS) > 0
+
+    def walk(self, tokens: np.ndarray) -> _Walk:
+        tops, parents = scramble(np.roll(tokens, 1)), np.full(len(tokens), _ROOT, np.int32)
+        depths, reached = np.full(len(tokens), min(self.max_depth, 1), np.int16), []
+        places = np.flatnonzero(self._hints[_leading(tops, _HINT_BITS)])
+        keys = np.zeros(len(places), np.uint64)
+        for depth in range(self.max_depth):
+            places, _, keys = _lengthen(tokens, places, keys, depth)
+            states = self._index.get_indexer(keys)
+            tops[places], depths[places] = keys, np.where(states < 0, depth + 1, 0)
+            active = (states > _ROOT) & self.active[states]
+            places, keys = places[active], keys[active]
+            parents[places] = states[active]
+            reached.append((places, states[active]))
+        return _Walk(tokens, reached, parents, tops, depths)
+
+    def pairs(self, walk: _Walk) -> _Pairs:
+        codes, vocabulary = pd.factorize(walk.tokens)
+        distinct, levels = [np.arange(len(vocabulary)) << 32], [(np.arange(len(codes)), codes)]
+        for places, states in walk.reached:
+            numbers, found = pd.factorize(codes[places] << 32 | states)
+            levels.append((places, numbers + sum(map(len, distinct))))
+            distinct.append(found)
+        return self._by_shard(vocabulary, np.concatenate(distinct), levels)
+
+    def pairs_of(self, states: np.ndarray, tokens: np.ndarray) -> _Pairs:
+        """The distinct ones among the given pairs, with a single level."""
         codes, vocabulary = pd.factorize(tokens)
-        reached = [(np.arange(len(tokens)), np.full(len(tokens), _ROOT))]
-        reached += [(p[active], s[active]) for p, _, s, active in self._walk(tokens)]
-        numbers, distinct = pd.factorize(np.concatenate([codes[p] << 32 | s for p, s in reached]))
-        words, states = distinct >> 32, distinct.astype(np.int32)
+        numbers, distinct = pd.factorize(codes << 32 | states)
+        return self._by_shard(vocabulary, distinct, [(np.arange(len(codes)), numbers)])
+
+    def paths(self, walk: _Walk, turn: int | None = None) -> _Paths:
+        """The paths into all branches, or into those of one turn of training, counted from 1.
 
-        as_context = self._index.get_indexer(extend(np.zeros_like(vocabulary), vocabulary))
+        The first `n_shards` shards are the trunk's, and each turn has as many after them. A shard
+        that would get more than twice its share of the text gets each distinct path only once.
+        """
+        n_slots, halves = self.n_shards * _TRAINING_TURNS, _leading(walk.tops, 32)
+        wanted = walk.depths > 0
+        if turn is not None:
+            wanted &= halves * _TRAINING_TURNS >> 32 == turn - 1
+        places = np.flatnonzero(wanted)
+        # The upper half of a key names its shard, so this sorts by shard and then by branch.
+        halves, places = _sort_together(halves[places], places)
+        slots = halves * n_slots >> 32
+
+        sizes = np.diff(np.searchsorted(slots, np.arange(n_slots + 1)))
+        crowded = np.flatnonzero(np.repeat(sizes > 2 * len(walk.tokens) / n_slots, sizes))
+        numbers, picks = _distinct(reduce(extend, walk.columns(places[crowded]).values()))
+        is_sent = np.ones(len(places), bool)
+        is_sent[crowded] = picks[numbers] == np.arange(len(crowded))
+        ranks = np.cumsum(is_sent) - 1
+        ranks[crowded] = ranks[crowded[picks[numbers]]]
+        return _Paths(self.n_shards + slots[is_sent], places[is_sent], places, ranks)
+
+    def _by_shard(self, vocabulary: np.ndarray, distinct: np.ndarray, levels: list) -> _Pairs:
+        """Order pairs that have a word's number in their upper half and a state in their lower."""
+        words, states = distinct >> 32, distinct.astype(np.int32)
+        as_context = self._index.get_indexer(scramble(vocabulary))
         salts = np.where(as_context > _ROOT, self.salts[as_context], 1)
         homes = (vocabulary % np.uint64(self.n_shards)).view(np.int64)
         shards = (homes[words] + states % salts[words]) % self.n_shards
-        order = np.argsort(shards << 32 | words, kind="stable")
+        shards, order = _sort_together(shards, np.arange(len(shards)))
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
-
-        positions = [places for places, _ in reached]
-        by_level = np.split(ranks[numbers], np.cumsum([len(places) for places in positions]))
-        hashes = vocabulary[words[order]].view(np.int64)
-        return _Pairs(shards[order], states[order], hashes, list(zip(positions, by_level)))
-
-    def paths(self, tokens: np.ndarray, turn: int | None = None) -> _Paths:
-        """The paths into all branches, or into those of one turn of training, counted from 1.
-
-        The first `n_shards` shards are the trunk's, and each turn has as many after them.
-        """
-        tops, depths = np.zeros_like(tokens), np.zeros(len(tokens), np.int32)
-        parents = np.full(len(tokens), _ROOT, np.int32)
-        for depth, (places, keys, states, active) in enumerate(self._walk(tokens), 1):
-            tops[places], depths[places[states < 0]] = keys, depth
-            parents[places[active]] = states[active]
-        slots = (tops >> 32) * np.uint64(self.n_shards * _TRAINING_TURNS) >> 32
-        shards = self.n_shards + slots.view(np.int64)
-        places = np.flatnonzero((depths > 0) & (turn is None or shards // self.n_shards == turn))
-        # The upper half of a key names its shard, so this sorts by shard and then by branch.
-        packed = np.sort(tops[places] >> 32 << 32 | places.view(np.uint64))
-        places = packed.view(np.int64) & 0xFFFFFFFF
-
-        columns, depths = {"top": tops[places], "token": tokens[places]}, depths[places]
-        older = tokens[places - depths]
-        for step, name in enumerate(_older_names(self.max_depth), 1):
-            goes_on = (depths + step <= self.max_depth) & (older != _END) & (older != _NO_TOKEN)
-            before = tokens.take(places - depths - step, mode="wrap")
-            columns[name] = older = np.where(goes_on, before, _NO_TOKEN)
-        numbers, picks = _distinct(reduce(extend, columns.values()))
-        columns = {name: column[picks].view(np.int64) for name, column in columns.items()}
-        return _Paths(shards[places[picks]], columns, parents[places[picks]], places, numbers)
-
-    def _walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For ever longer contexts with an active parent: place, key, state or -1, and activity."""
-        places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
-        for depth in range(self.max_depth):
-            places, _, keys = _lengthen(tokens, places, keys, depth)
-            states = self._index.get_indexer(keys)
-            active = (states > _ROOT) & self.active[states]
-            yield places, keys, states, active
-            places, keys = places[active], keys[active]
+        ranked = [(places, ranks[numbers]) for places, numbers in levels]
+        return _Pairs(shards, states[order], vocabulary[words[order]], ranked)
 
 
 @dataclass(frozen=True)
@@ -204,7 +256,8 @@ class SuffixTree:
 
     @property
     def n_states(self) -> int:
-        return int(self.states.active.sum()) + self.branches.select(F.explode("contexts")).count()
+        (n_bytes,) = self.branches.agg(F.zeroifnull(F.sum(F.octet_length("contexts")))).first()
+        return int(self.states.active.sum()) + n_bytes // self.states.keys.itemsize
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its text.
@@ -220,23 +273,26 @@ class SuffixTree:
         n_shards, max_depth = self.states.n_shards, self.states.max_depth
 
         def ask(block: pa.Table) -> pa.Table:
-            states, tokens = shared.value[0], _tokens(block["text"])[0]
-            pairs, paths = states.pairs(tokens), states.paths(tokens)
-            to_trunk = parcels(pairs.shards, block, state=pairs.states, token=pairs.tokens)
-            to_branches = parcels(paths.shards, block, **paths.columns)
-            return pa.concat_tables([to_branches, to_trunk], promote_options="default")
+            states = shared.value[0]
+            walk = states.walk(_tokens(block["text"])[0])
+            pairs, paths = states.pairs(walk), states.paths(walk)
+            to_trunk = _parcels(pairs.shards, state=pairs.states, token=pairs.tokens)
+            to_branches = _parcels(paths.shards, **walk.columns(paths.sent))
+            asked = pa.concat_tables([to_branches, to_trunk], promote_options="default")
+            return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
         def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, known: pa.Table) -> pa.Table:
             if key[0].as_py() < n_shards:
-                return _look_up_counts(asked, known)
+                return _look_up(asked, known, "count")
             return _follow_branches(asked, known, max_depth)
 
         def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
             states, totals, backoffs = shared.value
             tokens, firsts = _tokens(block["text"])
-            pairs, paths = states.pairs(tokens), states.paths(tokens)
-            counts, factors = np.split(contents(replies, "value"), [len(pairs.states)])
-            listed = contents(replies, "listed")[len(pairs.states) :] > 0
+            walk = states.walk(tokens)
+            pairs, paths = states.pairs(walk), states.paths(walk)
+            counts, factors = np.split(_contents(replies, "value"), [len(pairs.states)])
+            listed = _contents(replies, "listed")[len(pairs.states) :]
             (_, at_root), *deeper = pairs.levels
             base = (counts[at_root] + 1) / root_total
             chance = base.copy()
@@ -265,14 +321,12 @@ class SuffixTree:
 
         def score_turn(turn: int) -> DataFrame:
             part = replace(corpus, rows=corpus.rows.where(F.col("block") % n_turns == turn))
-            asked = part.apply(ask, f"{_path_schema(max_depth)}, block long, state array<int>")
+            asked = part.apply(ask, f"{_schema(*_path_names(max_depth), 'state')}, block long")
             asked = asked.withColumn("lane", (F.col("block") / n_turns).cast("int") % lanes)
             replies = (
                 asked.groupBy("shard", "lane")
                 .cogroup(known.groupBy("shard", "lane"))
-                .applyInArrow(
-                    answer, "shard long, value array<double>, listed array<byte>, block long"
-                )
+                .applyInArrow(answer, _REPLIES)
             )
             return part.apply_with(
                 replies,
@@ -303,23 +357,21 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     vocabulary_size = int(listed[_ROOT])
     successors = counts.where(F.isnotnull("token"))
     chances = _trunk_chances(successors, states.parents, totals, vocabulary_size, settings.discount)
-    own, inherited, gains = _by_state(_compare_with_parents(chances, chances), len(states.keys))
+    own, inherited, gains = _by_state(_compare_with_parents(chances), len(states.keys))
     backoffs = (1 - own) / (1 - inherited)
     gains += unlisted * np.log(backoffs)
     min_total = float(settings.min_share * totals[_ROOT])
     retained = (totals >= min_total) & (gains > settings.min_gain * listed)
 
-    grown = _grow_branches(texts, states, settings, min_total)
-    tops = settle(_retained_tops(grown, chances, settings.min_gain, min_total))
-    below_tops = grown.where(F.isnull("state")).select("shard", *_BRANCH_ARRAYS)
-    branches = below_tops.unionByName(tops.drop("parents"), allowMissingColumns=True)
+    grown, trunk = _grow_branches(texts, states, settings, min_total), settle(_as_parcels(chances))
+    tops = settle(_retained_tops(grown, trunk, states, settings, min_total))
+    branches = grown.select("shard", *_BRANCH_ARRAYS).unionByName(tops.drop("parents"))
     retained[tops.select(F.explode("parents")).distinct().toArrow()[0].to_numpy()] = True
     retained[_ROOT] = True
     for _ in range(settings.max_depth):
         retained[states.parents[retained]] = True
 
-    kept = docs.sparkSession.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
-    successors = settle(_as_parcels(successors.join(F.broadcast(kept), "state", "left_semi")))
+    successors = settle(_successors_of(trunk, retained))
     states = replace(states, active=retained)
     return SuffixTree(
         states, totals, backoffs, successors, branches, vocabulary_size, settings.discount
@@ -339,6 +391,10 @@ def _trunk_states(texts: DataFrame, max_depth: int, n_shards: int) -> _States:
         places, keys = np.arange(len(tokens)), np.zeros_like(tokens)
         for depth in range(max_depth):
             places, shorter, keys = _lengthen(tokens, places, keys, depth)
+            # A key can be common only if its leading bits are, and those are cheaper to count.
+            cells = _leading(keys, 16)
+            likely = np.flatnonzero((np.bincount(cells) > half_share * len(tokens))[cells])
+            places, shorter, keys = places[likely], shorter[likely], keys[likely]
             numbers, distinct = pd.factorize(keys)
             counts, parents = np.bincount(numbers), np.empty_like(distinct)
             parents[numbers] = shorter
@@ -365,14 +421,14 @@ def _count_successors(texts: DataFrame, states: _States, min_count: int) -> Data
     shared = texts.sparkSession.sparkContext.broadcast(states)
 
     def count(tokens: np.ndarray) -> Iterator[pa.Table]:
-        pairs = shared.value.pairs(tokens)
+        pairs = shared.value.pairs(shared.value.walk(tokens))
         counts = np.bincount(np.concatenate([numbers for _, numbers in pairs.levels]))
-        yield parcels(pairs.shards, state=pairs.states, token=pairs.tokens, count=np.int32(counts))
+        yield _parcels(pairs.shards, state=pairs.states, token=pairs.tokens, weight=counts)
 
     def merge(received: pa.Table) -> pa.Table:
-        codes, vocabulary = pd.factorize(contents(received, "token"))
-        numbers, distinct = pd.factorize(codes << 32 | contents(received, "state"))
-        counts = np.bincount(numbers, contents(received, "count")).astype(np.int64)
+        codes, vocabulary = pd.factorize(_contents(received, "token").view(np.int64))
+        numbers, distinct = pd.factorize(codes << 32 | _contents(received, "state"))
+        counts = np.bincount(numbers, _contents(received, "weight")).astype(np.int64)
         state = distinct.astype(np.int32)
         listed = (counts >= min_count) | (state == _ROOT)
         rest = np.bincount(state[~listed], counts[~listed]).astype(np.int64)
@@ -385,9 +441,7 @@ def _count_successors(texts: DataFrame, states: _States, min_count: int) -> Data
         }
         return pa.table({"shard": pa.repeat(received["shard"][0], len(merged["state"])), **merged})
 
-    counted = _over_chunks(
-        texts, count, "shard long, state array<int>, token array<long>, count array<int>"
-    )
+    counted = _over_chunks(texts, count, _schema("state", "token", "weight"))
     schema = "shard long, state int, token long, count long"
     return counted.groupBy("shard").applyInArrow(merge, schema)
 
@@ -407,111 +461,153 @@ def _trunk_chances(
     return chances.withColumn("value", chance.otherwise((count - discount) / total))
 
 
-def _compare_with_parents(chances: DataFrame, trunk: DataFrame, *others: Column) -> DataFrame:
+def _compare_with_parents(chances: DataFrame) -> DataFrame:
     """Sums over each state's own tokens: its probability, its parent's, and the nats it gains."""
-    in_parent = trunk.selectExpr("state AS parent", "token", "value AS inherited")
+    in_parent = chances.selectExpr("state AS parent", "token", "value AS inherited")
     own, inherited = F.col("value"), F.col("inherited")
     gain = F.sum(F.col("count") * F.log(own / inherited)).alias("gain")
     return (
         chances.where(F.col("state") != _ROOT)
         .join(in_parent.hint("merge"), ["parent", "token"])
         .groupBy("state")
-        .agg(F.sum(own).alias("own"), F.sum(inherited).alias("inherited"), gain, *others)
+        .agg(F.sum(own).alias("own"), F.sum(inherited).alias("inherited"), gain)
     )
 
 
 def _grow_branches(
     texts: DataFrame, states: _States, settings: TreeSettings, min_total: float
 ) -> DataFrame:
-    """A parcel for each shard's branches, but for their tops' backoffs, which depend on the trunk.
+    """A parcel for each shard's branches, with their tops apart, as those depend on the trunk.
 
-    To judge a top by, there is a row for each `token` that it predicts. That also has the top's
-    `total`, its `parent` in the trunk, and whether it is `needed` by a retained child.
+    Each `top` has its `total`, its `parent` in the trunk, and whether it is `needed` by a retained
+    child. Each `token` that a top predicts has its `count`, and the top's number as `owner`.
     """
     shared = texts.sparkSession.sparkContext.broadcast(states)
 
     def count(turn: int, tokens: np.ndarray) -> Iterator[pa.Table]:
-        paths = shared.value.paths(tokens, turn)
-        counts = np.bincount(paths.numbers).astype(np.int32)
-        yield parcels(paths.shards, **paths.columns, parent=paths.parents, count=counts)
+        walk = shared.value.walk(tokens)
+        paths = shared.value.paths(walk, turn)
+        parents, weights = walk.parents[paths.sent], np.bincount(paths.numbers)
+        yield _parcels(paths.shards, **walk.columns(paths.sent), parent=parents, weight=weights)
 
     def grow(received: pa.Table) -> pa.Table:
-        top, *deeper = levels = list(_judge_levels(received, settings, min_total))
+        top, *_ = levels = list(_judge_levels(received, settings, min_total))
         for level, above in pairwise(reversed(levels)):
             above.retained[level.parents[level.retained]] = True
-        of_tops = {"total": top.totals, "parent": top.parents, "needed": top.retained}
-        of_tokens = {name: values[top.owners] for name, values in of_tops.items()}
-        to_judge = pa.table({**top.successors, **of_tokens})
-        kept = [pa.table(level.successors).filter(level.retained[level.owners]) for level in deeper]
-        kept = pa.concat_tables([pa.table(top.successors), *kept])
-        state, token = (kept[name].to_numpy().view(np.uint64) for name in ("state", "token"))
-        arrays = {
-            "contexts": [level.keys[level.retained & (level is not top)] for level in levels],
-            "backoffs": [level.backoffs[level.retained & (level is not top)] for level in levels],
-            "pairs": [extend(state, token).view(np.int64)],
-            "chances": [kept["value"].to_numpy()],
-        }
-        parcel = pa.table({name: [np.concatenate(parts)] for name, parts in arrays.items()})
-        rows = pa.concat_tables([to_judge, parcel], promote_options="default")
-        return rows.add_column(0, "shard", pa.repeat(received["shard"][0], len(rows)))
-
-    sent = f"{_path_schema(settings.max_depth)}, parent array<int>, count array<int>"
-    schema = (
-        "shard long, state long, token long, value double, "
-        "count long, total long, parent int, needed boolean, "
-        "contexts array<long>, backoffs array<double>, pairs array<long>, chances array<double>"
-    )
+        kept = [_branch_arrays(level, level.retained & (level is not top)) for level in levels]
+        arrays = [*map(np.concatenate, zip(*kept)), top.keys, top.totals, top.parents, top.retained]
+        arrays += [top.owners, top.successors["token"], top.successors["count"]]
+        return _parcel(received, **dict(zip(_BRANCH_ARRAYS + _TOP_ARRAYS, arrays)))
+
+    sent = _schema(*_path_names(settings.max_depth), "parent", "weight")
+    schema = _schema(*_BRANCH_ARRAYS, *_TOP_ARRAYS)
     turns = (_over_chunks(texts, partial(count, n + 1), sent) for n in range(_TRAINING_TURNS))
     grown = (settle(paths.groupBy("shard").applyInArrow(grow, schema)) for paths in turns)
     return reduce(DataFrame.union, grown)
 
 
 def _judge_levels(received: pa.Table, settings: TreeSettings, min_total: float) -> Iterator[_Level]:
-    """Count the contexts on a shard's paths, and test all but the tops against their parents."""
-    keys, tokens = _hashes(received, "top"), _hashes(received, "token")
-    weights, parents = contents(received, "count"), contents(received, "parent")
-    rows, in_parent = np.arange(len(keys)), np.full(len(keys), np.nan)
+    """Count the contexts on a shard's paths, and test all but the tops against their parents.
+
+    No token follows a longer context more often than a shorter one. So a context can list only
+    tokens that its parent lists, and if it lists none, neither it nor any below it can diverge.
+    """
+    keys, tokens, weights, parents = (
+        _contents(received, name) for name in ("top", "token", "weight", "parent")
+    )
+    rows = candidates = np.arange(len(keys))
+    in_parent = np.full(len(keys), np.nan)
     for name in [*_older_names(settings.max_depth), None]:
-        (states, firsts), (pairs, picks) = _distinct(keys), _distinct(extend(keys, tokens))
-        totals, counts = (np.bincount(of, weights).astype(np.int64) for of in (states, pairs))
-        chances = (counts[pairs] - settings.discount) / totals[states]
-        picks, counts = picks[counts >= settings.min_count], counts[counts >= settings.min_count]
-        owners, own, inherited = states[picks], chances[picks], in_parent[picks]
-
-        by_state = partial(np.bincount, owners, minlength=len(totals))
-        listed, backoffs = by_state(), (1 - by_state(own)) / (1 - by_state(inherited))
-        gains = (totals - by_state(counts)) * np.log(backoffs)
-        gains += by_state(counts * np.log(own / inherited))
-        retained = (totals >= min_total) & (gains > settings.min_gain * listed)
-        state, token = keys[firsts].view(np.int64), tokens[picks].view(np.int64)
-        after = {"state": state[owners], "token": token, "value": own, "count": counts}
-        yield _Level(state, parents[firsts], totals, backoffs, retained, owners, after)
+        pairs, picks = _distinct(extend(keys[candidates], tokens[rows[candidates]]))
+        counts = np.bincount(pairs, weights[rows[candidates]]).astype(np.int64)
+        listed = counts >= settings.min_count
+        picks = candidates[picks[listed]]
+        owners, firsts = _distinct(keys[picks])
+        firsts = picks[firsts]
+
+        states = pd.Index(keys[firsts]).get_indexer(keys)
+        totals = np.bincount(states + 1, weights[rows])[1:].astype(np.int64)
+        after = {"token": tokens[rows[picks]], "count": counts[listed], "above": in_parent[picks]}
+        level = _judge(keys[firsts], parents[firsts], totals, owners, after, settings, min_total)
+        yield level
 
         if name:
-            # No token follows a longer context more often, so below an empty list all are empty.
-            older = _hashes(received, name)[rows]
-            on = np.flatnonzero((older != _NO_TOKEN) & (listed[states] > 0))
-            rows, tokens, weights = rows[on], tokens[on], weights[on]
-            keys, parents, in_parent = extend(keys[on], older[on]), states[on], chances[on]
+            by_pair, chances = np.zeros(len(counts)), np.zeros(len(keys))
+            by_pair[listed] = level.successors["value"]
+            chances[candidates] = by_pair[pairs]
+            older = _contents(received, name)[rows]
+            on = np.flatnonzero((older != _NO_TOKEN) & (states >= 0))
+            rows, keys = rows[on], extend(keys[on], older[on])
+            parents, in_parent = states[on], chances[on]
+            candidates = np.flatnonzero(in_parent > 0)
+
+
+def _judge(
+    keys: np.ndarray,
+    parents: np.ndarray,
+    totals: np.ndarray,
+    owners: np.ndarray,
+    successors: dict[str, np.ndarray],
+    settings: TreeSettings,
+    min_total: float,
+) -> _Level:
+    """Test contexts by the `count` of each `token` that they list and its probability `above`."""
+    counts, inherited = successors["count"], successors["above"]
+    own = (counts - settings.discount) / totals[owners]
+    by_state = partial(np.bincount, owners, minlength=len(totals))
+    backoffs = (1 - by_state(own)) / (1 - by_state(inherited))
+    gains = (totals - by_state(counts)) * np.log(backoffs)
+    gains += by_state(counts * np.log(own / inherited))
+    retained = (totals >= min_total) & (gains > settings.min_gain * by_state())
+    return _Level(keys, parents, totals, backoffs, retained, owners, {**successors, "value": own})
+
+
+def _branch_arrays(level: _Level, kept: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The `_BRANCH_ARRAYS` of the contexts that `kept` marks."""
+    listed = np.flatnonzero(kept[level.owners])
+    pairs = extend(level.keys[level.owners[listed]], level.successors["token"][listed])
+    return level.keys[kept], level.backoffs[kept], pairs, level.successors["value"][listed]
 
 
 def _retained_tops(
-    grown: DataFrame, trunk: DataFrame, min_gain: float, min_total: float
+    grown: DataFrame, trunk: DataFrame, states: _States, settings: TreeSettings, min_total: float
 ) -> DataFrame:
-    """A parcel for each shard of the tops that diverge or are needed, with their `parents`."""
-    same = (F.max(name).alias(name) for name in ("shard", "total", "parent", "needed"))
-    seen, listed = F.sum("count").alias("seen"), F.count("token").alias("listed")
-    sums = _compare_with_parents(grown.where(F.isnotnull("parent")), trunk, seen, listed, *same)
-    total, backoff = F.col("total"), (1 - F.col("own")) / (1 - F.col("inherited"))
-    gain = F.col("gain") + (total - F.col("seen")) * F.log(backoff)
-    diverges = (total >= min_total) & (gain > min_gain * F.col("listed"))
-    tops = F.collect_list(F.struct("state", backoff.alias("backoff"))).alias("tops")
-    return (
-        sums.where(F.col("needed") | diverges)
-        .groupBy("shard")
-        .agg(tops, F.collect_set("parent").alias("parents"))
-        .selectExpr("shard", "tops.state AS contexts", "tops.backoff AS backoffs", "parents")
+    """A parcel for each shard of the tops that diverge or are needed, with their `parents`.
+
+    A shard asks the trunk how probable its tokens are there, in the way that a block of text does.
+    """
+    shared = grown.sparkSession.sparkContext.broadcast(states)
+
+    def pairs_of(tops: pa.Table) -> _Pairs:
+        parents = _contents(tops, "parent")[_contents(tops, "owner")]
+        return shared.value.pairs_of(parents, _contents(tops, "token"))
+
+    def ask(tops: pa.Table) -> pa.Table:
+        pairs = pairs_of(tops)
+        asked = _parcels(pairs.shards, state=pairs.states, token=pairs.tokens)
+        return asked.append_column("block", pa.repeat(tops["shard"][0], len(asked)))
+
+    def judge(tops: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, totals, parents, needed, owners, tokens, counts = (
+            _contents(tops, name) for name in _TOP_ARRAYS
+        )
+        ((_, numbers),) = pairs_of(tops).levels
+        inherited = _contents(replies.sort_by("shard"), "value")[numbers]
+        after = {"token": tokens, "count": counts, "above": inherited}
+        level = _judge(keys, parents, totals, owners, after, settings, min_total)
+        kept = level.retained | needed
+        parcel = _parcel(tops, **dict(zip(_BRANCH_ARRAYS, _branch_arrays(level, kept))))
+        return parcel.append_column("parents", pa.array([np.unique(parents[kept])]))
+
+    by_shard = grown.select("shard", *_TOP_ARRAYS).groupBy("shard")
+    questions = by_shard.applyInArrow(ask, f"{_schema('state', 'token')}, block long")
+    replies = (
+        questions.groupBy("shard")
+        .cogroup(trunk.drop("count").groupBy("shard"))
+        .applyInArrow(lambda asked, known: _look_up(asked, known, "value"), _REPLIES)
     )
+    schema = f"{_schema(*_BRANCH_ARRAYS)}, parents array<int>"
+    return by_shard.cogroup(replies.groupBy("block")).applyInArrow(judge, schema)
 
 
 def _by_state(sums: DataFrame, n_states: int) -> np.ndarray:
@@ -522,44 +618,55 @@ def _by_state(sums: DataFrame, n_states: int) -> np.ndarray:
     return dense
 
 
-def _as_parcels(successors: DataFrame) -> DataFrame:
+def _as_parcels(chances: DataFrame) -> DataFrame:
     """One row of arrays for each shard, as every turn of scoring shuffles them again."""
+    names = ("state", "token", "count", "value")
 
     def pack(rows: pa.Table) -> pa.Table:
-        arrays = {name: rows[name].to_numpy() for name in ("state", "token", "count")}
-        return parcels(rows["shard"].to_numpy(), **arrays)
+        return _parcel(rows, **{name: rows[name].to_numpy() for name in names})
+
+    return chances.select("shard", *names).groupBy("shard").applyInArrow(pack, _schema(*names))
+
 
-    schema = "shard long, state array<int>, token array<long>, count array<long>"
-    return successors.groupBy("shard").applyInArrow(pack, schema)
+def _successors_of(trunk: DataFrame, retained: np.ndarray) -> DataFrame:
+    """The parcels of `trunk` with only the counts of the states that `retained` marks."""
+    names = ("state", "token", "count")
 
+    def keep(known: pa.Table) -> pa.Table:
+        kept = retained[_contents(known, "state")]
+        return _parcel(known, **{name: _contents(known, name)[kept] for name in names})
 
-def _look_up_counts(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """Reply with the count of each pair of state and token, or zero if the model has none."""
-    codes, vocabulary = pd.factorize(contents(known, "token"))
-    pairs = pd.Index(codes << 32 | contents(known, "state"))
-    words = pd.Index(vocabulary).get_indexer(contents(asked, "token"))
-    rows = pairs.get_indexer(words << 32 | contents(asked, "state"))
-    counts = np.append(contents(known, "count"), 0)[rows]
-    return replies_to(asked, "token", value=counts.astype(float), listed=(rows >= 0).view(np.int8))
+    return trunk.select("shard", *names).groupBy("shard").applyInArrow(keep, _schema(*names))
+
+
+def _look_up(asked: pa.Table, known: pa.Table, name: str) -> pa.Table:
+    """Reply with the array `name` at each pair of state and token, or zero if it is not known."""
+    codes, vocabulary = pd.factorize(_contents(known, "token"))
+    pairs = pd.Index(codes << 32 | _contents(known, "state"))
+    words = pd.Index(vocabulary).get_indexer(_contents(asked, "token"))
+    rows = pairs.get_indexer(words << 32 | _contents(asked, "state"))
+    return _replies(asked, value=np.append(_contents(known, name), 0)[rows], listed=rows >= 0)
 
 
 def _follow_branches(asked: pa.Table, known: pa.Table, max_depth: int) -> pa.Table:
     """Reply with each path's probability if a state on it `listed` the token, else its backoff."""
-    state_index, pair_index = (pd.Index(_hashes(known, name)) for name in ("contexts", "pairs"))
-    backoffs, chances = contents(known, "backoffs"), contents(known, "chances")
+    state_index, pair_index = (pd.Index(_contents(known, name)) for name in ("contexts", "pairs"))
+    backoffs, chances = _contents(known, "backoffs"), _contents(known, "chances")
 
-    keys, tokens = _hashes(asked, "top"), _hashes(asked, "token")
-    rows, factors, listed = np.arange(len(keys)), np.ones(len(keys)), np.zeros(len(keys), np.int8)
+    keys, tokens = _contents(asked, "top"), _contents(asked, "token")
+    rows, factors, listed = np.arange(len(keys)), np.ones(len(keys)), np.zeros(len(keys), bool)
     for name in [*_older_names(max_depth), None]:
         state = state_index.get_indexer(keys)
-        rows, keys, state = rows[state >= 0], keys[state >= 0], state[state >= 0]
-        factors[rows] *= backoffs[state]
+        found = np.flatnonzero(state >= 0)
+        rows, keys = rows[found], keys[found]
+        factors[rows] *= backoffs[state[found]]
         pair = pair_index.get_indexer(extend(keys, tokens[rows]))
-        factors[rows[pair >= 0]], listed[rows[pair >= 0]] = chances[pair[pair >= 0]], 1
+        found = np.flatnonzero(pair >= 0)
+        factors[rows[found]], listed[rows[found]] = chances[pair[found]], True
         if name:
-            older = _hashes(asked, name)[rows]
+            older = _contents(asked, name)[rows]
             rows, keys = rows[older != _NO_TOKEN], extend(keys, older)[older != _NO_TOKEN]
-    return replies_to(asked, "token", value=factors, listed=listed)
+    return _replies(asked, value=factors, listed=listed)
 
 
 def _older_names(max_depth: int) -> list[str]:
@@ -567,13 +674,49 @@ def _older_names(max_depth: int) -> list[str]:
     return [f"older_{step}" for step in range(1, max_depth)]
 
 
-def _path_schema(max_depth: int) -> str:
-    arrays = (f"{name} array<long>" for name in ("top", "token", *_older_names(max_depth)))
-    return ", ".join(["shard long", *arrays])
+def _path_names(max_depth: int) -> list[str]:
+    return ["top", "token", *_older_names(max_depth)]
+
+
+def _schema(*arrays: str) -> str:
+    return ", ".join(["shard long", *(f"{name} binary" for name in arrays)])
+
+
+def _typed(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: np.asarray(array, _TYPES.get(name, np.uint64)) for name, array in arrays.items()}
+
+
+def _contents(received: pa.Table, name: str) -> np.ndarray:
+    blocks.prepare_worker()
+    return unpacked(received, name, _TYPES.get(name, np.uint64))
+
+
+def _parcels(shards: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+    return packed(shards, **_typed(arrays))
+
+
+def _parcel(received: pa.Table, **arrays: np.ndarray) -> pa.Table:
+    """A single row for the shard of `received`, whose arrays may differ in length."""
+    cells = {name: [array.tobytes()] for name, array in _typed(arrays).items()}
+    return pa.table({"shard": received["shard"][:1], **cells})
+
+
+def _replies(asked: pa.Table, **arrays: np.ndarray) -> pa.Table:
+    """Cut `arrays`, which run parallel to the tokens that were `asked`, into a reply per parcel."""
+    sizes = pc.binary_length(asked["token"]).to_numpy() // _END.itemsize
+    answers = as_bytes(_typed(arrays), np.cumulative_sum(sizes, include_initial=True))
+    return pa.table({"shard": asked["shard"], **answers, "block": asked["block"]})
+
+
+def _leading(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> 64 - bits).view(np.int64)
 
 
-def _hashes(received: pa.Table, name: str) -> np.ndarray:
-    return contents(received, name).view(np.uint64)
+def _sort_together(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort pairs of 32-bit numbers as single integers, which is much faster than `argsort`."""
+    both = (major << 32 | minor).view(np.uint64)
+    both.sort()
+    return _leading(both, 32), both.view(np.int64) & 0xFFFFFFFF
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -600,9 +743,13 @@ def _over_chunks(
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts end to end, and the position of each text's first."""
-    words = Words.of(texts, fold_case=True)
-    firsts = words.bounds[:-1] + np.arange(len(texts))
-    return np.insert(words.hashes, words.bounds[1:], _END), firsts
+    blocks.prepare_worker()
+    tokens, counts = [np.empty(0, np.uint64)], [[0]]
+    for piece in chunks(texts, _PIECE_BYTES):
+        words = Words.of(piece, fold_case=True)
+        tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
+        counts.append(words.counts + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(counts))[:-1]
 
 
 def _lengthen(

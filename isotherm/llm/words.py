@@ -38,12 +38,12 @@ def word_count(name: str = "text") -> Column:
     return F.regexp_count(text_or_empty(name), F.lit(r"\S+")).cast("long")
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about equal size, none longer than `CHUNK_BYTES` plus one text."""
+def chunks(texts: pa.Array | pa.ChunkedArray, size: int | None = None) -> Iterator[pa.Array]:
+    """Consecutive, about equal slices, none longer than `size` or `CHUNK_BYTES` plus one text."""
     if not len(texts):
         return
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    marks = np.linspace(0, ends[-1], ends[-1] // CHUNK_BYTES + 2)
+    marks = np.linspace(0, ends[-1], ends[-1] // (size or CHUNK_BYTES) + 2)
     for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, "right"))):
         yield texts[start:stop]
 

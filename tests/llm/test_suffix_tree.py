@@ -3,9 +3,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from isotherm.llm import queries
+from isotherm.llm import queries, suffix_tree
 from isotherm.llm.suffix_tree import TreeSettings, train_suffix_tree
 from tests.llm.corpora import (
     folded,
@@ -170,3 +171,14 @@ def test_an_empty_table_trains_a_tree_that_knows_nothing(spark):
     tree = train_suffix_tree(frame_of(spark, []))
     assert tree.score(frame_of(spark, [])).collect() == []
     assert tree.score(frame_of(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_a_model_travels_as_bytes_and_a_repeated_path_only_once(spark, as_if_large):
+    tree = train_suffix_tree(frame_of(spark, [(n, phrases(n)) for n in range(140)]))
+    tokens, _ = suffix_tree._tokens(pa.array([b"unheard " * 5000]))
+
+    paths = tree.states.paths(tree.states.walk(tokens))
+
+    stored = tree.branches.dtypes + tree.successors.dtypes
+    assert {kind for name, kind in stored if name != "shard"} == {"binary"}
+    assert len(paths.places) >= 5000 and len(paths.sent) < 10
