@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -25,6 +26,7 @@ from isotherm.workspace import materialize
 _Batches = Iterator[pa.RecordBatch]
 
 _STAGING, _FOLDER = "_appends", "_folder"
+_BYTES_PER_CHECKSUM = 512
 # The characters that Spark escapes in a folder's name.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -79,9 +81,22 @@ def _write_files(batches: _Batches, attempt: Path) -> Iterator[dict[str, str]]:
             writer.write_batch(first)
             for _, part in parts:
                 writer.write_batch(part)
+        _write_checksums(Path(path))
         yield {"path": path, "folder": folder}
 
 
+def _checksums_of(file: Path) -> Path:
+    return file.with_name(f".{file.name}.crc")
+
+
+def _write_checksums(file: Path) -> None:
+    """Give `file` the companion by which Hadoop notices damage when it reads from a local disk."""
+    with file.open("rb") as data, _checksums_of(file).open("wb") as sums:
+        sums.write(b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4))
+        while piece := data.read(_BYTES_PER_CHECKSUM):
+            sums.write(zlib.crc32(piece).to_bytes(4))
+
+
 def _cut_by_folder(batches: _Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         runs, rows = pc.run_end_encode(batch[_FOLDER]), batch.drop_columns(_FOLDER)
@@ -98,5 +113,6 @@ def _folder_path(levels: Sequence[str], folder: str) -> str:
 def _move_into(file: Path, folder: Path) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     # A task that is run again finds some of its files in place.
-    if not (folder / file.name).exists():
-        file.rename(folder / file.name)
+    for each in (_checksums_of(file), file):
+        if not (folder / each.name).exists():
+            each.rename(folder / each.name)

@@ -382,14 +382,6 @@ class CityTable(Table):
         own_rows = own_folders.where(F.coalesce("exact_city", "city") == city)
         return conform(own_rows.withColumn("city", F.lit(city)), self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        if not is_mounted(self.location):
-            return super().append(rows)
-        self.resume()
-        stored = self._as_stored(self.clustered(rows))
-        with preferring(rows.sparkSession, self.write_settings):
-            append_to_folders(stored, self.location, self.folder_columns, self.sort_by, NULL_FOLDER)
-
     @property
     def folder_columns(self) -> tuple[str, ...]:
         return (*self.partition_by, "city")
@@ -406,6 +398,13 @@ class CityTable(Table):
         city = F.col("city")
         return rows.withColumns({"exact_city": city, "city": self._folder_of(city)})
 
+    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
+        if mode != "append" or not is_mounted(self.location):
+            return super()._write(rows, mode, overwrite_scope)
+        stored = self._as_stored(rows)
+        with preferring(rows.sparkSession, self.write_settings):
+            append_to_folders(stored, self.location, self.folder_columns, self.sort_by, NULL_FOLDER)
+
     def _scan_stored(self, *folders: str) -> DataFrame:
         """The file scan, with the names of the folders as `city`.
 

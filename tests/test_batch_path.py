@@ -168,4 +168,5 @@ def test_many_runs_cost_one_file_per_city_and_date(zone, silver, tmp_path):
     raw_files.process_runs(zone, silver)
 
     assert silver.read().count() == 24
-    assert sum(path.is_file() for path in (tmp_path / "silver").rglob("*")) == 4
+    kinds = [path.suffix for path in (tmp_path / "silver").rglob("*") if path.is_file()]
+    assert sorted(kinds) == [".crc"] * 4 + [".parquet"] * 4

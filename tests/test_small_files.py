@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,12 +35,23 @@ def test_an_append_makes_the_folders_that_spark_does_and_one_file_in_each(spark,
     with applying(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         table.append(rows)
 
-    assert folders(tmp_path / "silver 100%", "*") == folders(tmp_path / "plain", "*.parquet")
+    assert folders(tmp_path / "silver 100%", "*") == folders(tmp_path / "plain", "*.parquet*")
     assert sorted(table.read().collect(), key=str) == sorted(by_spark.read().collect(), key=str)
     assert spark.read.parquet(table.path).schema == spark.read.parquet(by_spark.path).schema
     assert values(table.read_city("a/"), "city") == ["a/"]
 
 
+def test_damage_to_a_file_that_arrow_wrote_is_noticed(spark, table, tmp_path):
+    table.append(silver(spark, silver_row("Arden")))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert "arrow" in pq.read_metadata(file).created_by
+
+    # The damage is made up for the test, and leaves valid Parquet.
+    file.write_bytes(file.read_bytes().replace(b"Arden", b"Arxen"))
+    with pytest.raises(Exception, match="Checksum"):
+        table.read().collect()
+
+
 def test_tasks_that_write_twice_add_their_rows_once(spark, table, monkeypatch):
     def after_a_lost_attempt(files):
         files.select("path").collect()
