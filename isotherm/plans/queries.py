@@ -19,7 +19,7 @@ from isotherm.operators.frames import conform, is_one_of, union_by_name
 from isotherm.operators.gold import by_date_and_city, daily_stats, newest_and_warmest_first
 from isotherm.operators.repairs import temperature_repairs, with_repaired_temperatures
 from isotherm.plans import backfills, gold, raw_files, report, silver, topic, upkeep
-from isotherm.session import SMALL_SPLITS, preferring
+from isotherm.session import preferring
 from isotherm.sinks import lake
 from isotherm.sinks.database import Database, configured_or_in_process
 from isotherm.sinks.landing import ARCHIVE, QUARANTINE, RAW, LandingZone
@@ -427,7 +427,7 @@ def _stored_silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[SealedS
     """A copy of the stream's silver that a job may change, and hourly gold built from it."""
     root = new_workspace(spark, "upkeep")
     copy = lake.stream_silver(spark, f"{root}/silver", by_city=False)
-    with preferring(spark, SMALL_SPLITS):
+    with preferring(spark, copy.copy_settings):
         copy.replace(Dataset(spark, data_dir).silver_stream(), arranged=True)
     table = lake.hourly_gold(spark, f"{root}/gold")
     gold.refresh_hourly(copy.read(), table)

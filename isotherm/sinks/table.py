@@ -34,6 +34,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # With a folder per city, bytes say nothing about a task's work, so tasks are not merged by them.
 _CITY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# A task that keeps a file open in each of its folders need not sort, and so spill, its rows first.
+_OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class RowsChanged(RuntimeError):
@@ -214,7 +216,7 @@ class Table:
         self.resume()
         if touched := self.partitions_of(self.read().where(condition)):
             kept = self.read_partitions(touched).where(~condition.eqNullSafe(True))
-            with preferring(self.spark, SMALL_SPLITS):
+            with preferring(self.spark, self.copy_settings):
                 self.replace_partitions(kept, also=touched, arranged=True)
 
     def rewrite(
@@ -283,6 +285,13 @@ class Table:
         """The session settings that suit a write to this layout."""
         return _MANY_FOLDERS if self.partition_by else {}
 
+    @property
+    def copy_settings(self) -> Mapping[str, str]:
+        """The session settings that suit `arranged` rows which come straight from other files."""
+        if self.sort_by or self.folder_columns != self.partition_by:
+            return SMALL_SPLITS
+        return SMALL_SPLITS | _OPEN_FOLDERS
+
     @property
     def _stored_schema(self) -> str:
         return self.schema

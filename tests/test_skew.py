@@ -104,8 +104,14 @@ def write_places(spark, folder, n_cities, degrees):
         rows.write.parquet(f"{folder}/{table}.parquet")
 
 
-def measure(folder: Path, datasets: dict, names: tuple[str, ...]) -> dict[tuple, list[int]]:
-    """For each dataset and query, the rows that each of its tasks read from a shuffle."""
+def rows_from_shuffles(metrics: dict) -> int:
+    return metrics["Shuffle Read Metrics"]["Total Records Read"]
+
+
+def measure(
+    folder: Path, datasets: dict, names: tuple[str, ...], figure=rows_from_shuffles
+) -> dict[tuple, list]:
+    """For each dataset and query, the `figure` of each of its tasks' metrics."""
     events = folder / "events"
     events.mkdir()
     places = {"spark.eventLog.dir": str(events), SHARED_FOLDER_SETTING: str(folder / "shared")}
@@ -123,7 +129,7 @@ def measure(folder: Path, datasets: dict, names: tuple[str, ...]) -> dict[tuple,
         tasks = [event for event in map(json.loads, log) if "Task Metrics" in event]
     return {
         run: [
-            task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            figure(task["Task Metrics"])
             for task in tasks
             if start <= task["Task Info"]["Launch Time"] / 1000 <= end
         ]

@@ -37,12 +37,28 @@ def write_steady_silver(spark, folder):
     steady_silver(spark).write.parquet(f"{folder}/silver_stream.parquet")
 
 
+def write_silver_with_late_rows(spark, folder):
+    rows = steady_silver(spark)
+    late = rows.withColumn("actual_weather_time", from_epoch_seconds(F.lit(0)))
+    rows.union(late.where("humidity = 0")).write.parquet(f"{folder}/silver_stream.parquet")
+
+
 @pytest.mark.parametrize("name", ["silver_purge_bad_rows", "silver_retention"])
 def test_two_builds_of_gold_are_all_that_shuffles_silver(tmp_path, name):
     (tasks,) = measure_apart(tmp_path, {"steady": write_steady_silver}, (name,)).values()
     assert ROWS < sum(tasks) < 2.2 * ROWS
 
 
+def test_expiry_copies_and_rewrites_silver_with_no_buffer_that_could_spill(tmp_path):
+    datasets = {"late": write_silver_with_late_rows}
+    (tasks,) = measure_apart(tmp_path, datasets, ("silver_retention",), dict).values()
+    readers = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+    copiers = [task for task in readers if task["Output Metrics"]["Records Written"]]
+
+    assert sum(task["Output Metrics"]["Records Written"] for task in copiers) > ROWS
+    assert {task["Peak Execution Memory"] for task in copiers} == {0}
+
+
 def test_lanes_are_bounded_and_gold_is_the_same_with_a_crowded_city(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lanes, "LANE_ROWS", 500)
     steady = steady_silver(spark).where("day < 7")
