@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import gc
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.steps import doc_id
@@ -26,10 +28,12 @@ from isotherm.llm.words import CHUNK_BYTES, text_bytes
 # The text whose keys one shard holds: about two million words.
 SHARD_BYTES = 12 * 1024 * 1024
 
+_FILE_GROUPS = 1024
+
 
 def corpus_bytes(docs: DataFrame) -> int:
     """The size of all texts, plus an allowance for each row so that empty ones count too."""
-    return docs.agg(F.zeroifnull(F.sum(F.octet_length(text_bytes()) + 16))).first()[0]
+    return docs.agg(_total_bytes()).first()[0]
 
 
 def block_count(n_bytes: int) -> int:
@@ -61,10 +65,44 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, *others: str) -> Blocks:
         """Measure `docs`, and deal out its `doc_id`, `text` and the columns `others`."""
-        n_bytes = corpus_bytes(docs)
         rows = docs.select(doc_id(), text_bytes().alias("text"), *others)
-        spread = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-        return cls(rows.withColumn("block", F.pmod(spread, F.lit(block_count(n_bytes)))), n_bytes)
+        return cls._dealt(rows, corpus_bytes(docs))
+
+    @classmethod
+    def in_parts(cls, docs: DataFrame, most: int, file: Column | None = None) -> list[Blocks]:
+        """`of`, cut into at `most` so many parts of about equal size, with each row in one of them.
+
+        Given each row's `file`, a part opens only the files that it has rows of. A file that lies
+        across a cut is shared out by the hashes of its rows.
+        """
+        group = F.pmod(F.xxhash64(F.lit("") if file is None else file), F.lit(_FILE_GROUPS))
+        rows = docs.select(doc_id(), text_bytes().alias("text"), group.alias("group"))
+        sizes = dict(sorted(rows.groupBy("group").agg(_total_bytes()).collect()))
+        groups, edges = list(sizes), list(accumulate(sizes.values(), initial=0))
+        n_parts = min(most, shard_count(edges[-1]))
+        if n_parts == 1:
+            return [cls._dealt(rows.drop("group"), edges[-1])]
+
+        def cut(number: int) -> int:
+            even = edges[-1] * number // n_parts
+            edge = min(edges, key=lambda edge: abs(edge - even))
+            # A sliver of a file is not worth reading all of it once more.
+            return edge if abs(edge - even) < edges[-1] / n_parts / 20 else even
+
+        def part(start: int, stop: int) -> Blocks:
+            first, last = bisect_right(edges, start) - 1, bisect_left(edges, stop) - 1
+            own = rows.where(F.col("group").between(groups[first], groups[last]))
+            for end in {first, last}:
+                place = F.pmod(_spread(), F.lit(sizes[groups[end]])) + edges[end]
+                own = own.where((F.col("group") != groups[end]) | place.between(start, stop - 1))
+            return cls._dealt(own.drop("group"), stop - start)
+
+        return [part(start, stop) for start, stop in pairwise(map(cut, range(n_parts + 1)))]
+
+    @classmethod
+    def _dealt(cls, rows: DataFrame, n_bytes: int) -> Blocks:
+        block = F.pmod(_spread(), F.lit(block_count(n_bytes)))
+        return cls(rows.withColumn("block", block), n_bytes)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each block."""
@@ -80,6 +118,14 @@ class Blocks:
         )
 
 
+def _total_bytes() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(text_bytes()) + 16))
+
+
+def _spread() -> Column:
+    return F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+
+
 def _sorted(rows: pa.Table) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in rows.column_names])
 

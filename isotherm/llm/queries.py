@@ -64,7 +64,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a suffix tree that never saw the held-out seventh."""
     docs, held_out = read_table(spark, sf_dir), in_fold(2, 7)
     tree = train_suffix_tree(docs.where(~held_out))
-    return tree.score(docs).select(
+    return tree.score(docs, docs.metadataColumn("_metadata")["file_path"]).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

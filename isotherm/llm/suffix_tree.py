@@ -11,13 +11,14 @@ A context so frequent that its branch would overfill a shard belongs to the *tru
 children start branches of their own. Only the trunk's few states are broadcast; their next-token
 counts are sharded by token. Where a state is kept has no bearing on any score.
 
-Tokens are the words after lowering A-Z, known by a 64-bit hash, and one end mark per text.
+Tokens are the words after lowering A-Z, known by a 64-bit hash, and one end mark per text. On
+their way to a branch the most frequent ones travel as two-byte codes, and the others in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, reduce
 from itertools import pairwise
 
@@ -25,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm import blocks
@@ -52,6 +53,8 @@ _TYPES = {
 }
 _REPLIES = "shard long, value binary, listed binary, block long"
 _HINT_BITS = 18
+# The code that stands for every token which has none of its own.
+_RARE = np.iinfo(np.uint16).max
 # Text is split into words in pieces whose arrays fit a processor's cache.
 _PIECE_BYTES = 256 * 1024
 
@@ -76,6 +79,26 @@ class TreeSettings:
     min_gain: float = 2.0
 
 
+class _Lookup:
+    """The positions of distinct hashes. Their last bits find most, and an index the few others."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys, self._mask = keys, (1 << (3 * len(keys)).bit_length()) - 1
+        cells, numbers = keys.view(np.int64) & self._mask, np.arange(len(keys), dtype=np.int32)
+        self._table = np.full(self._mask + 1, -1, np.int32)
+        self._table[cells] = numbers
+        displaced = np.flatnonzero(self._table.take(cells) != numbers)
+        self._displaced, self._index = np.append(displaced, -1), pd.Index(keys[displaced])
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1."""
+        found = self._table.take(wanted.view(np.int64) & self._mask).astype(np.int64)
+        if len(self._keys):
+            other = np.flatnonzero((self._keys.take(found) != wanted) & (found >= 0))
+            found[other] = self._displaced[self._index.get_indexer(wanted[other])]
+        return found
+
+
 @dataclass(frozen=True)
 class _Pairs:
     """The distinct pairs of state and token in some text, in order of shard.
@@ -106,13 +129,16 @@ class _Walk:
 
     def columns(self, places: np.ndarray) -> dict[str, np.ndarray]:
         """The paths at `places`: the `top`, the tokens that lengthen it, and the `token` after."""
+        return {"top": self.tops[places], **self.spelled(places, self.tokens)}
+
+    def spelled(self, places: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
+        """The tokens of `columns` as `symbols`, which must agree on `_END` and `_NO_TOKEN`."""
         max_depth, depths = len(self.reached), self.depths[places]
-        columns, starts = {"top": self.tops[places], "token": self.tokens[places]}, places - depths
-        older, goes_on = self.tokens[starts], np.ones(len(places), bool)
+        columns, starts = {"token": symbols[places]}, places - depths
+        older, goes_on = symbols[starts], np.ones(len(places), bool)
         for step, name in enumerate(_older_names(max_depth), 1):
-            goes_on &= (depths <= max_depth - step) & (older != _END)
-            columns[name] = older = self.tokens.take(starts - step, mode="wrap")
-            older[np.flatnonzero(~goes_on)] = _NO_TOKEN
+            goes_on &= (depths <= max_depth - step) & (older != int(_END))
+            columns[name] = older = np.roll(symbols, step)[starts] * goes_on
         return columns
 
 
@@ -147,7 +173,7 @@ class _States:
     """The trunk by state number, where 0 is the empty context and `active` is closed under suffix.
 
     The pairs of a frequent word are salted over as many shards as its share would fill. `salts`
-    has that number at the state whose context is that one word.
+    has that number at the state whose context is that one word. `coded` has the token of each code.
     """
 
     keys: np.ndarray
@@ -156,11 +182,16 @@ class _States:
     active: np.ndarray
     n_shards: int
     max_depth: int
+    coded: np.ndarray = field(default_factory=lambda: np.array([_NO_TOKEN, _END]))
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    @cached_property
+    def _codes(self) -> _Lookup:
+        return _Lookup(self.coded)
+
     @cached_property
     def _hints(self) -> np.ndarray:
         """Whether a key with these leading bits can be in the trunk, which spares most lookups."""
@@ -220,6 +251,25 @@ class _States:
         ranks[crowded] = ranks[crowded[picks[numbers]]]
         return _Paths(self.n_shards + slots[is_sent], places[is_sent], places, ranks)
 
+    def path_parcels(self, walk: _Walk, paths: _Paths, **others: np.ndarray) -> pa.Table:
+        """Parcels of the paths that are sent, from which `path_tokens` gets each token back."""
+        columns = walk.spelled(paths.sent, self._codes.find(walk.tokens).astype(np.uint16))
+        firsts = np.flatnonzero(np.diff(paths.shards, prepend=-1))
+        bounds, starts = np.append(firsts, len(paths.sent)), paths.sent - walk.depths[paths.sent]
+        cells = as_bytes(_typed({"top": walk.tops[paths.sent]}) | columns, bounds)
+        for step, (name, codes) in enumerate(columns.items()):
+            rare = np.flatnonzero(codes == _RARE)
+            tokens = walk.tokens[starts[rare] - step if step else paths.sent[rare]]
+            cells |= as_bytes({f"rare_{name}": tokens}, np.searchsorted(rare, bounds))
+        cells |= as_bytes(_typed(others), bounds)
+        return pa.table({"shard": paths.shards[firsts], **cells})
+
+    def path_tokens(self, received: pa.Table, name: str) -> np.ndarray:
+        codes = unpacked(received, name, np.uint16)
+        tokens = self.coded.take(codes, mode="clip")
+        tokens[np.flatnonzero(codes == _RARE)] = _contents(received, f"rare_{name}")
+        return tokens
+
     def _by_shard(self, vocabulary: np.ndarray, distinct: np.ndarray, levels: list) -> _Pairs:
         """Order pairs that have a word's number in their upper half and a state in their lower."""
         words, states = distinct >> 32, distinct.astype(np.int32)
@@ -259,15 +309,18 @@ class SuffixTree:
         (n_bytes,) = self.branches.agg(F.zeroifnull(F.sum(F.octet_length("contexts")))).first()
         return int(self.states.active.sum()) + n_bytes // self.states.keys.itemsize
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, file: Column | None = None) -> DataFrame:
         """For every row `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its text.
 
         `score` is the tree's, and `base_score` that of its root alone: add-one smoothing over the
         training tokens and one unknown token. Texts are read whole, and a null or empty one is just
         its end mark. Rows are scored one by one, so ids may be null or repeated. Other columns are
         ignored, and an empty table gives no rows.
+
+        Where `docs` come straight from files, pass each row's `_metadata.file_path` as `file`. Each
+        turn of scoring then opens only its share of them.
         """
-        corpus = Blocks.of(docs)
+        parts = Blocks.in_parts(docs, _SCORING_TURNS, file)
         shared = docs.sparkSession.sparkContext.broadcast((self.states, self.totals, self.backoffs))
         root_total, discount = self.train_tokens + self.vocabulary_size + 1, self.discount
         n_shards, max_depth = self.states.n_shards, self.states.max_depth
@@ -277,14 +330,14 @@ class SuffixTree:
             walk = states.walk(_tokens(block["text"])[0])
             pairs, paths = states.pairs(walk), states.paths(walk)
             to_trunk = _parcels(pairs.shards, state=pairs.states, token=pairs.tokens)
-            to_branches = _parcels(paths.shards, **walk.columns(paths.sent))
+            to_branches = states.path_parcels(walk, paths)
             asked = pa.concat_tables([to_branches, to_trunk], promote_options="default")
             return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
         def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, known: pa.Table) -> pa.Table:
             if key[0].as_py() < n_shards:
                 return _look_up(asked, known, "count")
-            return _follow_branches(asked, known, max_depth)
+            return _follow_branches(asked, known, shared.value[0])
 
         def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
             states, totals, backoffs = shared.value
@@ -313,16 +366,15 @@ class SuffixTree:
             )
 
         # A corpus that is larger than the training text asks several copies of each shard.
-        lanes = max(round(blocks.shard_count(corpus.n_bytes) / n_shards), 1)
+        lanes = max(round(blocks.shard_count(sum(part.n_bytes for part in parts)) / n_shards), 1)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
         known = self.successors.unionByName(self.branches, allowMissingColumns=True)
         known = known.withColumn("lane", every_lane)
-        n_turns = min(_SCORING_TURNS, blocks.shard_count(corpus.n_bytes))
 
-        def score_turn(turn: int) -> DataFrame:
-            part = replace(corpus, rows=corpus.rows.where(F.col("block") % n_turns == turn))
+        def score_turn(part: Blocks) -> DataFrame:
             asked = part.apply(ask, f"{_schema(*_path_names(max_depth), 'state')}, block long")
-            asked = asked.withColumn("lane", (F.col("block") / n_turns).cast("int") % lanes)
+            # The two sides meet only if their keys have the same types.
+            asked = asked.withColumn("lane", (F.col("block") % lanes).cast("int"))
             replies = (
                 asked.groupBy("shard", "lane")
                 .cogroup(known.groupBy("shard", "lane"))
@@ -334,7 +386,7 @@ class SuffixTree:
                 "doc_id long, n_tokens long, n_known long, base_score double, score double",
             )
 
-        return reduce(DataFrame.union, (settle(score_turn(turn)) for turn in range(n_turns)))
+        return reduce(DataFrame.union, (settle(score_turn(part)) for part in parts))
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -363,6 +415,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     min_total = float(settings.min_share * totals[_ROOT])
     retained = (totals >= min_total) & (gains > settings.min_gain * listed)
 
+    states = replace(states, coded=_coded_tokens(successors, totals[_ROOT]))
     grown, trunk = _grow_branches(texts, states, settings, min_total), settle(_as_parcels(chances))
     tops = settle(_retained_tops(grown, trunk, states, settings, min_total))
     branches = grown.select("shard", *_BRANCH_ARRAYS).unionByName(tops.drop("parents"))
@@ -446,6 +499,15 @@ def _count_successors(texts: DataFrame, states: _States, min_count: int) -> Data
     return counted.groupBy("shard").applyInArrow(merge, schema)
 
 
+def _coded_tokens(successors: DataFrame, n_tokens: float) -> np.ndarray:
+    """The marks, whose codes equal them, and then the most frequent words that the codes hold."""
+    words = successors.where((F.col("state") == _ROOT) & ~F.col("token").between(0, int(_END)))
+    # No more than a million words can have this share, however large the vocabulary is.
+    frequent = words.where(F.col("count") >= float(n_tokens) / 1e6)
+    chosen = frequent.orderBy(F.desc("count"), "token").limit(_RARE - 2).select("token")
+    return np.append([_NO_TOKEN, _END], chosen.toArrow()[0].to_numpy().view(np.uint64))
+
+
 def _trunk_chances(
     successors: DataFrame,
     parents: np.ndarray,
@@ -488,10 +550,10 @@ def _grow_branches(
         walk = shared.value.walk(tokens)
         paths = shared.value.paths(walk, turn)
         parents, weights = walk.parents[paths.sent], np.bincount(paths.numbers)
-        yield _parcels(paths.shards, **walk.columns(paths.sent), parent=parents, weight=weights)
+        yield shared.value.path_parcels(walk, paths, parent=parents, weight=weights)
 
     def grow(received: pa.Table) -> pa.Table:
-        top, *_ = levels = list(_judge_levels(received, settings, min_total))
+        top, *_ = levels = list(_judge_levels(received, shared.value, settings, min_total))
         for level, above in pairwise(reversed(levels)):
             above.retained[level.parents[level.retained]] = True
         kept = [_branch_arrays(level, level.retained & (level is not top)) for level in levels]
@@ -506,15 +568,16 @@ def _grow_branches(
     return reduce(DataFrame.union, grown)
 
 
-def _judge_levels(received: pa.Table, settings: TreeSettings, min_total: float) -> Iterator[_Level]:
+def _judge_levels(
+    received: pa.Table, trunk: _States, settings: TreeSettings, min_total: float
+) -> Iterator[_Level]:
     """Count the contexts on a shard's paths, and test all but the tops against their parents.
 
     No token follows a longer context more often than a shorter one. So a context can list only
     tokens that its parent lists, and if it lists none, neither it nor any below it can diverge.
     """
-    keys, tokens, weights, parents = (
-        _contents(received, name) for name in ("top", "token", "weight", "parent")
-    )
+    keys, weights, parents = (_contents(received, name) for name in ("top", "weight", "parent"))
+    tokens = trunk.path_tokens(received, "token")
     rows = candidates = np.arange(len(keys))
     in_parent = np.full(len(keys), np.nan)
     for name in [*_older_names(settings.max_depth), None]:
@@ -525,7 +588,7 @@ def _judge_levels(received: pa.Table, settings: TreeSettings, min_total: float)
         owners, firsts = _distinct(keys[picks])
         firsts = picks[firsts]
 
-        states = pd.Index(keys[firsts]).get_indexer(keys)
+        states = _Lookup(keys[firsts]).find(keys)
         totals = np.bincount(states + 1, weights[rows])[1:].astype(np.int64)
         after = {"token": tokens[rows[picks]], "count": counts[listed], "above": in_parent[picks]}
         level = _judge(keys[firsts], parents[firsts], totals, owners, after, settings, min_total)
@@ -535,7 +598,7 @@ def _judge_levels(received: pa.Table, settings: TreeSettings, min_total: float)
             by_pair, chances = np.zeros(len(counts)), np.zeros(len(keys))
             by_pair[listed] = level.successors["value"]
             chances[candidates] = by_pair[pairs]
-            older = _contents(received, name)[rows]
+            older = trunk.path_tokens(received, name)[rows]
             on = np.flatnonzero((older != _NO_TOKEN) & (states >= 0))
             rows, keys = rows[on], extend(keys[on], older[on])
             parents, in_parent = states[on], chances[on]
@@ -643,30 +706,31 @@ def _look_up(asked: pa.Table, known: pa.Table, name: str) -> pa.Table:
     """Reply with the array `name` at each pair of state and token, or zero if it is not known."""
     codes, vocabulary = pd.factorize(_contents(known, "token"))
     pairs = pd.Index(codes << 32 | _contents(known, "state"))
-    words = pd.Index(vocabulary).get_indexer(_contents(asked, "token"))
+    words = _Lookup(vocabulary).find(_contents(asked, "token"))
     rows = pairs.get_indexer(words << 32 | _contents(asked, "state"))
-    return _replies(asked, value=np.append(_contents(known, name), 0)[rows], listed=rows >= 0)
+    values = np.append(_contents(known, name), 0)[rows]
+    return _replies(asked, "token", value=values, listed=rows >= 0)
 
 
-def _follow_branches(asked: pa.Table, known: pa.Table, max_depth: int) -> pa.Table:
+def _follow_branches(asked: pa.Table, known: pa.Table, trunk: _States) -> pa.Table:
     """Reply with each path's probability if a state on it `listed` the token, else its backoff."""
-    state_index, pair_index = (pd.Index(_contents(known, name)) for name in ("contexts", "pairs"))
+    state_index, pair_index = (_Lookup(_contents(known, name)) for name in ("contexts", "pairs"))
     backoffs, chances = _contents(known, "backoffs"), _contents(known, "chances")
 
-    keys, tokens = _contents(asked, "top"), _contents(asked, "token")
+    keys, tokens = _contents(asked, "top"), trunk.path_tokens(asked, "token")
     rows, factors, listed = np.arange(len(keys)), np.ones(len(keys)), np.zeros(len(keys), bool)
-    for name in [*_older_names(max_depth), None]:
-        state = state_index.get_indexer(keys)
+    for name in [*_older_names(trunk.max_depth), None]:
+        state = state_index.find(keys)
         found = np.flatnonzero(state >= 0)
         rows, keys = rows[found], keys[found]
         factors[rows] *= backoffs[state[found]]
-        pair = pair_index.get_indexer(extend(keys, tokens[rows]))
+        pair = pair_index.find(extend(keys, tokens[rows]))
         found = np.flatnonzero(pair >= 0)
         factors[rows[found]], listed[rows[found]] = chances[pair[found]], True
         if name:
-            older = _contents(asked, name)[rows]
+            older = trunk.path_tokens(asked, name)[rows]
             rows, keys = rows[older != _NO_TOKEN], extend(keys, older)[older != _NO_TOKEN]
-    return _replies(asked, value=factors, listed=listed)
+    return _replies(asked, "top", value=factors, listed=listed)
 
 
 def _older_names(max_depth: int) -> list[str]:
@@ -675,7 +739,8 @@ def _older_names(max_depth: int) -> list[str]:
 
 
 def _path_names(max_depth: int) -> list[str]:
-    return ["top", "token", *_older_names(max_depth)]
+    coded = ["token", *_older_names(max_depth)]
+    return ["top", *coded, *(f"rare_{name}" for name in coded)]
 
 
 def _schema(*arrays: str) -> str:
@@ -701,9 +766,9 @@ def _parcel(received: pa.Table, **arrays: np.ndarray) -> pa.Table:
     return pa.table({"shard": received["shard"][:1], **cells})
 
 
-def _replies(asked: pa.Table, **arrays: np.ndarray) -> pa.Table:
-    """Cut `arrays`, which run parallel to the tokens that were `asked`, into a reply per parcel."""
-    sizes = pc.binary_length(asked["token"]).to_numpy() // _END.itemsize
+def _replies(asked: pa.Table, hashes: str, **arrays: np.ndarray) -> pa.Table:
+    """Cut `arrays`, which run parallel to the column `hashes`, into a reply per parcel."""
+    sizes = pc.binary_length(asked[hashes]).to_numpy() // _END.itemsize
     answers = as_bytes(_typed(arrays), np.cumulative_sum(sizes, include_initial=True))
     return pa.table({"shard": asked["shard"], **answers, "block": asked["block"]})
 

@@ -3,11 +3,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from isotherm.llm import queries, suffix_tree
+from isotherm.llm.blocks import Blocks
 from isotherm.llm.suffix_tree import TreeSettings, train_suffix_tree
+from isotherm.session import applying
 from tests.llm.corpora import (
     folded,
     frame_of,
@@ -182,3 +185,47 @@ def test_a_model_travels_as_bytes_and_a_repeated_path_only_once(spark, as_if_lar
     stored = tree.branches.dtypes + tree.successors.dtypes
     assert {kind for name, kind in stored if name != "shard"} == {"binary"}
     assert len(paths.places) >= 5000 and len(paths.sent) < 10
+
+
+def test_frequent_tokens_travel_as_codes_and_all_arrive_unchanged(spark, as_if_large):
+    states = train_suffix_tree(frame_of(spark, [(n, phrases(n)) for n in range(140)])).states
+    texts = [f"unheard{n} {phrases(n)} of{n}".encode() for n in range(20)]
+    walk = states.walk(suffix_tree._tokens(pa.array([*texts, b""]))[0])
+    paths = states.paths(walk)
+    columns = walk.columns(paths.sent)
+
+    parcels = states.path_parcels(walk, paths)
+
+    assert parcels.nbytes < sum(column.nbytes for column in columns.values()) / 2
+    for name in columns.keys() - {"top"}:
+        assert not set(columns[name]) <= set(states.coded)
+        assert states.path_tokens(parcels, name).tolist() == columns[name].tolist()
+
+
+def test_questions_meet_their_shards_when_these_are_in_different_tasks(spark, as_if_large):
+    documents = [(n, phrases(n)) for n in range(100)]
+    plain = PlainTree([text for _, text in documents[:50]], TreeSettings())
+    tree = train_suffix_tree(frame_of(spark, documents[:50]))
+
+    with applying(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_scores(tree.score(frame_of(spark, documents)).collect(), plain, documents)
+
+
+def test_hashes_that_end_alike_are_told_apart():
+    keys = np.arange(1000, dtype=np.uint64) << np.uint64(40)
+    assert suffix_tree._Lookup(keys[:600]).find(keys).tolist() == [*range(600), *[-1] * 400]
+    assert suffix_tree._Lookup(keys[:0]).find(keys[:2]).tolist() == [-1, -1]
+
+
+def test_turns_share_out_every_row_and_open_only_their_own_files(spark, as_if_large, tmp_path):
+    documents = [(n % 500 or None, phrases(n % 550)) for n in range(600)]
+    for rows in [documents[:300], *(documents[n : n + 50] for n in range(300, 600, 50))]:
+        frame_of(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "my docs"))
+    docs = spark.read.parquet(str(tmp_path / "my docs"))
+
+    parts = Blocks.in_parts(docs, 4, docs.metadataColumn("_metadata")["file_path"])
+
+    dealt = [[(row.doc_id, row.text.decode()) for row in part.rows.collect()] for part in parts]
+    assert Counter(row for rows in dealt for row in rows) == Counter(documents)
+    assert len(dealt) == 4 and all(100 < len(rows) < 200 for rows in dealt)
+    assert sum(part.rows.rdd.getNumPartitions() for part in parts) <= len(docs.inputFiles()) + 3
