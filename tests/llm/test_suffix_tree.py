@@ -189,7 +189,7 @@ def test_a_model_travels_as_bytes_and_a_repeated_path_only_once(spark, as_if_lar
 
 def test_frequent_tokens_travel_as_codes_and_all_arrive_unchanged(spark, as_if_large):
     states = train_suffix_tree(frame_of(spark, [(n, phrases(n)) for n in range(140)])).states
-    texts = [f"unheard{n} {phrases(n)} of{n}".encode() for n in range(20)]
+    texts = [f"new{n} and{n} so{n} far{n} unheard{n} {phrases(n)}".encode() for n in range(20)]
     walk = states.walk(suffix_tree._tokens(pa.array([*texts, b""]))[0])
     paths = states.paths(walk)
     columns = walk.columns(paths.sent)
